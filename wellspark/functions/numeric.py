@@ -8,7 +8,7 @@ to about nine billion units, and fall back to ordinary floating point beyond tha
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
 
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# One column, or several that are added up within each row with nulls counted as 0.
+Columns = str | Sequence[str]
+
 # How far below a rounding tie a value may lie and still count as the tie, in units of the last
 # kept digit and relative to the value.
 TIE_MARGIN = 1e-9
@@ -30,9 +33,11 @@ def _column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def _millionths_sql(name: str) -> str:
-    scaled = f"`{name}` * 1e6D"
-    return f"IF(rint({scaled}) / 1e6D = `{name}`, rint({scaled}), {scaled})"
+def _millionths_sql(columns: Columns) -> str:
+    if not isinstance(columns, str):
+        return " + ".join(f"coalesce({_millionths_sql(name)}, 0D)" for name in columns)
+    scaled = f"`{columns}` * 1e6D"
+    return f"IF(rint({scaled}) / 1e6D = `{columns}`, rint({scaled}), {scaled})"
 
 
 def _filter_sql(where: str | None) -> str:
@@ -49,23 +54,22 @@ def or_zero(name: str) -> Column:
     return F.expr(f"coalesce(`{name}`, 0D)")
 
 
-def millionths(name: str) -> Column:
-    """The column times a million: a whole number whenever it has at most six decimals."""
-    return F.expr(_millionths_sql(name))
+def millionths(columns: Columns) -> Column:
+    """The value times a million: a whole number whenever it has at most six decimals."""
+    return F.expr(_millionths_sql(columns))
 
 
 def exact_add(*names: str) -> Column:
     """The sum of several columns of one row, with nulls counted as 0."""
-    terms = " + ".join(f"coalesce({_millionths_sql(name)}, 0D)" for name in names)
-    return F.expr(f"({terms}) / 1e6D")
+    return F.expr(f"({_millionths_sql(names)}) / 1e6D")
 
 
-def exact_sum(name: str, where: str | None = None, default: float | None = None) -> Column:
+def exact_sum(columns: Columns, where: str | None = None, default: float | None = None) -> Column:
     """Aggregate: a sum that does not depend on row order, ``default`` if there is no value.
 
     ``where`` is a SQL condition that picks the rows to add.
     """
-    total = f"sum({_millionths_sql(name)}){_filter_sql(where)} / 1e6D"
+    total = f"sum({_millionths_sql(columns)}){_filter_sql(where)} / 1e6D"
     return F.expr(total if default is None else f"coalesce({total}, {default}D)")
 
 
@@ -101,7 +105,7 @@ def positive_ratio(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:
     return _column(numerator) / F.when(divisor > 0, divisor)
 
 
-def ratio_of_sums(numerator: str, divisor: str) -> Column:
+def ratio_of_sums(numerator: Columns, divisor: Columns) -> Column:
     """Aggregate: one column's sum over another's, null unless the latter is above 0."""
     return positive_ratio(F.sum(millionths(numerator)), F.sum(millionths(divisor)))
 

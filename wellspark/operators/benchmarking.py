@@ -7,19 +7,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import (
-    exact_add,
-    exact_sum,
-    positive_ratio,
-    ratio_of_sums,
-    round_half_away,
-)
+from wellspark.functions.numeric import exact_sum, positive_ratio, ratio_of_sums, round_half_away
 from wellspark.functions.units import boe
-from wellspark.operators.cleaning import read_measures, well_reports
+from wellspark.operators.cleaning import keyed_reports, well_reports
 from wellspark.operators.ranking import percent_rank_of, with_places
 from wellspark.operators.rollups import by_levels
 from wellspark.operators.royalty_owed import total_owed
-from wellspark.sources.schemas import HYDROCARBON_MEASURES, NGL_MEASURES
+from wellspark.sources.schemas import HYDROCARBON_MEASURES, LIQUID_MEASURES, NGL_MEASURES
+from wellspark.sources.workspace import checkpoint
 
 ACTIVITY_LEVELS = {
     "operator_month": ("operator_baid", "production_month"),
@@ -37,17 +32,15 @@ def production_metrics(reports: DataFrame, year: int) -> DataFrame:
     """Per filing operator: BOE ``growth`` in a year over the year before, and ``ngl_yield``."""
 
     def boe_in(calendar_year: int) -> Column:
-        months = f"ProductionMonth LIKE '{calendar_year:04d}-%'"
-        return boe(exact_sum("liquids", months, 0), exact_sum("GasProduction", months, 0))
+        months = f"production_month LIKE '{calendar_year:04d}-%'"
+        return boe(exact_sum(LIQUID_MEASURES, months, 0), exact_sum("GasProduction", months, 0))
 
-    liquids = exact_add("OilProduction", "CondensateProduction")
     return (
-        read_measures(reports, HYDROCARBON_MEASURES + NGL_MEASURES)
-        .withColumns({"liquids": liquids, "ngl": exact_add(*NGL_MEASURES)})
-        .groupBy(F.col("OperatorBAID").alias("operator_baid"))
+        keyed_reports(reports, HYDROCARBON_MEASURES + NGL_MEASURES)
+        .groupBy("operator_baid")
         .agg(
             (positive_ratio(boe_in(year), boe_in(year - 1)) - 1).alias("growth"),
-            ratio_of_sums("ngl", "GasProduction").alias("ngl_yield"),
+            ratio_of_sums(NGL_MEASURES, "GasProduction").alias("ngl_yield"),
         )
     )
 
@@ -69,8 +62,10 @@ def peer_benchmark(sized_operators: DataFrame, *metric_tables: DataFrame) -> Dat
         metric_tables,
         sized_operators.select(*operator),
     )
-    values = wide.unpivot(operator, None, "metric", "metric_value").withColumn(
-        "metric_value", round_half_away("metric_value", 4)
+    values = (
+        checkpoint(wide)
+        .unpivot(operator, None, "metric", "metric_value")
+        .withColumn("metric_value", round_half_away("metric_value", 4))
     )
     placed = with_places(values, {"place": "metric_value"}, ["operator_size_bucket", "metric"])
     return placed.select(
@@ -89,8 +84,8 @@ def approx_active_wells(reports: DataFrame) -> DataFrame:
     producing = " OR ".join(f"{measure} > 0" for measure in HYDROCARBON_MEASURES)
     sketches = (
         well_reports(reports, HYDROCARBON_MEASURES)
-        .where(f"OperatorBAID IS NOT NULL AND ({producing})")
-        .groupBy(F.col("OperatorBAID").alias("operator_baid"), "production_month")
+        .where(f"operator_baid IS NOT NULL AND ({producing})")
+        .groupBy("operator_baid", "production_month")
         .agg(
             F.count("*").alias("report_rows"),
             # The sketch would skip an empty id, but not its hash.

@@ -19,29 +19,39 @@ from wellspark.sources.schemas import WELL_MEASURES
 # rules those out several times faster than a regular expression does.
 NUMBER_CHARACTERS = "0.123456789 +-eE"
 
+REPORT_KEYS = {
+    "WellID": "well_id",
+    "ProductionMonth": "production_month",
+    "ReportingFacilityID": "facility_id",
+    "OperatorBAID": "operator_baid",
+}
 
-def _cast(name: str, kind: str) -> Column:
+
+def _parse(name: str, kind: str) -> Column:
     if kind != "string":
         return F.expr(f"double(`{name}`)")
-    plausible = f"trim(`{name}`) <> '' AND trim(LEADING '{NUMBER_CHARACTERS}' FROM `{name}`) = ''"
-    return F.expr(f"IF({plausible}, try_cast(`{name}` AS DOUBLE), NULL)")
+    return F.expr(
+        f"""CASE
+            WHEN trim(LEADING '{NUMBER_CHARACTERS}' FROM `{name}`) <> '' THEN double('nan')
+            WHEN trim(`{name}`) <> '' THEN coalesce(try_cast(`{name}` AS DOUBLE), double('nan'))
+        END"""
+    )
 
 
-def _filled_sql(name: str, kind: str) -> str:
-    return f"(trim(`{name}`) <> '') IS TRUE" if kind == "string" else f"`{name}` IS NOT NULL"
+def _is_malformed(parsed: Column) -> Column:
+    # Spark orders NaN above infinity, so one comparison finds both.
+    return F.abs(parsed) >= float("inf")
 
 
-def filled_flags(reports: DataFrame, measures: Sequence[str] = WELL_MEASURES) -> dict[str, Column]:
-    """For each measure, whether it is anything but blank."""
+def parse_measures(reports: DataFrame, measures: Sequence[str] = WELL_MEASURES) -> DataFrame:
+    """Replace each measure by a double, which is null if blank and not finite if malformed."""
     kinds = dict(reports.dtypes)
-    return {name: F.expr(_filled_sql(name, kinds[name])) for name in measures}
+    return reports.withColumns({name: _parse(name, kinds[name]) for name in measures})
 
 
 def read_measures(reports: DataFrame, measures: Sequence[str] = WELL_MEASURES) -> DataFrame:
     """Replace each measure by a double, which is null where it is blank or malformed."""
-    kinds = dict(reports.dtypes)
-    cast = reports.withColumns({name: _cast(name, kinds[name]) for name in measures})
-    return cast.withColumns({name: finite(name) for name in measures})
+    return parse_measures(reports, measures).withColumns({name: finite(name) for name in measures})
 
 
 def clean_measures(
@@ -51,32 +61,29 @@ def clean_measures(
 
     With ``strict``, computing the result fails at the first row that has a malformed measure.
     """
-    kinds = dict(reports.dtypes)
-    filled = " + ".join(f"int({_filled_sql(name, kinds[name])})" for name in measures)
-    readable = " + ".join(f"int(`{name}` IS NOT NULL)" for name in measures)
-    cleaned = (
-        reports.withColumn("malformed_count", F.expr(filled))
-        .transform(read_measures, measures)
-        .withColumn("malformed_count", F.expr(f"malformed_count - ({readable})"))
+    malformed = F.filter(F.array(*measures), _is_malformed)
+    cleaned = parse_measures(reports, measures).withColumns(
+        {"malformed_count": F.size(malformed)} | {name: finite(name) for name in measures}
     )
     if not strict:
         return cleaned
-    failure = F.raise_error(F.concat(F.lit("Malformed measure in "), F.to_json(F.struct("*"))))
+    failure = F.raise_error("A well report has a malformed measure")
     return cleaned.where(F.when(F.col("malformed_count") == 0, True).otherwise(failure))
 
 
 def malformed_reports(reports: DataFrame) -> DataFrame:
-    """The reports with a malformed measure, as filed, and how many such measures each has."""
-    cleaned = clean_measures(reports.withColumn("_filed", F.struct(*reports.columns)))
-    return cleaned.where("malformed_count > 0").select("_filed.*", "malformed_count")
+    """The reports with a malformed measure, as filed."""
+    kinds = dict(reports.dtypes)
+    largest = F.greatest(*(F.abs(_parse(name, kinds[name])) for name in WELL_MEASURES))
+    return reports.where(_is_malformed(largest))
 
 
-def well_reports(reports: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
-    """The reports that name a well, keyed by ``well_id`` and ``production_month``.
+def keyed_reports(reports: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """The reports with output names for their keys. Only the given measures are read."""
+    renamed = reports.withColumnsRenamed(REPORT_KEYS)
+    return read_measures(renamed, measures) if measures else renamed
 
-    Only the given measures are read.
-    """
-    named = reports.where("WellID IS NOT NULL").withColumnsRenamed(
-        {"WellID": "well_id", "ProductionMonth": "production_month"}
-    )
-    return read_measures(named, measures) if measures else named
+
+def well_reports(reports: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """The ``keyed_reports`` that name a well."""
+    return keyed_reports(reports.where("WellID IS NOT NULL"), measures)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from wellspark.functions import arps
 from wellspark.functions.months import month_number
-from wellspark.functions.numeric import exact_add, exact_sum, round_half_away
+from wellspark.functions.numeric import exact_sum, round_half_away
 from wellspark.functions.units import DAYS_PER_MONTH, boe
 from wellspark.operators.cleaning import well_reports
-from wellspark.sources.schemas import HYDROCARBON_MEASURES, SOURCE_SCHEMAS
+from wellspark.sources.schemas import HYDROCARBON_MEASURES, LIQUID_MEASURES, SOURCE_SCHEMAS
 
 # The first month on record. A well that reports by then was drilled at some unknown earlier time.
 HISTORY_START = "2024-01"
@@ -28,9 +28,8 @@ def boe_series(reports: DataFrame, history_start: str = HISTORY_START) -> DataFr
     filed = reports.select(*SOURCE_SCHEMAS["ngl_volumes"].names).distinct()
     monthly = (
         well_reports(filed, HYDROCARBON_MEASURES)
-        .withColumn("liquids", exact_add("OilProduction", "CondensateProduction"))
         .groupBy("well_id", "production_month")
-        .agg(boe(exact_sum("liquids"), exact_sum("GasProduction", default=0)).alias("boe"))
+        .agg(boe(exact_sum(LIQUID_MEASURES), exact_sum("GasProduction", default=0)).alias("boe"))
     )
     so_far = (
         Window.partitionBy("well_id")

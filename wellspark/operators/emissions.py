@@ -117,7 +117,7 @@ def operator_intensities(by_facility: DataFrame) -> DataFrame:
 def operator_scorecard(by_facility: DataFrame, operators: DataFrame) -> DataFrame:
     """Named operator intensities, ranked by flaring and by venting so that 1 is the worst."""
     names = operators.select("operator_baid", "operator_name")
-    named = names.join(operator_intensities(by_facility), "operator_baid", "right")
+    named = checkpoint(names.join(operator_intensities(by_facility), "operator_baid", "right"))
     return standings(named, {"flare_rank": "flare_intensity", "vent_rank": "vent_intensity"})
 
 

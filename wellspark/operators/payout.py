@@ -14,7 +14,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import exact_add, exact_sum, or_zero, round_half_away
+from wellspark.functions.numeric import exact_sum, or_zero, round_half_away
 from wellspark.functions.royalty import MINIMUM_RATE, SCHEDULES, RateSchedule
 from wellspark.operators.cleaning import well_reports
 from wellspark.operators.royalty_rates import HEAVY_LIQUIDS, cost_allowance, equivalent_volumes
@@ -43,19 +43,15 @@ WELL_MONTH = ("well_id", "production_month")
 RATE_COLUMNS = tuple(f"{product}_rate" for product in SCHEDULES)
 
 
-def report_volumes(reports: DataFrame) -> DataFrame:
-    """The royalty volumes of each report that names a well, with its facility and operator."""
+def reported_volumes(reports: DataFrame, by: Sequence[str] = WELL_MONTH) -> DataFrame:
+    """The royalty volumes of the reports that name a well, added up per group."""
     measures = [measure for parts in ROYALTY_VOLUMES.values() for measure in parts]
-    return well_reports(reports, measures).select(
-        *WELL_MONTH,
-        F.expr("ReportingFacilityID AS facility_id"),
-        F.expr("OperatorBAID AS operator_baid"),
-        *(exact_add(*parts).alias(name) for name, parts in ROYALTY_VOLUMES.items()),
-    )
+    sums = (exact_sum(parts).alias(name) for name, parts in ROYALTY_VOLUMES.items())
+    return well_reports(reports, measures).groupBy(*by).agg(*sums)
 
 
 def sum_volumes(volumes: DataFrame, by: Sequence[str] = WELL_MONTH) -> DataFrame:
-    """Royalty volumes added up per group."""
+    """``reported_volumes`` added up into coarser groups."""
     return volumes.groupBy(*by).agg(*(exact_sum(name).alias(name) for name in ROYALTY_VOLUMES))
 
 

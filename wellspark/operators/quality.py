@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from wellspark.functions.codes import ACTIVITY_NAMES
 from wellspark.functions.land_grid import is_on_grid
 from wellspark.functions.months import hours_in_month
-from wellspark.functions.numeric import ColumnOrName, exact_mean, exact_sum, finite
-from wellspark.operators.cleaning import filled_flags, read_measures
+from wellspark.functions.numeric import ColumnOrName, finite
+from wellspark.operators.cleaning import parse_measures
 from wellspark.operators.facilities import FACILITY_ATTRIBUTES
 from wellspark.operators.wells import current_attributes, pool_prefix
 from wellspark.sources.schemas import SOURCE_SCHEMAS, WELL_MEASURES
@@ -127,45 +127,41 @@ def monthly_measure_profile(reports: DataFrame) -> DataFrame:
     All measures are aggregated side by side and only the monthly result is turned into rows, so the
     reports are neither multiplied nor shuffled.
     """
-    flags = {f"{name}_filled": flag for name, flag in filled_flags(reports).items()}
     shares = ", ".join(map(str, PROFILE_QUANTILES.values()))
 
     def profile(name: str) -> Column:
-        counts = F.expr(
+        readable = f"IF(abs({name}) < double('inf'), {name}, NULL)"
+        return F.expr(
             f"""struct(
                 '{name}' AS measure_name,
-                count({name}) AS value_count,
-                count(*) - count_if({name}_filled) AS blank_count,
-                count_if({name}_filled) - count({name}) AS malformed_count,
-                min({name}) AS min_value,
-                max({name}) AS max_value,
-                percentile_approx({name}, array({shares}), {PROFILE_ACCURACY}) AS quantiles
+                count({readable}) AS value_count,
+                count(*) - count({name}) AS blank_count,
+                count({name}) - count({readable}) AS malformed_count,
+                min({readable}) AS min_value,
+                avg({readable}) AS mean_value,
+                max({readable}) AS max_value,
+                percentile_approx({readable}, array({shares}), {PROFILE_ACCURACY}) AS quantiles
             )"""
         )
-        return counts.withField("mean_value", exact_mean(name))
 
     return (
-        read_measures(reports.withColumns(flags))
+        parse_measures(reports)
         .groupBy(F.col("ProductionMonth").alias("production_month"))
         .agg(F.array(*map(profile, WELL_MEASURES)).alias("profiles"))
         .select("production_month", F.inline("profiles"))
         .selectExpr(
-            "* EXCEPT (max_value, quantiles)",
-            "max_value",
+            "* EXCEPT (quantiles)",
             *(f"quantiles[{index}] AS {name}" for index, name in enumerate(PROFILE_QUANTILES)),
         )
     )
 
 
-def table_counts(
-    tables: Mapping[str, DataFrame], check_columns: Mapping[str, str] | None = None
+def table_figures(
+    tables: Mapping[str, DataFrame], figures: Callable[[str], Sequence[Column]]
 ) -> DataFrame:
-    """Each table's ``row_count`` and, given a column for each, that column's ``check_total``."""
-
-    def count(name: str) -> DataFrame:
-        figures = [F.lit(name).alias("table_name"), F.count("*").alias("row_count")]
-        if check_columns:
-            figures.append(exact_sum(check_columns[name], default=0).alias("check_total"))
-        return tables[name].agg(*figures)
-
-    return reduce(DataFrame.union, map(count, tables))
+    """One row per table: its name, its ``row_count`` and the further aggregates given for it."""
+    rows = (
+        table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), *figures(name))
+        for name, table in tables.items()
+    )
+    return reduce(DataFrame.union, rows)

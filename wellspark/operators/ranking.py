@@ -65,15 +65,16 @@ def with_places(df: DataFrame, columns: Mapping[str, str], by: Sequence[str] = (
 
     Its fields count the rows of the group with a ``smaller`` value, with a ``larger`` one, and with
     any value (``total``). The first two are null where the row's own value is.
+
+    ``df`` is read twice, so checkpoint it first if it is costly to compute.
     """
-    rows = checkpoint(df)
-    values = rows.unpivot(list(by), sorted(set(columns.values())), "_column", "_value")
+    values = df.unpivot(list(by), sorted(set(columns.values())), "_column", "_value")
     places = broadcast_if_small(_value_places(values, [*by, "_column"]))
     for name, column in columns.items():
         own = places.where(F.col("_column") == column).drop("_column")
         own = own.withColumnsRenamed({"_value": column, "place": name})
-        rows = join_null_safe(rows, own, [*by, column], "left")
-    return rows
+        df = join_null_safe(df, own, [*by, column], "left")
+    return df
 
 
 def percent_rank_of(place: str) -> Column:
@@ -170,13 +171,12 @@ def approx_percent_ranks(df: DataFrame, columns: Mapping[str, str]) -> DataFrame
     """Estimate ``percent_ranks`` from one quantile sketch per column, with no shuffle or join.
 
     A value's rank is read off the number of evenly spaced quantiles below it, so equal values get
-    equal estimates and larger ones never get less. The error stays under 0.005.
+    equal estimates and larger ones never get less. The error stays under 0.005. ``df`` is read twice.
     """
-    rows = checkpoint(df)
     cuts = 2**SKETCH_LEVELS
     shares = ", ".join(f"{step / cuts}D" for step in range(1, cuts))
     strides = ", ".join(str(2**level) for level in reversed(range(SKETCH_LEVELS)))
-    sketches = rows.selectExpr(
+    sketches = df.selectExpr(
         *(
             f"struct(count(`{column}`), percentile_approx(`{column}`, array({shares})))"
             for column in columns.values()
@@ -190,7 +190,7 @@ def approx_percent_ranks(df: DataFrame, columns: Mapping[str, str]) -> DataFrame
         rank = f"ceil({cuts_below} * {total / cuts}D) / {max(total - 1, 1)}"
         return F.expr(f"IF(`{column}` IS NULL, NULL, least({rank}, 1D))")
 
-    return rows.withColumns(
+    return df.withColumns(
         {
             name: estimate(column, *sketch)
             for (name, column), sketch in zip(columns.items(), sketches)

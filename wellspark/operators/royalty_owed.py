@@ -36,7 +36,7 @@ STATEMENT_LEVELS = {
 
 def payer_volumes(reports: DataFrame) -> DataFrame:
     """Royalty volumes per well, month and payer, computed once for their several uses."""
-    return checkpoint(payout.sum_volumes(payout.report_volumes(reports), [*WELL_MONTH, *PAYER]))
+    return checkpoint(payout.reported_volumes(reports, [*WELL_MONTH, *PAYER]))
 
 
 def royalty() -> Column:
@@ -146,7 +146,8 @@ def royalty_aware_scores(
             "real_netback IS NULL AS uses_proxy",
         )
     )
-    return percent_ranks(wells, RANKED_METRICS | {"royalty_rank": "royalty_netback"}).select(
+    ranks = RANKED_METRICS | {"royalty_rank": "royalty_netback"}
+    return percent_ranks(checkpoint(wells), ranks).select(
         "well_id",
         "netback_cad_per_boe",
         "royalty_netback",

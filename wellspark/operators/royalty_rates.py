@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.numeric import denoise, finite
@@ -98,22 +98,23 @@ def monthly_rate_summary(
 ) -> DataFrame:
     """The spread of formula rates per month and product, computed through the SQL functions."""
     register_royalty_functions(priced.sparkSession, schedules)
-    calls = (
-        f"{product}_royalty_rate({schedule.price}, {schedule.maturity.quantity}) AS {product}"
-        for product, schedule in schedules.items()
-    )
-    return (
-        priced.selectExpr("production_month", *calls)
-        .unpivot("production_month", list(schedules), "product", "rate")
-        .groupBy("production_month", "product")
-        .agg(
-            F.count("rate").alias("rated_rows"),
-            F.count_if(F.isnull("rate")).alias("unrated_rows"),
-            F.min("rate").alias("min_rate"),
-            F.avg("rate").alias("avg_rate"),
-            F.max("rate").alias("max_rate"),
+
+    def summary(product: str) -> Column:
+        schedule = schedules[product]
+        rate = f"{product}_royalty_rate({schedule.price}, {schedule.maturity.quantity})"
+        return F.expr(
+            f"""struct(
+                '{product}' AS product,
+                count({rate}) AS rated_rows,
+                count(*) - count({rate}) AS unrated_rows,
+                min({rate}) AS min_rate,
+                avg({rate}) AS avg_rate,
+                max({rate}) AS max_rate
+            )"""
         )
-    )
+
+    monthly = priced.groupBy("production_month").agg(F.array(*map(summary, schedules)).alias("all"))
+    return monthly.select("production_month", F.inline("all"))
 
 
 def cost_allowance(well_costs: DataFrame) -> DataFrame:

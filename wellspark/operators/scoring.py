@@ -32,6 +32,7 @@ SCORED_COLUMNS = """
     recent_boe_per_day liquids_cut water_cut production_trend_pct emissions_intensity
     operator_well_count operator_size_bucket netback_cad_per_boe deal_score
 """.split()
+ADDED_BY_SCORING = ("emissions_intensity", "deal_score")
 
 # Each rank in the score and the rounded metric that it ranks.
 RANKED_METRICS = {
@@ -123,7 +124,7 @@ def attach_emissions(wells: DataFrame, intensity: DataFrame) -> DataFrame:
 
 def attach_operator_size(wells: DataFrame, counts: DataFrame) -> DataFrame:
     """Add the operator's number of wells and its size bucket."""
-    return operator_size_bucket(wells.join(broadcast_if_small(counts), "operator_baid", "left"))
+    return operator_size_bucket(wells.join(splittable(counts), "operator_baid", "left"))
 
 
 def eligible_wells(wells: DataFrame, min_recent_reports: int = 3) -> DataFrame:
@@ -163,6 +164,7 @@ def candidate_wells(
         wells.transform(attach_facility, by_facility)
         .transform(eligible_wells, rules.min_recent_reports)
         .transform(attach_operator_size, operator_well_counts(wells))
+        .select(*(name for name in SCORED_COLUMNS if name not in ADDED_BY_SCORING))
     )
 
 
@@ -218,10 +220,9 @@ def weight_sensitivity(parts: DataFrame, weightings: Mapping[str, Weights]) -> D
     ``parts`` holds the ranks and motivation of ``deal_score``.
     """
     slots = range(len(weightings))
-    scores = parts.select(
-        "well_id", *(w.score().alias(f"score_{slot}") for slot, w in enumerate(weightings.values()))
-    )
-    ranked = standings(scores, {f"standing_{slot}": f"score_{slot}" for slot in slots})
+    scores = (w.score().alias(f"score_{slot}") for slot, w in enumerate(weightings.values()))
+    scored = checkpoint(parts.select("well_id", *scores))
+    ranked = standings(scored, {f"standing_{slot}": f"score_{slot}" for slot in slots})
     outcomes = (
         F.struct(
             F.lit(name).alias("weighting"),

@@ -100,15 +100,23 @@ def shortlist_display(wells: DataFrame) -> DataFrame:
     return wells.select("position", *DISPLAY_HEADINGS).toDF("position", *DISPLAY_HEADINGS.values())
 
 
+def _centre() -> list[Column]:
+    return [F.avg(axis).alias(f"center_{axis}") for axis in ("latitude", "longitude")]
+
+
+def shortlist_centroid(wells: DataFrame) -> DataFrame:
+    """The point to centre a shortlist's map on: the plain mean of its wells' coordinates."""
+    return wells.agg(*_centre())
+
+
 def shortlist_kpis(wells: DataFrame) -> DataFrame:
-    """One row of headline figures for a shortlist, with the point to centre its map on."""
+    """One row of headline figures for a shortlist, with its centroid."""
     return wells.agg(
         F.count("*").alias("wells"),
         F.count_distinct("operator_baid").alias("operators"),
         exact_mean("deal_score").alias("avg_deal_score"),
         exact_sum("recent_boe_per_day").alias("total_boe_per_day"),
-        F.avg("latitude").alias("center_latitude"),
-        F.avg("longitude").alias("center_longitude"),
+        *_centre(),
     )
 
 

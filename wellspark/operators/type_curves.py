@@ -43,7 +43,7 @@ def wells_versus_type_curve(young: DataFrame) -> DataFrame:
     """Each new well's BOE against the median well's in the same months, ranked in its formation."""
     young = checkpoint(young)
     medians = broadcast_if_small(formation_type_curves(young).select(*CURVE_POINT, "p50"))
-    wells = (
+    wells = checkpoint(
         young.join(medians, CURVE_POINT)
         .groupBy("well_id", "formation")
         .agg(

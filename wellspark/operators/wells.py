@@ -13,9 +13,9 @@ from wellspark.sources.schemas import NGL_COMPONENTS
 
 # Each attribute and the report column it comes from, in the order that breaks ties within a month.
 WELL_ATTRIBUTES = {
-    "facility_id": "ReportingFacilityID",
+    "facility_id": "facility_id",
     "facility_name": "ReportingFacilityName",
-    "operator_baid": "OperatorBAID",
+    "operator_baid": "operator_baid",
     "operator_name": "OperatorName",
     "field_name": "Field",
     "pool_name": "Pool",
@@ -139,9 +139,9 @@ def operator_history(reports: DataFrame) -> DataFrame:
     """
     monthly = (
         well_reports(reports)
-        .where("OperatorBAID IS NOT NULL")
+        .where("operator_baid IS NOT NULL")
         .groupBy("well_id", "production_month")
-        .agg(F.max("OperatorBAID").alias("operator_baid"))
+        .agg(F.max("operator_baid").alias("operator_baid"))
     )
     by_month = Window.partitionBy("well_id").orderBy("production_month")
     by_run = Window.partitionBy("well_id").orderBy("run")

@@ -12,16 +12,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.functions.months import month_number
-from wellspark.functions.numeric import (
-    exact_add,
-    exact_sum,
-    millionths,
-    positive_ratio,
-    round_half_away,
-)
-from wellspark.operators.cleaning import read_measures
+from wellspark.functions.numeric import exact_sum, millionths, positive_ratio, round_half_away
+from wellspark.operators.cleaning import keyed_reports
+from wellspark.operators.emissions import FACILITY_MONTH
 from wellspark.operators.ranking import standing_of, with_places
 from wellspark.sources.schemas import NGL_COMPONENTS, NGL_MEASURES
+from wellspark.sources.workspace import checkpoint
 
 # Each volume of gas processing and the measures that add up to it.
 PROCESSED_VOLUMES = {
@@ -43,28 +39,25 @@ class DriftRules:
     alert_above: float = 0.25
 
 
-def _gas_reports(reports: DataFrame) -> DataFrame:
+def _processed_volumes(reports: DataFrame, *by: str) -> DataFrame:
     return (
-        read_measures(reports, ["GasProduction", "ResidueGasVolume", *NGL_MEASURES])
-        .where("ReportingFacilityID IS NOT NULL AND GasProduction > 0")
-        .select(
-            F.expr("ReportingFacilityID AS facility_id"),
-            F.expr("ProductionMonth AS production_month"),
-            *(exact_add(*parts).alias(name) for name, parts in PROCESSED_VOLUMES.items()),
-        )
-    )
-
-
-def sum_by_facility_month(volumes: DataFrame) -> DataFrame:
-    """``gas_e3m3`` and ``ngl_m3`` added up per facility and month."""
-    return volumes.groupBy("facility_id", "production_month").agg(
-        exact_sum("gas_e3m3").alias("gas_e3m3"), exact_sum("ngl_m3").alias("ngl_m3")
+        keyed_reports(reports, ["GasProduction", "ResidueGasVolume", *NGL_MEASURES])
+        .where("facility_id IS NOT NULL AND GasProduction > 0")
+        .groupBy(*by)
+        .agg(*(exact_sum(parts).alias(name) for name, parts in PROCESSED_VOLUMES.items()))
     )
 
 
 def monthly_recovery(reports: DataFrame) -> DataFrame:
     """The raw gas and recovered liquids of each facility's wells, month by month."""
-    return sum_by_facility_month(_gas_reports(reports))
+    volumes = _processed_volumes(reports, *FACILITY_MONTH)
+    return volumes.select(*FACILITY_MONTH, "gas_e3m3", "ngl_m3")
+
+
+def add_recovery(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The ``monthly_recovery`` of two sets of reports together, from that of each."""
+    sums = (exact_sum(name).alias(name) for name in ("gas_e3m3", "ngl_m3"))
+    return first.unionByName(second).groupBy(*FACILITY_MONTH).agg(*sums)
 
 
 def yield_drift(recovery: DataFrame, rules: DriftRules = DriftRules()) -> DataFrame:
@@ -93,14 +86,11 @@ def yield_drift(recovery: DataFrame, rules: DriftRules = DriftRules()) -> DataFr
 
 def plant_recovery_ranking(reports: DataFrame, routes: DataFrame) -> DataFrame:
     """Rank plants by the yield of the gas routed to them, and flag the lowest quarter."""
-    sums = [exact_sum(name).alias(name) for name in PROCESSED_VOLUMES]
-    plants = (
-        _gas_reports(reports)
-        .groupBy("facility_id")
-        .agg(*sums)
+    plants = checkpoint(
+        _processed_volumes(reports, "facility_id")
         .join(routes.where("plant_id IS NOT NULL"), "facility_id")
         .groupBy("plant_id")
-        .agg(*sums)
+        .agg(*(exact_sum(name).alias(name) for name in PROCESSED_VOLUMES))
         .select(
             "plant_id",
             "gas_e3m3",

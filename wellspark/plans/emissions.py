@@ -27,6 +27,11 @@ def emissions_intensity(spark: SparkSession, source: str) -> DataFrame:
     return emissions.emissions_intensity(build_facility_emissions(spark, source))
 
 
+def emissions_by_facility(spark: SparkSession, source: str) -> DataFrame:
+    """Each facility's name, operator and place, with its lifetime gas volumes and intensities."""
+    return emissions.emissions_by_facility(*_emissions_and_facilities(spark, source))
+
+
 def flare_intensity(spark: SparkSession, source: str) -> DataFrame:
     """Each facility's total flared gas over its total produced gas."""
     return emissions.flare_intensity(*_emissions_and_facilities(spark, source))

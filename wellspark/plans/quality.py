@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.operators import cleaning, quality
+from wellspark.session import concurrently
 from wellspark.sources.catalog import TargetSchema
 from wellspark.sources.reader import load_table, load_tables
 from wellspark.sources.schemas import WELL_MEASURES, SourceError
+from wellspark.sources.workspace import checkpoint
 
 WELL_QUARANTINE = "ngl_volumes_quarantine"
 FACILITY_QUARANTINE = "volumetrics_quarantine"
@@ -33,8 +35,13 @@ def clean_measures(
 def validate_volumetrics(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
     """Count the faults in each month's facility reports, and quarantine the faulty lines."""
     volumetrics = load_table(spark, source, "volumetrics")
-    TargetSchema(spark, schema).publish(FACILITY_QUARANTINE, quality.faulty_lines(volumetrics))
-    return quality.fault_counts(volumetrics)
+    target = TargetSchema(spark, schema)
+    counts, _ = concurrently(
+        spark,
+        lambda: checkpoint(quality.fault_counts(volumetrics)),
+        lambda: target.publish(FACILITY_QUARANTINE, quality.faulty_lines(volumetrics)),
+    )
+    return counts
 
 
 def key_integrity_audit(spark: SparkSession, source: str) -> DataFrame:

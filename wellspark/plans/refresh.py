@@ -7,9 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellspark.functions.numeric import exact_sum
 from wellspark.operators import companies, dashboard, emissions, facilities, scoring, wells
 from wellspark.operators.production import filter_months
-from wellspark.operators.quality import table_counts
+from wellspark.operators.quality import table_figures
 from wellspark.operators.scoring import ScoringRules
 from wellspark.plans.scoring import REPORT_TABLES, SCORED_TABLE, score_reports, scoring_inputs
 from wellspark.session import concurrently
@@ -67,7 +68,10 @@ def rebuild_from_reports(
             "top_wells": dashboard.top_wells(scored),
         }
     )
-    return table_counts({**derived, SCORED_TABLE: scored, **datasets}, CHECK_COLUMNS)
+    return table_figures(
+        {**derived, SCORED_TABLE: scored, **datasets},
+        lambda name: [exact_sum(CHECK_COLUMNS[name], default=0).alias("check_total")],
+    )
 
 
 def screener_monthly_refresh(

@@ -14,7 +14,7 @@ from wellspark.operators.fluids import well_months
 from wellspark.operators.payout import RATE_COLUMNS, WELL_MONTH
 from wellspark.operators.royalty_rates import Equivalence
 from wellspark.operators.scoring import ScoringRules
-from wellspark.plans.scoring import candidate_wells
+from wellspark.plans.scoring import eligible_wells
 from wellspark.session import concurrently
 from wellspark.sources.reader import load_table, load_tables
 
@@ -28,7 +28,7 @@ def _priced_reports(spark: SparkSession, source: str) -> DataFrame:
 
 def _priced_months(spark: SparkSession, source: str) -> DataFrame:
     reports, par_prices = load_tables(spark, source, "ngl_volumes", "par_prices")
-    return rates.attach_par_prices(payout.sum_volumes(payout.report_volumes(reports)), par_prices)
+    return rates.attach_par_prices(payout.reported_volumes(reports), par_prices)
 
 
 def equivalent_volumes(
@@ -115,6 +115,6 @@ def royalty_aware_scores(
 ) -> DataFrame:
     """Every score beside one that uses par prices and real royalty rates for the netback."""
     candidates, owed = concurrently(
-        spark, lambda: candidate_wells(spark, source, rules), lambda: royalty_owed(spark, source)
+        spark, lambda: eligible_wells(spark, source, rules), lambda: royalty_owed(spark, source)
     )
     return amounts.royalty_aware_scores(candidates, owed, rules)

@@ -41,8 +41,17 @@ def score_reports(inputs: Mapping[str, DataFrame], rules: ScoringRules) -> DataF
     return scoring.scored_table(_candidates(inputs, rules), emissions, rules)
 
 
-def candidate_wells(spark: SparkSession, source: str, rules: ScoringRules) -> DataFrame:
-    """The wells that are eligible for a score, with all that it is computed from."""
+def _publish(scored: DataFrame, schema: str | None) -> DataFrame:
+    target = TargetSchema(scored.sparkSession, schema)
+    stored = target.publish(SCORED_TABLE, scored)
+    logger.info("Published %s.%s with %d wells", target.name, SCORED_TABLE, stored.count())
+    return stored
+
+
+def eligible_wells(
+    spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()
+) -> DataFrame:
+    """The wells that qualify for a score, with everything that it is computed from."""
     return _candidates(scoring_inputs(spark, source), rules)
 
 
@@ -61,11 +70,28 @@ def deal_screener(
     rules: ScoringRules = ScoringRules(),
 ) -> DataFrame:
     """Score every eligible well as an acquisition target and publish ``gold_deal_screener``."""
-    scored = score_reports(scoring_inputs(spark, source), rules)
-    target = TargetSchema(spark, schema)
-    stored = target.publish(SCORED_TABLE, scored)
-    logger.info("Published %s.%s with %d wells", target.name, SCORED_TABLE, stored.count())
-    return stored
+    return _publish(score_reports(scoring_inputs(spark, source), rules), schema)
+
+
+def score_stored_tables(
+    spark: SparkSession,
+    source: str,
+    schema: str | None = None,
+    rules: ScoringRules = ScoringRules(),
+) -> DataFrame:
+    """Publish ``gold_deal_screener`` from ready-made well, facility and emissions tables."""
+    tables = load_tables(spark, source, "wells", "facilities", "ngl_volumes", "facility_emissions")
+    return _publish(scoring.deal_screener(*tables, rules), schema)
+
+
+def recent_averages(spark: SparkSession, source: str, windows: Windows = Windows()) -> DataFrame:
+    """The mean monthly volumes of wells that reported lately, reading only those months."""
+    return metrics.recent_averages(load_table(spark, source, "ngl_volumes"), windows)
+
+
+def early_averages(spark: SparkSession, source: str, windows: Windows = Windows()) -> DataFrame:
+    """The mean monthly volumes of wells that reported early on, reading only those months."""
+    return metrics.early_averages(load_table(spark, source, "ngl_volumes"), windows)
 
 
 def well_window_averages(
@@ -99,7 +125,7 @@ def deal_score_breakdown(
     spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()
 ) -> DataFrame:
     """Every score with its parts: the three ranks and the seller's motivation."""
-    return scoring.deal_score(candidate_wells(spark, source, rules), rules).select(
+    return scoring.deal_score(eligible_wells(spark, source, rules), rules).select(
         "well_id", *RANKED_METRICS, "declining", "seller_motivation", "deal_score"
     )
 
@@ -108,7 +134,7 @@ def approx_deal_scores(
     spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()
 ) -> DataFrame:
     """Scores from sketched ranks, each of which is within 0.005 of the exact one."""
-    return scoring.approx_deal_score(candidate_wells(spark, source, rules), rules).select(
+    return scoring.approx_deal_score(eligible_wells(spark, source, rules), rules).select(
         "well_id", *RANKED_METRICS, "seller_motivation", "approx_score"
     )
 

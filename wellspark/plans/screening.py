@@ -17,6 +17,16 @@ EXPORT_SCHEMA = """
 """
 
 
+def serving_view(spark: SparkSession, source: str) -> DataFrame:
+    """All scored wells, in the columns that a screening client shows."""
+    return screening.serving_view(scored_wells(spark, source))
+
+
+def screen(spark: SparkSession, source: str, criteria: Criteria = Criteria()) -> DataFrame:
+    """All wells that meet a buyer's criteria, unranked and however many."""
+    return screening.screen(serving_view(spark, source), criteria)
+
+
 def shortlist(spark: SparkSession, source: str, criteria: Criteria = Criteria()) -> DataFrame:
     """The best-scoring wells that meet a buyer's criteria."""
     return screening.shortlist(scored_wells(spark, source), criteria)
@@ -27,6 +37,13 @@ def shortlist_kpis(spark: SparkSession, source: str, criteria: Criteria = Criter
     return screening.shortlist_kpis(shortlist(spark, source, criteria))
 
 
+def shortlist_centroid(
+    spark: SparkSession, source: str, criteria: Criteria = Criteria()
+) -> DataFrame:
+    """Where to centre the map of the shortlist."""
+    return screening.shortlist_centroid(shortlist(spark, source, criteria))
+
+
 def export_shortlist(
     spark: SparkSession, source: str, path: str | None = None, criteria: Criteria = Criteria()
 ) -> DataFrame:

@@ -10,14 +10,7 @@ WITH parts AS (
             WHEN 'Small (30-99)' THEN if(declining, 0.55, 0.35)
             ELSE if(declining, 0.2, 0.05)
         END::DOUBLE AS seller_motivation
-    FROM build_wells
-    JOIN classify_formations USING (well_id)
-    JOIN well_window_averages USING (well_id)
-    JOIN window_volumes USING (well_id)
-    JOIN well_metrics USING (well_id)
-    JOIN geocode_facilities USING (facility_id)
-    LEFT JOIN operator_well_counts USING (operator_baid)
-    WHERE formation IS NOT NULL AND latitude IS NOT NULL AND recent_months >= 3 AND boe_divisor > 0
+    FROM eligible_wells
 )
 SELECT
     *,

@@ -1,18 +1,10 @@
 SELECT
-    well_id, facility_id, well.facility_name, well.operator_baid, well.operator_name,
-    field_display_name, well.pool_name, area_name, formation, first_production_month,
-    last_production_month, active_months, latitude, longitude, place.region, facility_type,
-    total_oil_m3, total_gas_e3m3, total_condensate_m3, total_water_m3, cum_boe,
-    recent_oil_m3, recent_gas_e3m3, recent_cond_m3, recent_water_m3, recent_boe_monthly,
-    recent_boe_per_day, liquids_cut, water_cut, production_trend_pct, emitted.emissions_intensity,
-    operator_well_count, coalesce(operator_size_bucket, 'Large (500+)') AS operator_size_bucket,
-    netback_cad_per_boe, deal_score
-FROM deal_score_breakdown
-JOIN build_wells AS well USING (well_id)
-JOIN classify_formations USING (well_id)
-JOIN well_window_averages USING (well_id)
-JOIN well_metrics USING (well_id)
-LEFT JOIN operator_well_counts USING (operator_baid)
-JOIN assign_regions AS place USING (facility_id)
-JOIN build_facilities USING (facility_id)
+    well.* EXCLUDE (operator_well_count, operator_size_bucket, netback_cad_per_boe),
+    emitted.emissions_intensity,
+    operator_well_count,
+    operator_size_bucket,
+    netback_cad_per_boe,
+    deal_score
+FROM eligible_wells AS well
+JOIN deal_score_breakdown USING (well_id)
 LEFT JOIN emissions_intensity AS emitted USING (facility_id)

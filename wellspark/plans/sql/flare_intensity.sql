@@ -1,14 +1,2 @@
-WITH lifetime AS (
-    SELECT facility_id, sum(flared)::DOUBLE AS total_flare, sum(produced)::DOUBLE AS total_prod
-    FROM monthly_gas
-    GROUP BY ALL
-)
-SELECT
-    facility_id,
-    facility_name,
-    operator_name,
-    total_flare,
-    total_prod,
-    if(total_prod > 0, total_flare / total_prod, NULL) AS flare_intensity
-FROM lifetime
-JOIN build_facilities USING (facility_id)
+SELECT facility_id, facility_name, operator_name, total_flare, total_prod, flare_intensity
+FROM emissions_by_facility

@@ -5,5 +5,4 @@ SELECT
     (position - 1) // 100 + 1 AS page,
     ((position - 1) % 100 + 1)::INTEGER AS row_on_page,
     count(*) OVER () AS total_rows
-FROM deal_screener
-WHERE deal_score >= 50 AND liquids_cut >= 0 AND recent_boe_per_day >= 0
+FROM screen

@@ -1,9 +1,3 @@
-SELECT
-    row_number() OVER (ORDER BY deal_score DESC, well_id)::INTEGER AS position,
-    well_id, facility_id, facility_name, operator_baid, operator_name, formation,
-    field_display_name, pool_name, region, operator_size_bucket, latitude, longitude, cum_boe,
-    recent_boe_per_day, liquids_cut, water_cut, production_trend_pct, netback_cad_per_boe,
-    emissions_intensity, operator_well_count, deal_score
-FROM deal_screener
-WHERE deal_score >= 50 AND liquids_cut >= 0 AND recent_boe_per_day >= 0
+SELECT row_number() OVER (ORDER BY deal_score DESC, well_id)::INTEGER AS position, *
+FROM screen
 QUALIFY position <= 100

@@ -2,19 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import first_match
 from wellspark.operators import companies, facilities, wells
-from wellspark.operators.quality import table_counts
+from wellspark.operators.quality import table_figures
 from wellspark.sources.catalog import TargetSchema
 from wellspark.sources.reader import load_table, load_tables
 from wellspark.sources.schemas import SOURCE_TABLES
 
 
+def _sizes(tables: Mapping[str, DataFrame], originals: Mapping[str, DataFrame]) -> DataFrame:
+    def figures(name: str) -> list[Column]:
+        return [
+            F.lit(len(tables[name].columns)).alias("column_count"),
+            F.lit(len(originals[name].inputFiles())).cast("long").alias("file_count"),
+        ]
+
+    return table_figures(tables, figures)
+
+
+def table_counts(
+    spark: SparkSession, source: str, tables: Sequence[str] = SOURCE_TABLES
+) -> DataFrame:
+    """The rows, columns and data files of each table, where it lies."""
+    loaded = dict(zip(tables, load_tables(spark, source, *tables)))
+    return _sizes(loaded, loaded)
+
+
 def ingest_tables(
     spark: SparkSession,
     source: str,
@@ -26,14 +43,7 @@ def ingest_tables(
     Every source is checked before any table is replaced.
     """
     loaded = dict(zip(tables, load_tables(spark, source, *tables)))
-    file_counts = {name: len(table.inputFiles()) for name, table in loaded.items()}
-    stored = TargetSchema(spark, schema).publish_all(loaded)
-    table_name = F.col("table_name")
-    columns = first_match((table_name == name, len(stored[name].columns)) for name in tables)
-    files = first_match((table_name == name, file_counts[name]) for name in tables)
-    return table_counts(stored).withColumns(
-        {"column_count": columns, "file_count": files.cast("long")}
-    )
+    return _sizes(TargetSchema(spark, schema).publish_all(loaded), loaded)
 
 
 def build_facilities(spark: SparkSession, source: str) -> DataFrame:

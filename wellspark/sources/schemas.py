@@ -56,7 +56,8 @@ NGL_COMPONENTS = {
 NGL_MEASURES = tuple(name for parts in NGL_COMPONENTS.values() for name in parts)
 
 # The measures that count towards barrels of oil equivalent.
-HYDROCARBON_MEASURES = ("GasProduction", "OilProduction", "CondensateProduction")
+LIQUID_MEASURES = ("OilProduction", "CondensateProduction")
+HYDROCARBON_MEASURES = ("GasProduction", *LIQUID_MEASURES)
 
 SOURCE_SCHEMAS = {
     "volumetrics": _table(

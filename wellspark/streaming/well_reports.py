@@ -67,9 +67,7 @@ def maintain_yield_alerts(
     def merge(batch: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(yields.monthly_recovery(batch))
         if months := months_of(arrived):
-            recovery.apply(
-                batch_id, lambda: yields.sum_by_facility_month(recovery.read(months).union(arrived))
-            )
+            recovery.apply(batch_id, lambda: yields.add_recovery(recovery.read(months), arrived))
             alerts.apply(
                 batch_id, lambda: _revise_alerts(alerts.read(), recovery.read(), months, rules)
             )
