@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import by_key, frame, report, reports, series, values, write_source
 from tests.compare import run_sql
 from wellspark.functions.months import shift_month
-from wellspark.operators import benchmarking, forecasting, type_curves
+from wellspark.operators import benchmarking, forecasting, formation_outlook, type_curves
 from wellspark.plans import decline as plans
 from wellspark.plans import sql
 from wellspark.sources.schemas import SOURCE_TABLES
@@ -101,7 +101,8 @@ def test_formation_bands_cover_most_held_out_months(spark, medium_source):
 def test_a_formation_forecast_ignores_a_month_of_stray_reports(spark):
     steady = [("Shale", shift_month("2025-01", n), 100, 1000 * 0.99**n) for n in range(12)]
     others = [("Shale", "2026-01", 1, 5.0), ("New", "2025-12", 1, 50.0)]
-    found = forecasting.formation_production_forecast(frame(spark, TOTALS, steady + others), 24)
+    totals = frame(spark, TOTALS, steady + others)
+    found = formation_outlook.formation_production_forecast(totals, horizon=24)
     rows = by_key(found, "formation", "months_ahead")
 
     assert len(rows) == 48 and rows["Shale", 24].production_month == "2027-12"

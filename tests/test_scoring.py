@@ -74,7 +74,7 @@ def test_corrections_that_cancel_leave_no_production(spark):
     assert (well.recent_boe, well.liquids_cut, well.water_cut) == (0.0, None, None)
 
 
-def test_decline_is_judged_on_the_rounded_trend(spark):
+def test_decline_depends_on_the_rounded_trend(spark):
     filed = [report(well, EARLY, oil=10_000) for well in ("steady", "declining")]
     filed += [report("steady", RECENT, oil=8996), report("declining", RECENT, oil=8995)]
     wells = metrics_of(spark, *filed).withColumn("operator_well_count", F.lit(1))

@@ -1,7 +1,7 @@
 """Least-squares Arps curves for a batch of wells at once. Runs inside Spark tasks.
 
-With the bend ``c = b * di``, the curve is ``ln q = ln qi - di * ln(1 + c * t) / c``. For a given bend
-that is a straight line with a closed-form fit, so the search is over the one number ``c``.
+With the bend ``c = b * di``, the curve is ``ln q = ln qi - di * ln(1 + c * t) / c``. For a given
+bend that is a straight line with a closed-form fit, so the search is over the one number ``c``.
 """
 
 from __future__ import annotations

@@ -1,15 +1,14 @@
 """Locations on the Dominion Land Survey grid, and their approximate coordinates.
 
 Townships are six miles square. They count north from the 49th parallel, and their ranges count west
-from a meridian. A township has 6 x 6 sections and a section has 4 x 4 legal subdivisions (lsd); both
-are numbered in a snake from the south-east corner. Road allowances and correction lines are ignored.
+from a meridian. A township has 6 x 6 sections and a section has 4 x 4 legal subdivisions (lsd);
+both are numbered in a snake from the south-east corner. Road allowances and correction lines are
+ignored.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,17 +32,20 @@ FOURTH_MERIDIAN_DEGREES = 110
 DEGREES_BETWEEN_MERIDIANS = 4
 
 
-def grid_number(name: str, part: str) -> Column:
-    """A text column read as one part of a location; null unless it is digits within bounds."""
-    text = F.trim(name)
-    number = text.try_cast("int")
-    only_digits = F.ltrim(text, F.lit("0123456789")) == ""
-    return F.when(only_digits & number.between(*GRID_BOUNDS[part]), number)
+def _is_valid_sql(name: str, part: str) -> str:
+    least, greatest = GRID_BOUNDS[part]
+    # Digits are checked first: the cast would accept a sign, and is slow on text that it rejects.
+    only_digits = f"trim(`{name}`) <> '' AND trim(LEADING '0123456789' FROM trim(`{name}`)) = ''"
+    return f"{only_digits} AND try_cast(`{name}` AS INT) BETWEEN {least} AND {greatest}"
 
 
-def is_on_grid(columns: Mapping[str, str]) -> Column:
-    """Whether all five parts are valid. ``columns`` names the text column of each part."""
-    return reduce(and_, (grid_number(columns[part], part).isNotNull() for part in GRID_BOUNDS))
+def is_on_grid(columns: Mapping[str, str] | None = None) -> Column:
+    """Whether all five parts are digits within bounds, apart from surrounding spaces.
+
+    ``columns`` names the text column of each part, where that is not the part's own name.
+    """
+    parts = (_is_valid_sql(columns[part] if columns else part, part) for part in GRID_BOUNDS)
+    return F.expr(f"({' AND '.join(parts)}) IS TRUE")
 
 
 def _row(number: Column, side: int) -> Column:

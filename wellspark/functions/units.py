@@ -12,7 +12,7 @@ from pyspark.sql import Column
 
 from wellspark.functions.numeric import net
 
-# Barrels of oil equivalent (BOE) per reported unit, and the month length behind a well's daily rate.
+# Barrels of oil equivalent (BOE) per reported unit, and the month behind a well's daily rate.
 BOE_PER_M3 = 6.293
 BOE_PER_E3M3 = 5.886
 DAYS_PER_MONTH = 30.4

@@ -1,7 +1,7 @@
 """Wells of the same formation that started out alike.
 
-A well's fingerprint is the log rate of its first six producing months, and likeness is the Euclidean
-distance between fingerprints, to six decimals.
+A well's fingerprint is the log rate of its first six producing months, and likeness is the
+Euclidean distance between fingerprints, to six decimals.
 """
 
 from __future__ import annotations
@@ -80,8 +80,8 @@ def comparable_wells(
 def exact_analogs(targets: DataFrame, wells: DataFrame, k: int = 10) -> DataFrame:
     """Exactly the ``k`` nearest fingerprinted wells of each well on a shortlist.
 
-    The shortlist goes to the wells, and every task keeps only its own nearest ones, so the wells are
-    not shuffled. The work grows with the length of the shortlist; for all wells, use
+    The shortlist goes to the wells, and every task keeps only its own nearest ones, so the wells
+    are not shuffled. The work grows with the length of the shortlist; for all wells, use
     ``comparable_wells``.
     """
     sought = wells.join(targets.select("well_id"), "well_id", "left_semi").selectExpr(

@@ -82,7 +82,7 @@ def top_wells(scored: DataFrame, n: int = 30) -> DataFrame:
 def top_operators(
     scored: DataFrame, wells_below: int = 100, min_scored_wells: int = 3, n: int = 15
 ) -> DataFrame:
-    """The small operators whose wells score best. They are grouped by name, as a reader sees them."""
+    """The small operators whose wells score best, grouped by name rather than by id."""
     operators = (
         scored.where(F.col("operator_well_count") < wells_below)
         .groupBy("operator_name")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.functions import arps
+from wellspark.functions.digests import row_digest
 from wellspark.functions.months import month_number
 from wellspark.functions.numeric import exact_sum, round_half_away
 from wellspark.functions.units import DAYS_PER_MONTH, boe
@@ -25,7 +26,8 @@ def boe_series(reports: DataFrame, history_start: str = HISTORY_START) -> DataFr
     A report that was filed twice would show as a spike, so exact copies count once here. Other
     reports of the same month add up, which leaves one row a month for each well's window.
     """
-    filed = reports.select(*SOURCE_SCHEMAS["ngl_volumes"].names).distinct()
+    digest = row_digest(SOURCE_SCHEMAS["ngl_volumes"].names)
+    filed = reports.select("WellID", "ProductionMonth", *HYDROCARBON_MEASURES, *digest).distinct()
     monthly = (
         well_reports(filed, HYDROCARBON_MEASURES)
         .groupBy("well_id", "production_month")
@@ -52,7 +54,7 @@ def boe_series(reports: DataFrame, history_start: str = HISTORY_START) -> DataFr
 
 
 def rate_histories(series: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
-    """One row per well with enough points: arrays of its ``months``, ``rates`` and ``log_rates``."""
+    """Per well with enough points: arrays of its ``months``, ``rates`` and ``log_rates``."""
     point = F.struct("month_index", "boe_per_day", F.log("boe_per_day").alias("log_rate"))
     return (
         series.groupBy("well_id")

@@ -166,7 +166,7 @@ def worst_flaring_facilities(emissions: DataFrame, facilities: DataFrame, n: int
 def facility_emission_tags(
     emissions: DataFrame, min_points: int = 6, stable_within: float = 0.01
 ) -> DataFrame:
-    """Tag facilities by the least-squares trend of their intensity, as a monthly share of its mean."""
+    """Tag facilities by the fitted monthly change in their intensity, as a share of its mean."""
     intensity = positive_ratio("total_emissions_volume", "production_volume")
     trends = emissions.groupBy("facility_id").agg(
         F.count(intensity).alias("points"),

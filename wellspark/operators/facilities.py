@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.codes import facility_type
-from wellspark.functions.land_grid import GRID_BOUNDS, grid_latitude, grid_longitude, grid_number
+from wellspark.functions.land_grid import GRID_BOUNDS, grid_latitude, grid_longitude, is_on_grid
 from wellspark.functions.months import month_number
 from wellspark.functions.numeric import clamp
 
@@ -55,15 +55,14 @@ def build_facilities(volumetrics: DataFrame) -> DataFrame:
 
 def geocode_facilities(facilities: DataFrame) -> DataFrame:
     """Add ``latitude`` and ``longitude``; both are null unless the whole location is valid."""
-    numbers = {f"_{part}": grid_number(part, part) for part in GRID_BOUNDS}
-    township, range_num, meridian, section, lsd = map(F.col, numbers)
-    valid = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in numbers))
+    numbers = F.struct(*(F.expr(f"try_cast({part} AS INT) AS {part}") for part in GRID_BOUNDS))
+    township, range_num, meridian, section, lsd = (F.col(f"_grid.{part}") for part in GRID_BOUNDS)
     longitude = grid_longitude(meridian, range_num, section, lsd, F.col("latitude"))
     return (
-        facilities.withColumns(numbers)
-        .withColumn("latitude", F.when(valid, grid_latitude(township, section, lsd)))
+        facilities.withColumn("_grid", F.when(is_on_grid(), numbers))
+        .withColumn("latitude", grid_latitude(township, section, lsd))
         .withColumn("longitude", longitude)
-        .drop(*numbers)
+        .drop("_grid")
     )
 
 
@@ -71,7 +70,8 @@ def assign_regions(facilities: DataFrame, region_boxes: DataFrame) -> DataFrame:
     """Add the ``region`` whose box holds the facility; the first by name if boxes overlap.
 
     Boxes include their lower bounds and exclude their upper ones. They are listed under every whole
-    degree of latitude they touch, which makes the lookup an equi-join that cannot repeat a facility.
+    degree of latitude they touch, which makes the lookup an equi-join that cannot repeat a
+    facility.
     """
     south, north = (F.floor(clamp(F.col(bound), -90.0, 90.0)) for bound in ("lat_min", "lat_max"))
     boxes_by_degree = (

@@ -1,4 +1,4 @@
-"""Forecasts of well rates, formation totals and royalty.
+"""Forecasts of each well's rate.
 
 A ``cutoff`` is the first month to forecast. Nothing from that month on is used to learn.
 """
@@ -8,20 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspark.functions.months import (
-    in_months,
-    month_number,
-    month_ordinal,
-    month_text,
-    shift_month,
-)
-from wellspark.functions.numeric import exact_sum, positive_ratio, round_half_away
-from wellspark.functions.units import DAYS_PER_MONTH, boe
-from wellspark.operators import payout, royalty_owed
-from wellspark.operators.decline import MIN_POINTS, boe_series
-from wellspark.operators.production import filter_months
-from wellspark.operators.royalty_rates import attach_par_prices
-from wellspark.session import concurrently
+from wellspark.functions.months import in_months, month_number, month_ordinal, shift_month
+from wellspark.operators.cleaning import WELL_MONTH
+from wellspark.operators.decline import MIN_POINTS
 from wellspark.sources.workspace import checkpoint
 
 # The age in months at which a well declines half as fast as at its start.
@@ -41,25 +30,14 @@ REFITS = 2
 # slope of its cohort.
 COHORT_WEIGHT = 0.01
 
-# A month counts as fully reported if it has this share of the wells of a median month.
-COMPLETE_SHARE = 0.5
-
-# A formation's monthly growth is expected to fade by this factor each month.
-DAMPING = 0.9
-TREND_MONTHS = 12
-
-# The normal quantile for a two-sided 80% band, and the monthly spread of log totals assumed for a
-# formation with too short a history to measure it.
-BAND_Z = 1.2816
-DEFAULT_SPREAD = 0.1
-
 
 def decline_clock(month_index: Column) -> Column:
     """A well's age on the scale where a hyperbolic decline of its log rate is a straight line."""
     return F.log1p(month_index / SLOWING_MONTHS)
 
 
-def _forecast_months(cutoff: str, horizon: int) -> Column:
+def forecast_months(cutoff: str, horizon: int) -> Column:
+    """Generator: one row for each month to forecast."""
     if horizon < 1:
         raise ValueError("The horizon must be at least one month")
     return F.explode(F.lit([shift_month(cutoff, ahead) for ahead in range(horizon)]))
@@ -119,7 +97,7 @@ def project_trends(trends: DataFrame, cutoff: str, horizon: int) -> DataFrame:
     ahead = month_number("production_month") - (month_ordinal(cutoff) - 1)
     clock = decline_clock(F.col("last_index") + ahead)
     rate = F.exp(F.col("mean_y") + F.col("slope") * (clock - F.col("mean_x")))
-    months = trends.withColumn("production_month", _forecast_months(cutoff, horizon))
+    months = trends.withColumn("production_month", forecast_months(cutoff, horizon))
     return months.withColumn("forecast_boe_per_day", rate)
 
 
@@ -128,144 +106,10 @@ def well_production_forecast(series: DataFrame, cutoff: str, horizon: int) -> Da
     series = checkpoint(series.drop("running_boe"))
     trends = fit_trends(series, cutoff).where(F.col("points") >= MIN_POINTS)
     actuals = series.where(in_months("production_month", start=cutoff)).selectExpr(
-        *payout.WELL_MONTH, "boe_per_day AS actual_boe_per_day"
+        *WELL_MONTH, "boe_per_day AS actual_boe_per_day"
     )
     return (
         project_trends(trends, cutoff, horizon)
-        .select(*payout.WELL_MONTH, "forecast_boe_per_day", "last_boe_per_day")
-        .join(actuals, list(payout.WELL_MONTH), "left")
-    )
-
-
-def _forecast_volumes(past: DataFrame, trends: DataFrame, cutoff: str, horizon: int) -> DataFrame:
-    """Royalty volumes for the months ahead: each well's forecast BOE in its past product mix."""
-    mix = payout.sum_volumes(past, ["well_id"])
-    past_boe = boe(F.expr("oil_m3 + cond_m3"), F.col("gas_e3m3"))
-    scale = positive_ratio(F.col("forecast_boe_per_day") * DAYS_PER_MONTH, past_boe)
-    return (
-        project_trends(trends.join(mix, "well_id"), cutoff, horizon)
-        .withColumn("scale", scale)
-        .selectExpr(*payout.WELL_MONTH, *(f"{v} * scale AS {v}" for v in payout.ROYALTY_VOLUMES))
-    )
-
-
-def royalty_forecast(
-    reports: DataFrame, par_prices: DataFrame, well_costs: DataFrame, cutoff: str, horizon: int
-) -> DataFrame:
-    """Forecast, last and actual royalty per month, for the wells each operator had at the cut-off.
-
-    Forecast volumes continue each well's history and go through the real payout and rate rules, so
-    the forecast follows the par prices and catches wells that are about to pay out.
-    """
-    volumes, trends = concurrently(
-        reports.sparkSession,
-        lambda: royalty_owed.payer_volumes(reports),
-        lambda: fit_trends(boe_series(filter_months(reports, end=cutoff)), cutoff),
-    )
-    last_month = shift_month(cutoff, -1)
-    is_ahead = in_months("production_month", start=cutoff)
-    past = payout.sum_volumes(volumes.where(~is_ahead))
-    continued = past.unionByName(_forecast_volumes(past, trends, cutoff, horizon))
-    expected = payout.effective_royalty(attach_par_prices(continued, par_prices), well_costs)
-    forecasts = expected.where(is_ahead).select(
-        *payout.WELL_MONTH, royalty_owed.royalty().alias("forecast")
-    )
-    actuals = (
-        royalty_owed.royalty_owed(volumes, par_prices, well_costs)
-        .where(in_months("production_month", last_month, shift_month(cutoff, horizon)))
-        .select(*payout.WELL_MONTH, "royalty")
-    )
-    owners = (
-        volumes.where((F.col("production_month") == last_month) & F.isnotnull("operator_baid"))
-        .groupBy("well_id")
-        .agg(F.max("operator_baid").alias("operator_baid"))
-    )
-    monthly = (
-        actuals.unionByName(forecasts, allowMissingColumns=True)
-        .groupBy(*payout.WELL_MONTH)
-        .agg(F.sum("royalty").alias("royalty"), F.sum("forecast").alias("forecast"))
-        .join(owners, "well_id")
-        .groupBy("operator_baid", "production_month")
-        .agg(F.expr("struct(count(*) wells, sum(royalty) actual, sum(forecast) forecast) AS totals"))
-    )
-    by_month = F.map_from_entries(F.collect_list(F.struct("production_month", "totals")))
-    last, this = F.col("by_month")[last_month], F.expr("by_month[production_month]")
-    return (
-        monthly.groupBy("operator_baid")
-        .agg(by_month.alias("by_month"))
-        .withColumn("production_month", _forecast_months(cutoff, horizon))
-        .select(
-            "operator_baid",
-            "production_month",
-            last["wells"].alias("well_count"),
-            F.coalesce(last["actual"], F.lit(0.0)).alias("last_royalty"),
-            F.coalesce(this["actual"], F.lit(0.0)).alias("actual_royalty"),
-            F.greatest(round_half_away(this["forecast"], 2), F.lit(0.0)).alias("forecast_royalty"),
-        )
-    )
-
-
-def formation_monthly_totals(series: DataFrame, formations: DataFrame) -> DataFrame:
-    """Producing ``wells`` and their ``boe`` per formation and month."""
-    return (
-        series.join(formations, "well_id")
-        .withColumn("boe", round_half_away(F.col("boe_per_day") * DAYS_PER_MONTH, 6))
-        .groupBy("formation", "production_month")
-        .agg(F.count("*").alias("wells"), exact_sum("boe").alias("boe"))
-    )
-
-
-def _complete_months(totals: DataFrame) -> DataFrame:
-    """Drop months of which only stray reports have come in, and add the ``last_month`` left.
-
-    The windows span the whole table, which has only one row per listed formation and month.
-    """
-    everything = Window.partitionBy()
-    return (
-        totals.withColumn("month", month_number("production_month"))
-        .withColumn("month_wells", F.sum("wells").over(Window.partitionBy("month")))
-        .withColumn("usual_wells", F.median("month_wells").over(everything))
-        .where(F.col("month_wells") >= F.col("usual_wells") * COMPLETE_SHARE)
-        .withColumn("last_month", F.max("month").over(everything))
-    )
-
-
-def formation_production_forecast(totals: DataFrame, horizon: int) -> DataFrame:
-    """Each formation's monthly BOE after the last fully reported month, with an 80% band.
-
-    Log totals are treated as a random walk whose drift, the last year's mean growth, fades away.
-    Totals already net new drilling against decline, so both are carried forward. The band widens
-    with the horizon and allows for the error in the drift.
-    """
-    by_month = Window.partitionBy("formation").orderBy("month")
-    gap = F.col("month") - F.lag("month").over(by_month)
-    growth = (F.log("boe") - F.lag(F.log("boe")).over(by_month)) / gap
-    recent = f"FILTER (WHERE month > last_month - {TREND_MONTHS})"
-    walks = (
-        _complete_months(totals)
-        .withColumn("growth", growth)
-        .groupBy("formation", "last_month")
-        .agg(
-            F.count("*").alias("history_months"),
-            F.max("month").alias("origin"),
-            F.max_by("boe", "month").alias("level"),
-            F.expr(f"coalesce(avg(growth) {recent}, 0D) AS drift"),
-            F.expr(f"greatest(count(growth) {recent}, 1) AS drift_points"),
-            F.coalesce(F.stddev("growth"), F.lit(DEFAULT_SPREAD)).alias("spread"),
-        )
-        .withColumn("months_ahead", F.explode(F.lit(list(range(1, horizon + 1)))))
-    )
-    month = F.expr("last_month + months_ahead")
-    steps = month - F.col("origin")
-    drifted = DAMPING * (1 - F.pow(DAMPING, steps)) / (1 - DAMPING)
-    expected = F.col("level") * F.exp(F.col("drift") * drifted)
-    error = F.col("spread") * F.sqrt(steps + drifted * drifted / F.col("drift_points"))
-    return walks.select(
-        "formation",
-        month_text(month).alias("production_month"),
-        "months_ahead",
-        "history_months",
-        (expected / F.exp(BAND_Z * error)).alias("low_boe"),
-        expected.alias("forecast_boe"),
-        (expected * F.exp(BAND_Z * error)).alias("high_boe"),
+        .select(*WELL_MONTH, "forecast_boe_per_day", "last_boe_per_day")
+        .join(actuals, list(WELL_MONTH), "left")
     )

@@ -1,5 +1,7 @@
-"""Iterative graph operators. Every pass is checkpointed, so plans stay short and a lost executor
-costs one pass at most."""
+"""Iterative graph operators.
+
+Every pass is checkpointed, so plans stay short and a lost executor costs one pass at most.
+"""
 
 from __future__ import annotations
 

@@ -27,8 +27,8 @@ def splittable(dimension: DataFrame) -> DataFrame:
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Compute a flat table once, measure it, and broadcast it only if it is within the limit.
 
-    Knowing the size in advance spares the large side a shuffle. Beyond the limit the table is joined
-    through a shuffle of its own, in which adaptive execution splits hot keys.
+    Knowing the size in advance spares the large side a shuffle. Beyond the limit the table is
+    joined through a shuffle of its own, in which adaptive execution splits hot keys.
     """
     stored = checkpoint(dimension)
     texts = [f"coalesce(octet_length(`{c}`), 0)" for c, kind in stored.dtypes if kind == "string"]

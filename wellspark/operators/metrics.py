@@ -1,7 +1,7 @@
 """What a buyer wants to know about a well: its rate, fluid mix, trend and margin.
 
-The metrics compare mean monthly volumes in a recent and an early window. A missing mean counts as 0,
-a ratio is null unless its divisor is above 0, and only final values are rounded.
+The metrics compare mean monthly volumes in a recent and an early window. A missing mean counts as
+0, a ratio is null unless its divisor is above 0, and only final values are rounded.
 """
 
 from __future__ import annotations

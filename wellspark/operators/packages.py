@@ -1,9 +1,9 @@
 """Packages of one seller's neighbouring wells, found by exact density clustering (DBSCAN).
 
-Wells are never paired with each other. Those of one operator at one spot collapse into a *site*, and
-sites fall into cubic *cells* so small that all sites in a cell are neighbours. A site is then only
-tested against the cells around it, and packages are the connected groups of cells. A cell can hold
-few sites, because coordinates are the centres of quarter-mile subdivisions.
+Wells are never paired with each other. Those of one operator at one spot collapse into a *site*,
+and sites fall into cubic *cells* so small that all sites in a cell are neighbours. A site is then
+only tested against the cells around it, and packages are the connected groups of cells. A cell can
+hold few sites, because coordinates are the centres of quarter-mile subdivisions.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def _sites(wells: DataFrame, chord: float) -> DataFrame:
 
 
 def _nearby_cells(probes: DataFrame, sites: DataFrame) -> DataFrame:
-    """Each probing site with every cell of ``sites`` around it: its ``other_cell`` and ``members``."""
+    """Each probe with every cell of ``sites`` around it: its ``other_cell`` and ``members``."""
     cells = (
         sites.groupBy(*CELL)
         .agg(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.numeric import exact_sum, or_zero, round_half_away
 from wellspark.functions.royalty import MINIMUM_RATE, SCHEDULES, RateSchedule
-from wellspark.operators.cleaning import well_reports
+from wellspark.operators.cleaning import WELL_MONTH, well_reports
 from wellspark.operators.royalty_rates import HEAVY_LIQUIDS, cost_allowance, equivalent_volumes
 from wellspark.sources.schemas import NGL_COMPONENTS
 
@@ -39,7 +39,6 @@ SALES_VOLUMES = {
     "butane": "butane_m3",
 }
 
-WELL_MONTH = ("well_id", "production_month")
 RATE_COLUMNS = tuple(f"{product}_rate" for product in SCHEDULES)
 
 
@@ -55,35 +54,39 @@ def sum_volumes(volumes: DataFrame, by: Sequence[str] = WELL_MONTH) -> DataFrame
     return volumes.groupBy(*by).agg(*(exact_sum(name).alias(name) for name in ROYALTY_VOLUMES))
 
 
-def product_revenues() -> dict[str, Column]:
-    """Each product's revenue, for rows with royalty volumes and par prices."""
+def product_revenues(**prices: Column) -> dict[str, Column]:
+    """Each product's revenue from a row's volumes, at its par price unless another is given."""
     return {
-        product: F.expr(f"({volume}) * {SCHEDULES[product].price}")
+        product: F.expr(volume) * prices.get(product, F.col(SCHEDULES[product].price))
         for product, volume in SALES_VOLUMES.items()
     }
 
 
-def revenue() -> Column:
+def revenue(**prices: Column) -> Column:
     """The revenue of all products; null if any of the month's prices is missing."""
-    return reduce(add, product_revenues().values())
+    return reduce(add, product_revenues(**prices).values())
 
 
-def _revenue_over(months: WindowSpec) -> Column:
-    """The summed revenue of some months, unknown if that of any one of them is."""
-    all_known = F.count_if(F.isnull("revenue")).over(months) == 0
-    return F.when(all_known, F.coalesce(F.sum("revenue").over(months), F.lit(0.0)))
+def _by_month() -> WindowSpec:
+    return Window.partitionBy("well_id").orderBy("production_month")
 
 
-def _reaches_allowance(amount: Column) -> Column:
+def _sum_if_known(amount: Column, months: WindowSpec) -> Column:
+    """The sum over some months, unknown if the amount of any one of them is."""
+    all_known = F.count(amount).over(months) == F.count("*").over(months)
+    return F.when(all_known, F.coalesce(F.sum(amount).over(months), F.lit(0.0)))
+
+
+def reaches_allowance(amount: Column) -> Column:
+    """Whether an amount is at least the row's ``allowance``, to the cent."""
     return round_half_away(amount, 2) >= round_half_away("allowance", 2)
 
 
 def cumulative_revenue(priced: DataFrame) -> DataFrame:
     """Add ``revenue`` and each well's ``cumulative_revenue`` to priced well-months."""
-    so_far = Window.partitionBy("well_id").orderBy("production_month")
-    return priced.withColumn("revenue", revenue()).withColumn(
-        "cumulative_revenue", _revenue_over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    so_far = _by_month().rowsBetween(Window.unboundedPreceding, 0)
+    valued = priced.withColumn("revenue", revenue())
+    return valued.withColumn("cumulative_revenue", _sum_if_known(F.col("revenue"), so_far))
 
 
 def covered_wells(well_costs: DataFrame) -> DataFrame:
@@ -95,35 +98,37 @@ def covered_wells(well_costs: DataFrame) -> DataFrame:
     )
 
 
+def prior_revenue(monthly_revenue: Column) -> Column:
+    """A well's opening revenue plus that of its earlier months, for rows of one month each."""
+    earlier = _by_month().rowsBetween(Window.unboundedPreceding, -1)
+    return F.col("opening_revenue") + _sum_if_known(monthly_revenue, earlier)
+
+
+def effective_rates(schedules: Mapping[str, RateSchedule] = SCHEDULES) -> dict[str, Column]:
+    """The four rates, for rows with ``paid_out``, par prices and equivalent volumes."""
+    paid_out = F.col("paid_out")
+    return {
+        f"{product}_rate": F.when(paid_out, schedule.rate()).when(~paid_out, MINIMUM_RATE)
+        for product, schedule in schedules.items()
+    }
+
+
 def effective_royalty(
-    priced: DataFrame,
-    well_costs: DataFrame,
-    scenario: Sequence[str] = (),
-    schedules: Mapping[str, RateSchedule] = SCHEDULES,
+    priced: DataFrame, well_costs: DataFrame, schedules: Mapping[str, RateSchedule] = SCHEDULES
 ) -> DataFrame:
     """Add ``prior_revenue``, ``paid_out`` and the four rates to priced well-months.
 
     A well has paid out once its revenue before the month reaches its allowance, so the month that
-    crosses still pays the minimum. All are null for a well that is not covered, and after a month of
-    unknown revenue. ``scenario`` names columns that tell alternative histories of a well apart.
+    crosses still pays the minimum. All are null for a well that is not covered, and after a month
+    of unknown revenue.
     """
-    earlier_months = (
-        Window.partitionBy("well_id", *scenario)
-        .orderBy("production_month")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    paid_out = F.col("paid_out")
-    rates = {
-        f"{product}_rate": F.when(paid_out, schedule.rate()).when(~paid_out, MINIMUM_RATE)
-        for product, schedule in schedules.items()
-    }
     return (
         equivalent_volumes(priced)
         .withColumn("revenue", revenue())
         .join(covered_wells(well_costs), "well_id", "left")
-        .withColumn("prior_revenue", F.col("opening_revenue") + _revenue_over(earlier_months))
-        .withColumn("paid_out", _reaches_allowance(F.col("prior_revenue")))
-        .withColumns(rates)
+        .withColumn("prior_revenue", prior_revenue(F.col("revenue")))
+        .withColumn("paid_out", reaches_allowance(F.col("prior_revenue")))
+        .withColumns(effective_rates(schedules))
     )
 
 
@@ -137,12 +142,12 @@ def payout_status(priced: DataFrame, well_costs: DataFrame) -> DataFrame:
         .groupBy("well_id", "allowance", "opening_revenue")
         .agg(
             F.max_by(earned, F.when(earned.isNotNull(), month)).alias("last_known"),
-            F.min(F.when(_reaches_allowance(earned), month)).alias("first_reached"),
+            F.min(F.when(reaches_allowance(earned), month)).alias("first_reached"),
             F.bool_or(earned.isNull()).alias("has_unpriced_month"),
         )
     )
     status = (
-        F.when(_reaches_allowance(F.col("opening_revenue")), "paid_before")
+        F.when(reaches_allowance(F.col("opening_revenue")), "paid_before")
         .when(F.isnotnull("first_reached"), "paid_out")
         .when(F.col("has_unpriced_month"), "unknown")
         .otherwise("recovering")

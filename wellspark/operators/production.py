@@ -62,7 +62,7 @@ def label_codes(volumetrics: DataFrame) -> DataFrame:
 
 
 def convert_units(volumetrics: DataFrame, units: FieldUnits = FieldUnits()) -> DataFrame:
-    """Every line's volume in barrels or MCF, per day and as BOE; null where a unit does not apply."""
+    """Every line in barrels or MCF, per day and as BOE; null where a unit does not apply."""
     family, volume = F.col("product_family"), F.col("volume")
     is_gas, is_oil = family == "gas", family.isin("oil", "condensate")
     bbl = F.when(is_oil | (family == "water"), volume * units.bbl_per_m3)

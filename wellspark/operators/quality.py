@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.codes import ACTIVITY_NAMES
+from wellspark.functions.digests import row_digest
 from wellspark.functions.land_grid import is_on_grid
 from wellspark.functions.months import hours_in_month
 from wellspark.functions.numeric import ColumnOrName, finite
@@ -45,10 +46,14 @@ def faulty_lines(volumetrics: DataFrame) -> DataFrame:
 def fault_counts(volumetrics: DataFrame) -> DataFrame:
     """Per month: all lines, those with each fault, those with any, and surplus exact copies."""
     faults = _faults()
+    lines = volumetrics.select(
+        "ProductionMonth",
+        *row_digest(SOURCE_SCHEMAS["volumetrics"].names),
+        *(found.alias(name) for name, found in faults.items()),
+    )
     distinct_lines = (
-        volumetrics.groupBy(*SOURCE_SCHEMAS["volumetrics"].names)
+        lines.groupBy(*lines.columns)
         .agg(F.count("*").alias("copies"))
-        .withColumns(faults)
         .withColumn("faulty_rows", F.greatest(*faults))
     )
     return distinct_lines.groupBy(F.col("ProductionMonth").alias("production_month")).agg(
@@ -61,8 +66,8 @@ def fault_counts(volumetrics: DataFrame) -> DataFrame:
 def dangling_keys(children: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Count null and unmatched references, with one row for every relationship in ``parents``.
 
-    ``children`` has a ``relationship`` and a ``key`` per reference, and each parent is one column of
-    valid keys. Both sides meet in one aggregation, not a join, so a hot key collapses map-side.
+    ``children`` has a ``relationship`` and a ``key`` per reference, and each parent is one column
+    of valid keys. Both sides meet in one aggregation, not a join, so a hot key collapses map-side.
     """
     names = F.explode(F.lit(list(parents)))
     sides = [

@@ -171,7 +171,8 @@ def approx_percent_ranks(df: DataFrame, columns: Mapping[str, str]) -> DataFrame
     """Estimate ``percent_ranks`` from one quantile sketch per column, with no shuffle or join.
 
     A value's rank is read off the number of evenly spaced quantiles below it, so equal values get
-    equal estimates and larger ones never get less. The error stays under 0.005. ``df`` is read twice.
+    equal estimates and larger ones never get less. The error stays under 0.005. ``df`` is read
+    twice.
     """
     cuts = 2**SKETCH_LEVELS
     shares = ", ".join(f"{step / cuts}D" for step in range(1, cuts))
@@ -184,7 +185,7 @@ def approx_percent_ranks(df: DataFrame, columns: Mapping[str, str]) -> DataFrame
     ).first()
 
     def estimate(column: str, total: int, quantiles: list[float] | None) -> Column:
-        ladder = ", ".join(f"{quantile}D" for quantile in quantiles or [0.0])
+        ladder = ", ".join(f"double('{quantile}')" for quantile in quantiles or [0.0])
         cuts_below = f"""aggregate(array({strides}), 0, (found, stride) ->
             IF(get(array({ladder}), found + stride - 1) < `{column}`, found + stride, found))"""
         rank = f"ceil({cuts_below} * {total / cuts}D) / {max(total - 1, 1)}"

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from wellspark.functions.numeric import denoise, exact_sum, positive_ratio, round_half_away
 from wellspark.functions.units import boe
 from wellspark.operators import payout
+from wellspark.operators.cleaning import WELL_MONTH
 from wellspark.operators.metrics import Economics
-from wellspark.operators.payout import WELL_MONTH
 from wellspark.operators.ranking import percent_ranks
 from wellspark.operators.rollups import by_levels
-from wellspark.operators.royalty_rates import PAR_PRICES, attach_par_prices
+from wellspark.operators.royalty_rates import QUANTITIES, attach_par_prices, equivalent_volumes
 from wellspark.operators.scoring import RANKED_METRICS, ScoringRules, seller_motivation
 from wellspark.sources.workspace import checkpoint
 
@@ -48,16 +48,17 @@ def royalty() -> Column:
     return reduce(add, charges) / 100
 
 
-def _charge(
-    volumes: DataFrame, priced: DataFrame, well_costs: DataFrame, scenario: Sequence[str] = ()
-) -> DataFrame:
+def _covered_months(volumes: DataFrame, par_prices: DataFrame, well_costs: DataFrame) -> DataFrame:
+    """The whole months of the wells that can pay out, with prices, quantities and allowance."""
+    months = equivalent_volumes(attach_par_prices(payout.sum_volumes(volumes), par_prices))
+    return months.join(payout.covered_wells(well_costs), "well_id")
+
+
+def _charge(parts: DataFrame, *carried: str) -> DataFrame:
     """Charge each payer's part of a well-month at the rates of the whole well-month."""
-    rates = payout.effective_royalty(priced, well_costs, scenario).select(
-        *WELL_MONTH, *scenario, *PAR_PRICES, *payout.RATE_COLUMNS, "paid_out"
-    )
     basis = "CASE WHEN paid_out THEN 'formula' WHEN NOT paid_out THEN 'minimum' ELSE 'assumed' END"
-    return volumes.join(rates, list(WELL_MONTH)).select(
-        *scenario,
+    return parts.withColumns(payout.effective_rates()).select(
+        *carried,
         *WELL_MONTH,
         *PAYER,
         F.expr(basis).alias("rate_basis"),
@@ -68,8 +69,18 @@ def _charge(
 
 
 def royalty_owed(volumes: DataFrame, par_prices: DataFrame, well_costs: DataFrame) -> DataFrame:
-    """BOE, gross revenue and royalty for each row of ``payer_volumes``."""
-    return _charge(volumes, attach_par_prices(payout.sum_volumes(volumes), par_prices), well_costs)
+    """BOE, gross revenue and royalty for each row of ``payer_volumes``.
+
+    Payout is worked out per well-month and joined back, because a placeholder id can have more
+    payers than one window should hold.
+    """
+    paid_out = payout.reaches_allowance(F.col("prior_revenue"))
+    months = (
+        _covered_months(volumes, par_prices, well_costs)
+        .withColumn("prior_revenue", payout.prior_revenue(payout.revenue()))
+        .select(*WELL_MONTH, *QUANTITIES, paid_out.alias("paid_out"))
+    )
+    return _charge(attach_par_prices(volumes.join(months, list(WELL_MONTH), "left"), par_prices))
 
 
 def _totals() -> list[Column]:
@@ -101,17 +112,24 @@ def price_sensitivity(
 ) -> DataFrame:
     """Each operator's revenue and royalty had every oil price been higher or lower by some percent.
 
-    Payout months and price tiers follow the changed price. The scenarios branch off only after the
-    reports have been read and added up.
+    Payout months and price tiers follow the changed price. The scenarios travel side by side in
+    one row, and become rows of their own only for the final totals.
     """
-    priced = (
-        attach_par_prices(payout.sum_volumes(volumes), par_prices)
-        .repartition("well_id")
-        .withColumn("oil_change_pct", F.explode(F.lit(sorted(set(changes_pct)))))
-        .withColumn("oil_cad_m3", denoise(F.expr("oil_cad_m3 * (100 + oil_change_pct) / 100")))
-    )
+
+    def moved_price(change_pct: int | Column) -> Column:
+        return denoise(F.col("oil_cad_m3") * (100 + change_pct) / 100)
+
+    changes = sorted(set(changes_pct))
+    priors = F.array(*(payout.prior_revenue(payout.revenue(oil=moved_price(c))) for c in changes))
+    outcomes = F.transform(priors, payout.reaches_allowance).alias("outcomes")
+    months = _covered_months(volumes, par_prices, well_costs)
     per_well = (
-        _charge(volumes, priced, well_costs, ["oil_change_pct"])
+        volumes.join(months.select(*WELL_MONTH, *QUANTITIES, outcomes), list(WELL_MONTH), "left")
+        .transform(attach_par_prices, par_prices)
+        .select("*", F.posexplode(F.lit(changes)).alias("scenario", "oil_change_pct"))
+        .withColumn("paid_out", F.expr("outcomes[scenario]"))
+        .withColumn("oil_cad_m3", moved_price(F.col("oil_change_pct")))
+        .transform(_charge, "oil_change_pct")
         .where("gross_revenue IS NOT NULL")
         .groupBy("oil_change_pct", "operator_baid", "well_id")
         .agg(*_totals(), F.expr("bool_or(rate_basis = 'formula') AS on_formula"))

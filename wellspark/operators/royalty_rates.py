@@ -12,6 +12,7 @@ from wellspark.functions.numeric import denoise, finite
 from wellspark.functions.royalty import SCHEDULES, RateSchedule, register_royalty_functions
 
 PAR_PRICES = tuple(schedule.price for schedule in SCHEDULES.values())
+QUANTITIES = ("oil_equiv_m3e", "gas_equiv_e3m3e")
 COST_INPUTS = ("acci", "tvd_max", "tvd_avg", "tll", "tmd", "tppe", "opening_revenue")
 
 # The published cost allowance in CAD, before the cost index. Lengths are in metres and proppant is

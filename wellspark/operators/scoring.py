@@ -1,7 +1,7 @@
 """Scoring wells as acquisition targets.
 
-A score between 0 and 100 weighs how a well ranks among all eligible wells by liquids share, rate and
-netback, and how willing its operator is likely to be to sell.
+A score between 0 and 100 weighs how a well ranks among all eligible wells by liquids share, rate
+and netback, and how willing its operator is likely to be to sell.
 """
 
 from __future__ import annotations

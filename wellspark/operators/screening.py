@@ -80,7 +80,7 @@ def serving_view(scored: DataFrame) -> DataFrame:
 
 
 def screen(scored: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
-    """All wells that pass the criteria. A missing cut or rate counts as 0; a missing score fails."""
+    """All wells that pass the criteria. A missing cut or rate is 0; a missing score fails."""
     minimums = (criteria.min_score, criteria.min_liquids_pct, criteria.min_boe)
     passing = scored.where(_meets_minimums(*map(F.lit, minimums)))
     for facet, column in FACETS.items():

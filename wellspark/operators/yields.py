@@ -1,7 +1,7 @@
 """Liquids recovered from raw gas: drift at each facility, and the ranking of gas plants.
 
-A yield is m3 of ethane, propane, butane and pentane per e3m3 of raw gas, as a ratio of sums over the
-reports with gas. A missing measure counts as 0.
+A yield is m3 of ethane, propane, butane and pentane per e3m3 of raw gas, as a ratio of sums over
+the reports with gas. A missing measure counts as 0.
 """
 
 from __future__ import annotations

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspark.operators import analogs, decline, forecasting, type_curves
+from wellspark.operators import (
+    analogs,
+    decline,
+    forecasting,
+    formation_outlook,
+    royalty_outlook,
+    type_curves,
+)
 from wellspark.operators.production import filter_months
 from wellspark.operators.screening import Criteria
 from wellspark.operators.wells import well_formations
@@ -73,8 +80,9 @@ def formation_production_forecast(
     spark: SparkSession, source: str, cutoff: str | None = None, horizon: int = 24
 ) -> DataFrame:
     """Each formation's total monthly BOE for the months ahead, with an 80% band."""
-    totals = forecasting.formation_monthly_totals(*_series_and_formations(spark, source, cutoff))
-    return forecasting.formation_production_forecast(totals, horizon)
+    series, formations = _series_and_formations(spark, source, cutoff)
+    totals = formation_outlook.formation_monthly_totals(series, formations)
+    return formation_outlook.formation_production_forecast(totals, horizon)
 
 
 def royalty_forecast(
@@ -82,7 +90,7 @@ def royalty_forecast(
 ) -> DataFrame:
     """Each operator's royalty from the cut-off month on, beside what it really owed."""
     tables = load_tables(spark, source, *ROYALTY_TABLES)
-    return forecasting.royalty_forecast(*tables, cutoff, horizon)
+    return royalty_outlook.royalty_forecast(*tables, cutoff, horizon)
 
 
 def comparable_wells(spark: SparkSession, source: str, k: int = 10) -> DataFrame:

@@ -47,9 +47,9 @@ def operator_daily_oil(
 def well_months(spark: SparkSession, source: str) -> DataFrame:
     """Every well report as numbers, with the mixed and separated part of each liquid added up."""
     liquids = ("oil_m3", "cond_m3", "propane_m3", "butane_m3", "pentane_m3", "ethane_m3")
-    return fluids.well_months(load_table(spark, source, "ngl_volumes")).selectExpr(
-        "well_id AS WellID", "production_month AS ProductionMonth", "gas_e3m3", *liquids, "energy_gj"
-    )
+    keys = ("well_id AS WellID", "production_month AS ProductionMonth")
+    months = fluids.well_months(load_table(spark, source, "ngl_volumes"))
+    return months.selectExpr(*keys, "gas_e3m3", *liquids, "energy_gj")
 
 
 def enrich_well_months(spark: SparkSession, source: str) -> DataFrame:

@@ -10,8 +10,8 @@ from wellspark.functions.royalty import SCHEDULES
 from wellspark.operators import payout
 from wellspark.operators import royalty_owed as amounts
 from wellspark.operators import royalty_rates as rates
+from wellspark.operators.cleaning import WELL_MONTH
 from wellspark.operators.fluids import well_months
-from wellspark.operators.payout import RATE_COLUMNS, WELL_MONTH
 from wellspark.operators.royalty_rates import Equivalence
 from wellspark.operators.scoring import ScoringRules
 from wellspark.plans.scoring import eligible_wells
@@ -37,7 +37,7 @@ def equivalent_volumes(
     """Every well report as an oil-equivalent and a gas-equivalent volume."""
     months = well_months(load_table(spark, source, "ngl_volumes"))
     quantities = rates.equivalent_volumes(months, factors)
-    return quantities.select(*WELL_MONTH, "oil_equiv_m3e", "gas_equiv_e3m3e")
+    return quantities.select(*WELL_MONTH, *rates.QUANTITIES)
 
 
 def oil_royalty_rates(spark: SparkSession, source: str) -> DataFrame:
@@ -81,7 +81,7 @@ def effective_royalty(spark: SparkSession, source: str) -> DataFrame:
     """The rates each well pays each month: the minimum until payout, the formula rates after."""
     well_costs = load_table(spark, source, "well_costs")
     effective = payout.effective_royalty(_priced_months(spark, source), well_costs)
-    return effective.select(*WELL_MONTH, "prior_revenue", "paid_out", *RATE_COLUMNS)
+    return effective.select(*WELL_MONTH, "prior_revenue", "paid_out", *payout.RATE_COLUMNS)
 
 
 def payout_status(spark: SparkSession, source: str) -> DataFrame:

@@ -17,7 +17,8 @@ valued AS (
             AS revenue,
         least(heavy + 0.6817 * propane + 0.7908 * butane - 194, 0) * 0.135 AS oil_discount,
         least(
-            gas + 0.001 * ethane + 5.6146 * heavy + 0.003829 * propane + 0.004441 * butane - 345.5, 0
+            gas + 0.001 * ethane + 5.6146 * heavy + 0.003829 * propane + 0.004441 * butane - 345.5,
+            0
         ) * 0.04937 AS gas_discount
     FROM months
     LEFT JOIN price_scenarios USING (oil_change_pct, production_month)

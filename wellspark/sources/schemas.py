@@ -46,7 +46,7 @@ WELL_MEASURES = (
     "LiteMixVolume",
 )
 
-# Each natural gas liquid (NGL) is reported in two parts: still mixed, and separated to specification.
+# Each natural gas liquid (NGL) comes in two parts: still mixed, and separated to specification.
 NGL_COMPONENTS = {
     "ethane": ("EthaneMixVolume", "EthaneSpecVolume"),
     "propane": ("PropaneMixVolume", "PropaneSpecVolume"),

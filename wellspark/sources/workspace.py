@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +22,15 @@ def shared_folder(spark: SparkSession) -> str:
     between machines, so there the setting is required.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-            if not configured and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir() or ""
+        if configured and f"{posixpath.normpath(urlparse(configured).path)}/" not in current:
+            context.setCheckpointDir(configured)
+        elif not current:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="wellspark-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="wellspark-"))
         return context.getCheckpointDir()
 
 

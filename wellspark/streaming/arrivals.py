@@ -11,7 +11,7 @@ from wellspark.sources.schemas import SOURCE_SCHEMAS
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files in and below a folder, with the declared schema of a source table."""
+    """Stream the Parquet files in and below a folder, with a source table's declared schema."""
     reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -49,7 +49,7 @@ def _alerts(recovery: DataFrame, rules: DriftRules) -> DataFrame:
 def _revise_alerts(
     alerts: DataFrame, recovery: DataFrame, changed: list[str], rules: DriftRules
 ) -> DataFrame:
-    """Judge again the changed months and the later ones whose baseline includes them."""
+    """Recompute the changed months and the later ones whose baseline includes them."""
     end = shift_month(changed[-1], rules.baseline_months + 1)
     affected = in_months("production_month", changed[0], end)
     needed = in_months("production_month", shift_month(changed[0], -rules.baseline_months), end)
