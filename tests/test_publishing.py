@@ -102,26 +102,50 @@ def test_the_scorecard_is_published_in_three_layers(spark, small_source):
     assert_same_rows(stored, run_sql(small_source, sql.statement("operator_emissions_scorecard")))
 
 
-def test_a_monthly_refresh_lists_the_changes_and_can_be_repeated(spark, small_source, tmp_path):
-    def scores(source):
-        wells = run_sql(source, sql.statement("deal_score_breakdown")).to_pylist()
-        return {well["well_id"]: well["deal_score"] for well in wells}
-
+def months_of(source, folder, start, end):
+    """A copy of a source with only some months of its reports."""
+    folder.mkdir()
+    month = pc.field("ProductionMonth")
     for name in SOURCE_TABLES:
-        rows = pq.read_table(f"{small_source}/{name}.parquet")
+        rows = pq.read_table(f"{source}/{name}.parquet")
         if name in scoring.REPORT_TABLES:
-            rows = rows.filter(pc.field("ProductionMonth") < "2025-10")
-        pq.write_table(rows, tmp_path / f"{name}.parquet")
-    old, new = scores(tmp_path), scores(small_source)
-    expected = [(well, old.get(well), new.get(well)) for well in sorted(old | new)]
+            rows = rows.filter((month >= start) & (month < end))
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def expected_changes(earlier_source, source):
+    statement = sql.with_definitions("SELECT well_id, deal_score FROM deal_score_breakdown")
+    old, new = (
+        dict(zip(*run_sql(folder, statement).to_pydict().values()))
+        for folder in (earlier_source, source)
+    )
     assert old != new
+    return [(well, old.get(well), new.get(well)) for well in sorted(old | new)]
+
 
+def test_monthly_refreshes_build_on_each_other_and_can_be_repeated(spark, small_source, tmp_path):
+    def refreshed(source, month):
+        changes = refresh.screener_monthly_refresh(spark, source, month, "monthly")
+        return values(changes, "well_id", "old_score", "new_score")
+
+    def forget_tables():
+        """What the end of an application does to a catalog without a metastore."""
+        for name in table_names(spark, "monthly"):
+            spark.sql(f"DROP TABLE monthly.{name}")
+
+    september = months_of(small_source, tmp_path / "to september", "", "2025-10")
+    october = months_of(small_source, tmp_path / "to october", "", "2025-11")
+    only_the_rest = months_of(small_source, tmp_path / "rest", "2025-11", "9999-12")
+
+    assert refreshed(october, "2025-10") == expected_changes(september, october)
     for _ in range(2):
-        changes = refresh.screener_monthly_refresh(spark, small_source, "2025-10", "monthly")
-        assert values(changes, "well_id", "old_score", "new_score") == expected
+        forget_tables()
+        assert refreshed(only_the_rest, "2025-11") == expected_changes(october, small_source)
     filed = load_table(spark, small_source, "ngl_volumes")
     assert_same_rows(spark.table("monthly.ngl_volumes_by_month").select(*filed.columns), filed)
-    assert spark.table("monthly.gold_deal_screener").count() == len(new)
+    gold = run_sql(small_source, sql.statement("deal_screener"))
+    assert_same_rows(spark.table("monthly.gold_deal_screener"), gold)
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, small_source, tmp_path):

@@ -5,11 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from wellspark.operators import joins, ranking
+from wellspark.operators import cleaning, joins, ranking
 from wellspark.plans import emissions, production, quality, royalties, scoring, screening, tables
+from wellspark.session import SETTINGS
+from wellspark.sources.reader import load_table
 
-# HotSpot interprets a longer method instead of compiling it, which is about ten times slower.
-LARGEST_COMPILED_METHOD = 8000
+LARGEST_COMPILED_METHOD = int(SETTINGS["spark.sql.codegen.hugeMethodLimit"])
+
+
+def malformed_reports(spark, source):
+    return cleaning.malformed_reports(load_table(spark, source, "ngl_volumes"))
 
 
 @pytest.fixture
@@ -105,6 +110,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_source, plan):
     "job",
     [
         tables.build_wells,
+        malformed_reports,
         quality.clean_measures,
         quality.monthly_measure_profile,
         production.ngl_yields,

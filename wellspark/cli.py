@@ -14,6 +14,7 @@ import pkgutil
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, get_args, get_origin, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from wellspark import plans
@@ -98,9 +99,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("wellspark").setLevel(logging.INFO)
     try:
         result = options.job(build_session(), options.source, **_arguments(options.job, options))
-    except ValueError as error:
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.rows, truncate=40)
+    except (ValueError, AnalysisException) as error:
         parser.exit(1, f"wellspark: {error}\n")
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=40)

@@ -31,12 +31,9 @@ WELL_MONTH = ("well_id", "production_month")
 def _parse(name: str, kind: str) -> Column:
     if kind != "string":
         return F.expr(f"double(`{name}`)")
-    return F.expr(
-        f"""CASE
-            WHEN trim(LEADING '{NUMBER_CHARACTERS}' FROM `{name}`) <> '' THEN double('nan')
-            WHEN trim(`{name}`) <> '' THEN coalesce(try_cast(`{name}` AS DOUBLE), double('nan'))
-        END"""
-    )
+    plausible = f"trim(LEADING '{NUMBER_CHARACTERS}' FROM `{name}`) = ''"
+    number = f"IF({plausible}, try_cast(`{name}` AS DOUBLE), NULL)"
+    return F.expr(f"IF(trim(`{name}`) > '', coalesce({number}, double('nan')), NULL)")
 
 
 def _is_malformed(parsed: Column) -> Column:

@@ -145,9 +145,9 @@ def exact_percentiles(
 
 
 def top_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:
-    """The first ``n`` rows, led by their ``position``. Only those rows reach the window."""
-    position = F.row_number().over(Window.orderBy(*order))
-    return df.orderBy(*order).limit(max(n, 0)).select(position.alias("position"), "*")
+    """The first ``n`` rows, led by their ``position``. Each task passes on only its own best."""
+    best = df.orderBy(*order).limit(max(n, 0)).coalesce(1).sortWithinPartitions(*order)
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
 
 
 def top_per_group(

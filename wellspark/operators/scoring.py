@@ -186,15 +186,12 @@ def approx_deal_score(candidates: DataFrame, rules: ScoringRules = ScoringRules(
     )
 
 
-def scored_table(
-    candidates: DataFrame, emissions: DataFrame, rules: ScoringRules = ScoringRules()
-) -> DataFrame:
-    """The candidates with their score and emissions, in the columns of the published table.
+def scored_table(scores: DataFrame, intensity: DataFrame) -> DataFrame:
+    """Scored wells with their facility's emissions, in the columns of the published table.
 
     Emissions come last, as they earn no points: Spark skips them for a report that omits them.
     """
-    scored = attach_emissions(deal_score(candidates, rules), emissions_intensity(emissions))
-    return scored.select(*SCORED_COLUMNS)
+    return attach_emissions(scores, intensity).select(*SCORED_COLUMNS)
 
 
 def deal_screener(
@@ -211,7 +208,8 @@ def deal_screener(
     recent = metrics.recent_averages(reports, rules.windows)
     early = metrics.early_averages(reports, rules.windows)
     profiles = wells.transform(attach_recent, recent).transform(attach_early, early)
-    return scored_table(candidate_wells(profiles, facilities, rules), emissions, rules)
+    scores = deal_score(candidate_wells(profiles, facilities, rules), rules)
+    return scored_table(scores, emissions_intensity(emissions))
 
 
 def weight_sensitivity(parts: DataFrame, weightings: Mapping[str, Weights]) -> DataFrame:

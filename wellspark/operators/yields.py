@@ -6,6 +6,7 @@ the reports with gas. A missing measure counts as 0.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -20,9 +21,8 @@ from wellspark.sources.schemas import NGL_COMPONENTS, NGL_MEASURES
 from wellspark.sources.workspace import checkpoint
 
 # Each volume of gas processing and the measures that add up to it.
-PROCESSED_VOLUMES = {
-    "gas_e3m3": ("GasProduction",),
-    "ngl_m3": NGL_MEASURES,
+RECOVERY_VOLUMES = {"gas_e3m3": ("GasProduction",), "ngl_m3": NGL_MEASURES}
+PROCESSED_VOLUMES = RECOVERY_VOLUMES | {
     "spec_m3": tuple(spec for _, spec in NGL_COMPONENTS.values()),
     "residue_e3m3": ("ResidueGasVolume",),
 }
@@ -39,24 +39,24 @@ class DriftRules:
     alert_above: float = 0.25
 
 
-def _processed_volumes(reports: DataFrame, *by: str) -> DataFrame:
+def _gas_totals(reports: DataFrame, volumes: Mapping[str, Sequence[str]], *by: str) -> DataFrame:
+    measures = sorted({measure for parts in volumes.values() for measure in parts})
     return (
-        keyed_reports(reports, ["GasProduction", "ResidueGasVolume", *NGL_MEASURES])
+        keyed_reports(reports, measures)
         .where("facility_id IS NOT NULL AND GasProduction > 0")
         .groupBy(*by)
-        .agg(*(exact_sum(parts).alias(name) for name, parts in PROCESSED_VOLUMES.items()))
+        .agg(*(exact_sum(parts).alias(name) for name, parts in volumes.items()))
     )
 
 
 def monthly_recovery(reports: DataFrame) -> DataFrame:
     """The raw gas and recovered liquids of each facility's wells, month by month."""
-    volumes = _processed_volumes(reports, *FACILITY_MONTH)
-    return volumes.select(*FACILITY_MONTH, "gas_e3m3", "ngl_m3")
+    return _gas_totals(reports, RECOVERY_VOLUMES, *FACILITY_MONTH)
 
 
 def add_recovery(first: DataFrame, second: DataFrame) -> DataFrame:
     """The ``monthly_recovery`` of two sets of reports together, from that of each."""
-    sums = (exact_sum(name).alias(name) for name in ("gas_e3m3", "ngl_m3"))
+    sums = (exact_sum(name).alias(name) for name in RECOVERY_VOLUMES)
     return first.unionByName(second).groupBy(*FACILITY_MONTH).agg(*sums)
 
 
@@ -87,7 +87,7 @@ def yield_drift(recovery: DataFrame, rules: DriftRules = DriftRules()) -> DataFr
 def plant_recovery_ranking(reports: DataFrame, routes: DataFrame) -> DataFrame:
     """Rank plants by the yield of the gas routed to them, and flag the lowest quarter."""
     plants = checkpoint(
-        _processed_volumes(reports, "facility_id")
+        _gas_totals(reports, PROCESSED_VOLUMES, "facility_id")
         .join(routes.where("plant_id IS NOT NULL"), "facility_id")
         .groupBy("plant_id")
         .agg(*(exact_sum(name).alias(name) for name in PROCESSED_VOLUMES))

@@ -83,19 +83,20 @@ def screener_monthly_refresh(
 ) -> DataFrame:
     """Add the months from ``first_new_month`` on, rescore, and publish how each score changed.
 
-    The first run also stores the earlier months. The new months replace their own partitions, and
-    the scores from before them are kept in a table of their own, so running again changes nothing.
+    Only the first run takes the earlier months from the source; later ones use those it stored. The
+    new months replace their own partitions, and the scores from before them are kept in a table of
+    their own, so running again changes nothing.
     """
     inputs = scoring_inputs(spark, source)
     target = TargetSchema(spark, schema)
     baseline = f"deal_scores_before_{first_new_month.replace('-', '_')}"
 
     def earlier_months(name: str) -> DataFrame:
-        table = f"{name}_by_month"
-        if not target.has(table):
+        stored = target.find(f"{name}_by_month")
+        if stored is None:
             earlier = filter_months(inputs[name], end=first_new_month)
-            target.publish(table, earlier, "ProductionMonth")
-        return filter_months(target.read(table), end=first_new_month)
+            stored = target.publish(f"{name}_by_month", earlier, "ProductionMonth")
+        return filter_months(stored, end=first_new_month)
 
     def all_months(name: str) -> DataFrame:
         delivered = filter_months(inputs[name], start=first_new_month)
@@ -106,7 +107,8 @@ def screener_monthly_refresh(
         scored = score_reports(inputs | dict(zip(REPORT_TABLES, stored)), rules)
         return target.publish(SCORED_TABLE, scored)
 
-    if not target.has(baseline):
-        target.publish(baseline, publish_scores(earlier_months).select("well_id", "deal_score"))
-    changes = scoring.score_changes(target.read(baseline), publish_scores(all_months))
-    return target.publish(CHANGES_TABLE, changes)
+    before = target.find(baseline)
+    if before is None:
+        scores = publish_scores(earlier_months).select("well_id", "deal_score")
+        before = target.publish(baseline, scores)
+    return target.publish(CHANGES_TABLE, scoring.score_changes(before, publish_scores(all_months)))

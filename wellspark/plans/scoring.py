@@ -8,12 +8,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.operators import metrics, scoring
-from wellspark.operators.emissions import build_facility_emissions
+from wellspark.operators.emissions import build_facility_emissions, emissions_intensity
 from wellspark.operators.facilities import located_facilities
 from wellspark.operators.metrics import Economics, Windows
 from wellspark.operators.scoring import RANKED_METRICS, WEIGHTINGS, ScoringRules, Weights
+from wellspark.session import concurrently
 from wellspark.sources.catalog import TargetSchema
 from wellspark.sources.reader import find_table, load_table, load_tables
+from wellspark.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -35,10 +37,22 @@ def _candidates(inputs: Mapping[str, DataFrame], rules: ScoringRules) -> DataFra
     return scoring.candidate_wells(profiles, facilities, rules)
 
 
+def _scores(inputs: Mapping[str, DataFrame], rules: ScoringRules) -> DataFrame:
+    return scoring.deal_score(_candidates(inputs, rules), rules)
+
+
+def _intensity(inputs: Mapping[str, DataFrame]) -> DataFrame:
+    return emissions_intensity(build_facility_emissions(inputs["volumetrics"]))
+
+
 def score_reports(inputs: Mapping[str, DataFrame], rules: ScoringRules) -> DataFrame:
-    """The scored table, straight from ``scoring_inputs``."""
-    emissions = build_facility_emissions(inputs["volumetrics"])
-    return scoring.scored_table(_candidates(inputs, rules), emissions, rules)
+    """The whole scored table from ``scoring_inputs``, with emissions computed alongside."""
+    scores, intensity = concurrently(
+        inputs["volumetrics"].sparkSession,
+        lambda: _scores(inputs, rules),
+        lambda: checkpoint(_intensity(inputs)),
+    )
+    return scoring.scored_table(scores, intensity)
 
 
 def _publish(scored: DataFrame, schema: str | None) -> DataFrame:
@@ -60,7 +74,8 @@ def scored_wells(spark: SparkSession, source: str) -> DataFrame:
     published = find_table(spark, source, SCORED_TABLE)
     if published is not None:
         return published
-    return score_reports(scoring_inputs(spark, source), ScoringRules())
+    inputs = scoring_inputs(spark, source)
+    return scoring.scored_table(_scores(inputs, ScoringRules()), _intensity(inputs))
 
 
 def deal_screener(
@@ -125,7 +140,7 @@ def deal_score_breakdown(
     spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()
 ) -> DataFrame:
     """Every score with its parts: the three ranks and the seller's motivation."""
-    return scoring.deal_score(eligible_wells(spark, source, rules), rules).select(
+    return _scores(scoring_inputs(spark, source), rules).select(
         "well_id", *RANKED_METRICS, "declining", "seller_motivation", "deal_score"
     )
 

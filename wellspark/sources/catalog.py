@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.session import concurrently
+from wellspark.sources import files
 from wellspark.sources.workspace import new_folder
 
 
@@ -32,9 +33,21 @@ class TargetSchema:
         details = dict(spark.sql(f"DESCRIBE SCHEMA {self.name}").collect())
         self.location = details["Location"]
 
-    def has(self, table: str) -> bool:
-        """Whether the table has been published."""
-        return self.spark.catalog.tableExists(f"{self.name}.{table}")
+    def find(self, table: str) -> DataFrame | None:
+        """The stored rows of a table, or None if it has not been published.
+
+        Without a metastore, the catalog forgets its tables when an application ends. One whose
+        folder is complete is entered again, so that a later run does not take it for absent.
+        """
+        catalog, name, folder = self.spark.catalog, f"{self.name}.{table}", self._folder(table)
+        if not catalog.tableExists(name):
+            entries = files.list_names(self.spark, folder)
+            if "_SUCCESS" not in entries or all(entry[0] in "._" for entry in entries):
+                return None
+            catalog.createTable(name, folder, "parquet")
+            if any("=" in entry for entry in entries):
+                catalog.recoverPartitions(name)
+        return self.read(table)
 
     def read(self, table: str) -> DataFrame:
         """The stored rows of a table."""
@@ -50,9 +63,7 @@ class TargetSchema:
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
         else:
             writer = rows.write
-        writer.saveAsTable(
-            f"{self.name}.{table}", "parquet", "overwrite", path=f"{self.location}/{table}"
-        )
+        writer.saveAsTable(f"{self.name}.{table}", "parquet", "overwrite", path=self._folder(table))
         return self.read(table)
 
     def publish_all(
@@ -64,9 +75,12 @@ class TargetSchema:
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> DataFrame:
         """Replace the partitions for which there are new rows and leave all others untouched."""
+        if self.find(table) is None:
+            return self.publish(table, rows, partition_by)
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            f"{self.location}/{table}", mode="overwrite"
-        )
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder(table), "overwrite")
         self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
         return self.read(table)
+
+    def _folder(self, table: str) -> str:
+        return f"{self.location}/{table}"

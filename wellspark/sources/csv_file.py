@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +37,8 @@ def write_csv_file(report: DataFrame, path: str, order_by: str = "position") ->
 
 def read_csv_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read such a file back, with ``position`` counting its records from 1."""
+    # Spark reads a path as a glob pattern.
+    pattern = re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
     # A multi-line file is never split, so the row ids follow the order of its records.
-    records = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST").csv(path, schema)
+    records = spark.read.options(**DIALECT, multiLine=True, mode="FAILFAST").csv(pattern, schema)
     return records.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")

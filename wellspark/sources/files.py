@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+CHECKSUMMED_SYSTEM = "org.apache.hadoop.fs.ChecksumFileSystem"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -35,6 +37,9 @@ def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Write one file's bytes to another. Fails if ``target`` is a folder."""
     source_system, source_location = _locate(spark, source)
     target_system, target_location = _locate(spark, target)
+    # A local file system would leave a checksum file that goes stale once the copy is edited.
+    if is_instance_of(spark.sparkContext._gateway, target_system, CHECKSUMMED_SYSTEM):
+        target_system = target_system.getRawFileSystem()
     spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
         source_system.open(source_location),
         target_system.create(target_location),

@@ -13,6 +13,8 @@ from wellspark.sources.workspace import checkpoint
 from wellspark.streaming.arrivals import catch_up
 from wellspark.streaming.merged_table import MergedTable, months_of
 
+EMISSION_INPUTS = ("ProductionMonth", "ReportingFacilityID", "ActivityID", "ProductID", "Volume")
+
 
 def maintain_facility_emissions(stream: DataFrame, target: str) -> DataFrame:
     """Add each batch's gas volumes to their facility-months, and return the stored table."""
@@ -24,8 +26,7 @@ def maintain_facility_emissions(stream: DataFrame, target: str) -> DataFrame:
         table.apply(batch_id, lambda: add_facility_emissions(table.read(months), arrived))
 
     # A batch function sees finished rows, so the scan must be narrowed here.
-    needed = ["ProductionMonth", "ReportingFacilityID", "ActivityID", "ProductID", "Volume"]
-    catch_up(stream.select(*needed).writeStream.foreachBatch(merge), target)
+    catch_up(stream.select(*EMISSION_INPUTS).writeStream.foreachBatch(merge), target)
     return table.read()
 
 

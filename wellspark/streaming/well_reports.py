@@ -14,10 +14,12 @@ from wellspark.functions.numeric import exact_sum
 from wellspark.operators import wells, yields
 from wellspark.operators.cleaning import clean_measures
 from wellspark.operators.yields import DriftRules
+from wellspark.sources.schemas import NGL_MEASURES
 from wellspark.sources.workspace import checkpoint
 from wellspark.streaming.arrivals import catch_up
 from wellspark.streaming.merged_table import MergedTable, months_of
 
+ALERT_INPUTS = ("ProductionMonth", "ReportingFacilityID", "GasProduction", *NGL_MEASURES)
 ALERT_COLUMNS = ("facility_id", "production_month", "ngl_yield", "baseline_yield", "drift")
 
 
@@ -72,7 +74,8 @@ def maintain_yield_alerts(
                 batch_id, lambda: _revise_alerts(alerts.read(), recovery.read(), months, rules)
             )
 
-    catch_up(stream.writeStream.foreachBatch(merge), target)
+    # A batch function sees finished rows, so the scan must be narrowed here.
+    catch_up(stream.select(*ALERT_INPUTS).writeStream.foreachBatch(merge), target)
     return alerts.read()
 
 
