@@ -161,3 +161,8 @@ def test_a_missing_part_leaves_its_yield_and_the_total_unknown(spark):
     row = fluids.shrinkage(fluids.liquid_gas_ratio(fluids.component_yields(months))).first()
     assert (row.propane_yield, row.shrinkage) == (0.3, 0.9)
     assert (row.butane_yield, row.liquid_gas_ratio) == (None, None)
+
+
+def test_blanks_can_be_read_as_zero(spark):
+    months = fluids.well_months(reports(spark, report("W", butane=2, oil="")), null_as_zero=True)
+    assert values(months, "butane_m3", "oil_m3") == [(2, 0)]

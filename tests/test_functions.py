@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import by_key, frame, values
 from wellspark.functions import codes, months, numeric
+from wellspark.functions.digests import row_digest
 
 
 @pytest.mark.parametrize("places", [0, 1, 3, 6])
@@ -96,3 +97,9 @@ def test_the_first_matching_product_family_wins_and_case_matters(spark):
     df = frame(spark, "ProductID string", zip(expected))
     found = by_key(df.withColumn("family", codes.product_family()))
     assert {code: row.family for code, row in found.items()} == expected
+
+
+def test_a_digest_tells_apart_rows_that_differ_only_in_where_their_text_or_nulls_lie(spark):
+    rows = [("a", None), (None, "a"), ("a", ""), ("", "a"), (None, None), ("ab", "c"), ("a", "bc")]
+    digests = frame(spark, "x string, y string", rows * 2).select(*row_digest(["x", "y"]))
+    assert digests.distinct().count() == len(rows)

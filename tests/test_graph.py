@@ -54,6 +54,11 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     assert len(passes) <= 12
 
 
+def test_routes_through_many_layers_of_forks(spark):
+    links = [(f"{a}{layer + 1}", f"{b}{layer}") for layer in range(30) for a in "ab" for b in "ab"]
+    assert routes_of(spark, links, ["a0", "b0"]) == breadth_first(links, ["a0", "b0"])
+
+
 def test_gas_follows_only_sent_gas_and_ends_at_the_smallest_nearest_plant(spark):
     volumetrics = lines(
         spark,

@@ -138,7 +138,7 @@ def test_payers_share_a_month_at_the_rate_of_its_whole_volume(spark):
         report("uncovered", oil=10),
     )
     well_costs = table(spark, "well_costs", [costs("split", opening_revenue=5000.0)])
-    volumes = royalty_owed.payer_volumes(filed)
+    volumes = payout.payer_volumes(filed)
     owed = royalty_owed.royalty_owed(volumes, prices(spark, 1), well_costs)
     assert values(owed, "well_id", "facility_id", "rate_basis", "royalty") == [
         ("split", None, "formula", 2000),
@@ -154,7 +154,7 @@ def test_payers_share_a_month_at_the_rate_of_its_whole_volume(spark):
 
 
 def test_a_price_change_moves_payout_and_the_price_tier(spark):
-    volumes = royalty_owed.payer_volumes(reports(spark, *oil_history("W", 200, 200)))
+    volumes = payout.payer_volumes(reports(spark, *oil_history("W", 200, 200)))
     well_costs = table(spark, "well_costs", [costs("W", 40_000)])
     found = by_key(
         royalty_owed.price_sensitivity(volumes, prices(spark, 1, 2), well_costs, [-10, 0, 50])

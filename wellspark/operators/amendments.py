@@ -23,12 +23,17 @@ def submission_date(name: str = "SubmissionDate") -> Column:
 
 
 def submissions(volumetrics: DataFrame) -> DataFrame:
-    """The key and content of every line that names its facility."""
-    lines = report_lines(volumetrics).where("facility_id IS NOT NULL")
-    return lines.withColumn("submitted_on", submission_date()).select(*LINE_KEY, *PRECEDENCE)
+    """Every line's key and content. One without a facility is also kept whole, as ``unkeyed``."""
+    unkeyed = F.when(F.isnull("ReportingFacilityID"), F.struct(*volumetrics.columns))
+    return (
+        report_lines(volumetrics.withColumn("unkeyed", unkeyed))
+        .withColumn("submitted_on", submission_date())
+        .select(*LINE_KEY, *PRECEDENCE, "unkeyed")
+    )
 
 
 def latest_submissions(lines: DataFrame) -> DataFrame:
     """One submission per key. The choice depends on neither the order of rows nor their repeats."""
-    latest = lines.groupBy(*LINE_KEY).agg(F.max(F.struct(*PRECEDENCE)).alias("latest"))
+    keyed = lines.where("facility_id IS NOT NULL")
+    latest = keyed.groupBy(*LINE_KEY).agg(F.max(F.struct(*PRECEDENCE)).alias("latest"))
     return latest.select(*LINE_KEY, "latest.*")

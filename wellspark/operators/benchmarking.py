@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.numeric import exact_sum, positive_ratio, ratio_of_sums, round_half_away
-from wellspark.functions.units import boe
-from wellspark.operators.cleaning import keyed_reports, well_reports
+from wellspark.operators.cleaning import well_reports
+from wellspark.operators.payout import volume_boe
 from wellspark.operators.ranking import percent_rank_of, with_places
 from wellspark.operators.rollups import by_levels
 from wellspark.operators.royalty_owed import total_owed
-from wellspark.sources.schemas import HYDROCARBON_MEASURES, LIQUID_MEASURES, NGL_MEASURES
+from wellspark.sources.schemas import HYDROCARBON_MEASURES, NGL_COMPONENTS
 from wellspark.sources.workspace import checkpoint
 
 ACTIVITY_LEVELS = {
@@ -28,19 +28,19 @@ ACTIVITY_LEVELS = {
 SKETCH_BITS = 14
 
 
-def production_metrics(reports: DataFrame, year: int) -> DataFrame:
-    """Per filing operator: BOE ``growth`` in a year over the year before, and ``ngl_yield``."""
+def production_metrics(volumes: DataFrame, year: int) -> DataFrame:
+    """Per operator of ``payer_volumes``: BOE ``growth`` into a year, and ``ngl_yield``."""
 
     def boe_in(calendar_year: int) -> Column:
-        months = f"production_month LIKE '{calendar_year:04d}-%'"
-        return boe(exact_sum(LIQUID_MEASURES, months, 0), exact_sum("GasProduction", months, 0))
+        return exact_sum("boe", f"production_month LIKE '{calendar_year:04d}-%'", default=0)
 
+    liquids = [f"{component}_m3" for component in NGL_COMPONENTS]
     return (
-        keyed_reports(reports, HYDROCARBON_MEASURES + NGL_MEASURES)
+        volumes.withColumn("boe", volume_boe())
         .groupBy("operator_baid")
         .agg(
             (positive_ratio(boe_in(year), boe_in(year - 1)) - 1).alias("growth"),
-            ratio_of_sums(NGL_MEASURES, "GasProduction").alias("ngl_yield"),
+            ratio_of_sums(liquids, "gas_e3m3").alias("ngl_yield"),
         )
     )
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.codes import facility_type
 from wellspark.functions.land_grid import GRID_BOUNDS, grid_latitude, grid_longitude, is_on_grid
-from wellspark.functions.months import month_number
 from wellspark.functions.numeric import clamp
+from wellspark.operators.latest import latest_attributes
 
 # Each attribute and the report column it comes from, in the order that breaks ties within a month.
 FACILITY_ATTRIBUTES = {
@@ -28,29 +28,16 @@ FACILITY_ATTRIBUTES = {
 BOX_BOUNDS = ["lat_min", "lat_max", "lon_min", "lon_max"]
 
 
-def build_facilities(volumetrics: DataFrame) -> DataFrame:
-    """One row per facility, with all attributes taken unchanged from one line of its last month.
+def facility_attributes(volumetrics: DataFrame, through: str | None = None) -> DataFrame:
+    """Each facility's ``latest_attributes``: all of them, or those up to and including one."""
+    lines = volumetrics.withColumnRenamed("ReportingFacilityID", "facility_id")
+    return latest_attributes(lines, "facility_id", FACILITY_ATTRIBUTES, through)
 
-    A facility repeats the same attributes on thousands of lines. Those collapse in a hash
-    aggregate first, so only its few distinct versions are sorted.
-    """
-    versions = (
-        volumetrics.where("ReportingFacilityID IS NOT NULL")
-        .selectExpr(
-            "ReportingFacilityID AS facility_id",
-            "ProductionMonth",
-            *(f"{column} AS {name}" for name, column in FACILITY_ATTRIBUTES.items()),
-        )
-        .groupBy("facility_id", *FACILITY_ATTRIBUTES)
-        .agg(F.max(month_number("ProductionMonth")).alias("last_month"))
-    )
-    return (
-        versions.groupBy("facility_id")
-        .agg(F.max(F.struct("last_month", *FACILITY_ATTRIBUTES)).alias("latest"))
-        .select("facility_id", "latest.*")
-        .drop("last_month")
-        .withColumn("facility_type", facility_type("facility_type_code"))
-    )
+
+def build_facilities(volumetrics: DataFrame) -> DataFrame:
+    """One row per facility, with its latest attributes as filed and the name of its type."""
+    type_name = facility_type("facility_type_code")
+    return facility_attributes(volumetrics).withColumn("facility_type", type_name)
 
 
 def geocode_facilities(facilities: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import finite
-from wellspark.operators.cleaning import read_measures, well_reports
+from wellspark.functions.numeric import finite, or_zero
+from wellspark.operators.cleaning import WELL_MONTH, keyed_reports, well_reports
 from wellspark.operators.joins import broadcast_if_small
 from wellspark.sources.schemas import NGL_COMPONENTS, NGL_MEASURES
 
@@ -36,11 +36,17 @@ MARKET_PRICES = ("wti_usd_bbl", "wcs_cad_bbl", "aeco_cad_gj", "usd_cad")
 GAS_WELL_RATIO = 1.0
 
 
-def well_months(reports: DataFrame) -> DataFrame:
-    """One numeric row per report that names a well, with each NGL's two parts added up."""
-    return well_reports(reports, [*VOLUME_MEASURES.values(), *NGL_MEASURES]).selectExpr(
-        "well_id",
-        "production_month",
+def well_months(reports: DataFrame, null_as_zero: bool = False) -> DataFrame:
+    """One numeric row per report that names a well, with each NGL's two parts added up.
+
+    Some wells leave every zero blank; ``null_as_zero`` reads their reports that way.
+    """
+    measures = [*VOLUME_MEASURES.values(), *NGL_MEASURES]
+    rows = well_reports(reports, measures)
+    if null_as_zero:
+        rows = rows.withColumns({measure: or_zero(measure) for measure in measures})
+    return rows.selectExpr(
+        *WELL_MONTH,
         *(f"{measure} AS {name}" for name, measure in VOLUME_MEASURES.items()),
         *(f"{mix} + {spec} AS {name}_m3" for name, (mix, spec) in NGL_COMPONENTS.items()),
     )
@@ -101,11 +107,7 @@ def enrich_well_months(reports: DataFrame, wells: DataFrame) -> DataFrame:
         "formation",
         "first_production_month",
     )
-    rows = read_measures(reports, ["GasProduction", "OilProduction"]).selectExpr(
-        "WellID AS well_id",
-        "ProductionMonth AS production_month",
-        "OperatorBAID AS operator_baid",
-        "GasProduction AS gas_e3m3",
-        "OilProduction AS oil_m3",
+    rows = keyed_reports(reports, ["GasProduction", "OilProduction"]).selectExpr(
+        *WELL_MONTH, "operator_baid", "GasProduction AS gas_e3m3", "OilProduction AS oil_m3"
     )
     return rows.join(broadcast_if_small(current), "well_id", "left")

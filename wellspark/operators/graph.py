@@ -91,13 +91,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not merges or not remaining.isEmpty():
         around = remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         least_hash = F.min_by("neighbour", F.xxhash64(F.lit(len(merges)), "neighbour"))
-        merges.append(around.groupBy("node").agg(least_hash.alias("component")))
+        merges.append(splittable(around.groupBy("node").agg(least_hash.alias("component"))))
         merged = _relabel(_relabel(remaining, "a", merges[-1]), "b", merges[-1]).where("a <> b")
         remaining = checkpoint(merged.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
 
     labels = merges.pop()
     while merges:
-        labels = _relabel(merges.pop(), "component", splittable(labels))
+        labels = _relabel(merges.pop(), "component", labels)
     labels = checkpoint(labels)
     smallest = labels.groupBy("component").agg(F.min("node"))
     return _relabel(labels, "component", splittable(smallest))

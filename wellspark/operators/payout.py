@@ -14,11 +14,13 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import exact_sum, or_zero, round_half_away
+from wellspark.functions.numeric import denoise, exact_sum, or_zero, round_half_away
 from wellspark.functions.royalty import MINIMUM_RATE, SCHEDULES, RateSchedule
-from wellspark.operators.cleaning import WELL_MONTH, well_reports
+from wellspark.functions.units import boe
+from wellspark.operators.cleaning import WELL_MONTH, keyed_reports
 from wellspark.operators.royalty_rates import HEAVY_LIQUIDS, cost_allowance, equivalent_volumes
 from wellspark.sources.schemas import NGL_COMPONENTS
+from wellspark.sources.workspace import checkpoint
 
 # The framework applies to wells on which drilling began on this day or later.
 FRAMEWORK_START = datetime.date(2017, 1, 1)
@@ -39,21 +41,39 @@ SALES_VOLUMES = {
     "butane": "butane_m3",
 }
 
+PAYER = ("facility_id", "operator_baid")
 RATE_COLUMNS = tuple(f"{product}_rate" for product in SCHEDULES)
 
 
-def reported_volumes(reports: DataFrame, by: Sequence[str] = WELL_MONTH) -> DataFrame:
-    """The royalty volumes of the reports that name a well, added up per group."""
+def _add_reports(reports: DataFrame, by: Sequence[str]) -> DataFrame:
     measures = [measure for parts in ROYALTY_VOLUMES.values() for measure in parts]
     sums = (exact_sum(parts).alias(name) for name, parts in ROYALTY_VOLUMES.items())
-    return well_reports(reports, measures).groupBy(*by).agg(*sums)
+    return keyed_reports(reports, measures).groupBy(*by).agg(*sums)
+
+
+def reported_volumes(reports: DataFrame) -> DataFrame:
+    """The royalty volumes of each well and month."""
+    return _add_reports(reports, WELL_MONTH).where("well_id IS NOT NULL")
+
+
+def payer_volumes(reports: DataFrame) -> DataFrame:
+    """Royalty volumes per well, month and payer, computed once for their several uses.
+
+    Reports that name no well are kept under a null id, although they owe no royalty.
+    """
+    return checkpoint(_add_reports(reports, [*WELL_MONTH, *PAYER]))
 
 
 def sum_volumes(volumes: DataFrame, by: Sequence[str] = WELL_MONTH) -> DataFrame:
-    """``reported_volumes`` added up into coarser groups."""
+    """Royalty volumes added up into coarser groups."""
     return volumes.groupBy(*by).agg(*(exact_sum(name).alias(name) for name in ROYALTY_VOLUMES))
 
 
+def volume_boe() -> Column:
+    """The BOE of a row's royalty volumes."""
+    return denoise(boe(F.expr("oil_m3 + cond_m3"), F.col("gas_e3m3")))
+
+
 def product_revenues(**prices: Column) -> dict[str, Column]:
     """Each product's revenue from a row's volumes, at its par price unless another is given."""
     return {

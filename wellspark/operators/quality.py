@@ -15,7 +15,7 @@ from wellspark.functions.months import hours_in_month
 from wellspark.functions.numeric import ColumnOrName, finite
 from wellspark.operators.cleaning import parse_measures
 from wellspark.operators.facilities import FACILITY_ATTRIBUTES
-from wellspark.operators.wells import current_attributes, pool_prefix
+from wellspark.operators.wells import pool_prefix, well_attributes
 from wellspark.sources.schemas import SOURCE_SCHEMAS, WELL_MEASURES
 
 PROFILE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -104,7 +104,7 @@ def key_integrity_audit(
         return named.unpivot([], list(keys), "relationship", "key")
 
     from_wells = references(
-        current_attributes(reports),
+        well_attributes(reports, through="pool_name"),
         well_facility="facility_id",
         well_field="field_name",
         well_formation=pool_prefix(),

@@ -25,6 +25,7 @@ GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 # Approximate ranks come from a binary search of this many steps through a column's quantiles.
 SKETCH_LEVELS = 9
+SKETCH_ACCURACY = 2000
 
 
 def _slice_offsets(slices: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -175,11 +176,11 @@ def approx_percent_ranks(df: DataFrame, columns: Mapping[str, str]) -> DataFrame
     twice.
     """
     cuts = 2**SKETCH_LEVELS
-    shares = ", ".join(f"{step / cuts}D" for step in range(1, cuts))
+    shares = F.expr(f"array{tuple(step / cuts for step in range(1, cuts))}")
     strides = ", ".join(str(2**level) for level in reversed(range(SKETCH_LEVELS)))
-    sketches = df.selectExpr(
+    sketches = df.select(
         *(
-            f"struct(count(`{column}`), percentile_approx(`{column}`, array({shares})))"
+            F.struct(F.count(column), F.percentile_approx(column, shares, SKETCH_ACCURACY))
             for column in columns.values()
         )
     ).first()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.months import in_months, shift_month
 from wellspark.functions.numeric import exact_sum, positive_ratio, round_half_away
-from wellspark.functions.units import DAYS_PER_MONTH, boe
+from wellspark.functions.units import DAYS_PER_MONTH
 from wellspark.operators import payout
 from wellspark.operators.cleaning import WELL_MONTH, well_reports
 from wellspark.operators.decline import boe_series
@@ -26,8 +26,7 @@ from wellspark.sources.workspace import checkpoint
 def _forecast_volumes(past: DataFrame, trends: DataFrame, cutoff: str, horizon: int) -> DataFrame:
     """Royalty volumes for the months ahead: each well's forecast BOE in its past product mix."""
     mix = payout.sum_volumes(past, ["well_id"])
-    past_boe = boe(F.expr("oil_m3 + cond_m3"), F.col("gas_e3m3"))
-    scale = positive_ratio(F.col("forecast_boe_per_day") * DAYS_PER_MONTH, past_boe)
+    scale = positive_ratio(F.col("forecast_boe_per_day") * DAYS_PER_MONTH, payout.volume_boe())
     return (
         project_trends(trends.join(mix, "well_id"), cutoff, horizon)
         .withColumn("scale", scale)

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.functions.numeric import denoise, exact_sum, positive_ratio, round_half_away
-from wellspark.functions.units import boe
 from wellspark.operators import payout
 from wellspark.operators.cleaning import WELL_MONTH
 from wellspark.operators.metrics import Economics
@@ -23,8 +22,6 @@ from wellspark.sources.workspace import checkpoint
 # The rate in percent for wells whose payout cannot be determined.
 ASSUMED_RATE = 15.0
 
-PAYER = ("facility_id", "operator_baid")
-
 STATEMENT_LEVELS = {
     "facility_month": ("operator_baid", "facility_id", "production_month"),
     "operator_month": ("operator_baid", "production_month"),
@@ -34,11 +31,6 @@ STATEMENT_LEVELS = {
 }
 
 
-def payer_volumes(reports: DataFrame) -> DataFrame:
-    """Royalty volumes per well, month and payer, computed once for their several uses."""
-    return checkpoint(payout.reported_volumes(reports, [*WELL_MONTH, *PAYER]))
-
-
 def royalty() -> Column:
     """The royalty on a row's volumes at its par prices and its effective rates."""
     charges = (
@@ -48,6 +40,14 @@ def royalty() -> Column:
     return reduce(add, charges) / 100
 
 
+def _amounts() -> list[Column]:
+    return [
+        payout.volume_boe().alias("boe"),
+        payout.revenue().alias("gross_revenue"),
+        royalty().alias("royalty"),
+    ]
+
+
 def _covered_months(volumes: DataFrame, par_prices: DataFrame, well_costs: DataFrame) -> DataFrame:
     """The whole months of the wells that can pay out, with prices, quantities and allowance."""
     months = equivalent_volumes(attach_par_prices(payout.sum_volumes(volumes), par_prices))
@@ -57,19 +57,15 @@ def _covered_months(volumes: DataFrame, par_prices: DataFrame, well_costs: DataF
 def _charge(parts: DataFrame, *carried: str) -> DataFrame:
     """Charge each payer's part of a well-month at the rates of the whole well-month."""
     basis = "CASE WHEN paid_out THEN 'formula' WHEN NOT paid_out THEN 'minimum' ELSE 'assumed' END"
-    return parts.withColumns(payout.effective_rates()).select(
-        *carried,
-        *WELL_MONTH,
-        *PAYER,
-        F.expr(basis).alias("rate_basis"),
-        denoise(boe(F.expr("oil_m3 + cond_m3"), F.col("gas_e3m3"))).alias("boe"),
-        payout.revenue().alias("gross_revenue"),
-        royalty().alias("royalty"),
+    return (
+        parts.where("well_id IS NOT NULL")
+        .withColumns(payout.effective_rates())
+        .select(*carried, *WELL_MONTH, *payout.PAYER, F.expr(f"{basis} AS rate_basis"), *_amounts())
     )
 
 
 def royalty_owed(volumes: DataFrame, par_prices: DataFrame, well_costs: DataFrame) -> DataFrame:
-    """BOE, gross revenue and royalty for each row of ``payer_volumes``.
+    """BOE, gross revenue and royalty for each well's rows of ``payer_volumes``.
 
     Payout is worked out per well-month and joined back, because a placeholder id can have more
     payers than one window should hold.
@@ -143,14 +139,15 @@ def price_sensitivity(
 
 
 def royalty_aware_scores(
-    candidates: DataFrame, owed: DataFrame, rules: ScoringRules = ScoringRules()
+    candidates: DataFrame, rated_months: DataFrame, rules: ScoringRules = ScoringRules()
 ) -> DataFrame:
     """Each well's score beside one that ranks its recent netback at par prices and real rates.
 
-    A well without priced recent production keeps its proxy netback.
+    ``rated_months`` comes from ``effective_royalty``. A well without priced recent production keeps
+    its proxy netback.
     """
-    recent = owed.where(F.col("production_month") >= rules.windows.recent_from)
-    real = total_owed(recent, "well_id").select(
+    recent = rated_months.where(F.col("production_month") >= rules.windows.recent_from)
+    real = total_owed(recent.select("well_id", *_amounts()), "well_id").select(
         "well_id", round_half_away(_netback(rules.economics), 1).alias("real_netback")
     )
     wells = (

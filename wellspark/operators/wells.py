@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.numeric import exact_sum
 from wellspark.operators.cleaning import well_reports
+from wellspark.operators.latest import latest_attributes
 from wellspark.sources.schemas import NGL_COMPONENTS
 
 # Each attribute and the report column it comes from, in the order that breaks ties within a month.
 WELL_ATTRIBUTES = {
-    "facility_id": "facility_id",
+    "facility_id": "ReportingFacilityID",
     "facility_name": "ReportingFacilityName",
-    "operator_baid": "operator_baid",
+    "operator_baid": "OperatorBAID",
     "operator_name": "OperatorName",
     "field_name": "Field",
     "pool_name": "Pool",
@@ -48,27 +49,26 @@ WELL_COLUMNS = (
 POOL_PREFIX_LENGTH = 4
 
 
-def _latest_attributes() -> Column:
-    attributes = ", ".join(f"{column} AS {name}" for name, column in WELL_ATTRIBUTES.items())
-    return F.expr(f"max(struct(production_month AS last_production_month, {attributes})) AS latest")
+def _latest() -> Column:
+    """Aggregate: the last month and its attributes, in a form that can be merged again."""
+    return F.max(F.struct("last_production_month", *WELL_ATTRIBUTES)).alias("latest")
 
 
 def _describe(summaries: DataFrame, field_codes: DataFrame) -> DataFrame:
     field_names = field_codes.selectExpr("field_code AS field_name", "field_display_name")
-    return (
-        summaries.selectExpr(
-            "* EXCEPT (latest)",
-            "latest.*",
-            "array_min(reported_months) AS first_production_month",
-            "bigint(size(reported_months)) AS active_months",
-        )
-    ).join(field_names, "field_name", "left")
+    wells = summaries.selectExpr(
+        "* EXCEPT (latest)",
+        "latest.*",
+        "array_min(reported_months) AS first_production_month",
+        "bigint(size(reported_months)) AS active_months",
+    )
+    return wells.join(field_names, "field_name", "left")
 
 
-def current_attributes(reports: DataFrame) -> DataFrame:
-    """One row per well, with all attributes taken unchanged from one report of its last month."""
-    latest = well_reports(reports).groupBy("well_id").agg(_latest_attributes())
-    return latest.select("well_id", "latest.*")
+def well_attributes(reports: DataFrame, through: str | None = None) -> DataFrame:
+    """Each well's ``latest_attributes``: all of them, or those up to and including one."""
+    keyed = reports.withColumnRenamed("WellID", "well_id")
+    return latest_attributes(keyed, "well_id", WELL_ATTRIBUTES, through)
 
 
 def summarize_wells(
@@ -83,9 +83,11 @@ def summarize_wells(
     """
     summaries = (
         well_reports(reports, list(totals.values()))
+        .withColumnsRenamed({column: name for name, column in WELL_ATTRIBUTES.items()})
+        .withColumn("last_production_month", F.col("production_month"))
         .groupBy("well_id")
         .agg(
-            _latest_attributes(),
+            _latest(),
             F.collect_set("production_month").alias("reported_months"),
             *(exact_sum(measure).alias(name) for name, measure in totals.items()),
             *extra,
@@ -100,7 +102,7 @@ def merge_summaries(first: DataFrame, second: DataFrame, field_codes: DataFrame)
         first.unionByName(second)
         .groupBy("well_id")
         .agg(
-            F.max(F.struct("last_production_month", *WELL_ATTRIBUTES)).alias("latest"),
+            _latest(),
             F.array_distinct(F.flatten(F.collect_list("reported_months"))).alias("reported_months"),
             *(exact_sum(name).alias(name) for name in WELL_TOTALS),
         )
@@ -128,7 +130,7 @@ def classify_formations(wells: DataFrame, formation_codes: DataFrame) -> DataFra
 
 def well_formations(reports: DataFrame, formation_codes: DataFrame) -> DataFrame:
     """``well_id`` and ``formation`` of the wells that have one."""
-    classified = classify_formations(current_attributes(reports), formation_codes)
+    classified = classify_formations(well_attributes(reports, "pool_name"), formation_codes)
     return classified.where("formation IS NOT NULL").select("well_id", "formation")
 
 

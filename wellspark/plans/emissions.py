@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.operators import emissions
-from wellspark.operators.companies import build_operators
-from wellspark.operators.facilities import build_facilities, geocode_facilities
+from wellspark.operators.facilities import build_facilities, facility_attributes, geocode_facilities
+from wellspark.plans.tables import build_operators
 from wellspark.sources.catalog import TargetSchema
 from wellspark.sources.reader import load_table
 
 
-def _emissions_and_facilities(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+def _with_owners(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
+    volumetrics = load_table(spark, source, "volumetrics")
+    facilities = facility_attributes(volumetrics, through="operator_name")
+    return emissions.build_facility_emissions(volumetrics), facilities
+
+
+def _with_locations(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     volumetrics = load_table(spark, source, "volumetrics")
     facilities = geocode_facilities(build_facilities(volumetrics))
     return emissions.build_facility_emissions(volumetrics), facilities
@@ -29,37 +35,36 @@ def emissions_intensity(spark: SparkSession, source: str) -> DataFrame:
 
 def emissions_by_facility(spark: SparkSession, source: str) -> DataFrame:
     """Each facility's name, operator and place, with its lifetime gas volumes and intensities."""
-    return emissions.emissions_by_facility(*_emissions_and_facilities(spark, source))
+    return emissions.emissions_by_facility(*_with_locations(spark, source))
 
 
 def flare_intensity(spark: SparkSession, source: str) -> DataFrame:
     """Each facility's total flared gas over its total produced gas."""
-    return emissions.flare_intensity(*_emissions_and_facilities(spark, source))
+    return emissions.flare_intensity(*_with_owners(spark, source))
 
 
 def operator_emissions_scorecard(
     spark: SparkSession, source: str, schema: str | None = None
 ) -> DataFrame:
     """Publish monthly emissions, facility intensities and, from those, the ranking of operators."""
-    volumetrics = load_table(spark, source, "volumetrics")
+    monthly, facilities = _with_owners(spark, source)
+    operators = build_operators(spark, source)
     target = TargetSchema(spark, schema)
-    monthly = target.publish("facility_emissions", emissions.build_facility_emissions(volumetrics))
-    by_facility = target.publish(
-        "facility_intensities",
-        emissions.emissions_by_facility(monthly, build_facilities(volumetrics)),
-    )
-    scorecard = emissions.operator_scorecard(by_facility, build_operators(volumetrics))
+    monthly = target.publish("facility_emissions", monthly)
+    by_facility = emissions.emissions_by_facility(monthly, facilities)
+    by_facility = target.publish("facility_intensities", by_facility)
+    scorecard = emissions.operator_scorecard(by_facility, operators)
     return target.publish("operator_emissions_scorecard", scorecard)
 
 
 def operator_emissions_trend(spark: SparkSession, source: str) -> DataFrame:
     """Each operator's flare and vent intensity, month over month."""
-    return emissions.operator_emissions_trend(*_emissions_and_facilities(spark, source))
+    return emissions.operator_emissions_trend(*_with_owners(spark, source))
 
 
 def worst_flaring_facilities(spark: SparkSession, source: str, n: int = 5) -> DataFrame:
     """Each operator's facilities with the highest flare intensity."""
-    return emissions.worst_flaring_facilities(*_emissions_and_facilities(spark, source), n)
+    return emissions.worst_flaring_facilities(*_with_locations(spark, source), n)
 
 
 def facility_emission_tags(spark: SparkSession, source: str) -> DataFrame:
@@ -69,4 +74,4 @@ def facility_emission_tags(spark: SparkSession, source: str) -> DataFrame:
 
 def worst_flare_month_map(spark: SparkSession, source: str) -> DataFrame:
     """Where flaring rose between the first month and the month of highest intensity."""
-    return emissions.worst_flare_month_map(*_emissions_and_facilities(spark, source))
+    return emissions.worst_flare_month_map(*_with_locations(spark, source))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.operators import network, yields
-from wellspark.operators.facilities import build_facilities
+from wellspark.operators.facilities import facility_attributes
 from wellspark.operators.yields import DriftRules
 from wellspark.sources.reader import load_table
 
@@ -18,7 +18,8 @@ def transfer_reconciliation(spark: SparkSession, source: str) -> DataFrame:
 def gas_route_to_plant(spark: SparkSession, source: str) -> DataFrame:
     """The nearest gas plant downstream of each facility, and the number of links to it."""
     volumetrics = load_table(spark, source, "volumetrics")
-    return network.gas_route_to_plant(volumetrics, build_facilities(volumetrics))
+    facilities = facility_attributes(volumetrics, through="facility_type_code")
+    return network.gas_route_to_plant(volumetrics, facilities)
 
 
 def plant_recovery_ranking(spark: SparkSession, source: str) -> DataFrame:

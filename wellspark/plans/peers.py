@@ -5,23 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.operators import benchmarking, emissions
-from wellspark.operators.facilities import build_facilities
-from wellspark.plans.royalties import royalty_owed
+from wellspark.operators.facilities import facility_attributes
+from wellspark.operators.payout import payer_volumes
+from wellspark.operators.royalty_owed import royalty_owed
+from wellspark.plans.royalties import ROYALTY_TABLES
 from wellspark.plans.tables import operator_well_counts
 from wellspark.sources.reader import load_table, load_tables
 
 
 def operator_peer_benchmark(spark: SparkSession, source: str, year: int = 2025) -> DataFrame:
     """Each operator among peers of its size, on growth in a year, yield, emissions and royalty."""
-    volumetrics, reports = load_tables(spark, source, "volumetrics", "ngl_volumes")
+    volumetrics, reports, par_prices, well_costs = load_tables(
+        spark, source, "volumetrics", *ROYALTY_TABLES
+    )
+    volumes = payer_volumes(reports)
     by_facility = emissions.emissions_by_facility(
-        emissions.build_facility_emissions(volumetrics), build_facilities(volumetrics)
+        emissions.build_facility_emissions(volumetrics),
+        facility_attributes(volumetrics, through="operator_baid"),
     )
     return benchmarking.peer_benchmark(
         operator_well_counts(spark, source),
-        benchmarking.production_metrics(reports, year),
+        benchmarking.production_metrics(volumes, year),
         emissions.operator_intensities(by_facility).select("operator_baid", "emissions_intensity"),
-        benchmarking.royalty_shares(royalty_owed(spark, source)),
+        benchmarking.royalty_shares(royalty_owed(volumes, par_prices, well_costs)),
     )
 
 

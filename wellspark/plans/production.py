@@ -44,11 +44,11 @@ def operator_daily_oil(
     return production.operator_daily_oil(load_table(spark, source, "volumetrics"), units)
 
 
-def well_months(spark: SparkSession, source: str) -> DataFrame:
+def well_months(spark: SparkSession, source: str, null_as_zero: bool = False) -> DataFrame:
     """Every well report as numbers, with the mixed and separated part of each liquid added up."""
     liquids = ("oil_m3", "cond_m3", "propane_m3", "butane_m3", "pentane_m3", "ethane_m3")
     keys = ("well_id AS WellID", "production_month AS ProductionMonth")
-    months = fluids.well_months(load_table(spark, source, "ngl_volumes"))
+    months = fluids.well_months(load_table(spark, source, "ngl_volumes"), null_as_zero)
     return months.selectExpr(*keys, "gas_e3m3", *liquids, "energy_gj")
 
 

@@ -15,7 +15,6 @@ from wellspark.operators.fluids import well_months
 from wellspark.operators.royalty_rates import Equivalence
 from wellspark.operators.scoring import ScoringRules
 from wellspark.plans.scoring import eligible_wells
-from wellspark.session import concurrently
 from wellspark.sources.reader import load_table, load_tables
 
 ROYALTY_TABLES = ("ngl_volumes", "par_prices", "well_costs")
@@ -31,6 +30,11 @@ def _priced_months(spark: SparkSession, source: str) -> DataFrame:
     return rates.attach_par_prices(payout.reported_volumes(reports), par_prices)
 
 
+def _rated_months(spark: SparkSession, source: str) -> DataFrame:
+    well_costs = load_table(spark, source, "well_costs")
+    return payout.effective_royalty(_priced_months(spark, source), well_costs)
+
+
 def equivalent_volumes(
     spark: SparkSession, source: str, factors: Equivalence = Equivalence()
 ) -> DataFrame:
@@ -79,9 +83,8 @@ def cumulative_revenue(spark: SparkSession, source: str) -> DataFrame:
 
 def effective_royalty(spark: SparkSession, source: str) -> DataFrame:
     """The rates each well pays each month: the minimum until payout, the formula rates after."""
-    well_costs = load_table(spark, source, "well_costs")
-    effective = payout.effective_royalty(_priced_months(spark, source), well_costs)
-    return effective.select(*WELL_MONTH, "prior_revenue", "paid_out", *payout.RATE_COLUMNS)
+    months = _rated_months(spark, source)
+    return months.select(*WELL_MONTH, "prior_revenue", "paid_out", *payout.RATE_COLUMNS)
 
 
 def payout_status(spark: SparkSession, source: str) -> DataFrame:
@@ -93,7 +96,7 @@ def payout_status(spark: SparkSession, source: str) -> DataFrame:
 def royalty_owed(spark: SparkSession, source: str) -> DataFrame:
     """Gross revenue and royalty per well and month, by the facility and operator that reported."""
     reports, par_prices, well_costs = load_tables(spark, source, *ROYALTY_TABLES)
-    return amounts.royalty_owed(amounts.payer_volumes(reports), par_prices, well_costs)
+    return amounts.royalty_owed(payout.payer_volumes(reports), par_prices, well_costs)
 
 
 def royalty_statement(spark: SparkSession, source: str) -> DataFrame:
@@ -106,7 +109,7 @@ def price_sensitivity(
 ) -> DataFrame:
     """Each operator's revenue, royalty and paid-out wells at lower and higher oil prices."""
     reports, par_prices, well_costs = load_tables(spark, source, *ROYALTY_TABLES)
-    volumes = amounts.payer_volumes(reports)
+    volumes = payout.payer_volumes(reports)
     return amounts.price_sensitivity(volumes, par_prices, well_costs, changes_pct)
 
 
@@ -114,7 +117,5 @@ def royalty_aware_scores(
     spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()
 ) -> DataFrame:
     """Every score beside one that uses par prices and real royalty rates for the netback."""
-    candidates, owed = concurrently(
-        spark, lambda: eligible_wells(spark, source, rules), lambda: royalty_owed(spark, source)
-    )
-    return amounts.royalty_aware_scores(candidates, owed, rules)
+    candidates = eligible_wells(spark, source, rules)
+    return amounts.royalty_aware_scores(candidates, _rated_months(spark, source), rules)

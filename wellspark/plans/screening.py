@@ -13,7 +13,7 @@ from wellspark.sources.workspace import new_folder
 
 EXPORT_SCHEMA = """
     score double, operator string, size string, formation string, region string,
-    boe_per_day double, liquids double, trend double, netback double
+    `BOE/day` double, liquids double, trend double, netback double
 """
 
 
@@ -53,7 +53,7 @@ def export_shortlist(
     """
     path = path or f"{new_folder(spark, 'export')}/shortlist.csv"
     write_csv_file(screening.shortlist_display(shortlist(spark, source, criteria)), path)
-    return read_csv_file(spark, path, EXPORT_SCHEMA)
+    return read_csv_file(spark, path, EXPORT_SCHEMA).withColumnRenamed("BOE/day", "boe_per_day")
 
 
 def screen_pages(

@@ -72,7 +72,8 @@ def build_wells(spark: SparkSession, source: str) -> DataFrame:
 def classify_formations(spark: SparkSession, source: str) -> DataFrame:
     """Every well's current pool and the rock formation that its code stands for."""
     reports, formation_codes = load_tables(spark, source, "ngl_volumes", "formation_codes")
-    classified = wells.classify_formations(wells.current_attributes(reports), formation_codes)
+    current = wells.well_attributes(reports, through="pool_name")
+    classified = wells.classify_formations(current, formation_codes)
     return classified.select("well_id", "pool_name", "formation")
 
 
@@ -88,5 +89,5 @@ def build_operators(spark: SparkSession, source: str) -> DataFrame:
 
 def operator_well_counts(spark: SparkSession, source: str) -> DataFrame:
     """Every operator's number of wells and its size bucket."""
-    current = wells.current_attributes(load_table(spark, source, "ngl_volumes"))
+    current = wells.well_attributes(load_table(spark, source, "ngl_volumes"), "operator_baid")
     return companies.operator_size_bucket(companies.operator_well_counts(current))

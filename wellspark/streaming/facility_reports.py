@@ -35,14 +35,15 @@ def maintain_current_lines(stream: DataFrame, target: str) -> DataFrame:
 
     Lines without a facility have no key. They go to ``<target>/quarantine`` as filed.
     """
-    table = MergedTable(target, submissions(stream), by_month=True)
+    lines = submissions(stream)
+    table = MergedTable(target, latest_submissions(lines), by_month=True)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        unkeyed = batch.where("ReportingFacilityID IS NULL")
+        batch = checkpoint(batch)
+        unkeyed = batch.where("facility_id IS NULL").select("unkeyed.*")
         unkeyed.write.parquet(f"{target}/quarantine/batch={batch_id}", mode="overwrite")
-        arrived = checkpoint(submissions(batch))
-        months = months_of(arrived)
+        arrived, months = batch.drop("unkeyed"), months_of(batch)
         table.apply(batch_id, lambda: latest_submissions(table.read(months).unionByName(arrived)))
 
-    catch_up(stream.writeStream.foreachBatch(merge), target)
+    catch_up(lines.writeStream.foreachBatch(merge), target)
     return table.read()
