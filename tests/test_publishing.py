@@ -53,6 +53,12 @@ def test_a_bad_source_is_named_and_nothing_is_written(spark, tmp_path):
     assert not spark.catalog.databaseExists("untouched")
 
 
+@pytest.mark.parametrize("source", ["v1.01", "no.such", "données", "default"])
+def test_a_relative_folder_or_a_schema_without_the_table_is_named(spark, source):
+    with pytest.raises(SourceError, match=f"not found in {source}"):
+        load_table(spark, source, "well_costs")
+
+
 def test_a_schema_name_is_not_sql(spark):
     with pytest.raises(ValueError, match="catalog.schema"):
         TargetSchema(spark, "a LOCATION 'elsewhere'")

@@ -1,6 +1,7 @@
 """What the jobs' physical plans must look like for them to hold up on large, skewed data."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,7 +48,9 @@ def small_skew_counts(configure, as_if_large):
     )
 
 
-@pytest.mark.parametrize("prepare", [joins.splittable, joins.broadcast_if_small])
+@pytest.mark.parametrize(
+    "prepare", [partial(joins.splittable, key="key"), joins.broadcast_if_small]
+)
 def test_a_hot_key_is_split_when_the_dimension_is_too_large_to_broadcast(
     prepare, skewed, plan, small_skew_counts
 ):

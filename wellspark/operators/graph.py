@@ -38,7 +38,7 @@ def _extend_paths(paths: DataFrame) -> DataFrame:
         )
     ))"""
     extended = (
-        paths.join(splittable(ends), F.expr("via = end"))
+        paths.join(splittable(ends, "end"), F.expr("via = end"))
         .selectExpr("node", extensions)
         .where(f"hops <= {LONGEST_PATH} AND NOT via <=> node")
         .withColumn("improved", F.isnull("via"))
@@ -91,7 +91,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not merges or not remaining.isEmpty():
         around = remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         least_hash = F.min_by("neighbour", F.xxhash64(F.lit(len(merges)), "neighbour"))
-        merges.append(splittable(around.groupBy("node").agg(least_hash.alias("component"))))
+        merges.append(splittable(around.groupBy("node").agg(least_hash.alias("component")), "node"))
         merged = _relabel(_relabel(remaining, "a", merges[-1]), "b", merges[-1]).where("a <> b")
         remaining = checkpoint(merged.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
 
@@ -100,4 +100,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = _relabel(merges.pop(), "component", labels)
     labels = checkpoint(labels)
     smallest = labels.groupBy("component").agg(F.min("node"))
-    return _relabel(labels, "component", splittable(smallest))
+    return _relabel(labels, "component", splittable(smallest, "component"))

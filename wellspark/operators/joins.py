@@ -14,14 +14,15 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 BYTES_PER_FIELD = 16
 
 
-def splittable(dimension: DataFrame) -> DataFrame:
+def splittable(dimension: DataFrame, key: str) -> DataFrame:
     """Let adaptive execution split the hot keys of a join with this side.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle. A table that
     was just grouped by the join key would be joined where it lies, which pins all rows of a hot key
-    to one task. Rebalancing drops that layout. Spark still broadcasts it if it turns out small.
+    to one task, so that layout is dropped here. Unlike a round-robin shuffle, a hash sends each row
+    the same way when a lost task is rerun. Spark still broadcasts the table if it turns out small.
     """
-    return dimension.hint("rebalance")
+    return dimension.repartition(F.xxhash64(key))
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:

@@ -126,7 +126,9 @@ def asset_packages(scored: DataFrame, radius_km: float = 10.0, min_wells: int =
         exact_sum("boe_per_day").alias("package_boe_per_day"),
         (exact_sum("score_total") / F.sum("wells")).alias("package_avg_score"),
     )
-    by_spot = sites.select(*SPOT, "is_core", "package_id").join(splittable(totals), "package_id")
+    by_spot = sites.select(*SPOT, "is_core", "package_id").join(
+        splittable(totals, "package_id"), "package_id"
+    )
     role = "CASE WHEN is_core THEN 'core' WHEN NOT is_core THEN 'border' ELSE 'noise' END AS role"
     return wells.join(by_spot, SPOT, "left").selectExpr(
         "well_id", "operator_baid", role, *totals.columns

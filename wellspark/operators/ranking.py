@@ -127,9 +127,10 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per group: ``value_count``, ``mean_value`` and each ``{name: quantile}``, interpolated.
 
-    The results are those of the ``percentile`` aggregate, which holds a whole group in memory.
+    The results are those of the ``percentile`` aggregate, which holds a whole group in memory. Any
+    other columns of ``df`` break ties, so that a very common value is spread over many tasks.
     """
-    ranked = with_position(df.select(*by, value).dropna(subset=value), [value], by)
+    ranked = with_position(df.dropna(subset=value), [value, *df.drop(*by, value).columns], by)
     index = F.col("position") - 1
 
     def percentile(quantile: float) -> Column:

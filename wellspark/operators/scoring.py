@@ -118,13 +118,14 @@ def attach_facility(wells: DataFrame, locations: DataFrame) -> DataFrame:
 
 def attach_emissions(wells: DataFrame, intensity: DataFrame) -> DataFrame:
     """Let each well inherit its facility's ``emissions_intensity``."""
-    by_facility = splittable(intensity.select("facility_id", "emissions_intensity"))
+    by_facility = splittable(intensity.select("facility_id", "emissions_intensity"), "facility_id")
     return wells.join(by_facility, "facility_id", "left")
 
 
 def attach_operator_size(wells: DataFrame, counts: DataFrame) -> DataFrame:
     """Add the operator's number of wells and its size bucket."""
-    return operator_size_bucket(wells.join(splittable(counts), "operator_baid", "left"))
+    by_operator = splittable(counts, "operator_baid")
+    return operator_size_bucket(wells.join(by_operator, "operator_baid", "left"))
 
 
 def eligible_wells(wells: DataFrame, min_recent_reports: int = 3) -> DataFrame:

@@ -28,9 +28,13 @@ LOG_RATE_PLACES = 3
 
 
 def new_well_months(series: DataFrame, formations: DataFrame) -> DataFrame:
-    """The first two years of every well whose start is on record and whose formation is known."""
+    """The first two years of every well whose start is on record and whose formation is known.
+
+    Every use of these rows reads them twice, so they are computed once.
+    """
     young = series.where(F.col("is_new_well") & (F.col("month_index") < CURVE_MONTHS))
-    return young.join(formations, "well_id").select("well_id", *CURVE_POINT, "boe_per_day")
+    placed = young.join(formations, "well_id")
+    return checkpoint(placed.select("well_id", *CURVE_POINT, "boe_per_day"))
 
 
 def formation_type_curves(young: DataFrame) -> DataFrame:
@@ -41,7 +45,6 @@ def formation_type_curves(young: DataFrame) -> DataFrame:
 
 def wells_versus_type_curve(young: DataFrame) -> DataFrame:
     """Each new well's BOE against the median well's in the same months, ranked in its formation."""
-    young = checkpoint(young)
     medians = broadcast_if_small(formation_type_curves(young).select(*CURVE_POINT, "p50"))
     wells = checkpoint(
         young.join(medians, CURVE_POINT)
@@ -103,7 +106,7 @@ def new_well_forecast(young: DataFrame) -> DataFrame:
     The curve is hyperbolic. Each stage of life is then shifted and widened by the quantiles of its
     own residuals, and stages with few rows borrow from the other stages and formations.
     """
-    points = _with_stage(checkpoint(young)).withColumn("log_rate", F.log("boe_per_day"))
+    points = _with_stage(young).withColumn("log_rate", F.log("boe_per_day"))
     slopes = broadcast_if_small(_formation_slopes(points))
     residual = round_half_away(F.expr("log_rate - slope * clock"), LOG_RATE_PLACES)
     stages = (

@@ -14,6 +14,11 @@ from wellspark.sources import files
 from wellspark.sources.workspace import new_folder
 
 
+def is_schema_name(text: str) -> bool:
+    """Whether text has the form ``schema`` or ``catalog.schema``."""
+    return re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", text, re.ASCII) is not None
+
+
 class TargetSchema:
     """A catalog schema that jobs write to, created if it is absent.
 
@@ -23,7 +28,7 @@ class TargetSchema:
     def __init__(self, spark: SparkSession, name: str | None = None) -> None:
         self.spark = spark
         self.name = name or f"wellspark_{uuid.uuid4().hex}"
-        if not re.fullmatch(r"\w+(\.\w+)?", self.name):
+        if not is_schema_name(self.name):
             raise ValueError(f"Expected a name like schema or catalog.schema, got {name!r}")
         statement = f"CREATE SCHEMA IF NOT EXISTS {self.name}"
         if not name:

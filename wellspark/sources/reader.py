@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.session import concurrently
 from wellspark.sources import files
+from wellspark.sources.catalog import is_schema_name
 from wellspark.sources.schemas import SourceError, check_schema
 
 
 def _is_schema(spark: SparkSession, source: str) -> bool:
-    return bool(re.fullmatch(r"\w+(\.\w+)?", str(source))) and spark.catalog.databaseExists(source)
+    return is_schema_name(str(source)) and spark.catalog.databaseExists(str(source))
 
 
 def _table_path(spark: SparkSession, source: str, name: str) -> str | None:
