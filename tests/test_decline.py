@@ -88,6 +88,25 @@ def test_arps_fits_of_reported_wells_are_stored(spark, small_source):
         assert_best_fit(fits[well], rows.month_index.to_numpy(), rows.boe_per_day.to_numpy())
 
 
+def test_reserves_equal_the_curve_added_up_in_small_steps(spark):
+    curves = [
+        (f"{qi} {di} {b}", qi, di, b, 10)
+        for qi in (0.5, 300)
+        for di in (0, 0.002, 0.1)
+        for b in (0, 1e-7, 0.5, 1, 2)
+    ]
+    fits = frame(spark, "well_id string, qi double, di double, b double, last_index int", curves)
+    found = by_key(decline.remaining_reserves(fits, economic_limit=2, max_years=20))
+
+    step = 0.001
+    months = np.arange(10 + step / 2, 10 + 240, step)
+    for well, qi, di, b, _ in curves:
+        rates = qi * np.exp(log_curve(months, di, b))
+        paying = rates[rates > 2]
+        assert found[well].remaining_months == pytest.approx(len(paying) * step, abs=step)
+        assert found[well].remaining_boe == pytest.approx(paying.sum() * step * 30.4, rel=1e-5)
+
+
 def recall(found, wells):
     """Check each well's list against all pairs, and return the share of true neighbours in them."""
     lists = defaultdict(dict)

@@ -10,6 +10,7 @@ from tests.builders import by_key, line, values, write_file, write_source
 from tests.compare import assert_same_rows, run_sql
 from wellspark import cli
 from wellspark.plans import dashboard, emissions, refresh, scoring, sql, tables
+from wellspark.sources import files
 from wellspark.sources.catalog import TargetSchema
 from wellspark.sources.reader import load_table
 from wellspark.sources.schemas import SOURCE_TABLES, SourceError
@@ -64,11 +65,16 @@ def test_a_schema_name_is_not_sql(spark):
         TargetSchema(spark, "a LOCATION 'elsewhere'")
 
 
-def test_publishing_writes_over_what_a_stopped_run_left(spark):
+def test_publishing_writes_over_what_a_stopped_run_left_but_not_over_other_files(spark):
     target = TargetSchema(spark, "leftovers")
     spark.range(5).write.parquet(f"{target.location}/numbers")
     assert values(target.publish("numbers", spark.range(2)), "id") == [0, 1]
 
+    files.touch(spark, f"{target.location}/numbers/notes.txt")
+    with pytest.raises(ValueError, match="not part of a table"):
+        target.publish("numbers", spark.range(3))
+    assert target.read("numbers").count() == 2
+
 
 def test_scratch_data_goes_to_the_shared_folder_which_a_cluster_must_name(spark):
     assert spark.conf.get("spark.checkpoint.dir") in TargetSchema(spark).location

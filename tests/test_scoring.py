@@ -103,6 +103,13 @@ def test_only_placed_and_producing_wells_are_scored_but_all_count_for_size(spark
         formation_codes=[{"pool_prefix": "0001", "formation": "Shale"}],
     )
 
+    assert values(plans.eligibility_funnel(spark, source), "outcome", "wells") == [
+        ("few_recent_reports", 1),
+        ("no_formation", 1),
+        ("no_location", 2),
+        ("not_producing", 1),
+        ("scored", 1),
+    ]
     (row,) = plans.deal_screener(spark, source, "eligibility").collect()
     assert (row.well_id, row.operator_well_count, row.deal_score) == ("eligible", 6, 16.3)
 

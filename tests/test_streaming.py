@@ -69,6 +69,14 @@ def test_a_batch_counts_once_wherever_it_crashed(
     assert values(table.read(), "n") == [2]
 
 
+def test_a_merge_leaves_a_folder_of_other_data_alone(spark, tmp_path):
+    (tmp_path / "data").mkdir()
+    (tmp_path / "data" / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="belongs to something else"):
+        MergedTable(str(tmp_path), spark.range(1)).apply(0, lambda: spark.range(1))
+    assert (tmp_path / "data" / "notes.txt").read_text() == "keep"
+
+
 def test_ingest_stores_each_report_once_across_runs(spark, small_source, tmp_path):
     deliveries = Deliveries(small_source, "ngl_volumes", tmp_path)
     deliveries.send(2)

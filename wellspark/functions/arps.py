@@ -22,7 +22,9 @@ SMALL_BEND = 1e-3
 GRID_STEPS = 32
 HALVINGS = 10
 
-FIT_SCHEMA = "well_id string, points bigint, qi double, di double, b double, rmse_log double"
+FIT_SCHEMA = """
+    well_id string, points bigint, qi double, di double, b double, rmse_log double, last_index int
+"""
 
 
 def fit_curves(counts: np.ndarray, months: np.ndarray, log_rates: np.ndarray) -> list[np.ndarray]:
@@ -61,13 +63,13 @@ def fit_curves(counts: np.ndarray, months: np.ndarray, log_rates: np.ndarray) ->
 
 
 def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Map rows of ``well_id``, ``months`` and ``log_rates`` to rows of ``FIT_SCHEMA``."""
+    """Map rows of ``well_id``, ``months``, ``log_rates`` and ``last_index`` to ``FIT_SCHEMA``."""
+    names = [field.split()[0] for field in FIT_SCHEMA.split(",")]
     for batch in filter(len, batches):
         counts = batch["months"].value_lengths().to_numpy().astype(np.int64)
         months = batch["months"].flatten().to_numpy().astype(float)
         fits = fit_curves(counts, months, batch["log_rates"].flatten().to_numpy())
-        names = ["well_id", "points", "qi", "di", "b", "rmse_log"]
-        yield pa.record_batch([batch["well_id"], counts, *fits], names=names)
+        yield pa.record_batch([batch["well_id"], counts, *fits, batch["last_index"]], names=names)
 
 
 # Ship this module with the tasks, so that executors need not have the package installed.

@@ -1,8 +1,8 @@
-"""Each well's rate history, and decline curves fitted to it."""
+"""Each well's rate history, decline curves fitted to it, and the reserves that they imply."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.functions import arps
@@ -95,6 +95,57 @@ def exponential_decline_fit(series: DataFrame, min_points: int = MIN_POINTS) ->
 
 
 def arps_decline_fit(series: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
-    """Each well's curve ``qi / (1 + b * di * t) ** (1 / b)`` of least error in log rate."""
-    histories = rate_histories(series, min_points).select("well_id", "months", "log_rates")
+    """Each well's curve ``qi / (1 + b * di * t) ** (1 / b)`` of least error in log rate.
+
+    ``t`` is the month index, and ``last_index`` is the last one that was fitted.
+    """
+    histories = rate_histories(series, min_points).selectExpr(
+        "well_id", "months", "log_rates", "element_at(months, -1) AS last_index"
+    )
     return histories.mapInArrow(arps.fit_batches, arps.FIT_SCHEMA)
+
+
+def _relative_growth(x: Column) -> Column:
+    """``(e^x - 1) / x`` and its limit at 0, with which one formula serves every Arps exponent."""
+    return F.coalesce(F.try_divide(F.expm1(x), x), F.lit(1.0))
+
+
+def _log_fall(decline: Column, months: Column | int) -> Column:
+    """How far the log rate falls in some months, from a point with the given monthly decline."""
+    straight = decline * months
+    return F.coalesce(F.try_divide(F.log1p(F.col("b") * straight), "b"), straight)
+
+
+def remaining_reserves(
+    fits: DataFrame, economic_limit: float = 1.0, max_years: int = 30
+) -> DataFrame:
+    """The months and BOE left on each well's Arps curve after its last fitted month.
+
+    A well's life ends when its rate falls to ``economic_limit`` BOE a day, or after ``max_years``.
+    """
+    if economic_limit <= 0 or max_years < 0:
+        raise ValueError("The economic limit must be above 0, and the years must not be negative")
+    rate, decline, fall, b = map(F.col, ("current_rate", "monthly_decline", "fall", "b"))
+    longest = 12 * max_years
+    to_limit = F.greatest(F.log(rate / economic_limit), F.lit(0.0))
+    months = F.coalesce(
+        F.try_divide(fall * _relative_growth(b * fall), decline),
+        F.when(rate > economic_limit, longest).otherwise(0),
+    )
+    mean_share_of_rate = _relative_growth((b - 1) * fall) / _relative_growth(b * fall)
+    return (
+        fits.withColumns(
+            {
+                "current_rate": F.col("qi") * F.exp(-_log_fall(F.col("di"), F.col("last_index"))),
+                "monthly_decline": F.expr("di / (1 + b * di * last_index)"),
+            }
+        )
+        .withColumn("fall", F.least(to_limit, _log_fall(decline, longest)))
+        .select(
+            "well_id",
+            "current_rate",
+            "monthly_decline",
+            months.alias("remaining_months"),
+            (rate * mean_share_of_rate * months * DAYS_PER_MONTH).alias("remaining_boe"),
+        )
+    )

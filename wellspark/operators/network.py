@@ -1,15 +1,19 @@
-"""Transfers between facilities: whether both ends agree, and where the gas ends up."""
+"""Transfers between facilities: whether the reports add up, and where the gas ends up."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import exact_sum, or_zero, round_half_away
+from wellspark.functions.numeric import exact_sum, or_zero, positive_ratio, round_half_away
 from wellspark.operators.graph import nearest_targets
 from wellspark.operators.production import report_lines
 from wellspark.sources.workspace import checkpoint
 
+# The activities that bring gas into a facility, and those by which it leaves or is used up.
+INFLOWS = ("PROD", "REC")
+OUTFLOWS = ("DISP", "FUEL", "FLARE", "VENT", "INJ")
+
 
 def transfers(volumetrics: DataFrame) -> DataFrame:
     """The sent and received lines that name both parties, as ``sender_id`` and ``receiver_id``."""
@@ -48,6 +52,28 @@ def transfer_reconciliation(volumetrics: DataFrame) -> DataFrame:
     )
 
 
+def facility_gas_balance(volumetrics: DataFrame, tolerance: float = 0.05) -> DataFrame:
+    """Gas into and out of each facility per month, and whether the two agree within a tolerance.
+
+    ``unaccounted_share`` is inflow less outflow over the larger of them. A positive share is gas
+    that went missing, which may have been vented or flared without a report.
+    """
+    inflow, outflow = F.col("inflow_e3m3"), F.col("outflow_e3m3")
+    share = positive_ratio(inflow - outflow, F.greatest(F.abs(inflow), F.abs(outflow)))
+    return (
+        report_lines(volumetrics)
+        .where("facility_id IS NOT NULL AND product_family = 'gas'")
+        .where(F.col("activity_id").isin(*INFLOWS, *OUTFLOWS))
+        .groupBy("facility_id", "production_month")
+        .agg(
+            exact_sum("volume", f"activity_id IN {INFLOWS}", default=0).alias("inflow_e3m3"),
+            exact_sum("volume", f"activity_id IN {OUTFLOWS}", default=0).alias("outflow_e3m3"),
+        )
+        .withColumn("unaccounted_share", F.coalesce(round_half_away(share, 4), F.lit(0.0)))
+        .withColumn("balanced", F.abs("unaccounted_share") <= tolerance)
+    )
+
+
 def gas_route_to_plant(volumetrics: DataFrame, facilities: DataFrame) -> DataFrame:
     """For every facility, the nearest gas plant along the gas it sends; null if there is none."""
     known = checkpoint(facilities.select("facility_id", "facility_type_code"))

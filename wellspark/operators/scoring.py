@@ -8,11 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import first_match, round_half_away
+from wellspark.functions.numeric import exact_sum, first_match, round_half_away
 from wellspark.operators import metrics
 from wellspark.operators.companies import operator_size_bucket, operator_well_counts
 from wellspark.operators.emissions import emissions_intensity
@@ -124,14 +126,36 @@ def attach_emissions(wells: DataFrame, intensity: DataFrame) -> DataFrame:
 
 def attach_operator_size(wells: DataFrame, counts: DataFrame) -> DataFrame:
     """Add the operator's number of wells and its size bucket."""
-    by_operator = splittable(counts, "operator_baid")
-    return operator_size_bucket(wells.join(by_operator, "operator_baid", "left"))
+    return operator_size_bucket(wells.join(broadcast_if_small(counts), "operator_baid", "left"))
+
+
+def _requirements(min_recent_reports: int) -> dict[str, Column]:
+    """What a well needs for a score, each under the name for lacking it."""
+    return {
+        "no_formation": F.isnotnull("formation"),
+        "no_location": F.isnotnull("latitude") & F.isnotnull("longitude"),
+        "few_recent_reports": F.col("recent_months") >= min_recent_reports,
+        "not_producing": F.col("recent_boe") > 0,
+    }
 
 
 def eligible_wells(wells: DataFrame, min_recent_reports: int = 3) -> DataFrame:
     """The wells that can be placed in a formation and on a map, and that are still producing."""
-    return wells.dropna(subset=["formation", "latitude", "longitude"]).where(
-        (F.col("recent_months") >= min_recent_reports) & (F.col("recent_boe") > 0)
+    return wells.where(reduce(and_, _requirements(min_recent_reports).values()))
+
+
+def eligibility_funnel(
+    profiles: DataFrame, facilities: DataFrame, rules: ScoringRules = ScoringRules()
+) -> DataFrame:
+    """Each operator's wells and daily BOE by ``outcome``: scored, or the first thing they lack."""
+    requirements = _requirements(rules.min_recent_reports).items()
+    outcome = first_match(((~met.eqNullSafe(True), lack) for lack, met in requirements), "scored")
+    places = splittable(facilities.select("facility_id", "latitude", "longitude"), "facility_id")
+    return (
+        metrics.well_metrics(profiles, rules.economics)
+        .join(places, "facility_id", "left")
+        .groupBy("operator_baid", outcome.alias("outcome"))
+        .agg(F.count("*").alias("wells"), exact_sum("recent_boe_per_day").alias("boe_per_day"))
     )
 
 

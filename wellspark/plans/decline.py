@@ -51,7 +51,15 @@ def exponential_decline_fit(spark: SparkSession, source: str) -> DataFrame:
 def arps_decline_fit(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
     """Fit an Arps curve to each well and publish the parameters as ``arps_decline_fit``."""
     fits = decline.arps_decline_fit(well_boe_series(spark, source))
-    return TargetSchema(spark, schema).publish("arps_decline_fit", fits)
+    return TargetSchema(spark, schema).publish("arps_decline_fit", fits.drop("last_index"))
+
+
+def remaining_reserves(
+    spark: SparkSession, source: str, economic_limit: float = 1.0, max_years: int = 30
+) -> DataFrame:
+    """The months and BOE that each well has left on its Arps curve before it stops paying."""
+    fits = decline.arps_decline_fit(well_boe_series(spark, source))
+    return decline.remaining_reserves(fits, economic_limit, max_years)
 
 
 def formation_type_curves(spark: SparkSession, source: str) -> DataFrame:

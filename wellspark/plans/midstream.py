@@ -15,6 +15,11 @@ def transfer_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     return network.transfer_reconciliation(load_table(spark, source, "volumetrics"))
 
 
+def facility_gas_balance(spark: SparkSession, source: str, tolerance: float = 0.05) -> DataFrame:
+    """Whether each facility's monthly report accounts for all the gas it produced and received."""
+    return network.facility_gas_balance(load_table(spark, source, "volumetrics"), tolerance)
+
+
 def gas_route_to_plant(spark: SparkSession, source: str) -> DataFrame:
     """The nearest gas plant downstream of each facility, and the number of links to it."""
     volumetrics = load_table(spark, source, "volumetrics")

@@ -29,12 +29,17 @@ def scoring_inputs(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     return dict(zip(SCORING_TABLES, load_tables(spark, source, *SCORING_TABLES)))
 
 
-def _candidates(inputs: Mapping[str, DataFrame], rules: ScoringRules) -> DataFrame:
+def _wells_and_facilities(
+    inputs: Mapping[str, DataFrame], rules: ScoringRules
+) -> tuple[DataFrame, DataFrame]:
     profiles = scoring.well_profiles(
         inputs["ngl_volumes"], inputs["field_codes"], inputs["formation_codes"], rules.windows
     )
-    facilities = located_facilities(inputs["volumetrics"], inputs["region_boxes"])
-    return scoring.candidate_wells(profiles, facilities, rules)
+    return profiles, located_facilities(inputs["volumetrics"], inputs["region_boxes"])
+
+
+def _candidates(inputs: Mapping[str, DataFrame], rules: ScoringRules) -> DataFrame:
+    return scoring.candidate_wells(*_wells_and_facilities(inputs, rules), rules)
 
 
 def _scores(inputs: Mapping[str, DataFrame], rules: ScoringRules) -> DataFrame:
@@ -69,6 +74,14 @@ def eligible_wells(
     return _candidates(scoring_inputs(spark, source), rules)
 
 
+def eligibility_funnel(
+    spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()
+) -> DataFrame:
+    """How many of each operator's wells, and how much production, go unscored, and why."""
+    wells, facilities = _wells_and_facilities(scoring_inputs(spark, source), rules)
+    return scoring.eligibility_funnel(wells, facilities, rules)
+
+
 def scored_wells(spark: SparkSession, source: str) -> DataFrame:
     """The scored table that reports start from: as published in the source, or else computed."""
     published = find_table(spark, source, SCORED_TABLE)

@@ -13,6 +13,9 @@ from wellspark.session import concurrently
 from wellspark.sources import files
 from wellspark.sources.workspace import new_folder
 
+# What Spark puts in a table's folder: markers, checksums, data files and partitions.
+TABLE_ENTRY = re.compile(r"[._]|part-|\w+=")
+
 
 def is_schema_name(text: str) -> bool:
     """Whether text has the form ``schema`` or ``catalog.schema``."""
@@ -64,6 +67,9 @@ class TargetSchema:
         A table enters the catalog only once all its files are written, so a stopped run leaves it
         whole or absent. Naming its folder lets the next run write over what the stopped one left.
         """
+        entries = files.list_names(self.spark, self._folder(table))
+        if not all(map(TABLE_ENTRY.match, entries)):
+            raise ValueError(f"{self._folder(table)} holds files that are not part of a table")
         if partition_by:
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
         else:

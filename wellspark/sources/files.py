@@ -27,8 +27,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file, and the folders above it."""
+    """Create an empty marker file."""
     system, location = _locate(spark, path)
     system.createNewFile(location)
 

@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if configured and f"{posixpath.normpath(urlparse(configured).path)}/" not in current:
             context.setCheckpointDir(configured)
         elif not current:
-            if context.master.partition("[")[0] != "local":
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="wellspark-"))
         return context.getCheckpointDir()

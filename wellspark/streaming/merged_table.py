@@ -51,6 +51,7 @@ class MergedTable:
         ``merge`` may read this table. Returns whether the batch was new.
         """
         marker = MARKER_PREFIX + quote(str(batch), safe="")
+        self._claim_folder()
         self._publish_staged()
         if files.exists(self._spark, f"{self._applied}/{marker}"):
             return False
@@ -59,6 +60,14 @@ class MergedTable:
         self._publish_staged()
         return True
 
+    def _claim_folder(self) -> None:
+        if files.exists(self._spark, self._applied):
+            return
+        for folder in (self._data, self._staged):
+            if files.exists(self._spark, folder):
+                raise ValueError(f"{folder} already exists and belongs to something else")
+        files.make_folder(self._spark, self._applied)
+
     def _scan(self, folder: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(folder).select(*self._schema.names)
 
