@@ -33,6 +33,13 @@ def test_ingest_keeps_every_row_and_a_rerun_replaces(spark, small_source):
     assert_same_rows(tables.table_counts(spark, small_source), loaded)
 
 
+def test_ingest_does_not_write_over_its_own_source(spark, small_source):
+    tables.ingest_tables(spark, small_source, "own", ["par_prices"])
+    with pytest.raises(ValueError, match="read from and written to"):
+        tables.ingest_tables(spark, TargetSchema(spark, "own").location, "own", ["par_prices"])
+    assert not spark.table("own.par_prices").isEmpty()
+
+
 def test_a_table_may_be_a_folder_whose_markers_do_not_count(spark, tmp_path):
     for part in ("a.parquet", "b.parquet"):
         write_file(tmp_path / "volumetrics" / part, "volumetrics", [line("F")])

@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import by_key, frame, line, lines, report, values, write_file
+from tests.builders import by_key, frame, line, lines, report, reports, values, write_file
 from tests.compare import assert_same_rows, run_sql
 from wellspark.operators import amendments
 from wellspark.operators.cleaning import clean_measures
 from wellspark.plans import sql, streams
 from wellspark.sources import files
 from wellspark.sources.reader import load_table
+from wellspark.sources.schemas import SourceError
 from wellspark.streaming.merged_table import MergedTable
 
 
@@ -160,6 +161,39 @@ def test_an_amendment_replaces_its_line_but_a_late_original_does_not(spark, tmp_
     assert values(spark.read.parquet(str(tmp_path / "out" / "quarantine")), "Volume") == [7]
 
 
+@pytest.mark.parametrize("month", [None, "2025-13"])
+def test_a_bad_month_stops_the_stream_until_its_file_is_corrected(spark, tmp_path, month):
+    file, folders = tmp_path / "inbox" / "a", (str(tmp_path / "inbox"), str(tmp_path / "out"))
+    write_file(file, "volumetrics", [line("F"), line("F", month=month)])
+    with pytest.raises(StreamingQueryException, match=f"YYYY-MM, got {month!r}"):
+        streams.stream_facility_emissions(spark, *folders)
+
+    write_file(file, "volumetrics", [line("F"), line("F")])
+    assert values(streams.stream_facility_emissions(spark, *folders), "production_volume") == [2]
+
+
+def test_arrivals_may_hold_numeric_measures_but_must_hold_every_column(spark, tmp_path):
+    inbox, other = tmp_path / "inbox", tmp_path / "other"
+    inbox.mkdir()
+    folders = (str(inbox), str(tmp_path / "out"))
+    assert streams.stream_ingest_well_reports(spark, *folders).isEmpty()
+
+    numeric = clean_measures(reports(spark, report("W", gas=2.5)))
+    numeric.write.parquet(str(inbox / "first"))
+    assert values(streams.stream_ingest_well_reports(spark, *folders), "gas_e3m3") == [2.5]
+
+    numeric.write.partitionBy("ProductionMonth").parquet(str(other))
+    with pytest.raises(SourceError, match="ProductionMonth is missing"):
+        streams.stream_ingest_well_reports(spark, str(other), str(tmp_path / "unused"))
+
+
+def test_a_target_that_has_lost_its_progress_is_refused(spark, tmp_path):
+    write_file(tmp_path / "inbox" / "a", "volumetrics", [line("F")])
+    (tmp_path / "out" / "applied").mkdir(parents=True)
+    with pytest.raises(ValueError, match="no record of progress"):
+        streams.stream_facility_emissions(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+
+
 def test_only_real_dates_in_the_two_layouts_count(spark):
     leap_day = datetime.date(2024, 2, 29)
     expected = {"2024-02-29": leap_day, "2024/02/29": leap_day} | dict.fromkeys(
@@ -173,7 +207,7 @@ def test_only_real_dates_in_the_two_layouts_count(spark):
 def test_merged_deliveries_equal_the_well_table_built_at_once(spark, small_source, tmp_path):
     deliveries = Deliveries(small_source, "ngl_volumes", tmp_path)
     deliveries.send(0, 1, 2)
-    for part in (2, 0, 2, 1, 0):
+    for part in (2, 0, 2, 1, "0/"):
         stored = streams.incremental_wells_refresh(
             spark, *deliveries.folders, f"part {part}", lookups=small_source
         )

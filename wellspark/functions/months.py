@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def month_ordinal(month: str) -> int:
     """The number of months from January of year 0 to a ``YYYY-MM`` month."""
-    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month):
+    if not re.fullmatch(r"[0-9]{4}-(0[1-9]|1[0-2])", month or ""):
         raise ValueError(f"Expected a month written as YYYY-MM, got {month!r}")
     return int(month[:4]) * 12 + int(month[5:]) - 1
 

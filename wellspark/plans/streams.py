@@ -2,23 +2,30 @@
 
 Here ``source`` is the folder that the files arrive in, and ``target`` is a folder that holds the
 table and the record of what has been processed. Run a job on a schedule with the same two folders.
+A file that cannot be processed stops the job; correct it in place and run the job again.
 """
 
 from __future__ import annotations
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.sources.reader import load_table
 from wellspark.sources.schemas import check_schema
 from wellspark.streaming import facility_reports, well_reports
-from wellspark.streaming.arrivals import read_arrivals
+from wellspark.streaming.arrivals import arrival_schema, read_arrivals
+
+
+def _stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None) -> DataFrame:
+    return read_arrivals(spark, folder, arrival_schema(spark, folder, table), files_per_batch)
 
 
 def stream_ingest_well_reports(
     spark: SparkSession, source: str, target: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append new well report files to a cleaned table, and summarise that table by month."""
-    stream = read_arrivals(spark, source, "ngl_volumes", files_per_batch)
+    stream = _stream(spark, source, "ngl_volumes", files_per_batch)
     return well_reports.ingest_summary(well_reports.ingest_well_reports(stream, target))
 
 
@@ -26,7 +33,7 @@ def stream_yield_alerts(
     spark: SparkSession, source: str, target: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Revise the stored liquids yield alerts with new well report files."""
-    stream = read_arrivals(spark, source, "ngl_volumes", files_per_batch)
+    stream = _stream(spark, source, "ngl_volumes", files_per_batch)
     return well_reports.maintain_yield_alerts(stream, target)
 
 
@@ -34,7 +41,7 @@ def stream_facility_emissions(
     spark: SparkSession, source: str, target: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Add new facility report files to the stored monthly emissions table."""
-    stream = read_arrivals(spark, source, "volumetrics", files_per_batch)
+    stream = _stream(spark, source, "volumetrics", files_per_batch)
     return facility_reports.maintain_facility_emissions(stream, target)
 
 
@@ -42,7 +49,7 @@ def upsert_amended_volumes(
     spark: SparkSession, source: str, target: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Merge new facility report files into a table where amendments replace earlier lines."""
-    stream = read_arrivals(spark, source, "volumetrics", files_per_batch)
+    stream = _stream(spark, source, "volumetrics", files_per_batch)
     return facility_reports.maintain_current_lines(stream, target)
 
 
@@ -53,6 +60,7 @@ def incremental_wells_refresh(
 
     ``lookups`` is the folder or schema that holds ``field_codes``.
     """
+    delivery = posixpath.normpath(delivery).strip("/")
     reports = spark.read.parquet(f"{source}/{delivery}")
     check_schema("ngl_volumes", reports.schema)
     field_codes = load_table(spark, lookups, "field_codes")

@@ -14,11 +14,11 @@ from wellspark.sources.reader import load_table, load_tables
 from wellspark.sources.schemas import SOURCE_TABLES
 
 
-def _sizes(tables: Mapping[str, DataFrame], originals: Mapping[str, DataFrame]) -> DataFrame:
+def _sizes(tables: Mapping[str, DataFrame], files: Mapping[str, Sequence[str]]) -> DataFrame:
     def figures(name: str) -> list[Column]:
         return [
             F.lit(len(tables[name].columns)).alias("column_count"),
-            F.lit(len(originals[name].inputFiles())).cast("long").alias("file_count"),
+            F.lit(len(files[name])).cast("long").alias("file_count"),
         ]
 
     return table_figures(tables, figures)
@@ -29,7 +29,7 @@ def table_counts(
 ) -> DataFrame:
     """The rows, columns and data files of each table, where it lies."""
     loaded = dict(zip(tables, load_tables(spark, source, *tables)))
-    return _sizes(loaded, loaded)
+    return _sizes(loaded, {name: table.inputFiles() for name, table in loaded.items()})
 
 
 def ingest_tables(
@@ -43,7 +43,11 @@ def ingest_tables(
     Every source is checked before any table is replaced.
     """
     loaded = dict(zip(tables, load_tables(spark, source, *tables)))
-    return _sizes(TargetSchema(spark, schema).publish_all(loaded), loaded)
+    files = {name: table.inputFiles() for name, table in loaded.items()}
+    target = TargetSchema(spark, schema)
+    for name in tables:
+        target.check_not_read(name, files[name])
+    return _sizes(target.publish_all(loaded), files)
 
 
 def build_facilities(spark: SparkSession, source: str) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,11 @@ def is_schema_name(text: str) -> bool:
     return re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", text, re.ASCII) is not None
 
 
+def _bare(uri: str) -> str:
+    parts = urlparse(uri)
+    return parts.netloc + unquote(parts.path)
+
+
 class TargetSchema:
     """A catalog schema that jobs write to, created if it is absent.
 
@@ -61,6 +67,12 @@ class TargetSchema:
         """The stored rows of a table."""
         return self.spark.table(f"{self.name}.{table}")
 
+    def check_not_read(self, table: str, paths: Iterable[str]) -> None:
+        """Raise ``ValueError`` if replacing the table would remove files that are still needed."""
+        folder = _bare(self._folder(table)) + "/"
+        if any(_bare(path).startswith(folder) for path in paths):
+            raise ValueError(f"Table {table} would be read from and written to {folder}")
+
     def publish(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store rows as a table in place of any earlier version, and return the stored rows.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,8 @@ def write_csv_file(report: DataFrame, path: str, order_by: str = "position") ->
     The file is built in the shared folder first, so a failed query leaves an earlier export as it
     was. Null and empty text both become an empty field.
     """
+    if re.match("[._]|.*:", posixpath.basename(path)):
+        raise ValueError(f"Spark cannot read a file name with a colon or a leading . or _: {path}")
     spark = report.sparkSession
     folder = new_folder(spark, "csv")
     ordered = report.repartition(1).sortWithinPartitions(order_by).drop(order_by)

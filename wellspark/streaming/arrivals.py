@@ -4,27 +4,46 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from wellspark.sources.schemas import SOURCE_SCHEMAS
+from wellspark.sources import files
+from wellspark.sources.schemas import SOURCE_SCHEMAS, check_schema
+
+
+def arrival_schema(spark: SparkSession, folder: str, table: str) -> StructType:
+    """A source table's declared columns, checked against and typed like one of the arrived files.
+
+    All files in a folder are expected to share one layout.
+    """
+    declared = SOURCE_SCHEMAS[table]
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path")
+    if listed.isEmpty():
+        return declared
+    found = spark.read.parquet(folder, recursiveFileLookup=True).schema
+    check_schema(table, found)
+    return StructType([found[name] for name in declared.names])
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files in and below a folder, with a source table's declared schema."""
-    reader = spark.readStream.schema(SOURCE_SCHEMAS[table]).option("recursiveFileLookup", True)
+    """Stream the Parquet files in and below a folder."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def catch_up(writer: DataStreamWriter, target: str) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, target: str) -> None:
     """Process every file that has arrived since the last run into ``target``, then stop.
 
-    Progress is recorded inside the target folder, so that it cannot outlive the data it describes.
+    Progress is recorded beside the data. Without it there is no telling which files the data
+    already holds, so such a target is refused.
     """
-    resumable = writer.option("checkpointLocation", f"{target}/progress")
-    query = resumable.trigger(availableNow=True).start()
+    progress = f"{target}/progress"
+    if files.list_names(spark, target) and not files.exists(spark, progress):
+        raise ValueError(f"{target} is not empty, but has no record of progress to resume from")
+    query = writer.option("checkpointLocation", progress).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

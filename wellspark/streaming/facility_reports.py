@@ -26,7 +26,8 @@ def maintain_facility_emissions(stream: DataFrame, target: str) -> DataFrame:
         table.apply(batch_id, lambda: add_facility_emissions(table.read(months), arrived))
 
     # A batch function sees finished rows, so the scan must be narrowed here.
-    catch_up(stream.select(*EMISSION_INPUTS).writeStream.foreachBatch(merge), target)
+    writer = stream.select(*EMISSION_INPUTS).writeStream.foreachBatch(merge)
+    catch_up(stream.sparkSession, writer, target)
     return table.read()
 
 
@@ -42,8 +43,9 @@ def maintain_current_lines(stream: DataFrame, target: str) -> DataFrame:
         batch = checkpoint(batch)
         unkeyed = batch.where("facility_id IS NULL").select("unkeyed.*")
         unkeyed.write.parquet(f"{target}/quarantine/batch={batch_id}", mode="overwrite")
-        arrived, months = batch.drop("unkeyed"), months_of(batch)
+        arrived = batch.where("facility_id IS NOT NULL").drop("unkeyed")
+        months = months_of(arrived)
         table.apply(batch_id, lambda: latest_submissions(table.read(months).unionByName(arrived)))
 
-    catch_up(lines.writeStream.foreachBatch(merge), target)
+    catch_up(stream.sparkSession, lines.writeStream.foreachBatch(merge), target)
     return table.read()

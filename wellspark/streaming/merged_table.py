@@ -8,6 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wellspark.functions.months import month_ordinal
 from wellspark.sources import files
 
 MONTH = "production_month"
@@ -15,8 +16,11 @@ MARKER_PREFIX = "_batch-"
 
 
 def months_of(rows: DataFrame) -> list[str]:
-    """The months that a batch touches, in order. The calendar keeps the list short."""
-    return sorted(row[0] for row in rows.select(MONTH).distinct().collect())
+    """The months that a batch touches, in order. The calendar keeps the list short.
+
+    A missing or malformed month raises ``ValueError``, before anything is stored under it.
+    """
+    return sorted((row[0] for row in rows.select(MONTH).distinct().collect()), key=month_ordinal)
 
 
 class MergedTable:

@@ -27,7 +27,7 @@ def ingest_well_reports(stream: DataFrame, target: str) -> DataFrame:
     """Append every arrived report once, with its measures cleaned, and return the stored table."""
     cleaned = clean_measures(stream)
     writer = cleaned.writeStream.format("parquet").partitionBy("ProductionMonth")
-    catch_up(writer.option("path", f"{target}/data"), target)
+    catch_up(stream.sparkSession, writer.option("path", f"{target}/data"), target)
     stored = stream.sparkSession.read.schema(cleaned.schema).parquet(f"{target}/data")
     return stored.select(*cleaned.columns)
 
@@ -75,7 +75,8 @@ def maintain_yield_alerts(
             )
 
     # A batch function sees finished rows, so the scan must be narrowed here.
-    catch_up(stream.select(*ALERT_INPUTS).writeStream.foreachBatch(merge), target)
+    writer = stream.select(*ALERT_INPUTS).writeStream.foreachBatch(merge)
+    catch_up(stream.sparkSession, writer, target)
     return alerts.read()
 
 
