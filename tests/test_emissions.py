@@ -67,6 +67,11 @@ def test_facilities_are_tagged_by_their_relative_slope(spark):
     assert found["improving"].relative_slope == round(-1 / 6.5, 4)
 
 
+def test_intensities_that_cancel_have_no_trend(spark):
+    monthly, _ = tables(spark, *history("F", *((flared, 10) for flared in (1, 2, -3, 0, 0, 0))))
+    assert values(emissions.facility_emission_tags(monthly), "relative_slope") == [0]
+
+
 def test_the_earlier_of_two_equally_bad_months_is_the_worst(spark):
     rows = history("F", (9, 0), (0, 1), (0.1, 1), (0.3, 3)) + history("late", None, None, (0, 0))
     found = emissions.worst_flare_month_map(*tables(spark, *rows))

@@ -5,10 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import by_key, frame, report, reports, series, values, write_source
+from tests.builders import by_key, frame, report, reports, series, table, values, write_source
 from tests.compare import run_sql
 from wellspark.functions.months import shift_month
 from wellspark.operators import benchmarking, forecasting, formation_outlook, type_curves
+from wellspark.operators.royalty_outlook import royalty_forecast
 from wellspark.plans import decline as plans
 from wellspark.plans import sql
 from wellspark.sources.schemas import SOURCE_TABLES
@@ -85,6 +86,14 @@ def test_royalty_forecasts_beat_the_last_month_without_seeing_the_future(
     assert changed.forecast_royalty.equals(rows.forecast_royalty)
 
 
+def test_a_well_that_always_reports_twice_is_forecast_to_owe_twice(spark):
+    months = [shift_month("2025-01", ahead) for ahead in range(8)]
+    filed = reports(spark, *(report("W", month, oil=10, operator="OP") for month in months * 2))
+    prices = table(spark, "par_prices", [(month, 500.0, 2.0, 80.0, 100.0) for month in months])
+    found = royalty_forecast(filed, prices, table(spark, "well_costs", []), "2025-07", horizon=3)
+    assert values(found, "forecast_royalty", "actual_royalty") == [(0, 0), *[(1500, 1500)] * 2]
+
+
 def test_formation_bands_cover_most_held_out_months(spark, medium_source):
     found = plans.formation_production_forecast(spark, medium_source, cutoff="2025-07", horizon=6)
     totals = """

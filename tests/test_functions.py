@@ -54,9 +54,10 @@ def test_volumes_that_cancel_give_exactly_zero(spark):
     assert df.agg(numeric.exact_sum(["a", "b", "c"])).first()[0] == 0.0
 
 
-def test_sums_keep_values_finer_than_a_millionth(spark):
-    df = frame(spark, "x double", [(1e-12,), (2e-12,), (None,)])
-    assert df.agg(numeric.exact_sum("x")).first()[0] == pytest.approx(3e-12, abs=0, rel=1e-12)
+@pytest.mark.parametrize("size", [1e-12, 1e305])
+def test_sums_keep_very_small_and_very_large_values(spark, size):
+    df = frame(spark, "x double", [(size,), (2 * size,), (None,)])
+    assert df.agg(numeric.exact_sum("x")).first()[0] == pytest.approx(3 * size, abs=0, rel=1e-12)
 
 
 def test_guards_turn_unusable_numbers_into_null(spark):

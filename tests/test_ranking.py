@@ -73,13 +73,16 @@ def test_percentiles_equal_the_in_memory_aggregate(rows, as_if_large):
     assert_same_rows(ranking.exact_percentiles(usual, "x", quantiles, ["team"]), expected)
 
 
-@pytest.mark.parametrize("n", [0, 3, 2000])
+@pytest.mark.parametrize("n", [0, 3, 2000, 10**9])
 def test_short_and_long_top_lists_agree_with_a_window(rows, n):
     order = [F.desc("x"), "id"]
     position = F.row_number().over(Window.partitionBy("team").orderBy(*order))
     expected = rows.withColumn("position", position).where(F.col("position") <= n)
     assert_same_rows(ranking.top_per_group(rows, order, n, ["team"]), expected)
 
+    overall = rows.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*")
+    assert_same_rows(ranking.top_rows(rows, order, n), overall.where(F.col("position") <= n))
+
 
 @pytest.mark.parametrize("size", [7, 600, 200_000])
 def test_sketched_ranks_are_close_and_keep_the_order(spark, size):

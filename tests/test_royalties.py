@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import by_key, frame, report, reports, table, values
 from wellspark.functions.royalty import SCHEDULES, register_royalty_functions
-from wellspark.operators import payout, royalty_owed, royalty_rates
+from wellspark.operators import benchmarking, payout, royalty_owed, royalty_rates
 
 # For each product: price, quantity and the rate in percent.
 WORKED_RATES = {
@@ -153,6 +153,13 @@ def test_payers_share_a_month_at_the_rate_of_its_whole_volume(spark):
     assert values(by_operator, "operator_baid", "royalty") == [(None, 300), ("OP", 4000)]
 
 
+def test_revenue_that_cancels_has_no_royalty_share(spark):
+    filed = reports(spark, *(report(str(oil), oil=oil, operator="OP") for oil in (1.1, 2.2, -3.3)))
+    no_costs = table(spark, "well_costs", [])
+    owed = royalty_owed.royalty_owed(payout.payer_volumes(filed), prices(spark, 1), no_costs)
+    assert values(benchmarking.royalty_shares(owed), "royalty_share") == [None]
+
+
 def test_a_price_change_moves_payout_and_the_price_tier(spark):
     volumes = payout.payer_volumes(reports(spark, *oil_history("W", 200, 200)))
     well_costs = table(spark, "well_costs", [costs("W", 40_000)])

@@ -134,6 +134,7 @@ def test_a_late_report_withdraws_an_alert_six_months_on_and_leaves_later_ones(sp
     assert deliver("first", first) == ["2024-07", "2024-08"]
     assert deliver("empty", {}) == ["2024-07", "2024-08"]
     assert deliver("late", {"2024-01": 5}) == ["2024-08"]
+    assert deliver("far off", {"0000-01": 1, "9999-12": 1}) == ["2024-08"]
 
 
 def test_an_amendment_replaces_its_line_but_a_late_original_does_not(spark, tmp_path):

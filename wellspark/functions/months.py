@@ -16,8 +16,8 @@ def month_ordinal(month: str) -> int:
 
 
 def shift_month(month: str, months: int) -> str:
-    """The month that lies ``months`` later, or earlier if negative."""
-    year, index = divmod(month_ordinal(month) + months, 12)
+    """The month that lies ``months`` later, or earlier if negative, within four-digit years."""
+    year, index = divmod(min(max(month_ordinal(month) + months, 0), month_ordinal("9999-12")), 12)
     return f"{year:04d}-{index + 1:02d}"
 
 

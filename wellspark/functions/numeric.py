@@ -20,6 +20,11 @@ ColumnOrName = Column | str
 # One column, or several that are added up within each row with nulls counted as 0.
 Columns = str | Sequence[str]
 
+# While values are added, a millionth is stood in for by the nearest power of two. That keeps whole
+# millionths exact without making any value larger, so none can overflow.
+MILLIONTH = 2.0**-20
+UNIT = 1e6 * MILLIONTH
+
 # How far below a rounding tie a value may lie and still count as the tie, in units of the last
 # kept digit and relative to the value.
 TIE_MARGIN = 1e-9
@@ -33,11 +38,12 @@ def _column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def _millionths_sql(columns: Columns) -> str:
+def _summable_sql(columns: Columns) -> str:
     if not isinstance(columns, str):
-        return " + ".join(f"coalesce({_millionths_sql(name)}, 0D)" for name in columns)
-    scaled = f"`{columns}` * 1e6D"
-    return f"IF(rint({scaled}) / 1e6D = `{columns}`, rint({scaled}), {scaled})"
+        return " + ".join(f"coalesce({_summable_sql(name)}, 0D)" for name in columns)
+    value = f"`{columns}`"
+    millionths = f"rint({value} * 1e6D)"
+    return f"IF({millionths} / 1e6D = {value}, {millionths} * {MILLIONTH}D, {value} * {UNIT}D)"
 
 
 def _filter_sql(where: str | None) -> str:
@@ -54,14 +60,14 @@ def or_zero(name: str) -> Column:
     return F.expr(f"coalesce(`{name}`, 0D)")
 
 
-def millionths(columns: Columns) -> Column:
-    """The value times a million: a whole number whenever it has at most six decimals."""
-    return F.expr(_millionths_sql(columns))
+def summable(columns: Columns) -> Column:
+    """The value on a scale where sums of up to six decimals are exact, for ratios of such sums."""
+    return F.expr(_summable_sql(columns))
 
 
 def exact_add(*names: str) -> Column:
     """The sum of several columns of one row, with nulls counted as 0."""
-    return F.expr(f"({_millionths_sql(names)}) / 1e6D")
+    return F.expr(f"({_summable_sql(names)}) / {UNIT}D")
 
 
 def exact_sum(columns: Columns, where: str | None = None, default: float | None = None) -> Column:
@@ -69,21 +75,28 @@ def exact_sum(columns: Columns, where: str | None = None, default: float | None
 
     ``where`` is a SQL condition that picks the rows to add.
     """
-    total = f"sum({_millionths_sql(columns)}){_filter_sql(where)} / 1e6D"
+    total = f"sum({_summable_sql(columns)}){_filter_sql(where)} / {UNIT}D"
     return F.expr(total if default is None else f"coalesce({total}, {default}D)")
 
 
 def exact_mean(name: str, where: str | None = None) -> Column:
     """Aggregate: the double nearest to the true mean of the non-null values."""
     rows = _filter_sql(where)
-    return F.expr(f"try_divide(sum({_millionths_sql(name)}){rows}, count(`{name}`){rows} * 1e6D)")
+    return F.expr(f"try_divide(sum({_summable_sql(name)}){rows}, count(`{name}`){rows} * {UNIT}D)")
+
+
+def _zero_if_noise(total: Column, size: Column) -> Column:
+    return F.when(F.abs(total) < size * CANCELLATION_SHARE, 0.0).otherwise(total)
 
 
 def net(*terms: Column) -> Column:
     """The sum of computed terms, and exactly 0 where they cancel."""
-    total = reduce(add, terms)
-    noise = reduce(add, map(F.abs, terms)) * CANCELLATION_SHARE
-    return F.when(F.abs(total) < noise, 0.0).otherwise(total)
+    return _zero_if_noise(reduce(add, terms), reduce(add, map(F.abs, terms)))
+
+
+def net_sum(value: ColumnOrName) -> Column:
+    """Aggregate: the sum of computed values, and exactly 0 where they cancel."""
+    return _zero_if_noise(F.sum(value), F.sum(F.abs(value)))
 
 
 def round_half_away(value: ColumnOrName, places: int) -> Column:
@@ -107,7 +120,7 @@ def positive_ratio(numerator: ColumnOrName, divisor: ColumnOrName) -> Column:
 
 def ratio_of_sums(numerator: Columns, divisor: Columns) -> Column:
     """Aggregate: one column's sum over another's, null unless the latter is above 0."""
-    return positive_ratio(F.sum(millionths(numerator)), F.sum(millionths(divisor)))
+    return positive_ratio(F.sum(summable(numerator)), F.sum(summable(divisor)))
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import exact_sum, positive_ratio, ratio_of_sums, round_half_away
+from wellspark.functions.numeric import net_sum, positive_ratio, ratio_of_sums, round_half_away
 from wellspark.operators.cleaning import well_reports
 from wellspark.operators.payout import volume_boe
 from wellspark.operators.ranking import percent_rank_of, with_places
@@ -32,7 +32,7 @@ def production_metrics(volumes: DataFrame, year: int) -> DataFrame:
     """Per operator of ``payer_volumes``: BOE ``growth`` into a year, and ``ngl_yield``."""
 
     def boe_in(calendar_year: int) -> Column:
-        return exact_sum("boe", f"production_month LIKE '{calendar_year:04d}-%'", default=0)
+        return net_sum(F.expr(f"IF(production_month LIKE '{calendar_year:04d}-%', boe, 0D)"))
 
     liquids = [f"{component}_m3" for component in NGL_COMPONENTS]
     return (

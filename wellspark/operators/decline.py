@@ -21,10 +21,10 @@ MIN_POINTS = 6
 
 
 def boe_series(reports: DataFrame, history_start: str = HISTORY_START) -> DataFrame:
-    """One row per well and producing month, with ``month_index`` counting from its first one.
+    """The ``rate_series`` of the well reports.
 
     A report that was filed twice would show as a spike, so exact copies count once here. Other
-    reports of the same month add up, which leaves one row a month for each well's window.
+    reports of the same month add up.
     """
     digest = row_digest(SOURCE_SCHEMAS["ngl_volumes"].names)
     filed = reports.select("WellID", "ProductionMonth", *HYDROCARBON_MEASURES, *digest).distinct()
@@ -33,6 +33,11 @@ def boe_series(reports: DataFrame, history_start: str = HISTORY_START) -> DataFr
         .groupBy("well_id", "production_month")
         .agg(boe(exact_sum(LIQUID_MEASURES), exact_sum("GasProduction", default=0)).alias("boe"))
     )
+    return rate_series(monthly, history_start)
+
+
+def rate_series(monthly: DataFrame, history_start: str = HISTORY_START) -> DataFrame:
+    """The producing months among each well's monthly ``boe``, indexed from the first of them."""
     so_far = (
         Window.partitionBy("well_id")
         .orderBy("production_month")

@@ -13,6 +13,7 @@ from wellspark.functions.months import month_number
 from wellspark.functions.numeric import (
     exact_add,
     exact_sum,
+    net_sum,
     positive_ratio,
     ratio_of_sums,
     round_half_away,
@@ -170,7 +171,7 @@ def facility_emission_tags(
     intensity = positive_ratio("total_emissions_volume", "production_volume")
     trends = emissions.groupBy("facility_id").agg(
         F.count(intensity).alias("points"),
-        F.avg(intensity).alias("mean"),
+        F.try_divide(net_sum(intensity), F.count(intensity)).alias("mean"),
         F.regr_slope(intensity, month_number("production_month")).alias("slope"),
     )
     relative = F.coalesce(round_half_away(positive_ratio("slope", "mean"), 4), F.lit(0.0))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.functions.months import in_months, month_number, month_ordinal, shift_month
+from wellspark.functions.numeric import finite
 from wellspark.operators.cleaning import WELL_MONTH
 from wellspark.operators.decline import MIN_POINTS
 from wellspark.sources.workspace import checkpoint
@@ -64,6 +65,7 @@ def fit_trends(series: DataFrame, cutoff: str) -> DataFrame:
     whole = F.when(F.col("month_index") == 0, FIRST_MONTH_WEIGHT).otherwise(1.0)
     points = (
         series.where(in_months("production_month", end=cutoff))
+        .where(finite("boe_per_day").isNotNull())
         .withColumn("age", age)
         .withColumn("idle_months", F.min("age").over(Window.partitionBy("well_id")))
         .where("idle_months = 0")

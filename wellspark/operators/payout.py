@@ -14,7 +14,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import denoise, exact_sum, or_zero, round_half_away
+from wellspark.functions.numeric import exact_sum, or_zero, round_half_away
 from wellspark.functions.royalty import MINIMUM_RATE, SCHEDULES, RateSchedule
 from wellspark.functions.units import boe
 from wellspark.operators.cleaning import WELL_MONTH, keyed_reports
@@ -71,7 +71,7 @@ def sum_volumes(volumes: DataFrame, by: Sequence[str] = WELL_MONTH) -> DataFrame
 
 def volume_boe() -> Column:
     """The BOE of a row's royalty volumes."""
-    return denoise(boe(F.expr("oil_m3 + cond_m3"), F.col("gas_e3m3")))
+    return boe(F.expr("oil_m3 + cond_m3"), F.col("gas_e3m3"))
 
 
 def product_revenues(**prices: Column) -> dict[str, Column]:

@@ -20,6 +20,9 @@ from wellspark.sources.workspace import checkpoint
 # makes fewer than 50,000 slices.
 SLICES_PER_E_FOLD = 32
 
+# Up to this many rows, a top list is kept in memory by each task and finished by one.
+LONGEST_TOP_LIST = 10_000
+
 # Up to this many rows per group, Spark applies a window's limit before the shuffle.
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
@@ -146,8 +149,17 @@ def exact_percentiles(
     )
 
 
+def _first_by_range_sort(
+    df: DataFrame, order: Sequence[ColumnOrName], n: int, by: Sequence[str] = ()
+) -> DataFrame:
+    first = with_position(df, order, by).where(F.col("position") <= n)
+    return first.withColumn("position", F.col("position").cast("int")).drop("total_rows")
+
+
 def top_rows(df: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:
-    """The first ``n`` rows, led by their ``position``. Each task passes on only its own best."""
+    """The first ``n`` rows, led by their ``position``."""
+    if n > LONGEST_TOP_LIST:
+        return _first_by_range_sort(df, order, n).select("position", *df.columns)
     best = df.orderBy(*order).limit(max(n, 0)).coalesce(1).sortWithinPartitions(*order)
     return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("position"), "*")
 
@@ -160,13 +172,10 @@ def top_per_group(
     For a small ``n`` every task keeps only its own best rows of a group before the shuffle. A large
     ``n`` would gather whole groups that way, so their rows are numbered by a range sort.
     """
-    if n <= int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
-        position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-        numbered = df.withColumn("position", position)
-    else:
-        numbered = with_position(df, order, by).drop("total_rows")
-    position = F.col("position")
-    return numbered.where(position <= n).withColumn("position", position.cast("int"))
+    if n > int(df.sparkSession.conf.get(GROUP_LIMIT_SETTING)):
+        return _first_by_range_sort(df, order, n, by)
+    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return df.withColumn("position", position).where(F.col("position") <= n)
 
 
 def approx_percent_ranks(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:

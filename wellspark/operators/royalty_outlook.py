@@ -14,12 +14,10 @@ from wellspark.functions.numeric import exact_sum, positive_ratio, round_half_aw
 from wellspark.functions.units import DAYS_PER_MONTH
 from wellspark.operators import payout
 from wellspark.operators.cleaning import WELL_MONTH, well_reports
-from wellspark.operators.decline import boe_series
+from wellspark.operators.decline import rate_series
 from wellspark.operators.forecasting import fit_trends, forecast_months, project_trends
-from wellspark.operators.production import filter_months
 from wellspark.operators.royalty_owed import royalty
 from wellspark.operators.royalty_rates import attach_par_prices
-from wellspark.session import concurrently
 from wellspark.sources.workspace import checkpoint
 
 
@@ -76,13 +74,11 @@ def royalty_forecast(
         rated = payout.effective_royalty(attach_par_prices(months, par_prices), well_costs)
         return rated.where(in_months("production_month", start, shift_month(cutoff, horizon)))
 
-    reported, trends = concurrently(
-        reports.sparkSession,
-        lambda: checkpoint(payout.reported_volumes(reports)),
-        lambda: fit_trends(boe_series(filter_months(reports, end=cutoff)), cutoff),
-    )
     last_month = shift_month(cutoff, -1)
+    reported = checkpoint(payout.reported_volumes(reports))
     past = reported.where(in_months("production_month", end=cutoff))
+    # Royalty is charged on repeated reports too, so the trend is fitted with them.
+    trends = fit_trends(rate_series(past.withColumn("boe", payout.volume_boe())), cutoff)
     continued = past.unionByName(_forecast_volumes(past, trends, cutoff, horizon))
     actuals = charged(reported, last_month).select(*WELL_MONTH, royalty().alias("actual"))
     forecasts = charged(continued, cutoff).select(

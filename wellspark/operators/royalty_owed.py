@@ -9,7 +9,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import denoise, exact_sum, positive_ratio, round_half_away
+from wellspark.functions.numeric import denoise, net_sum, positive_ratio, round_half_away
 from wellspark.operators import payout
 from wellspark.operators.cleaning import WELL_MONTH
 from wellspark.operators.metrics import Economics
@@ -80,11 +80,7 @@ def royalty_owed(volumes: DataFrame, par_prices: DataFrame, well_costs: DataFram
 
 
 def _totals() -> list[Column]:
-    return [
-        exact_sum("boe").alias("boe"),
-        F.sum("gross_revenue").alias("gross_revenue"),
-        F.sum("royalty").alias("royalty"),
-    ]
+    return [net_sum(name).alias(name) for name in ("boe", "gross_revenue", "royalty")]
 
 
 def _netback(economics: Economics) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.functions.months import month_number
-from wellspark.functions.numeric import exact_sum, millionths, positive_ratio, round_half_away
+from wellspark.functions.numeric import exact_sum, positive_ratio, round_half_away, summable
 from wellspark.operators.cleaning import keyed_reports
 from wellspark.operators.emissions import FACILITY_MONTH
 from wellspark.operators.ranking import standing_of, with_places
@@ -68,7 +68,7 @@ def yield_drift(recovery: DataFrame, rules: DriftRules = DriftRules()) -> DataFr
         .rangeBetween(-rules.baseline_months, -1)
     )
     months = F.count("*").over(baseline)
-    ngl, gas = (F.sum(millionths(name)).over(baseline) for name in ("ngl_m3", "gas_e3m3"))
+    ngl, gas = (F.sum(summable(name)).over(baseline) for name in ("ngl_m3", "gas_e3m3"))
     drift = round_half_away(positive_ratio("ngl_yield", "baseline_yield") - 1, 3)
     return (
         recovery.withColumn("month", month_number("production_month"))

@@ -85,7 +85,7 @@ def screener_monthly_refresh(
 
     Only the first run takes the earlier months from the source; later ones use those it stored. The
     new months replace their own partitions, and the scores from before them are kept in a table of
-    their own, so running again changes nothing.
+    their own, so running again changes nothing. To take in late reports, start from their month.
     """
     inputs = scoring_inputs(spark, source)
     target = TargetSchema(spark, schema)

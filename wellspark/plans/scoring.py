@@ -86,6 +86,7 @@ def scored_wells(spark: SparkSession, source: str) -> DataFrame:
     """The scored table that reports start from: as published in the source, or else computed."""
     published = find_table(spark, source, SCORED_TABLE)
     if published is not None:
+        logger.info("Reading %s as last published in %s", SCORED_TABLE, source)
         return published
     inputs = scoring_inputs(spark, source)
     return scoring.scored_table(_scores(inputs, ScoringRules()), _intensity(inputs))

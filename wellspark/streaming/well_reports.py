@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.months import in_months, shift_month
+from wellspark.functions.months import shift_month
 from wellspark.functions.numeric import exact_sum
 from wellspark.operators import wells, yields
 from wellspark.operators.cleaning import clean_measures
@@ -52,9 +52,9 @@ def _revise_alerts(
     alerts: DataFrame, recovery: DataFrame, changed: list[str], rules: DriftRules
 ) -> DataFrame:
     """Recompute the changed months and the later ones whose baseline includes them."""
-    end = shift_month(changed[-1], rules.baseline_months + 1)
-    affected = in_months("production_month", changed[0], end)
-    needed = in_months("production_month", shift_month(changed[0], -rules.baseline_months), end)
+    month, last = F.col("production_month"), shift_month(changed[-1], rules.baseline_months)
+    affected = month.between(changed[0], last)
+    needed = month.between(shift_month(changed[0], -rules.baseline_months), last)
     return alerts.where(~affected).union(_alerts(recovery.where(needed), rules).where(affected))
 
 
