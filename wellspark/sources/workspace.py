@@ -43,3 +43,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once, into the shared folder, and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize(df: DataFrame, label: str = "rows") -> DataFrame:
+    """Like ``checkpoint``, but as Parquet: later steps know its size and read only their columns."""
+    folder = new_folder(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
