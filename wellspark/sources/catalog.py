@@ -9,13 +9,15 @@ from functools import partial
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wellspark.session import concurrently
 from wellspark.sources import files
+from wellspark.sources.versions import VERSION, current_version, write_version
 from wellspark.sources.workspace import new_folder
 
-# What Spark puts in a table's folder: markers, checksums, data files and partitions.
-TABLE_ENTRY = re.compile(r"[._]|part-|\w+=")
+# What a table's folder may hold: versions, markers, checksums, data files and partitions.
+TABLE_ENTRY = re.compile(rf"{VERSION.pattern}|[._]|part-|\w+=")
 
 
 def is_schema_name(text: str) -> bool:
@@ -23,6 +25,10 @@ def is_schema_name(text: str) -> bool:
     return re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)?", text, re.ASCII) is not None
 
 
+def _quoted(path: str) -> str:
+    return "'" + re.sub(r"['\\]", r"\\\g<0>", path) + "'"
+
+
 def _bare(uri: str) -> str:
     parts = urlparse(uri)
     return parts.netloc + unquote(parts.path)
@@ -41,8 +47,7 @@ class TargetSchema:
             raise ValueError(f"Expected a name like schema or catalog.schema, got {name!r}")
         statement = f"CREATE SCHEMA IF NOT EXISTS {self.name}"
         if not name:
-            folder = new_folder(spark, "tables").replace("'", r"\'")
-            statement += f" LOCATION '{folder}'"
+            statement += f" LOCATION {_quoted(new_folder(spark, 'tables'))}"
         spark.sql(statement)
         details = dict(spark.sql(f"DESCRIBE SCHEMA {self.name}").collect())
         self.location = details["Location"]
@@ -50,17 +55,16 @@ class TargetSchema:
     def find(self, table: str) -> DataFrame | None:
         """The stored rows of a table, or None if it has not been published.
 
-        Without a metastore, the catalog forgets its tables when an application ends. One whose
-        folder is complete is entered again, so that a later run does not take it for absent.
+        Without a metastore, the catalog forgets its tables when an application ends. One with a
+        complete version is entered again, so that a later run does not take it for absent.
         """
-        catalog, name, folder = self.spark.catalog, f"{self.name}.{table}", self._folder(table)
-        if not catalog.tableExists(name):
-            entries = files.list_names(self.spark, folder)
-            if "_SUCCESS" not in entries or all(entry[0] in "._" for entry in entries):
-                return None
-            catalog.createTable(name, folder, "parquet")
-            if any("=" in entry for entry in entries):
-                catalog.recoverPartitions(name)
+        version = current_version(self.spark, self._folder(table))
+        entries = files.list_names(self.spark, version) if version else []
+        if all(entry[0] in "._" for entry in entries):
+            return None
+        if not self.spark.catalog.tableExists(f"{self.name}.{table}"):
+            partition_by = next((entry.split("=")[0] for entry in entries if "=" in entry), None)
+            self._point_at(table, version, self.spark.read.parquet(version).schema, partition_by)
         return self.read(table)
 
     def read(self, table: str) -> DataFrame:
@@ -68,7 +72,7 @@ class TargetSchema:
         return self.spark.table(f"{self.name}.{table}")
 
     def check_not_read(self, table: str, paths: Iterable[str]) -> None:
-        """Raise ``ValueError`` if replacing the table would remove files that are still needed."""
+        """Raise ``ValueError`` if the table would be replaced by a copy of its own files."""
         folder = _bare(self._folder(table)) + "/"
         if any(_bare(path).startswith(folder) for path in paths):
             raise ValueError(f"Table {table} would be read from and written to {folder}")
@@ -76,17 +80,19 @@ class TargetSchema:
     def publish(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store rows as a table in place of any earlier version, and return the stored rows.
 
-        A table enters the catalog only once all its files are written, so a stopped run leaves it
-        whole or absent. Naming its folder lets the next run write over what the stopped one left.
+        The earlier version stays in use, by name and by folder, until the new one is complete.
         """
-        entries = files.list_names(self.spark, self._folder(table))
-        if not all(map(TABLE_ENTRY.match, entries)):
-            raise ValueError(f"{self._folder(table)} holds files that are not part of a table")
+        name, folder = f"{self.name}.{table}", self._folder(table)
+        if not all(map(TABLE_ENTRY.match, files.list_names(self.spark, folder))):
+            raise ValueError(f"{folder} holds files that are not part of a table")
+        catalog = self.spark.catalog
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a view or a managed table that no job has published")
         if partition_by:
             writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
         else:
             writer = rows.write
-        writer.saveAsTable(f"{self.name}.{table}", "parquet", "overwrite", path=self._folder(table))
+        self._point_at(table, write_version(self.spark, folder, writer), rows.schema, partition_by)
         return self.read(table)
 
     def publish_all(
@@ -101,9 +107,28 @@ class TargetSchema:
         if self.find(table) is None:
             return self.publish(table, rows, partition_by)
         writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._folder(table), "overwrite")
+        version = current_version(self.spark, self._folder(table))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(version, "overwrite")
         self.spark.catalog.recoverPartitions(f"{self.name}.{table}")
         return self.read(table)
 
+    def _point_at(
+        self, table: str, version: str, columns: StructType, partition_by: str | None
+    ) -> None:
+        """Switch the catalog to a version: in one step, unless its columns or partitions change."""
+        name, location = f"{self.name}.{table}", f"LOCATION {_quoted(version)}"
+        if self.spark.catalog.tableExists(name):
+            unchanged = self.read(table).schema.simpleString() == columns.simpleString()
+            if unchanged and not partition_by:
+                self.spark.sql(f"ALTER TABLE {name} SET {location}")
+                self.spark.catalog.refreshTable(name)
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        layout = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+        definition = f"({columns.toNullable().toDDL()}) USING parquet {layout} {location}"
+        self.spark.sql(f"CREATE TABLE {name} {definition}")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)
+
     def _folder(self, table: str) -> str:
         return f"{self.location}/{table}"

@@ -10,6 +10,7 @@ from wellspark.session import concurrently
 from wellspark.sources import files
 from wellspark.sources.catalog import is_schema_name
 from wellspark.sources.schemas import SourceError, check_schema
+from wellspark.sources.versions import current_version
 
 
 def _is_schema(spark: SparkSession, source: str) -> bool:
@@ -17,15 +18,16 @@ def _is_schema(spark: SparkSession, source: str) -> bool:
 
 
 def _table_path(spark: SparkSession, source: str, name: str) -> str | None:
-    paths = (f"{source}/{name}.parquet", f"{source}/{name}")
-    return next((path for path in paths if files.exists(spark, path)), None)
+    path = f"{source}/{name}.parquet"
+    return path if files.exists(spark, path) else current_version(spark, f"{source}/{name}")
 
 
 def find_table(spark: SparkSession, source: str, name: str) -> DataFrame | None:
     """The table as stored, or None if the source does not hold it.
 
     ``source`` is the name of a catalog schema, or else a folder that holds each table as a file or
-    folder called ``<name>.parquet`` or ``<name>``.
+    folder called ``<name>.parquet`` or ``<name>``. Of a published table, the last complete
+    version is read.
     """
     if _is_schema(spark, source):
         table = f"{source}.{name}"
