@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 
 from wellspark.functions.months import shift_month
 from wellspark.operators.scoring import SCORED_COLUMNS
-from wellspark.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
+from wellspark.sources.schemas import SOURCE_TABLES, TABLE_SCHEMAS
+
+SAMPLE_TABLES = (*SOURCE_TABLES, "wells", "facilities", "facility_emissions")
 
 SHORT_NAMES = {
     "gas": "GasProduction",
@@ -75,7 +77,7 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Mapping | Sequence]) ->
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:
-    return spark.createDataFrame(_arrow(SOURCE_SCHEMAS[name], rows))
+    return spark.createDataFrame(_arrow(TABLE_SCHEMAS[name], rows))
 
 
 def reports(spark: SparkSession, *rows: Mapping) -> DataFrame:
@@ -88,12 +90,12 @@ def lines(spark: SparkSession, *rows: Mapping) -> DataFrame:
 
 def write_file(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(SOURCE_SCHEMAS[name], rows), path)
+    pq.write_table(_arrow(TABLE_SCHEMAS[name], rows), path)
 
 
 def write_source(folder: Path, **tables: Iterable[Mapping]) -> str:
     """A source folder. Tables that are not given are empty."""
-    for name in SOURCE_TABLES:
+    for name in SAMPLE_TABLES:
         write_file(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 

@@ -8,13 +8,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from wellspark.sources.schemas import SOURCE_TABLES
+from tests.builders import SAMPLE_TABLES
 
 
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of each source table."""
     database = duckdb.connect()
-    for table in SOURCE_TABLES:
+    for table in SAMPLE_TABLES:
         database.read_parquet(f"{source}/{table}.parquet").create_view(table)
     return database
 

@@ -8,8 +8,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.builders import write_source
-from wellspark.sources.schemas import SOURCE_TABLES, WELL_MEASURES
+from tests.builders import SAMPLE_TABLES, write_source
+from wellspark.sources.schemas import WELL_MEASURES
 
 ODD_TEXT = [None, "", " ", "All", "prod", ' a,"b"\\ ', "line\r\nbreak", "é", "\U0001f6e2", "￮"]
 ODD_MEASURES = [None, "", "  ", "1e999", "0x1p3", "2d", "\t3", "5.", "-.2", "+1E1", "1 2", "-0"]
@@ -52,5 +52,5 @@ def _damage(name: str, rows: list[dict], chance: random.Random) -> list[dict]:
 def roughen(source: str, folder: Path, seed: int = 7) -> str:
     """Copy a source with nulls, junk, hot keys and repeated rows added, in a new row order."""
     chance = random.Random(seed)
-    tables = {name: pq.read_table(f"{source}/{name}.parquet").to_pylist() for name in SOURCE_TABLES}
+    tables = {name: pq.read_table(f"{source}/{name}.parquet").to_pylist() for name in SAMPLE_TABLES}
     return write_source(folder, **{name: _damage(name, t, chance) for name, t in tables.items()})

@@ -99,6 +99,30 @@ SOURCE_SCHEMAS = {
 }
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 
+# Tables that the jobs can derive from the reports, but that a source may also hold ready-made.
+READY_MADE_SCHEMAS = {
+    "wells": _table(
+        (TEXT, "well_id facility_id facility_name operator_baid operator_name"),
+        (TEXT, "field_name pool_name area_name formation field_display_name"),
+        (NUMBER, "total_gas_e3m3 total_oil_m3 total_condensate_m3 total_water_m3"),
+        *((NUMBER, f"total_{name}_mix_m3 total_{name}_spec_m3") for name in NGL_COMPONENTS),
+        (TEXT, "first_production_month last_production_month"),
+        (LongType(), "active_months"),
+    ),
+    "facilities": _table(
+        (TEXT, "facility_id facility_name facility_type_code facility_subtype"),
+        (TEXT, "operator_baid operator_name township range_num meridian section lsd dls_location"),
+        (NUMBER, "latitude longitude"),
+        (TEXT, "region facility_type"),
+    ),
+    "facility_emissions": _table(
+        (TEXT, "facility_id production_month"),
+        (NUMBER, "production_volume flare_volume vent_volume fuel_volume total_emissions_volume"),
+    ),
+    "operators": _table((TEXT, "operator_baid")),
+}
+TABLE_SCHEMAS = SOURCE_SCHEMAS | READY_MADE_SCHEMAS
+
 
 def _accepted_types(table: str, field: StructField) -> tuple[type[DataType], ...]:
     if table == "ngl_volumes" and field.name in WELL_MEASURES:
@@ -109,11 +133,11 @@ def _accepted_types(table: str, field: StructField) -> tuple[type[DataType], ...
 def check_schema(table: str, found: StructType) -> None:
     """Raise ``SourceError`` if a source lacks a required column or stores it as the wrong type.
 
-    Extra columns are allowed, and tables that are not sources have no requirements.
+    Extra columns are allowed, and tables that are not listed here have no requirements.
     """
     types = {field.name: field.dataType for field in found}
     problems = []
-    for field in SOURCE_SCHEMAS.get(table, ()):
+    for field in TABLE_SCHEMAS.get(table, ()):
         if field.name not in types:
             problems.append(f"column {field.name} is missing")
         elif not isinstance(types[field.name], _accepted_types(table, field)):
