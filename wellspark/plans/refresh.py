@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellspark.functions.numeric import exact_sum
 from wellspark.operators import companies, dashboard, emissions, facilities, scoring, wells
+from wellspark.operators.deliveries import changed_months
 from wellspark.operators.production import filter_months
 from wellspark.operators.quality import table_figures
 from wellspark.operators.scoring import ScoringRules
@@ -16,6 +19,8 @@ from wellspark.plans.scoring import REPORT_TABLES, SCORED_TABLE, score_reports,
 from wellspark.session import concurrently
 from wellspark.sources.catalog import TargetSchema
 
+logger = logging.getLogger(__name__)
+
 # For each rebuilt table, a column whose sum shows at a glance whether two runs agree.
 CHECK_COLUMNS = {
     "facilities": "latitude",
@@ -80,12 +85,16 @@ def screener_monthly_refresh(
     first_new_month: str = "2025-12",
     schema: str | None = None,
     rules: ScoringRules = ScoringRules(),
+    allow_withdrawals: bool = False,
 ) -> DataFrame:
-    """Add the months from ``first_new_month`` on, rescore, and publish how each score changed.
+    """Take in new months and late reports, rescore, and publish how each score changed.
+
+    Every month in which the source differs from the stored reports is replaced, however old it is.
+    Months that the source does not hold are kept. The scores of the months stored before
+    ``first_new_month`` are kept in a table of their own, so running again changes nothing.
 
-    Only the first run takes the earlier months from the source; later ones use those it stored. The
-    new months replace their own partitions, and the scores from before them are kept in a table of
-    their own, so running again changes nothing. To take in late reports, start from their month.
+    The source must hold each of its months whole. One with fewer rows than are stored stops the
+    job, unless ``allow_withdrawals`` confirms that reports were taken back.
     """
     inputs = scoring_inputs(spark, source)
     target = TargetSchema(spark, schema)
@@ -99,8 +108,19 @@ def screener_monthly_refresh(
         return filter_months(stored, end=first_new_month)
 
     def all_months(name: str) -> DataFrame:
-        delivered = filter_months(inputs[name], start=first_new_month)
-        return target.replace_partitions(f"{name}_by_month", delivered, "ProductionMonth")
+        table = f"{name}_by_month"
+        stored = target.find(table)
+        if stored is None:
+            return target.publish(table, inputs[name], "ProductionMonth")
+        changed = dict(changed_months(inputs[name], stored).collect())
+        shrunk = sorted(month for month, added_rows in changed.items() if added_rows < 0)
+        if shrunk and not allow_withdrawals:
+            raise ValueError(f"The source has fewer {name} rows than are stored for {shrunk}")
+        if not changed:
+            return stored
+        logger.info("Storing %s for %s", name, ", ".join(sorted(changed)))
+        delivered = inputs[name].where(F.col("ProductionMonth").isin(*changed))
+        return target.replace_partitions(table, delivered, "ProductionMonth")
 
     def publish_scores(store: Callable[[str], DataFrame]) -> DataFrame:
         stored = concurrently(spark, *(partial(store, name) for name in REPORT_TABLES))
