@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import by_key, frame, line, lines, report, reports, values, write_file
 from tests.compare import assert_same_rows, run_sql
+from wellspark.functions.months import shift_month
 from wellspark.operators import amendments
 from wellspark.operators.cleaning import clean_measures
 from wellspark.plans import sql, streams
@@ -50,31 +51,67 @@ def crash_before(monkeypatch):
     return arm
 
 
-@pytest.mark.parametrize("by_month", [False, True])
-@pytest.mark.parametrize(("step", "was_kept"), [("staged", False), ("applied", True)])
-def test_a_batch_counts_once_wherever_it_crashed(
-    spark, tmp_path, crash_before, step, was_kept, by_month
-):
-    one = frame(spark, "production_month string, n bigint", [("2025-01", 1)])
-    table = MergedTable(str(tmp_path), one, by_month)
+def counter(spark, folder):
+    """A table that adds up its batches, and a batch that counts one."""
+    one = frame(spark, "key string, n bigint", [("only", 1)])
+    return MergedTable(str(folder), one, lambda rows: rows.groupBy("key").sum().toDF("key", "n")), one
 
-    def add_one():
-        return table.read().union(one).groupBy("production_month").sum().toDF(*one.columns)
 
-    crash_before(step)
-    with pytest.raises(OSError, match="simulated crash"):
-        table.apply("a/b", add_one)
-    assert table.apply("next", add_one)
-    assert table.apply("a/b", add_one) is not was_kept
-    assert not table.apply("next", add_one)
+@pytest.mark.parametrize("step", ["writing", "noting"])
+def test_a_batch_counts_once_wherever_it_crashed(spark, tmp_path, crash_before, step):
+    table, one = counter(spark, tmp_path)
+    failing = one.union(one.selectExpr("key", "IF(n > 0, raise_error('simulated crash'), n)"))
+    if step == "noting":
+        crash_before("applied")
+    with pytest.raises(Exception, match="simulated crash"):
+        table.apply("a/b.c", failing if step == "writing" else one)
+    assert table.read().isEmpty()
+    assert table.apply("next", one) and table.apply("a/b.c", one)
+    assert not table.apply("next", one) and not table.apply("a/b.c", one)
     assert values(table.read(), "n") == [2]
 
 
+def test_compacting_keeps_the_rows_and_the_memory_of_batches(spark, tmp_path, crash_before):
+    table, one = counter(spark, tmp_path)
+    assert all(table.apply(batch, one) for batch in range(3))
+    crash_before("applied")
+    with pytest.raises(OSError, match="simulated crash"):
+        table.compact()
+    assert values(table.read(), "n") == [3]
+
+    table.compact()
+    assert len(table.read().inputFiles()) == 1
+    assert not table.apply(1, one) and table.apply(3, one)
+    assert values(table.read(), "n") == [4]
+
+
+def test_a_small_batch_writes_only_its_own_rows_into_a_large_table(spark, medium_source, tmp_path):
+    def rows_on_disk():
+        files = (tmp_path / "target" / "data").rglob("*.parquet")
+        return {file: pq.read_metadata(file).num_rows for file in files}
+
+    deliveries = Deliveries(medium_source, "volumetrics", tmp_path)
+    deliveries.send(0)
+    stored_rows = streams.upsert_amended_volumes(spark, *deliveries.folders).count()
+    before = rows_on_disk()
+    late = [line("late", month=shift_month("2024-01", ahead)) for ahead in range(24)]
+    write_file(deliveries.inbox / "late", "volumetrics", late)
+
+    assert streams.upsert_amended_volumes(spark, *deliveries.folders).count() == stored_rows + 24
+    written = [rows for file, rows in rows_on_disk().items() if file not in before]
+    assert stored_rows > 20_000 and sum(written) == 24
+
+    compacted = streams.upsert_amended_volumes(spark, *deliveries.folders, compact=True)
+    assert compacted.count() == stored_rows + 24
+    assert len({file.rpartition("/")[0] for file in compacted.inputFiles()}) == 1
+
+
 def test_a_merge_leaves_a_folder_of_other_data_alone(spark, tmp_path):
     (tmp_path / "data").mkdir()
     (tmp_path / "data" / "notes.txt").write_text("keep")
+    table, one = counter(spark, tmp_path)
     with pytest.raises(ValueError, match="belongs to something else"):
-        MergedTable(str(tmp_path), spark.range(1)).apply(0, lambda: spark.range(1))
+        table.apply(0, one)
     assert (tmp_path / "data" / "notes.txt").read_text() == "keep"
 
 
@@ -113,7 +150,7 @@ def test_streamed_alerts_equal_the_batch_ones_after_a_crash_between_their_two_ta
 ):
     deliveries = Deliveries(small_source, "ngl_volumes", tmp_path)
     deliveries.send(0, 1, 2)
-    crash_before("target/staged")
+    crash_before("target/applied")
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         streams.stream_yield_alerts(spark, *deliveries.folders, files_per_batch=2)
 

@@ -23,7 +23,8 @@ GRID_STEPS = 32
 HALVINGS = 10
 
 FIT_SCHEMA = """
-    well_id string, points bigint, qi double, di double, b double, rmse_log double, last_index int
+    well_id string, points bigint, qi double, di double, b double, rmse_log double, last_index int,
+    last_month string
 """
 
 
@@ -63,13 +64,14 @@ def fit_curves(counts: np.ndarray, months: np.ndarray, log_rates: np.ndarray) ->
 
 
 def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Map rows of ``well_id``, ``months``, ``log_rates`` and ``last_index`` to ``FIT_SCHEMA``."""
+    """Map rows with ``months`` and ``log_rates`` to ``FIT_SCHEMA``, whose other fields they hold."""
     names = [field.split()[0] for field in FIT_SCHEMA.split(",")]
     for batch in filter(len, batches):
         counts = batch["months"].value_lengths().to_numpy().astype(np.int64)
         months = batch["months"].flatten().to_numpy().astype(float)
         fits = fit_curves(counts, months, batch["log_rates"].flatten().to_numpy())
-        yield pa.record_batch([batch["well_id"], counts, *fits, batch["last_index"]], names=names)
+        last = batch["last_index"], batch["last_month"]
+        yield pa.record_batch([batch["well_id"], counts, *fits, *last], names=names)
 
 
 # Ship this module with the tasks, so that executors need not have the package installed.

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -85,6 +86,31 @@ def exact_mean(name: str, where: str | None = None) -> Column:
     return F.expr(f"try_divide(sum({_summable_sql(name)}){rows}, count(`{name}`){rows} * {UNIT}D)")
 
 
+class Mean(NamedTuple):
+    """A named ``exact_mean`` that can also be taken in two steps of aggregation."""
+
+    name: str
+    column: str
+    where: str | None = None
+
+    def of_rows(self) -> Column:
+        """Aggregate: the mean in one step."""
+        return exact_mean(self.column, self.where).alias(self.name)
+
+    def parts(self) -> list[Column]:
+        """Aggregates for the first of two steps."""
+        rows = _filter_sql(self.where)
+        return [
+            F.expr(f"sum({_summable_sql(self.column)}){rows} AS {self.name}_sum"),
+            F.expr(f"count(`{self.column}`){rows} AS {self.name}_count"),
+        ]
+
+    def of_parts(self) -> Column:
+        """Aggregate: the mean of all the rows behind some ``parts``."""
+        total, count = F.sum(f"{self.name}_sum"), F.sum(f"{self.name}_count")
+        return F.try_divide(total, count * UNIT).alias(self.name)
+
+
 def _zero_if_noise(total: Column, size: Column) -> Column:
     return F.when(F.abs(total) < size * CANCELLATION_SHARE, 0.0).otherwise(total)
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.functions import arps
 from wellspark.functions.digests import row_digest
-from wellspark.functions.months import month_number
-from wellspark.functions.numeric import exact_sum, round_half_away
+from wellspark.functions.months import month_number, month_ordinal
+from wellspark.functions.numeric import exact_sum, first_match, round_half_away
 from wellspark.functions.units import DAYS_PER_MONTH, boe
 from wellspark.operators.cleaning import well_reports
 from wellspark.sources.schemas import HYDROCARBON_MEASURES, LIQUID_MEASURES, SOURCE_SCHEMAS
@@ -20,20 +23,42 @@ HISTORY_START = "2024-01"
 MIN_POINTS = 6
 
 
-def boe_series(reports: DataFrame, history_start: str = HISTORY_START) -> DataFrame:
-    """The ``rate_series`` of the well reports.
+@dataclass(frozen=True)
+class ReserveRules:
+    """When a well's life ends, and when it counts as idle.
+
+    A well stops paying at ``economic_limit`` BOE a day. A fitted curve may flatten without end, but
+    no well does, so from the valuation on it loses at least ``terminal_decline`` of its rate a year.
+    It is idle if it has not produced in the last ``idle_months`` months.
+    """
+
+    economic_limit: float = 1.0
+    terminal_decline: float = 0.08
+    idle_months: int = 3
+
+    def __post_init__(self) -> None:
+        if self.economic_limit <= 0 or not 0 < self.terminal_decline < 1 or self.idle_months < 1:
+            raise ValueError("The limit and months must be positive, and the decline within (0, 1)")
+
+
+def monthly_boe(reports: DataFrame) -> DataFrame:
+    """The ``boe`` of each well in each month that it reported.
 
     A report that was filed twice would show as a spike, so exact copies count once here. Other
     reports of the same month add up.
     """
     digest = row_digest(SOURCE_SCHEMAS["ngl_volumes"].names)
     filed = reports.select("WellID", "ProductionMonth", *HYDROCARBON_MEASURES, *digest).distinct()
-    monthly = (
+    return (
         well_reports(filed, HYDROCARBON_MEASURES)
         .groupBy("well_id", "production_month")
         .agg(boe(exact_sum(LIQUID_MEASURES), exact_sum("GasProduction", default=0)).alias("boe"))
     )
-    return rate_series(monthly, history_start)
+
+
+def boe_series(reports: DataFrame, history_start: str = HISTORY_START) -> DataFrame:
+    """The ``rate_series`` of the well reports."""
+    return rate_series(monthly_boe(reports), history_start)
 
 
 def rate_series(monthly: DataFrame, history_start: str = HISTORY_START) -> DataFrame:
@@ -59,17 +84,21 @@ def rate_series(monthly: DataFrame, history_start: str = HISTORY_START) -> DataF
 
 
 def rate_histories(series: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
-    """Per well with enough points: arrays of its ``months``, ``rates`` and ``log_rates``."""
+    """Per well with enough points: arrays ``months``, ``rates``, ``log_rates``; ``last_month``."""
     point = F.struct("month_index", "boe_per_day", F.log("boe_per_day").alias("log_rate"))
     return (
         series.groupBy("well_id")
-        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .agg(
+            F.sort_array(F.collect_list(point)).alias("points"),
+            F.max("production_month").alias("last_month"),
+        )
         .where(F.size("points") >= min_points)
         .selectExpr(
             "well_id",
             "points.month_index AS months",
             "points.boe_per_day AS rates",
             "points.log_rate AS log_rates",
+            "last_month",
         )
     )
 
@@ -102,10 +131,11 @@ def exponential_decline_fit(series: DataFrame, min_points: int = MIN_POINTS) ->
 def arps_decline_fit(series: DataFrame, min_points: int = MIN_POINTS) -> DataFrame:
     """Each well's curve ``qi / (1 + b * di * t) ** (1 / b)`` of least error in log rate.
 
-    ``t`` is the month index, and ``last_index`` is the last one that was fitted.
+    ``t`` is the month index, and ``last_index`` is the last one that was fitted, which
+    fell in ``last_month``.
     """
     histories = rate_histories(series, min_points).selectExpr(
-        "well_id", "months", "log_rates", "element_at(months, -1) AS last_index"
+        "well_id", "months", "log_rates", "element_at(months, -1) AS last_index", "last_month"
     )
     return histories.mapInArrow(arps.fit_batches, arps.FIT_SCHEMA)
 
@@ -115,42 +145,57 @@ def _relative_growth(x: Column) -> Column:
     return F.coalesce(F.try_divide(F.expm1(x), x), F.lit(1.0))
 
 
-def _log_fall(decline: Column, months: Column | int) -> Column:
-    """How far the log rate falls in some months, from a point with the given monthly decline."""
-    straight = decline * months
+def _log_fall(months: Column) -> Column:
+    """How far the log rate of a fitted curve has fallen by some month index."""
+    straight = F.col("di") * months
     return F.coalesce(F.try_divide(F.log1p(F.col("b") * straight), "b"), straight)
 
 
+def fitted_trend() -> Column:
+    """A fitted curve's change over the year to its last month, or over its first year if younger."""
+    start = F.greatest(F.col("last_index") - 12, F.lit(0))
+    return round_half_away(F.expm1(_log_fall(start) - _log_fall(start + 12)), 3)
+
+
 def remaining_reserves(
-    fits: DataFrame, economic_limit: float = 1.0, max_years: int = 30
+    fits: DataFrame, as_of: str | None = None, rules: ReserveRules = ReserveRules()
 ) -> DataFrame:
-    """The months and BOE left on each well's Arps curve after its last fitted month.
+    """The months and BOE left to each fitted well after ``as_of``, down to the economic limit.
 
-    A well's life ends when its rate falls to ``economic_limit`` BOE a day, or after ``max_years``.
+    All wells are valued at that one month, by default the last in which any of them produced. Each
+    follows its curve until that flattens to the terminal decline, and then keeps that decline.
+    ``status`` is ``producing``, or for wells with nothing left ``idle`` or ``uneconomic``.
     """
-    if economic_limit <= 0 or max_years < 0:
-        raise ValueError("The economic limit must be above 0, and the years must not be negative")
-    rate, decline, fall, b = map(F.col, ("current_rate", "monthly_decline", "fall", "b"))
-    longest = 12 * max_years
-    to_limit = F.greatest(F.log(rate / economic_limit), F.lit(0.0))
-    months = F.coalesce(
-        F.try_divide(fall * _relative_growth(b * fall), decline),
-        F.when(rate > economic_limit, longest).otherwise(0),
+    latest = fits.agg(F.max("last_month")).first()[0]
+    as_of = as_of or latest or HISTORY_START
+    if latest and as_of < latest:
+        raise ValueError(f"Curves fitted up to {latest} cannot be valued as of {as_of}")
+    quiet_months = month_ordinal(as_of) - month_number("last_month")
+    is_idle, index = quiet_months >= rules.idle_months, F.col("last_index") + quiet_months
+    terminal = -math.log1p(-rules.terminal_decline) / 12
+    rate, decline, fall, curved, b = map(
+        F.col, ("current_rate", "monthly_decline", "fall", "curved_fall", "b")
     )
-    mean_share_of_rate = _relative_growth((b - 1) * fall) / _relative_growth(b * fall)
-    return (
-        fits.withColumns(
-            {
-                "current_rate": F.col("qi") * F.exp(-_log_fall(F.col("di"), F.col("last_index"))),
-                "monthly_decline": F.expr("di / (1 + b * di * last_index)"),
-            }
-        )
-        .withColumn("fall", F.least(to_limit, _log_fall(decline, longest)))
-        .select(
-            "well_id",
-            "current_rate",
-            "monthly_decline",
-            months.alias("remaining_months"),
-            (rate * mean_share_of_rate * months * DAYS_PER_MONTH).alias("remaining_boe"),
-        )
+    fitted_rate = F.col("qi") * F.exp(-_log_fall(index))
+    fitted_decline = F.col("di") / (1 + b * F.col("di") * index)
+    # Falls are in log rate: the whole way to the limit, and the part of it along the curve.
+    valued = (
+        fits.withColumn("current_rate", F.when(is_idle, 0.0).otherwise(fitted_rate))
+        .withColumn("monthly_decline", F.greatest(fitted_decline, F.lit(terminal)))
+        .withColumn("fall", F.log(F.greatest(rate / rules.economic_limit, F.lit(1.0))))
+        .withColumn("curved_fall", F.least(fall, F.try_divide(F.log(decline / terminal), b)))
+    )
+    months = curved * _relative_growth(b * curved) / decline + (fall - curved) / terminal
+    months_at_current_rate = (
+        curved * _relative_growth((b - 1) * curved) / decline
+        + (F.exp(-curved) - F.exp(-fall)) / terminal
+    )
+    return valued.select(
+        "well_id",
+        F.lit(as_of).alias("as_of_month"),
+        first_match([(is_idle, "idle"), (fall == 0, "uneconomic")], "producing").alias("status"),
+        "current_rate",
+        "monthly_decline",
+        months.alias("remaining_months"),
+        (rate * months_at_current_rate * DAYS_PER_MONTH).alias("remaining_boe"),
     )

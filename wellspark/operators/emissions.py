@@ -59,10 +59,10 @@ def build_facility_emissions(volumetrics: DataFrame) -> DataFrame:
     return _with_emitted_total(volumes)
 
 
-def add_facility_emissions(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The monthly table of two sets of lines together, from the monthly table of each."""
+def add_facility_emissions(parts: DataFrame) -> DataFrame:
+    """The monthly table of several sets of lines together, from the monthly rows of each."""
     sums = (exact_sum(name).alias(name) for name in ACTIVITY_VOLUMES)
-    return _with_emitted_total(first.unionByName(second).groupBy(*FACILITY_MONTH).agg(*sums))
+    return _with_emitted_total(parts.groupBy(*FACILITY_MONTH).agg(*sums))
 
 
 def emissions_intensity(emissions: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wellspark.functions.months import month_ordinal
 from wellspark.functions.numeric import (
-    exact_mean,
+    Mean,
     exact_sum,
     net,
     or_zero,
@@ -45,6 +45,22 @@ class Windows:
         if month_ordinal(self.early_before) > month_ordinal(self.recent_from):
             raise ValueError("The early window must end before the recent one begins")
 
+    @property
+    def is_recent(self) -> str:
+        """The SQL condition for a report in the recent window."""
+        return f"production_month >= '{self.recent_from}'"
+
+    @property
+    def recent_means(self) -> list[Mean]:
+        """The mean of each fluid in the recent window."""
+        return [Mean(f"recent_{fluid}", m, self.is_recent) for fluid, m in RECENT_FLUIDS.items()]
+
+    @property
+    def early_means(self) -> list[Mean]:
+        """The mean of each fluid in the early window."""
+        is_early = f"production_month < '{self.early_before}'"
+        return [Mean(f"early_{fluid}", m, is_early) for fluid, m in EARLY_FLUIDS.items()]
+
 
 @dataclass(frozen=True)
 class Economics:
@@ -56,17 +72,14 @@ class Economics:
     opex_per_boe: float = 12.0
 
 
-def recent_aggregates(windows: Windows) -> list[Column]:
+def _recent_aggregates(windows: Windows) -> list[Column]:
     """``recent_months``, which counts reports rather than distinct months, and the recent means."""
-    recent = f"production_month >= '{windows.recent_from}'"
-    means = (exact_mean(m, recent).alias(f"recent_{fluid}") for fluid, m in RECENT_FLUIDS.items())
-    return [F.expr(f"count_if({recent}) AS recent_months"), *means]
+    count = F.expr(f"count_if({windows.is_recent}) AS recent_months")
+    return [count, *(mean.of_rows() for mean in windows.recent_means)]
 
 
-def early_aggregates(windows: Windows) -> list[Column]:
-    """The early means."""
-    early = f"production_month < '{windows.early_before}'"
-    return [exact_mean(m, early).alias(f"early_{fluid}") for fluid, m in EARLY_FLUIDS.items()]
+def _early_aggregates(windows: Windows) -> list[Column]:
+    return [mean.of_rows() for mean in windows.early_means]
 
 
 def _per_well(reports: DataFrame, aggregates: list[Column]) -> DataFrame:
@@ -75,38 +88,42 @@ def _per_well(reports: DataFrame, aggregates: list[Column]) -> DataFrame:
 
 def window_averages(reports: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Both windows' means for every well, in one pass over all reports."""
-    return _per_well(reports, recent_aggregates(windows) + early_aggregates(windows))
+    return _per_well(reports, _recent_aggregates(windows) + _early_aggregates(windows))
 
 
 def totals_and_averages(reports: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """``window_averages`` with the lifetime fluid totals: all that ``well_metrics`` needs."""
     totals = [exact_sum(measure).alias(name) for name, measure in FLUID_TOTALS.items()]
-    return _per_well(reports, totals + recent_aggregates(windows) + early_aggregates(windows))
+    return _per_well(reports, totals + _recent_aggregates(windows) + _early_aggregates(windows))
 
 
 def recent_averages(reports: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """The means of wells with a recent report. Only the recent months are read."""
-    return _per_well(filter_months(reports, start=windows.recent_from), recent_aggregates(windows))
+    return _per_well(filter_months(reports, start=windows.recent_from), _recent_aggregates(windows))
 
 
 def early_averages(reports: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """The means of wells with an early report. Only the early months are read."""
-    return _per_well(filter_months(reports, end=windows.early_before), early_aggregates(windows))
+    return _per_well(filter_months(reports, end=windows.early_before), _early_aggregates(windows))
 
 
-def window_boe(wells: DataFrame) -> DataFrame:
-    """Add the unrounded monthly BOE that the rates, cuts, trend and netback are computed from."""
-    recent_liquids = or_zero("recent_oil_m3") + or_zero("recent_cond_m3")
-    early_liquids = F.col("early_oil_m3") + or_zero("early_cond_m3")
+def recent_boe(wells: DataFrame) -> DataFrame:
+    """Add the unrounded monthly BOE that the rates, cuts and netback are computed from."""
+    liquids = or_zero("recent_oil_m3") + or_zero("recent_cond_m3")
     return wells.withColumns(
         {
-            "recent_liquids_boe": recent_liquids * BOE_PER_M3,
-            "recent_boe": boe(recent_liquids, or_zero("recent_gas_e3m3")),
-            "early_boe": boe(early_liquids, or_zero("early_gas_e3m3")),
+            "recent_liquids_boe": liquids * BOE_PER_M3,
+            "recent_boe": boe(liquids, or_zero("recent_gas_e3m3")),
         }
     )
 
 
+def window_boe(wells: DataFrame) -> DataFrame:
+    """Add ``recent_boe``, and the early BOE that the trend compares it with."""
+    liquids = F.col("early_oil_m3") + or_zero("early_cond_m3")
+    return recent_boe(wells).withColumn("early_boe", boe(liquids, or_zero("early_gas_e3m3")))
+
+
 def cumulative_boe(wells: DataFrame) -> DataFrame:
     """Add ``cum_boe``, the BOE of the well's lifetime totals."""
     liquids = or_zero("total_oil_m3") + or_zero("total_condensate_m3")

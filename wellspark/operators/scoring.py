@@ -14,16 +14,18 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import exact_sum, first_match, round_half_away
+from wellspark.functions.numeric import exact_sum, finite, first_match, round_half_away
 from wellspark.operators import metrics
 from wellspark.operators.companies import operator_size_bucket, operator_well_counts
+from wellspark.operators.decline import fitted_trend
 from wellspark.operators.emissions import emissions_intensity
 from wellspark.operators.joins import broadcast_if_small, splittable
 from wellspark.operators.metrics import Economics, Windows
 from wellspark.operators.ranking import approx_percent_ranks, percent_ranks, standings
 from wellspark.operators.wells import FLUID_TOTALS, classify_formations, summarize_wells
 from wellspark.session import concurrently
-from wellspark.sources.workspace import checkpoint
+from wellspark.sources.schemas import NUMBER, READY_MADE_SCHEMAS
+from wellspark.sources.workspace import checkpoint, materialize
 
 SCORED_COLUMNS = """
     well_id facility_id facility_name operator_baid operator_name field_display_name pool_name
@@ -98,9 +100,9 @@ def well_profiles(
     windows: Windows = Windows(),
 ) -> DataFrame:
     """Attributes, formation, fluid totals and window means of every well, in a single pass."""
-    means = metrics.recent_aggregates(windows) + metrics.early_aggregates(windows)
-    wells = summarize_wells(reports, field_codes, FLUID_TOTALS, means).drop("reported_months")
-    return classify_formations(wells, formation_codes)
+    means, counts = windows.recent_means + windows.early_means, {"recent_months": windows.is_recent}
+    wells = summarize_wells(reports, field_codes, FLUID_TOTALS, means, counts)
+    return classify_formations(wells.drop("reported_months"), formation_codes)
 
 
 def attach_recent(wells: DataFrame, recent: DataFrame) -> DataFrame:
@@ -159,9 +161,11 @@ def eligibility_funnel(
     )
 
 
-def seller_motivation(wells: DataFrame, declining_below: float = DECLINING_BELOW) -> DataFrame:
+def seller_motivation(
+    wells: DataFrame, declining_below: float = DECLINING_BELOW, trend: str = "production_trend_pct"
+) -> DataFrame:
     """Add ``declining`` and ``seller_motivation``: small owners of fading wells sell soonest."""
-    declining = (F.col("production_trend_pct") < declining_below).eqNullSafe(True)
+    declining = (F.col(trend) < declining_below).eqNullSafe(True)
 
     def by_trend(steady: float, fading: float) -> Column:
         return F.when(declining, fading).otherwise(steady)
@@ -177,12 +181,13 @@ def candidate_wells(
 ) -> DataFrame:
     """The eligible wells with their metrics, location and operator size.
 
-    Operator size counts ineligible wells too, so the profiles are needed twice and computed once.
+    Operator size counts ineligible wells too, so the profiles are needed more than once. They are
+    stored as Parquet, from which the counts and the ranks read only their own columns.
     """
     locations = facilities.select("facility_id", "latitude", "longitude", "region", "facility_type")
     wells, by_facility = concurrently(
         profiles.sparkSession,
-        lambda: checkpoint(metrics.well_metrics(profiles, rules.economics)),
+        lambda: materialize(metrics.well_metrics(profiles, rules.economics), "wells"),
         lambda: broadcast_if_small(locations),
     )
     return (
@@ -219,6 +224,14 @@ def scored_table(scores: DataFrame, intensity: DataFrame) -> DataFrame:
     return attach_emissions(scores, intensity).select(*SCORED_COLUMNS)
 
 
+def _ready_made(table: DataFrame, name: str) -> DataFrame:
+    """The table without columns beyond the known ones, and with only finite numbers."""
+    fields = (field for field in READY_MADE_SCHEMAS[name] if field.name in table.columns)
+    return table.select(
+        *(finite(f.name).alias(f.name) if f.dataType == NUMBER else f.name for f in fields)
+    )
+
+
 def deal_screener(
     wells: DataFrame,
     facilities: DataFrame,
@@ -228,8 +241,11 @@ def deal_screener(
 ) -> DataFrame:
     """The scored table from stored well, facility and emissions tables.
 
-    Of the well reports it reads only the months in the two windows.
+    Of the well reports it reads only the months in the two windows. A stored number that is not
+    finite counts as null, and nothing else is corrected.
     """
+    wells, facilities = _ready_made(wells, "wells"), _ready_made(facilities, "facilities")
+    emissions = _ready_made(emissions, "facility_emissions")
     recent = metrics.recent_averages(reports, rules.windows)
     early = metrics.early_averages(reports, rules.windows)
     profiles = wells.transform(attach_recent, recent).transform(attach_early, early)
@@ -237,6 +253,32 @@ def deal_screener(
     return scored_table(scores, emissions_intensity(emissions))
 
 
+def decline_aware_scores(
+    scores: DataFrame, fits: DataFrame, rules: ScoringRules = ScoringRules()
+) -> DataFrame:
+    """Each row of ``deal_score`` beside a score that judges decline by the well's Arps curve.
+
+    A well without a fit keeps its window trend, and ``uses_proxy`` says so.
+    """
+    curve = ("qi", "di", "b", "last_index")
+    trend = F.coalesce(fitted_trend(), "production_trend_pct")
+    return (
+        scores.join(fits.select("well_id", *curve), "well_id", "left")
+        .withColumns({"uses_proxy": F.isnull("qi"), "fitted_trend": trend})
+        .transform(seller_motivation, rules.declining_below, "fitted_trend")
+        .select(
+            "well_id",
+            *curve,
+            "uses_proxy",
+            "production_trend_pct",
+            "fitted_trend",
+            "seller_motivation",
+            "deal_score",
+            rules.weights.score().alias("decline_score"),
+        )
+    )
+
+
 def weight_sensitivity(parts: DataFrame, weightings: Mapping[str, Weights]) -> DataFrame:
     """Each well's score and standing under every weighting, and its gain over the first one.
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import exact_sum
+from wellspark.functions.months import month_number, month_text
+from wellspark.functions.numeric import Mean, exact_sum
 from wellspark.operators.cleaning import well_reports
 from wellspark.operators.latest import latest_attributes
 from wellspark.sources.schemas import NGL_COMPONENTS
@@ -48,21 +49,37 @@ WELL_COLUMNS = (
 
 POOL_PREFIX_LENGTH = 4
 
+# A set of months is held as one 64-bit mask for each block of this many.
+BLOCK_MONTHS = 64
 
-def _latest() -> Column:
-    """Aggregate: the last month and its attributes, in a form that can be merged again."""
-    return F.max(F.struct("last_production_month", *WELL_ATTRIBUTES)).alias("latest")
 
+def _united(masks: str) -> Column:
+    """A list of blocks with a bit for each month, reduced to one mask per block."""
+    return F.expr(f"""transform(array_distinct({masks}.block), block -> named_struct(
+        'block', block,
+        'bits', aggregate({masks}, 0L, (bits, mask) -> bits | IF(mask.block = block, mask.bits, 0L))
+    ))""")
 
-def _describe(summaries: DataFrame, field_codes: DataFrame) -> DataFrame:
+
+def _per_well(
+    stints: DataFrame, field_codes: DataFrame, totals: Iterable[str], extra: Iterable[Column] = ()
+) -> DataFrame:
+    """Merge rows that each sum up some of a well's reports, in the columns of a summary."""
     field_names = field_codes.selectExpr("field_code AS field_name", "field_display_name")
-    wells = summaries.selectExpr(
-        "* EXCEPT (latest)",
-        "latest.*",
-        "array_min(reported_months) AS first_production_month",
-        "bigint(size(reported_months)) AS active_months",
+    active = "aggregate(reported_months, 0L, (months, mask) -> months + bit_count(mask.bits))"
+    return (
+        stints.groupBy("well_id")
+        .agg(
+            F.max(F.struct("last_production_month", *WELL_ATTRIBUTES)).alias("latest"),
+            F.min("first_production_month").alias("first_production_month"),
+            F.flatten(F.collect_set("reported_months")).alias("reported_months"),
+            *(exact_sum(name).alias(name) for name in totals),
+            *extra,
+        )
+        .withColumn("reported_months", _united("reported_months"))
+        .selectExpr("* EXCEPT (latest)", "latest.*", f"{active} AS active_months")
+        .join(field_names, "field_name", "left")
     )
-    return wells.join(field_names, "field_name", "left")
 
 
 def well_attributes(reports: DataFrame, through: str | None = None) -> DataFrame:
@@ -75,39 +92,38 @@ def summarize_wells(
     reports: DataFrame,
     field_codes: DataFrame,
     totals: Mapping[str, str] = WELL_TOTALS,
-    extra: Sequence[Column] = (),
+    means: Sequence[Mean] = (),
+    counts: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """The well table, plus the set of ``reported_months`` that makes two such tables mergeable.
+    """The well table, plus the set of ``reported_months`` that makes such tables mergeable.
 
-    ``extra`` aggregates may use the measures in ``totals`` and share the one pass over the reports.
+    ``means`` of the measures in ``totals``, and ``counts`` of the reports that meet each
+    ``{name: condition}``, share the one pass over the reports. Reports mostly repeat the same
+    attributes. Those collapse in a hash aggregate first, so only a few rows per well are sorted.
     """
-    summaries = (
+    counts = counts or {}
+    stints = (
         well_reports(reports, list(totals.values()))
         .withColumnsRenamed({column: name for name, column in WELL_ATTRIBUTES.items()})
-        .withColumn("last_production_month", F.col("production_month"))
-        .groupBy("well_id")
+        .withColumn("month", month_number("production_month"))
+        .groupBy("well_id", *WELL_ATTRIBUTES, F.expr(f"month div {BLOCK_MONTHS}").alias("block"))
         .agg(
-            _latest(),
-            F.collect_set("production_month").alias("reported_months"),
+            month_text(F.min("month")).alias("first_production_month"),
+            month_text(F.max("month")).alias("last_production_month"),
+            F.expr(f"bit_or(shiftleft(1L, month % {BLOCK_MONTHS})) AS bits"),
             *(exact_sum(measure).alias(name) for name, measure in totals.items()),
-            *extra,
+            *(part for mean in means for part in mean.parts()),
+            *(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()),
         )
+        .withColumn("reported_months", F.array(F.struct("block", "bits")))
     )
-    return _describe(summaries, field_codes)
+    extra = [*(mean.of_parts() for mean in means), *(F.sum(name).alias(name) for name in counts)]
+    return _per_well(stints, field_codes, totals, extra)
 
 
-def merge_summaries(first: DataFrame, second: DataFrame, field_codes: DataFrame) -> DataFrame:
-    """The ``summarize_wells`` of two sets of reports together, from the summaries of each."""
-    merged = (
-        first.unionByName(second)
-        .groupBy("well_id")
-        .agg(
-            _latest(),
-            F.array_distinct(F.flatten(F.collect_list("reported_months"))).alias("reported_months"),
-            *(exact_sum(name).alias(name) for name in WELL_TOTALS),
-        )
-    )
-    return _describe(merged, field_codes)
+def merge_summaries(summaries: DataFrame, field_codes: DataFrame) -> DataFrame:
+    """The ``summarize_wells`` of several sets of reports together, from the summaries of each."""
+    return _per_well(summaries, field_codes, WELL_TOTALS)
 
 
 def build_wells(reports: DataFrame, field_codes: DataFrame) -> DataFrame:

@@ -9,14 +9,20 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.functions.months import month_number
-from wellspark.functions.numeric import exact_sum, positive_ratio, round_half_away, summable
+from wellspark.functions.numeric import (
+    exact_add,
+    exact_sum,
+    positive_ratio,
+    round_half_away,
+    summable,
+)
 from wellspark.operators.cleaning import keyed_reports
 from wellspark.operators.emissions import FACILITY_MONTH
-from wellspark.operators.ranking import standing_of, with_places
+from wellspark.operators.ranking import standing_of, standings, with_places
 from wellspark.sources.schemas import NGL_COMPONENTS, NGL_MEASURES
 from wellspark.sources.workspace import checkpoint
 
@@ -27,6 +33,9 @@ PROCESSED_VOLUMES = RECOVERY_VOLUMES | {
     "residue_e3m3": ("ResidueGasVolume",),
 }
 
+# The steps of a plant's waterfall of liquids, in order, and the measures of each.
+COMPONENT_VOLUMES = NGL_COMPONENTS | {"condensate": ("CondensateProduction",)}
+
 UNDER_PERFORMING_SHARE = 0.25
 
 
@@ -54,10 +63,10 @@ def monthly_recovery(reports: DataFrame) -> DataFrame:
     return _gas_totals(reports, RECOVERY_VOLUMES, *FACILITY_MONTH)
 
 
-def add_recovery(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The ``monthly_recovery`` of two sets of reports together, from that of each."""
+def add_recovery(parts: DataFrame) -> DataFrame:
+    """The ``monthly_recovery`` of several sets of reports together, from the rows of each."""
     sums = (exact_sum(name).alias(name) for name in RECOVERY_VOLUMES)
-    return first.unionByName(second).groupBy(*FACILITY_MONTH).agg(*sums)
+    return parts.groupBy(*FACILITY_MONTH).agg(*sums)
 
 
 def yield_drift(recovery: DataFrame, rules: DriftRules = DriftRules()) -> DataFrame:
@@ -84,14 +93,21 @@ def yield_drift(recovery: DataFrame, rules: DriftRules = DriftRules()) -> DataFr
     )
 
 
+def _plant_totals(
+    reports: DataFrame, routes: DataFrame, volumes: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    return (
+        _gas_totals(reports, volumes, "facility_id")
+        .join(routes.where("plant_id IS NOT NULL"), "facility_id")
+        .groupBy("plant_id")
+        .agg(*(exact_sum(name).alias(name) for name in volumes))
+    )
+
+
 def plant_recovery_ranking(reports: DataFrame, routes: DataFrame) -> DataFrame:
     """Rank plants by the yield of the gas routed to them, and flag the lowest quarter."""
     plants = checkpoint(
-        _gas_totals(reports, PROCESSED_VOLUMES, "facility_id")
-        .join(routes.where("plant_id IS NOT NULL"), "facility_id")
-        .groupBy("plant_id")
-        .agg(*(exact_sum(name).alias(name) for name in PROCESSED_VOLUMES))
-        .select(
+        _plant_totals(reports, routes, PROCESSED_VOLUMES).select(
             "plant_id",
             "gas_e3m3",
             "ngl_m3",
@@ -104,3 +120,27 @@ def plant_recovery_ranking(reports: DataFrame, routes: DataFrame) -> DataFrame:
     return with_places(plants, {"place": "ngl_yield"}).select(
         *plants.columns, standing_of("place").alias("standing"), is_low.alias("under_performer")
     )
+
+
+def plant_component_yields(reports: DataFrame, routes: DataFrame) -> DataFrame:
+    """Each plant's yield of each liquid, its running total, and its standing among the plants."""
+    components = list(COMPONENT_VOLUMES)
+    separated = {f"{name}_spec": (spec,) for name, (_, spec) in NGL_COMPONENTS.items()}
+    volumes = {"gas_e3m3": ("GasProduction",)} | COMPONENT_VOLUMES | separated
+
+    def step(position: int, name: str) -> Column:
+        spec = F.col(f"{name}_spec") if name in NGL_COMPONENTS else F.lit(None)
+        return F.struct(
+            F.lit(name).alias("component"),
+            F.lit(position).alias("position"),
+            "gas_e3m3",
+            F.col(name).alias("volume_m3"),
+            positive_ratio(spec, name).alias("spec_share"),
+            F.try_divide(name, "gas_e3m3").alias("component_yield"),
+            F.try_divide(exact_add(*components[:position]), "gas_e3m3").alias("running_yield"),
+        )
+
+    steps = F.array(*(step(position, name) for position, name in enumerate(components, 1)))
+    yields = checkpoint(_plant_totals(reports, routes, volumes).select("plant_id", F.inline(steps)))
+    compared = yields.withColumn("compared", round_half_away("component_yield", 6))
+    return standings(compared, {"standing": "compared"}, ["component"]).drop("compared")

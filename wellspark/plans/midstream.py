@@ -33,6 +33,12 @@ def plant_recovery_ranking(spark: SparkSession, source: str) -> DataFrame:
     return yields.plant_recovery_ranking(reports, gas_route_to_plant(spark, source))
 
 
+def plant_component_yields(spark: SparkSession, source: str) -> DataFrame:
+    """Each gas plant's yield of each liquid, as the steps of a waterfall, and its rank on each."""
+    reports = load_table(spark, source, "ngl_volumes")
+    return yields.plant_component_yields(reports, gas_route_to_plant(spark, source))
+
+
 def yield_drift_alerts(
     spark: SparkSession, source: str, rules: DriftRules = DriftRules()
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 Here ``source`` is the folder that the files arrive in, and ``target`` is a folder that holds the
 table and the record of what has been processed. Run a job on a schedule with the same two folders.
 A file that cannot be processed stops the job; correct it in place and run the job again.
+Each batch is stored on its own and merged on reading, so run with ``compact`` now and then.
 """
 
 from __future__ import annotations
@@ -30,31 +31,48 @@ def stream_ingest_well_reports(
 
 
 def stream_yield_alerts(
-    spark: SparkSession, source: str, target: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    files_per_batch: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Revise the stored liquids yield alerts with new well report files."""
     stream = _stream(spark, source, "ngl_volumes", files_per_batch)
-    return well_reports.maintain_yield_alerts(stream, target)
+    return well_reports.maintain_yield_alerts(stream, target, compact=compact)
 
 
 def stream_facility_emissions(
-    spark: SparkSession, source: str, target: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    files_per_batch: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Add new facility report files to the stored monthly emissions table."""
     stream = _stream(spark, source, "volumetrics", files_per_batch)
-    return facility_reports.maintain_facility_emissions(stream, target)
+    return facility_reports.maintain_facility_emissions(stream, target, compact)
 
 
 def upsert_amended_volumes(
-    spark: SparkSession, source: str, target: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    files_per_batch: int | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Merge new facility report files into a table where amendments replace earlier lines."""
     stream = _stream(spark, source, "volumetrics", files_per_batch)
-    return facility_reports.maintain_current_lines(stream, target)
+    return facility_reports.maintain_current_lines(stream, target, compact)
 
 
 def incremental_wells_refresh(
-    spark: SparkSession, source: str, target: str, delivery: str, lookups: str
+    spark: SparkSession,
+    source: str,
+    target: str,
+    delivery: str,
+    lookups: str,
+    compact: bool = False,
 ) -> DataFrame:
     """Merge the well reports in ``<source>/<delivery>`` into the stored well table.
 
@@ -64,4 +82,4 @@ def incremental_wells_refresh(
     reports = spark.read.parquet(f"{source}/{delivery}")
     check_schema("ngl_volumes", reports.schema)
     field_codes = load_table(spark, lookups, "field_codes")
-    return well_reports.merge_well_delivery(reports, delivery, field_codes, target)
+    return well_reports.merge_well_delivery(reports, delivery, field_codes, target, compact)

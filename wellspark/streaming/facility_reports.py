@@ -1,6 +1,7 @@
 """Tables kept current from arriving facility reports: monthly emissions and amended lines.
 
-Both are stored by month, and a batch rewrites only the months that it has lines for.
+A batch writes only its own totals or lines. With ``compact``, the table is rewritten in one piece
+after the stream has caught up, which speeds up later reads.
 """
 
 from __future__ import annotations
@@ -16,36 +17,39 @@ from wellspark.streaming.merged_table import MergedTable, months_of
 EMISSION_INPUTS = ("ProductionMonth", "ReportingFacilityID", "ActivityID", "ProductID", "Volume")
 
 
-def maintain_facility_emissions(stream: DataFrame, target: str) -> DataFrame:
+def maintain_facility_emissions(stream: DataFrame, target: str, compact: bool = False) -> DataFrame:
     """Add each batch's gas volumes to their facility-months, and return the stored table."""
-    table = MergedTable(target, build_facility_emissions(stream), by_month=True)
+    table = MergedTable(target, build_facility_emissions(stream), add_facility_emissions)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(build_facility_emissions(batch))
-        months = months_of(arrived)
-        table.apply(batch_id, lambda: add_facility_emissions(table.read(months), arrived))
+        if months_of(arrived):
+            table.apply(batch_id, arrived)
 
     # A batch function sees finished rows, so the scan must be narrowed here.
-    writer = stream.select(*EMISSION_INPUTS).writeStream.foreachBatch(merge)
+    writer = stream.select(*EMISSION_INPUTS).writeStream.foreachBatch(add)
     catch_up(stream.sparkSession, writer, target)
+    if compact:
+        table.compact()
     return table.read()
 
 
-def maintain_current_lines(stream: DataFrame, target: str) -> DataFrame:
+def maintain_current_lines(stream: DataFrame, target: str, compact: bool = False) -> DataFrame:
     """Keep the latest submission of every report line, and return the stored table.
 
     Lines without a facility have no key. They go to ``<target>/quarantine`` as filed.
     """
     lines = submissions(stream)
-    table = MergedTable(target, latest_submissions(lines), by_month=True)
+    table = MergedTable(target, latest_submissions(lines), latest_submissions)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)
         unkeyed = batch.where("facility_id IS NULL").select("unkeyed.*")
         unkeyed.write.parquet(f"{target}/quarantine/batch={batch_id}", mode="overwrite")
-        arrived = batch.where("facility_id IS NOT NULL").drop("unkeyed")
-        months = months_of(arrived)
-        table.apply(batch_id, lambda: latest_submissions(table.read(months).unionByName(arrived)))
+        if months_of(batch.where("facility_id IS NOT NULL")):
+            table.apply(batch_id, latest_submissions(batch))
 
-    catch_up(stream.sparkSession, lines.writeStream.foreachBatch(merge), target)
+    catch_up(stream.sparkSession, lines.writeStream.foreachBatch(add), target)
+    if compact:
+        table.compact()
     return table.read()

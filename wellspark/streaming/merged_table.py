@@ -1,7 +1,8 @@
-"""Merging batches into a plain Parquet table exactly once."""
+"""A Parquet table that takes in batches exactly once, at a cost that follows the batch."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from urllib.parse import quote
 
@@ -11,8 +12,7 @@ from pyspark.sql import functions as F
 from wellspark.functions.months import month_ordinal
 from wellspark.sources import files
 
-MONTH = "production_month"
-MARKER_PREFIX = "_batch-"
+SNAPSHOT = "snapshot"
 
 
 def months_of(rows: DataFrame) -> list[str]:
@@ -20,71 +20,62 @@ def months_of(rows: DataFrame) -> list[str]:
 
     A missing or malformed month raises ``ValueError``, before anything is stored under it.
     """
-    return sorted((row[0] for row in rows.select(MONTH).distinct().collect()), key=month_ordinal)
+    months = rows.select("production_month").distinct().collect()
+    return sorted((row[0] for row in months), key=month_ordinal)
 
 
 class MergedTable:
-    """The Parquet table ``<folder>/data``, changed by named batches from one writer at a time.
+    """The table in a folder, changed by named batches from one writer at a time.
 
-    Parquet has no transactions, so a batch's outcome is first written in full to ``staged``, then
-    copied over the table, then noted in ``applied``. Whichever step a run stops in, the next one
-    either finds the table untouched or repeats the copy, and no batch is merged twice.
-
-    A table stored ``by_month`` rewrites only the months that a merge returns rows for.
+    A batch's own rows are written once, to a new part in ``data``, and then noted in ``applied`` by
+    an empty file called ``<part>.batch-<name>``. Only noted parts are read, so wherever a run stops,
+    a batch counts fully or not at all. ``merge`` turns the rows of all parts into one row per key,
+    in the same columns, when the table is read or compacted.
     """
 
-    def __init__(self, folder: str, like: DataFrame, by_month: bool = False) -> None:
+    def __init__(
+        self, folder: str, like: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    ) -> None:
         self._spark = like.sparkSession
         self._schema = like.schema
-        self._by_month = by_month
-        self._data, self._staged, self._applied = (
-            f"{folder}/{name}" for name in ("data", "staged", "applied")
-        )
-
-    def read(self, months: list[str] | None = None) -> DataFrame:
-        """The stored rows, or those of some months. There are none before the first batch."""
-        if not files.exists(self._spark, self._data):
-            nothing = (F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema)
-            return self._spark.range(0).select(*nothing).limit(0)
-        rows = self._scan(self._data)
-        return rows if months is None else rows.where(F.col(MONTH).isin(months))
-
-    def apply(self, batch: int | str, merge: Callable[[], DataFrame]) -> bool:
-        """Store the rows that ``merge`` returns, unless the batch was applied before.
-
-        ``merge`` may read this table. Returns whether the batch was new.
-        """
-        marker = MARKER_PREFIX + quote(str(batch), safe="")
-        self._claim_folder()
-        self._publish_staged()
-        if files.exists(self._spark, f"{self._applied}/{marker}"):
-            return False
-        merge().write.parquet(self._staged, mode="overwrite")
-        files.touch(self._spark, f"{self._staged}/{marker}")
-        self._publish_staged()
-        return True
-
-    def _claim_folder(self) -> None:
-        if files.exists(self._spark, self._applied):
-            return
-        for folder in (self._data, self._staged):
-            if files.exists(self._spark, folder):
-                raise ValueError(f"{folder} already exists and belongs to something else")
+        self._merge = merge
+        self._data, self._applied = f"{folder}/data", f"{folder}/applied"
+
+    def read(self) -> DataFrame:
+        """The merged rows. There are none before the first batch."""
+        if parts := self._live_parts():
+            return self._merge(self._spark.read.schema(self._schema).parquet(*parts))
+        nothing = (F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema)
+        return self._spark.range(0).select(*nothing).limit(0)
+
+    def apply(self, batch: int | str, rows: DataFrame) -> bool:
+        """Add a batch's rows, unless it was applied before. Returns whether it was new."""
+        label = "batch-" + quote(str(batch), safe="")
+        is_new = all(noted != label for _, noted in self._notes())
+        if is_new:
+            self._add_part(rows, label)
+        return is_new
+
+    def compact(self) -> None:
+        """Store the merged rows as one part, after which the earlier ones are no longer read."""
+        if len(self._live_parts()) > 1:
+            self._add_part(self.read(), SNAPSHOT)
+
+    def _notes(self) -> list[list[str]]:
+        return [name.split(".", 1) for name in files.list_names(self._spark, self._applied)]
+
+    def _live_parts(self) -> list[str]:
+        parts = []
+        for part, label in self._notes():
+            if label == SNAPSHOT:
+                parts.clear()
+            parts.append(f"{self._data}/{part}")
+        return parts
+
+    def _add_part(self, rows: DataFrame, label: str) -> None:
+        if files.exists(self._spark, self._data) and not files.exists(self._spark, self._applied):
+            raise ValueError(f"{self._data} already exists and belongs to something else")
         files.make_folder(self._spark, self._applied)
-
-    def _scan(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(folder).select(*self._schema.names)
-
-    def _publish_staged(self) -> None:
-        for name in files.list_names(self._spark, self._staged):
-            receipt = f"{self._applied}/{name}"
-            if name.startswith(MARKER_PREFIX) and not files.exists(self._spark, receipt):
-                self._overwrite(self._scan(self._staged))
-                files.touch(self._spark, receipt)
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = rows.write
-        if self._by_month:
-            writer = rows.hint("rebalance", MONTH).write.partitionBy(MONTH)
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._data, mode="overwrite")
+        part = f"{len(self._notes()):09}-{uuid.uuid4().hex[:8]}"
+        rows.select(*self._schema.names).write.parquet(f"{self._data}/{part}")
+        files.touch(self._spark, f"{self._applied}/{part}.{label}")

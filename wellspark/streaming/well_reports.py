@@ -2,6 +2,7 @@
 
 Reports may come in any order and however late, so there is no watermark. What must be remembered
 lies in the stored tables rather than in streaming state, which would never stop growing.
+A batch writes only what it changes; ``compact`` then rewrites a table in one piece.
 """
 
 from __future__ import annotations
@@ -9,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.months import shift_month
+from wellspark.functions.months import month_number, month_text, shift_month
 from wellspark.functions.numeric import exact_sum
 from wellspark.operators import wells, yields
 from wellspark.operators.cleaning import clean_measures
+from wellspark.operators.emissions import FACILITY_MONTH
 from wellspark.operators.yields import DriftRules
 from wellspark.sources.schemas import NGL_MEASURES
 from wellspark.sources.workspace import checkpoint
@@ -44,50 +46,65 @@ def ingest_summary(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _alerts(recovery: DataFrame, rules: DriftRules) -> DataFrame:
-    return yields.yield_drift(recovery, rules).where("alert").select(*ALERT_COLUMNS)
+def _verdicts(recovery: DataFrame, rules: DriftRules, batch_id: int) -> DataFrame:
+    drifts = yields.yield_drift(recovery, rules).select(*ALERT_COLUMNS, "alert")
+    return drifts.withColumn("batch", F.lit(batch_id).cast("long"))
 
 
-def _revise_alerts(
-    alerts: DataFrame, recovery: DataFrame, changed: list[str], rules: DriftRules
+def _standing_alerts(verdicts: DataFrame) -> DataFrame:
+    """The facility-months whose latest verdict is an alert."""
+    latest = F.max(F.struct("batch", *verdicts.drop(*FACILITY_MONTH, "batch").columns))
+    by_month = verdicts.groupBy(*FACILITY_MONTH).agg(latest.alias("latest"))
+    return by_month.select(*FACILITY_MONTH, "latest.*").where("alert")
+
+
+def _revised_verdicts(
+    recovery: DataFrame, arrived: DataFrame, rules: DriftRules, batch_id: int
 ) -> DataFrame:
-    """Recompute the changed months and the later ones whose baseline includes them."""
-    month, last = F.col("production_month"), shift_month(changed[-1], rules.baseline_months)
-    affected = month.between(changed[0], last)
-    needed = month.between(shift_month(changed[0], -rules.baseline_months), last)
-    return alerts.where(~affected).union(_alerts(recovery.where(needed), rules).where(affected))
+    """Judge again each changed facility-month, and the later ones whose baseline includes it."""
+    month = month_number("production_month")
+    reach = F.transform(F.sequence(month, month + rules.baseline_months), month_text)
+    affected = arrived.select("facility_id", F.explode(reach).alias("production_month"))
+    changed = recovery.join(arrived, "facility_id", "left_semi")
+    return _verdicts(changed, rules, batch_id).join(affected, list(FACILITY_MONTH), "left_semi")
 
 
 def maintain_yield_alerts(
-    stream: DataFrame, target: str, rules: DriftRules = DriftRules()
+    stream: DataFrame, target: str, rules: DriftRules = DriftRules(), compact: bool = False
 ) -> DataFrame:
     """Raise, change and withdraw yield alerts after each batch, and return the stored alerts."""
     layout = yields.monthly_recovery(stream)
-    recovery = MergedTable(f"{target}/recovery", layout, by_month=True)
-    alerts = MergedTable(target, _alerts(layout, rules))
+    recovery = MergedTable(f"{target}/recovery", layout, yields.add_recovery)
+    alerts = MergedTable(target, _verdicts(layout, rules, 0), _standing_alerts)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         arrived = checkpoint(yields.monthly_recovery(batch))
         if months := months_of(arrived):
-            recovery.apply(batch_id, lambda: yields.add_recovery(recovery.read(months), arrived))
-            alerts.apply(
-                batch_id, lambda: _revise_alerts(alerts.read(), recovery.read(), months, rules)
-            )
+            recovery.apply(batch_id, arrived)
+            first = shift_month(months[0], -rules.baseline_months)
+            last = shift_month(months[-1], rules.baseline_months)
+            nearby = recovery.read().where(F.col("production_month").between(first, last))
+            alerts.apply(batch_id, _revised_verdicts(nearby, arrived, rules, batch_id))
 
     # A batch function sees finished rows, so the scan must be narrowed here.
-    writer = stream.select(*ALERT_INPUTS).writeStream.foreachBatch(merge)
+    writer = stream.select(*ALERT_INPUTS).writeStream.foreachBatch(add)
     catch_up(stream.sparkSession, writer, target)
-    return alerts.read()
+    if compact:
+        recovery.compact()
+        alerts.compact()
+    return alerts.read().select(*ALERT_COLUMNS)
 
 
 def merge_well_delivery(
-    reports: DataFrame, delivery: str, field_codes: DataFrame, target: str
+    reports: DataFrame, delivery: str, field_codes: DataFrame, target: str, compact: bool = False
 ) -> DataFrame:
     """Merge one named delivery of reports into the stored well table, and return that table.
 
     Earlier reports are not read again, and a name that was merged before is skipped.
     """
     arrived = wells.summarize_wells(reports, field_codes)
-    table = MergedTable(target, arrived)
-    table.apply(delivery, lambda: wells.merge_summaries(table.read(), arrived, field_codes))
+    table = MergedTable(target, arrived, lambda parts: wells.merge_summaries(parts, field_codes))
+    table.apply(delivery, arrived)
+    if compact:
+        table.compact()
     return table.read().select(*wells.WELL_COLUMNS)
