@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,7 @@ from wellspark.plans import dashboard, emissions, refresh, scoring, sql, tables
 from wellspark.sources import files
 from wellspark.sources.catalog import TargetSchema
 from wellspark.sources.reader import load_table
-from wellspark.sources.schemas import SOURCE_TABLES, SourceError
+from wellspark.sources.schemas import READY_MADE_SCHEMAS, SOURCE_TABLES, SourceError
 from wellspark.sources.workspace import shared_folder
 
 
@@ -83,6 +84,64 @@ def test_publishing_writes_over_what_a_stopped_run_left_but_not_over_other_files
     assert target.read("numbers").count() == 2
 
 
+@pytest.mark.parametrize("partition_by", [None, "month"])
+def test_a_failed_publish_leaves_the_last_version_readable(spark, partition_by):
+    target = TargetSchema(spark)
+
+    def publish(value, *more):
+        rows = spark.range(0, 4, 1, 2).selectExpr(f"{value} AS n", "'2025-01' AS month", *more)
+        return target.publish("numbers", rows, partition_by)
+
+    def by_name_and_by_folder():
+        sources = (target.name, target.location)
+        return [values(load_table(spark, source, "numbers"), "n") for source in sources]
+
+    failing = "IF(id = 3, raise_error('simulated crash'), -id)"
+    with pytest.raises(Exception, match="simulated crash"):
+        publish(failing)
+    assert target.find("numbers") is None
+
+    publish("id")
+    with pytest.raises(Exception, match="simulated crash"):
+        publish(failing)
+    assert by_name_and_by_folder() == [[0, 1, 2, 3]] * 2
+
+    publish("id + 10")
+    assert by_name_and_by_folder() == [[10, 11, 12, 13]] * 2
+    assert values(publish("id", "'new' AS added"), "added") == ["new"] * 4
+
+
+def test_publishing_never_drops_a_managed_table(spark):
+    target = TargetSchema(spark)
+    spark.range(2).write.saveAsTable(f"{target.name}.theirs")
+    with pytest.raises(ValueError, match="managed table"):
+        target.publish("theirs", spark.range(3))
+    assert target.read("theirs").count() == 2
+
+
+@pytest.mark.parametrize("name", READY_MADE_SCHEMAS)
+def test_a_missing_or_mistyped_column_of_a_ready_made_table_is_named(spark, tmp_path, name):
+    path, column = tmp_path / f"{name}.parquet", READY_MADE_SCHEMAS[name].names[-1]
+    write_file(path, name, [])
+    flags = pa.array([], pa.bool_())
+    lacking = pq.read_table(path).append_column("extra", flags).drop_columns(column)
+    for stored, fault in ((lacking, "missing"), (lacking.append_column(column, flags), "boolean")):
+        pq.write_table(stored, path)
+        with pytest.raises(SourceError, match=f"{name}: column {column} is {fault}"):
+            load_table(spark, str(tmp_path), name)
+
+
+def test_eight_tables_are_ingested_and_scored_without_rebuilding(spark, small_source, tmp_path):
+    names = [*scoring.REPORT_TABLES, *READY_MADE_SCHEMAS, "field_codes", "market_prices"]
+    tables.build_operators(spark, small_source).write.parquet(str(tmp_path / "operators"))
+    for name in set(names) - {"operators"}:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_source}/{name}.parquet")
+
+    assert tables.ingest_tables(spark, str(tmp_path), "vendor", names).count() == 8
+    expected = run_sql(small_source, sql.statement("score_stored_tables"))
+    assert_same_rows(scoring.score_stored_tables(spark, "vendor", "vendor"), expected)
+
+
 def test_scratch_data_goes_to_the_shared_folder_which_a_cluster_must_name(spark):
     assert spark.conf.get("spark.checkpoint.dir") in TargetSchema(spark).location
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -107,7 +166,7 @@ def test_a_stopped_rebuild_ends_like_an_unbroken_one(spark, small_source, monkey
     assert_same_rows(summary, run_sql(small_source, sql.statement("rebuild_from_reports")))
     assert_same_rows(spark.table("rebuilt.gold_deal_screener"), gold)
     top_deals = run_sql(small_source, sql.statement("top_deals"))
-    assert_same_rows(dashboard.top_deals(spark, "rebuilt"), top_deals)
+    assert_same_rows(dashboard.top_deals(spark, "rebuilt", published=True), top_deals)
 
     tables.ingest_tables(spark, small_source, "rebuilt", ["ngl_volumes"])
     assert_same_rows(scoring.score_stored_tables(spark, "rebuilt", "rebuilt"), gold)
@@ -167,6 +226,57 @@ def test_monthly_refreshes_build_on_each_other_and_can_be_repeated(spark, small_
     assert_same_rows(spark.table("monthly.gold_deal_screener"), gold)
 
 
+def test_a_refresh_takes_in_late_reports_and_rewrites_only_their_months(
+    spark, small_source, tmp_path
+):
+    def refreshed(source, month, **options):
+        changes = refresh.screener_monthly_refresh(spark, source, month, "late", **options)
+        return values(changes, *changes.columns)
+
+    def stored_files():
+        stored = (spark.table(f"late.{name}_by_month") for name in scoring.REPORT_TABLES)
+        return {file for table in stored for file in table.inputFiles()}
+
+    november = months_of(small_source, tmp_path / "november", "", "2025-12")
+    for name, late_month in zip(scoring.REPORT_TABLES, ("2024-03", "2025-09")):
+        rows = pq.read_table(f"{november}/{name}.parquet").to_pylist()
+        on_time = [row for n, row in enumerate(rows) if row["ProductionMonth"] != late_month or n % 5]
+        next(row for row in on_time if row["ProductionMonth"] == "2025-02")["OperatorName"] = "Typo"
+        write_file(tmp_path / "november" / f"{name}.parquet", name, on_time)
+    refreshed(november, "2025-11")
+    before = stored_files()
+
+    changes = refreshed(small_source, "2025-12")
+
+    gold = run_sql(small_source, sql.statement("deal_screener"))
+    assert_same_rows(spark.table("late.gold_deal_screener"), gold)
+    after = stored_files()
+    rewritten = sorted(file.split("ProductionMonth=")[1][:7] for file in before - after)
+    assert rewritten == ["2024-03", "2025-02", "2025-02", "2025-09"]
+    assert refreshed(small_source, "2025-12") == changes and stored_files() == after
+    with pytest.raises(ValueError, match="fewer .* rows than are stored"):
+        refreshed(november, "2025-12")
+    assert stored_files() == after
+    assert refreshed(november, "2025-12", allow_withdrawals=True) != changes
+
+
+def test_reports_follow_newer_data_unless_the_published_scores_are_asked_for(
+    spark, small_source, tmp_path
+):
+    def best(scores):
+        return values(scores.orderBy(scores.deal_score.desc(), "well_id").limit(10), *key)
+
+    key = ("well_id", "deal_score")
+    september = months_of(small_source, tmp_path / "september", "", "2025-10")
+    tables.ingest_tables(spark, september, "aging", scoring.SCORING_TABLES)
+    old = best(scoring.deal_screener(spark, "aging", "aging"))
+    tables.ingest_tables(spark, small_source, "aging", scoring.REPORT_TABLES)
+
+    new = best(scoring.deal_score_breakdown(spark, "aging"))
+    assert values(dashboard.top_deals(spark, "aging"), *key) == new != old
+    assert values(dashboard.top_deals(spark, "aging", published=True), *key) == old
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, small_source, tmp_path):
     output = str(tmp_path / "result")
     options = ["--size-bucket", "Micro (<30)", "--min-score", "10", "--top-n", "3"]

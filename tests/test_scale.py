@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wellspark.operators import cleaning, joins, ranking
+from wellspark.operators.scoring import RANKED_METRICS
 from wellspark.plans import emissions, production, quality, royalties, scoring, screening, tables
 from wellspark.session import SETTINGS
 from wellspark.sources.reader import load_table
@@ -83,6 +84,27 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_source, plan):
     assert re.search(r"ReadSchema: struct<(.*)>", recent).group(1).count(":") == 6
 
 
+def test_well_reports_collapse_in_a_hash_aggregate_before_any_sort(spark, small_source, plan):
+    above_scan = plan(tables.build_wells(spark, small_source)).partition("ngl_volumes")[0]
+    assert re.findall(r"\w+Aggregate|Sort|Exchange", above_scan)[-1] == "HashAggregate"
+
+
+def test_the_rank_pass_reads_only_its_columns_of_the_wells(spark, small_source, plan, monkeypatch):
+    passes = []
+
+    def recording(places):
+        passes.append(plan(places))
+        return joins.broadcast_if_small(places)
+
+    monkeypatch.setattr(ranking, "broadcast_if_small", recording)
+    scoring.scored_wells(spark, small_source)
+    scans = re.findall(r"/wells-.*ReadSchema: struct<(.*)>", passes[0])
+    assert {name for scan in scans for name in re.findall(r"(\w+):", scan)} == {
+        *RANKED_METRICS.values(),
+        *("facility_id", "operator_baid", "formation", "recent_months", "recent_boe"),
+    }
+
+
 def test_a_report_without_emissions_does_not_compute_them(spark, small_source, plan):
     scored = scoring.scored_wells(spark, small_source)
     assert "volumetrics" in plan(scored)

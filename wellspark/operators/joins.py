@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wellspark.sources.workspace import checkpoint
@@ -26,17 +26,18 @@ def splittable(dimension: DataFrame, key: str) -> DataFrame:
 
 
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
-    """Compute a flat table once, measure it, and broadcast it only if it is within the limit.
+    """Compute a flat table once, measuring it, and broadcast it only if it is within the limit.
 
     Knowing the size in advance spares the large side a shuffle. Beyond the limit the table is
     joined through a shuffle of its own, in which adaptive execution splits hot keys.
     """
-    stored = checkpoint(dimension)
-    texts = [f"coalesce(octet_length(`{c}`), 0)" for c, kind in stored.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(stored.columns)}L", *texts])
-    size = stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
+    kinds = dimension.dtypes
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in kinds if kind == "string"]
+    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(kinds)}L", *texts])
+    written = Observation()
+    stored = checkpoint(dimension.observe(written, F.expr(f"sum({row_bytes}) AS size")))
     limit = stored.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return F.broadcast(stored) if size <= int(limit) else stored
+    return F.broadcast(stored) if (written.get["size"] or 0) <= int(limit) else stored
 
 
 def join_null_safe(

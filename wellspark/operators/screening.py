@@ -59,6 +59,8 @@ class PaybackTerms:
     price_per_flowing_boe: float = 50_000.0
     max_years: float = 3.0
     operator_wells_below: int = 50
+    gas_oil_ratio_below: float = GAS_WELL_RATIO
+    trend_below: float = DECLINING_BELOW
 
 
 def best_first() -> list[Column]:
@@ -163,25 +165,31 @@ def saved_screen_shortlists(scored: DataFrame, saved_screens: DataFrame) -> Data
     )
 
 
-def payback_screen(scored: DataFrame, terms: PaybackTerms = PaybackTerms()) -> DataFrame:
-    """Price every well, and flag small operators' declining oil wells that pay back in time."""
+def with_payback(scored: DataFrame, terms: PaybackTerms = PaybackTerms()) -> DataFrame:
+    """Add each well's price, cash flow, payback time and gas-oil ratio, and if it ``is_target``."""
     rate = F.col("recent_boe_per_day")
     cost = rate * terms.price_per_flowing_boe
     cash_flow = rate * 365 * F.col("netback_cad_per_boe")
     years = positive_ratio(cost, cash_flow)
     gas_per_oil = positive_ratio(or_zero("recent_gas_e3m3"), "recent_oil_m3")
     is_target = (
-        (gas_per_oil < GAS_WELL_RATIO)
-        & (F.col("production_trend_pct") < DECLINING_BELOW)
+        (denoise(gas_per_oil) < terms.gas_oil_ratio_below)
+        & (F.col("production_trend_pct") < terms.trend_below)
         & (F.col("operator_well_count") < terms.operator_wells_below)
         & (denoise(years) <= terms.max_years)
     )
-    return scored.select(
-        "well_id",
-        "formation",
-        cost.alias("acquisition_cost"),
-        cash_flow.alias("annual_cash_flow"),
-        years.alias("payback_years"),
-        gas_per_oil.alias("gas_oil_ratio"),
-        is_target.eqNullSafe(True).alias("is_target"),
+    return scored.withColumns(
+        {
+            "acquisition_cost": cost,
+            "annual_cash_flow": cash_flow,
+            "payback_years": years,
+            "gas_oil_ratio": gas_per_oil,
+            "is_target": is_target.eqNullSafe(True),
+        }
     )
+
+
+def payback_screen(scored: DataFrame, terms: PaybackTerms = PaybackTerms()) -> DataFrame:
+    """Price every well, and flag small operators' declining oil wells that pay back in time."""
+    priced = with_payback(scored, terms)
+    return priced.select("well_id", "formation", *priced.drop(*scored.columns).columns)

@@ -1,4 +1,7 @@
-"""The datasets of the dashboard and the map."""
+"""The datasets of the dashboard and the map.
+
+Each job scores the reports afresh, or with ``published`` reads the source's stored scored table.
+"""
 
 from __future__ import annotations
 
@@ -8,41 +11,45 @@ from wellspark.operators import dashboard
 from wellspark.plans.scoring import scored_wells
 
 
-def summary_kpis(spark: SparkSession, source: str) -> DataFrame:
+def summary_kpis(spark: SparkSession, source: str, published: bool = False) -> DataFrame:
     """How many wells and operators were screened, and their mean score."""
-    return dashboard.summary_kpis(scored_wells(spark, source))
+    return dashboard.summary_kpis(scored_wells(spark, source, published))
 
 
-def top_deals(spark: SparkSession, source: str, n: int = 10) -> DataFrame:
+def top_deals(spark: SparkSession, source: str, n: int = 10, published: bool = False) -> DataFrame:
     """The best acquisition targets."""
-    return dashboard.top_deals(scored_wells(spark, source), n)
+    return dashboard.top_deals(scored_wells(spark, source, published), n)
 
 
-def top_wells(spark: SparkSession, source: str, n: int = 30) -> DataFrame:
+def top_wells(spark: SparkSession, source: str, n: int = 30, published: bool = False) -> DataFrame:
     """The best wells, with liquids and trend as whole percentages."""
-    return dashboard.top_wells(scored_wells(spark, source), n)
+    return dashboard.top_wells(scored_wells(spark, source, published), n)
 
 
-def top_operators(spark: SparkSession, source: str, n: int = 15) -> DataFrame:
+def top_operators(
+    spark: SparkSession, source: str, n: int = 15, published: bool = False
+) -> DataFrame:
     """The small operators whose wells score best."""
-    return dashboard.top_operators(scored_wells(spark, source), n=n)
+    return dashboard.top_operators(scored_wells(spark, source, published), n=n)
 
 
-def top_formations(spark: SparkSession, source: str, n: int = 12) -> DataFrame:
+def top_formations(
+    spark: SparkSession, source: str, n: int = 12, published: bool = False
+) -> DataFrame:
     """The formations whose wells score best."""
-    return dashboard.top_formations(scored_wells(spark, source), n)
+    return dashboard.top_formations(scored_wells(spark, source, published), n)
 
 
-def operator_scores_by_play(spark: SparkSession, source: str) -> DataFrame:
+def operator_scores_by_play(spark: SparkSession, source: str, published: bool = False) -> DataFrame:
     """Operators in order of mean score, within each region and within each formation."""
-    return dashboard.operator_scores_by_play(scored_wells(spark, source))
+    return dashboard.operator_scores_by_play(scored_wells(spark, source, published))
 
 
-def facet_values(spark: SparkSession, source: str) -> DataFrame:
+def facet_values(spark: SparkSession, source: str, published: bool = False) -> DataFrame:
     """The choices to offer for the formation, region and operator size filters."""
-    return dashboard.facet_values(scored_wells(spark, source))
+    return dashboard.facet_values(scored_wells(spark, source, published))
 
 
-def map_features(spark: SparkSession, source: str) -> DataFrame:
+def map_features(spark: SparkSession, source: str, published: bool = False) -> DataFrame:
     """A map marker for every scored well: position, radius, colour and labels."""
-    return dashboard.map_features(scored_wells(spark, source))
+    return dashboard.map_features(scored_wells(spark, source, published))

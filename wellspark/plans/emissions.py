@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspark.operators import emissions
+from wellspark.operators import emissions, market
 from wellspark.operators.facilities import build_facilities, facility_attributes, geocode_facilities
 from wellspark.plans.tables import build_operators
 from wellspark.sources.catalog import TargetSchema
-from wellspark.sources.reader import load_table
+from wellspark.sources.reader import load_table, load_tables
 
 
 def _with_owners(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
@@ -57,6 +57,15 @@ def operator_emissions_scorecard(
     return target.publish("operator_emissions_scorecard", scorecard)
 
 
+def facility_month_economics(
+    spark: SparkSession, source: str, schema: str | None = None
+) -> DataFrame:
+    """Publish each facility's monthly volumes, revenue and netback, and the value of gas lost."""
+    tables = load_tables(spark, source, "volumetrics", "market_prices")
+    economics = market.facility_month_economics(*tables)
+    return TargetSchema(spark, schema).publish("facility_month_economics", economics)
+
+
 def operator_emissions_trend(spark: SparkSession, source: str) -> DataFrame:
     """Each operator's flare and vent intensity, month over month."""
     return emissions.operator_emissions_trend(*_with_owners(spark, source))

@@ -14,7 +14,7 @@ from wellspark.operators.metrics import Economics, Windows
 from wellspark.operators.scoring import RANKED_METRICS, WEIGHTINGS, ScoringRules, Weights
 from wellspark.session import concurrently
 from wellspark.sources.catalog import TargetSchema
-from wellspark.sources.reader import find_table, load_table, load_tables
+from wellspark.sources.reader import load_table, load_tables
 from wellspark.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -42,7 +42,8 @@ def _candidates(inputs: Mapping[str, DataFrame], rules: ScoringRules) -> DataFra
     return scoring.candidate_wells(*_wells_and_facilities(inputs, rules), rules)
 
 
-def _scores(inputs: Mapping[str, DataFrame], rules: ScoringRules) -> DataFrame:
+def score_parts(inputs: Mapping[str, DataFrame], rules: ScoringRules) -> DataFrame:
+    """The eligible wells of ``scoring_inputs`` with their scores, ranks and motivation."""
     return scoring.deal_score(_candidates(inputs, rules), rules)
 
 
@@ -54,7 +55,7 @@ def score_reports(inputs: Mapping[str, DataFrame], rules: ScoringRules) -> DataF
     """The whole scored table from ``scoring_inputs``, with emissions computed alongside."""
     scores, intensity = concurrently(
         inputs["volumetrics"].sparkSession,
-        lambda: _scores(inputs, rules),
+        lambda: score_parts(inputs, rules),
         lambda: checkpoint(_intensity(inputs)),
     )
     return scoring.scored_table(scores, intensity)
@@ -82,14 +83,15 @@ def eligibility_funnel(
     return scoring.eligibility_funnel(wells, facilities, rules)
 
 
-def scored_wells(spark: SparkSession, source: str) -> DataFrame:
-    """The scored table that reports start from: as published in the source, or else computed."""
-    published = find_table(spark, source, SCORED_TABLE)
-    if published is not None:
-        logger.info("Reading %s as last published in %s", SCORED_TABLE, source)
-        return published
+def scored_wells(spark: SparkSession, source: str, published: bool = False) -> DataFrame:
+    """The scored table that reports start from, computed from the reports without storing it.
+
+    With ``published`` it is read as last published in the source instead, however old that is.
+    """
+    if published:
+        return load_table(spark, source, SCORED_TABLE)
     inputs = scoring_inputs(spark, source)
-    return scoring.scored_table(_scores(inputs, ScoringRules()), _intensity(inputs))
+    return scoring.scored_table(score_parts(inputs, ScoringRules()), _intensity(inputs))
 
 
 def deal_screener(
@@ -154,7 +156,7 @@ def deal_score_breakdown(
     spark: SparkSession, source: str, rules: ScoringRules = ScoringRules()
 ) -> DataFrame:
     """Every score with its parts: the three ranks and the seller's motivation."""
-    return _scores(scoring_inputs(spark, source), rules).select(
+    return score_parts(scoring_inputs(spark, source), rules).select(
         "well_id", *RANKED_METRICS, "declining", "seller_motivation", "deal_score"
     )
 

@@ -1,10 +1,14 @@
-"""What a buyer asks of the scored table: shortlists, exports, prices and packages."""
+"""What a buyer asks of the scored table: shortlists, exports, prices and packages.
+
+Each job scores the reports afresh, or with ``published`` reads the source's stored scored table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wellspark.operators import packages, screening
+from wellspark.operators import market, packages, screening
+from wellspark.operators.market import BuyerLimits
 from wellspark.operators.screening import Criteria, PaybackTerms
 from wellspark.plans.scoring import scored_wells
 from wellspark.sources.csv_file import read_csv_file, write_csv_file
@@ -17,67 +21,94 @@ EXPORT_SCHEMA = """
 """
 
 
-def serving_view(spark: SparkSession, source: str) -> DataFrame:
+def serving_view(spark: SparkSession, source: str, published: bool = False) -> DataFrame:
     """All scored wells, in the columns that a screening client shows."""
-    return screening.serving_view(scored_wells(spark, source))
+    return screening.serving_view(scored_wells(spark, source, published))
 
 
-def screen(spark: SparkSession, source: str, criteria: Criteria = Criteria()) -> DataFrame:
+def screen(
+    spark: SparkSession, source: str, criteria: Criteria = Criteria(), published: bool = False
+) -> DataFrame:
     """All wells that meet a buyer's criteria, unranked and however many."""
-    return screening.screen(serving_view(spark, source), criteria)
+    return screening.screen(serving_view(spark, source, published), criteria)
 
 
-def shortlist(spark: SparkSession, source: str, criteria: Criteria = Criteria()) -> DataFrame:
+def shortlist(
+    spark: SparkSession, source: str, criteria: Criteria = Criteria(), published: bool = False
+) -> DataFrame:
     """The best-scoring wells that meet a buyer's criteria."""
-    return screening.shortlist(scored_wells(spark, source), criteria)
+    return screening.shortlist(scored_wells(spark, source, published), criteria)
 
 
-def shortlist_kpis(spark: SparkSession, source: str, criteria: Criteria = Criteria()) -> DataFrame:
+def shortlist_kpis(
+    spark: SparkSession, source: str, criteria: Criteria = Criteria(), published: bool = False
+) -> DataFrame:
     """The shortlist's size, operators, mean score, total rate and map centre."""
-    return screening.shortlist_kpis(shortlist(spark, source, criteria))
+    return screening.shortlist_kpis(shortlist(spark, source, criteria, published))
 
 
 def shortlist_centroid(
-    spark: SparkSession, source: str, criteria: Criteria = Criteria()
+    spark: SparkSession, source: str, criteria: Criteria = Criteria(), published: bool = False
 ) -> DataFrame:
     """Where to centre the map of the shortlist."""
-    return screening.shortlist_centroid(shortlist(spark, source, criteria))
+    return screening.shortlist_centroid(shortlist(spark, source, criteria, published))
 
 
 def export_shortlist(
-    spark: SparkSession, source: str, path: str | None = None, criteria: Criteria = Criteria()
+    spark: SparkSession,
+    source: str,
+    path: str | None = None,
+    criteria: Criteria = Criteria(),
+    published: bool = False,
 ) -> DataFrame:
     """Write the shortlist to one CSV file, replacing an earlier one, and return it as read back.
 
     Without a ``path`` the file goes to the shared folder.
     """
     path = path or f"{new_folder(spark, 'export')}/shortlist.csv"
-    write_csv_file(screening.shortlist_display(shortlist(spark, source, criteria)), path)
+    wells = shortlist(spark, source, criteria, published)
+    write_csv_file(screening.shortlist_display(wells), path)
     return read_csv_file(spark, path, EXPORT_SCHEMA).withColumnRenamed("BOE/day", "boe_per_day")
 
 
 def screen_pages(
-    spark: SparkSession, source: str, criteria: Criteria = Criteria(), page_size: int = 100
+    spark: SparkSession,
+    source: str,
+    criteria: Criteria = Criteria(),
+    page_size: int = 100,
+    published: bool = False,
 ) -> DataFrame:
     """All wells that meet the criteria, numbered and cut into pages."""
-    return screening.screen_pages(scored_wells(spark, source), criteria, page_size)
+    return screening.screen_pages(scored_wells(spark, source, published), criteria, page_size)
 
 
-def saved_screen_shortlists(spark: SparkSession, source: str) -> DataFrame:
+def saved_screen_shortlists(spark: SparkSession, source: str, published: bool = False) -> DataFrame:
     """The shortlist of every saved screen, in one run."""
     saved_screens = load_table(spark, source, "saved_screens")
-    return screening.saved_screen_shortlists(scored_wells(spark, source), saved_screens)
+    return screening.saved_screen_shortlists(scored_wells(spark, source, published), saved_screens)
 
 
 def payback_screen(
-    spark: SparkSession, source: str, terms: PaybackTerms = PaybackTerms()
+    spark: SparkSession, source: str, terms: PaybackTerms = PaybackTerms(), published: bool = False
 ) -> DataFrame:
     """Every scored well's price, cash flow and payback time, and whether it is worth a bid."""
-    return screening.payback_screen(scored_wells(spark, source), terms)
+    return screening.payback_screen(scored_wells(spark, source, published), terms)
+
+
+def market_price_screen(
+    spark: SparkSession, source: str, limits: BuyerLimits = BuyerLimits(), published: bool = False
+) -> DataFrame:
+    """The wells within a buyer's limits at the latest market prices, quickest payback first."""
+    prices = load_table(spark, source, "market_prices")
+    return market.market_price_screen(scored_wells(spark, source, published), prices, limits)
 
 
 def asset_packages(
-    spark: SparkSession, source: str, radius_km: float = 10.0, min_wells: int = 8
+    spark: SparkSession,
+    source: str,
+    radius_km: float = 10.0,
+    min_wells: int = 8,
+    published: bool = False,
 ) -> DataFrame:
     """Each seller's scored wells, grouped into packages that lie close enough to buy together."""
-    return packages.asset_packages(scored_wells(spark, source), radius_km, min_wells)
+    return packages.asset_packages(scored_wells(spark, source, published), radius_km, min_wells)
