@@ -6,12 +6,16 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tests.builders import by_key, frame, report, reports, series, values
-from tests.compare import run_sql
-from wellspark.operators import analogs, decline
+from tests.builders import by_key, frame, report, reports, scored, series, values
+from tests.compare import assert_same_rows, run_sql
+from wellspark.operators import analogs, decline, scoring
+from wellspark.operators.decline import ReserveRules
 from wellspark.plans import decline as plans
 from wellspark.plans import sql
+from wellspark.plans.scoring import SCORING_TABLES
+from wellspark.plans.tables import ingest_tables
 
+FITS = "well_id string, qi double, di double, b double, last_index int, last_month string"
 FINGERPRINTS = "well_id string, formation string, fingerprint array<double>"
 
 
@@ -90,23 +94,75 @@ def test_arps_fits_of_reported_wells_are_stored(spark, small_source):
 
 def test_reserves_equal_the_curve_added_up_in_small_steps(spark):
     curves = [
-        (f"{qi} {di} {b}", qi, di, b, 10)
+        (f"{qi} {di} {b}", qi, di, b, 10, "2025-10")
         for qi in (0.5, 300)
         for di in (0, 0.002, 0.1)
         for b in (0, 1e-7, 0.5, 1, 2)
     ]
-    fits = frame(spark, "well_id string, qi double, di double, b double, last_index int", curves)
-    found = by_key(decline.remaining_reserves(fits, economic_limit=2, max_years=20))
+    rules = ReserveRules(economic_limit=2, terminal_decline=0.06)
+    found = by_key(decline.remaining_reserves(frame(spark, FITS, curves), "2025-12", rules))
 
     step = 0.001
-    months = np.arange(10 + step / 2, 10 + 240, step)
-    for well, qi, di, b, _ in curves:
-        rates = qi * np.exp(log_curve(months, di, b))
+    months = np.arange(12 + step / 2, 12 + 1000, step)
+    for well, qi, di, b, *_ in curves:
+        falls = step * np.maximum(di / (1 + b * di * months), -math.log(0.94) / 12)
+        rates = qi * np.exp(log_curve(12, di, b) - falls.cumsum() + falls / 2)
         paying = rates[rates > 2]
+        assert len(paying) < len(rates)
         assert found[well].remaining_months == pytest.approx(len(paying) * step, abs=step)
         assert found[well].remaining_boe == pytest.approx(paying.sum() * step * 30.4, rel=1e-5)
 
 
+def test_a_flat_well_ends_at_the_limit_and_an_idle_one_has_no_reserves(spark):
+    """At half the rate each year, 8 BOE a day take three years to fall to 1."""
+    rates = {"flat": [8] * 12, "late": [8] * 10, "idle": [8] * 9, "trickle": [0.5] * 12}
+    fits = decline.arps_decline_fit(series(spark, rates))
+    found = decline.remaining_reserves(fits, rules=ReserveRules(terminal_decline=0.5))
+    left = map(pytest.approx, (8, 36, 7 * 30.4 * 12 / math.log(2)))
+    flat = ("2025-01", "producing", *left)
+    assert values(found, *found.drop("monthly_decline").columns) == [
+        ("flat", *flat),
+        ("idle", "2025-01", "idle", 0, 0, 0),
+        ("late", *flat),
+        ("trickle", "2025-01", "uneconomic", pytest.approx(0.5), 0, 0),
+    ]
+    with pytest.raises(ValueError, match="fitted up to 2025-01"):
+        decline.remaining_reserves(fits, "2024-12")
+
+
+def test_reserves_from_stored_fits_equal_those_from_the_reports(spark, small_source):
+    plans.arps_decline_fit(spark, small_source, "reserves")
+    stored = plans.remaining_reserves(spark, "reserves", published=True)
+    assert_same_rows(stored, plans.remaining_reserves(spark, small_source))
+
+
+def test_scores_judge_decline_by_the_last_year_of_the_curve(spark):
+    fits = [
+        ("fading", 9.0, math.log(2) / 12, 0.0, 5, "2025-12"),
+        ("levelled", 9.0, 0.5, 1.0, 118, "2025-12"),
+        ("young", 9.0, 0.25, 1.0, 7, "2025-12"),
+        ("unscored", 9.0, 0.25, 1.0, 7, "2025-12"),
+    ]
+    trends = {"fading": None, "levelled": -0.5, "young": -0.2, "unfitted": -0.3, "unknown": None}
+    alike = dict.fromkeys(scoring.RANKED_METRICS.values(), 1.0) | {"operator_well_count": 5}
+    wells = scored(spark, *(alike | {"well_id": w, "production_trend_pct": t} for w, t in trends.items()))
+    found = scoring.decline_aware_scores(scoring.deal_score(wells), frame(spark, FITS, fits))
+    assert values(found, "well_id", "uses_proxy", *found.columns[-4:]) == [
+        ("fading", False, -0.5, 1.0, 16.3, 25.0),
+        ("levelled", False, -0.1, 0.65, 25.0, 16.3),
+        ("unfitted", True, -0.3, 1.0, 25.0, 25.0),
+        ("unknown", True, None, 0.65, 16.3, 16.3),
+        ("young", False, -0.75, 1.0, 25.0, 25.0),
+    ]
+
+
+def test_scores_from_published_fits_do_not_fit_again(spark, small_source, monkeypatch):
+    ingest_tables(spark, small_source, "fitted", SCORING_TABLES)
+    first = plans.decline_aware_scores(spark, "fitted", "fitted")
+    monkeypatch.delattr(decline, "arps_decline_fit")
+    assert_same_rows(plans.decline_aware_scores(spark, "fitted", published=True), first)
+
+
 def recall(found, wells):
     """Check each well's list against all pairs, and return the share of true neighbours in them."""
     lists = defaultdict(dict)

@@ -94,31 +94,75 @@ def test_a_well_that_always_reports_twice_is_forecast_to_owe_twice(spark):
     assert values(found, "forecast_royalty", "actual_royalty") == [(0, 0), *[(1500, 1500)] * 2]
 
 
-def test_formation_bands_cover_most_held_out_months(spark, medium_source):
+def test_formation_forecasts_rival_the_last_month_and_their_bands_cover(spark, medium_source):
     found = plans.formation_production_forecast(spark, medium_source, cutoff="2025-07", horizon=6)
-    totals = """
+    statement = """
         SELECT formation, production_month, 30.4 * sum(boe_per_day) AS actual
         FROM well_boe_series JOIN classify_formations USING (well_id) GROUP BY ALL
     """
-    rows = found.toPandas().merge(run_sql(medium_source, sql.with_definitions(totals)).to_pandas())
+    totals = run_sql(medium_source, sql.with_definitions(statement)).to_pandas()
+    rows = found.toPandas().merge(totals)
+    june = totals[totals.production_month == "2025-06"].set_index("formation").actual
+    rows["last"] = rows.formation.map(june).fillna(0)
 
     assert sorted(set(rows.production_month)) == HELD_OUT
     assert rows.actual.between(rows.low_boe, rows.high_boe).mean() > 0.7
     assert (rows.forecast_boe - rows.actual).abs().sum() < 0.25 * rows.actual.sum()
+    # The sample's totals wander without a trend, which is where the last month is hardest to beat.
+    assert error_ratio(rows, "forecast_boe", "last", "actual") < 1.1
 
 
-def test_a_formation_forecast_ignores_a_month_of_stray_reports(spark):
-    steady = [("Shale", shift_month("2025-01", n), 100, 1000 * 0.99**n) for n in range(12)]
-    others = [("Shale", "2026-01", 1, 5.0), ("New", "2025-12", 1, 50.0)]
-    totals = frame(spark, TOTALS, steady + others)
-    found = formation_outlook.formation_production_forecast(totals, horizon=24)
+def outlook(spark, origin=None, **wells):
+    """The forecasts for formations with some wells in each month from 2024-01, of 10 BOE each."""
+    totals = [
+        (formation, shift_month("2024-01", month), count, 10.0 * count)
+        for formation, counts in wells.items()
+        for month, count in enumerate(counts)
+        if count
+    ]
+    found = formation_outlook.formation_production_forecast(frame(spark, TOTALS, totals), 24, origin)
     rows = by_key(found, "formation", "months_ahead")
+    assert len(rows) == 24 * len(wells)
+    assert all(0 <= row.low_boe <= row.forecast_boe < row.high_boe for row in rows.values())
+    return rows
+
+
+def test_a_formation_forecast_follows_a_lasting_fall(spark):
+    rows = outlook(spark, Shale=[100] * 18 + [40] * 6)
+    assert rows["Shale", 1].production_month == "2026-01" and rows["Shale", 1].history_months == 24
+    assert all(row.forecast_boe == pytest.approx(400, rel=0.06) for row in rows.values())
+    assert all(row.low_boe < 400 < row.high_boe for row in rows.values())
+
+
+def test_a_formation_forecast_beats_the_last_month_in_a_steady_decline(spark):
+    boe = [1000 * 0.95**month for month in range(24)]
+    past = [("Shale", shift_month("2024-01", month), 100, boe[month]) for month in range(18)]
+    found = formation_outlook.formation_production_forecast(frame(spark, TOTALS, past), horizon=6)
+    rows = found.orderBy("months_ahead").toPandas().assign(last=boe[17], actual=boe[18:])
+    assert error_ratio(rows, "forecast_boe", "last", "actual") < 0.7
 
-    assert len(rows) == 48 and rows["Shale", 24].production_month == "2027-12"
-    assert rows["Shale", 1].forecast_boe == pytest.approx(1000 * 0.99**12, rel=0.01)
+
+def test_a_half_reported_last_month_counts_by_degrees(spark):
+    under, over = (outlook(spark, Shale=[100] * 23 + [last])["Shale", 1] for last in (49, 51))
+    assert under.production_month == over.production_month == "2026-01"
+    assert under.forecast_boe == pytest.approx(over.forecast_boe, rel=0.01)
+    assert 510 < over.forecast_boe < 1000
+
+
+def test_stray_reports_hardly_move_a_formation_forecast(spark):
+    rows = outlook(spark, Shale=[1] + [100] * 12 + [1, 1, 0, 0, 2], New=[0] * 12 + [5])
+    assert rows["Shale", 1].production_month == "2025-07"
+    assert rows["Shale", 1].forecast_boe == pytest.approx(1000, rel=0.01)
     assert rows["New", 24].low_boe < rows["New", 1].low_boe < 50 < rows["New", 1].high_boe
 
 
+def test_a_stopped_formation_is_forecast_at_nothing_unless_the_origin_is_earlier(spark):
+    wells = {"Shale": [100] * 24, "Stopped": [50] * 6}
+    assert outlook(spark, **wells)["Stopped", 1].forecast_boe < 0.01
+    before = outlook(spark, "2024-06", **wells)["Stopped", 1]
+    assert (before.production_month, before.forecast_boe) == ("2024-07", pytest.approx(500))
+
+
 def assert_sound_curves(curves, young):
     """Whole, ordered and never rising, and calibrated wherever there are 200 rows to test by."""
     assert len(curves) == 24 * young.formation.nunique()

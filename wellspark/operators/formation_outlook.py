@@ -2,87 +2,134 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspark.functions.months import month_number, month_text
+from wellspark.functions.months import month_number, month_ordinal, month_text
 from wellspark.functions.numeric import exact_sum, round_half_away
-from wellspark.functions.units import DAYS_PER_MONTH
+from wellspark.sources.workspace import checkpoint
 
-# A month counts as fully reported if it has this share of the wells of a median month.
-COMPLETE_SHARE = 0.5
+# Each fully reported month multiplies the weight of earlier ones by these factors: a small one in
+# estimating where production stands, and a large one in estimating how it moves.
+LEVEL_MEMORY = 0.25
+GROWTH_MEMORY = 0.9
 
-# A formation's monthly growth is expected to fade by this factor each month.
+# Monthly growth is expected to fade by this factor each month.
 DAMPING = 0.9
-TREND_MONTHS = 12
 
-# The normal quantile for a two-sided 80% band, and the monthly spread of log totals assumed for a
-# formation with too short a history to measure it.
+# Before its history is seen, a formation is taken to have had this many months without growth and
+# with this monthly spread. That tempers short histories, and keeps every band open.
+PRIOR_MONTHS = 2.0
+PRIOR_SPREAD = 0.05
+
+# Most runs of growth are chance. A drift counts half if it is this many standard errors from none.
+DOUBTED_ERRORS = 3.0
+
+# The normal quantile for a two-sided 80% band.
 BAND_Z = 1.2816
-DEFAULT_SPREAD = 0.1
 
 
-def formation_monthly_totals(series: DataFrame, formations: DataFrame) -> DataFrame:
-    """Producing ``wells`` and their ``boe`` per formation and month."""
+def formation_monthly_totals(monthly: DataFrame, formations: DataFrame) -> DataFrame:
+    """Reporting ``wells``, idle ones too, and the ``boe`` produced, per formation and month."""
     return (
-        series.join(formations, "well_id")
-        .withColumn("boe", round_half_away(F.col("boe_per_day") * DAYS_PER_MONTH, 6))
+        monthly.join(formations, "well_id")
+        .withColumn("boe", round_half_away(F.greatest("boe", F.lit(0.0)), 6))
         .groupBy("formation", "production_month")
         .agg(F.count("*").alias("wells"), exact_sum("boe").alias("boe"))
     )
 
 
-def _complete_months(totals: DataFrame) -> DataFrame:
-    """Drop months of which only stray reports have come in, and add the ``last_month`` left.
+def _histories(totals: DataFrame, origin: str | None) -> DataFrame:
+    """Each formation's ``boe`` in every month from its first to the ``origin``; 0 where silent.
 
-    The windows span the whole table, which has only one row per listed formation and month.
+    A month's ``coverage`` is its reporting wells, in all formations, over those of the fullest
+    month. Its ``age`` counts the months after it, each by the root of its coverage. The windows
+    without a partition see one row per listed formation or per month.
     """
-    everything = Window.partitionBy()
+    monthly = totals.withColumn("month", month_number("production_month"))
+    last = F.max("last").over(Window.partitionBy())
+    if origin is not None:
+        last = F.lit(month_ordinal(origin))
+        monthly = monthly.where(F.col("month") <= last)
+    monthly = checkpoint(monthly)
+    later = Window.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    months = (
+        monthly.groupBy("month")
+        .agg(F.sum("wells").alias("wells"))
+        .selectExpr("month", "wells / max(wells) OVER () AS coverage")
+        .withColumn("age", F.sum(F.sqrt("coverage")).over(later))
+    )
     return (
-        totals.withColumn("month", month_number("production_month"))
-        .withColumn("month_wells", F.sum("wells").over(Window.partitionBy("month")))
-        .withColumn("usual_wells", F.median("month_wells").over(everything))
-        .where(F.col("month_wells") >= F.col("usual_wells") * COMPLETE_SHARE)
-        .withColumn("last_month", F.max("month").over(everything))
+        monthly.groupBy("formation")
+        .agg(F.min("month").alias("first"), F.max("month").alias("last"))
+        .withColumn("origin", last)
+        .select("formation", "origin", F.explode(F.sequence("first", "origin")).alias("month"))
+        .join(monthly.select("formation", "month", "boe"), ["formation", "month"], "left")
+        .join(months, "month", "left")
+        .fillna({"boe": 0.0, "coverage": 0.0, "age": 0.0})
     )
 
 
-def formation_production_forecast(totals: DataFrame, horizon: int) -> DataFrame:
-    """Each formation's monthly BOE after the last fully reported month, with an 80% band.
-
-    Log totals are treated as a random walk whose drift, the last year's mean growth, fades away.
-    Totals already net new drilling against decline, so both are carried forward. The band widens
-    with the horizon and allows for the error in the drift.
-    """
+def _walks(histories: DataFrame) -> DataFrame:
+    """Per formation: its ``level`` in the month ``centre``, and its growth's drift and spread."""
     by_month = Window.partitionBy("formation").orderBy("month")
-    gap = F.col("month") - F.lag("month").over(by_month)
-    growth = (F.log("boe") - F.lag(F.log("boe")).over(by_month)) / gap
-    recent = f"FILTER (WHERE month > last_month - {TREND_MONTHS})"
-    walks = (
-        _complete_months(totals)
-        .withColumn("growth", growth)
-        .groupBy("formation", "last_month")
-        .agg(
-            F.count("*").alias("history_months"),
-            F.max("month").alias("origin"),
-            F.max_by("boe", "month").alias("level"),
-            F.expr(f"coalesce(avg(growth) {recent}, 0D) AS drift"),
-            F.expr(f"greatest(count(growth) {recent}, 1) AS drift_points"),
-            F.coalesce(F.stddev("growth"), F.lit(DEFAULT_SPREAD)).alias("spread"),
-        )
-        .withColumn("months_ahead", F.explode(F.lit(list(range(1, horizon + 1)))))
+    boe, coverage = F.col("boe"), F.col("coverage")
+    boe_before, coverage_before = (F.lag(c, default=0.0).over(by_month) for c in (boe, coverage))
+    fewer, more = F.least(coverage, coverage_before), F.greatest(coverage, coverage_before)
+    weighed = histories.withColumns(
+        {
+            # Close to the change in logarithm, but also defined for a fall to nothing.
+            "growth": F.try_divide(2 * (boe - boe_before), boe + boe_before),
+            "for_level": coverage**2 * F.pow(LEVEL_MEMORY, "age"),
+            "for_size": coverage**2 * F.pow(GROWTH_MEMORY, "age"),
+            # A change between months of unequal coverage says little about growth.
+            "for_growth": F.try_divide(fewer * fewer, more) ** 2 * F.pow(GROWTH_MEMORY, "age"),
+        }
+    ).fillna({"growth": 0.0, "for_growth": 0.0})
+
+    def mean(value: str, weight: str) -> Column:
+        return F.expr(f"coalesce(try_divide(sum({weight} * {value}), sum({weight})), 0D)")
+
+    points = F.sum("for_growth") + PRIOR_MONTHS
+    drift = F.expr("sum(for_growth * growth)") / points
+    squares = F.expr("sum(for_growth * growth * growth)") + PRIOR_MONTHS * PRIOR_SPREAD**2
+    return weighed.groupBy("formation", "origin").agg(
+        F.count("*").alias("history_months"),
+        mean("boe", "for_level").alias("level"),
+        mean("month", "for_level").alias("centre"),
+        mean("boe", "for_size").alias("usual_size"),
+        points.alias("points"),
+        drift.alias("drift"),
+        F.sqrt(squares / points - drift * drift).alias("spread"),
     )
-    month = F.expr("last_month + months_ahead")
-    steps = month - F.col("origin")
+
+
+def formation_production_forecast(
+    totals: DataFrame, horizon: int, origin: str | None = None
+) -> DataFrame:
+    """Each formation's monthly BOE after ``origin`` or the latest reported month, with an 80% band.
+
+    Log totals are treated as a random walk whose drift fades away. Totals already net new drilling
+    against decline, so both are carried forward. Every month counts, the more the later and the
+    better reported it is. So a few stray reports hardly matter, while a lasting fall is followed.
+    The band widens with the horizon, and its top allows for a return towards the usual size.
+    """
+    ahead = F.explode(F.lit(list(range(1, horizon + 1))).cast("array<int>"))
+    walks = _walks(_histories(totals, origin)).withColumn("months_ahead", ahead)
+    month = F.expr("origin + months_ahead")
+    steps = month - F.col("centre")
     drifted = DAMPING * (1 - F.pow(DAMPING, steps)) / (1 - DAMPING)
-    expected = F.col("level") * F.exp(F.col("drift") * drifted)
-    error = F.col("spread") * F.sqrt(steps + drifted * drifted / F.col("drift_points"))
+    evidence = F.expr("points * pow(drift / spread, 2)")
+    believed = F.col("drift") * evidence / (evidence + DOUBTED_ERRORS**2)
+    expected = F.col("level") * F.exp(believed * drifted)
+    error = BAND_Z * F.col("spread") * F.sqrt(steps + drifted * drifted / F.col("points"))
+    shortfall = F.greatest(F.expr("usual_size - level"), F.lit(1.0))
     return walks.select(
         "formation",
         month_text(month).alias("production_month"),
         "months_ahead",
         "history_months",
-        (expected / F.exp(BAND_Z * error)).alias("low_boe"),
+        (expected / F.exp(error)).alias("low_boe"),
         expected.alias("forecast_boe"),
-        (expected * F.exp(BAND_Z * error)).alias("high_boe"),
+        (expected * F.exp(error) + shortfall * PRIOR_SPREAD * F.sqrt(steps)).alias("high_boe"),
     )

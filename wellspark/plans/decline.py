@@ -4,32 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellspark.functions.months import shift_month
 from wellspark.operators import (
     analogs,
     decline,
     forecasting,
     formation_outlook,
     royalty_outlook,
+    scoring,
     type_curves,
 )
+from wellspark.operators.decline import ReserveRules
 from wellspark.operators.production import filter_months
+from wellspark.operators.scoring import ScoringRules
 from wellspark.operators.screening import Criteria
 from wellspark.operators.wells import well_formations
 from wellspark.plans.royalties import ROYALTY_TABLES
+from wellspark.plans.scoring import score_parts, scoring_inputs
 from wellspark.plans.screening import shortlist
 from wellspark.session import concurrently
 from wellspark.sources.catalog import TargetSchema
 from wellspark.sources.reader import load_table, load_tables
+from wellspark.sources.workspace import checkpoint
 
+FITS_TABLE = "arps_decline_fit"
 
-def _series_and_formations(
-    spark: SparkSession, source: str, cutoff: str | None = None
-) -> tuple[DataFrame, DataFrame]:
+
+def _series_and_formations(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:
     reports, formation_codes = load_tables(spark, source, "ngl_volumes", "formation_codes")
-    reports = filter_months(reports, end=cutoff)
     return decline.boe_series(reports), well_formations(reports, formation_codes)
 
 
+def _publish_fits(spark: SparkSession, source: str, schema: str | None) -> DataFrame:
+    fits = decline.arps_decline_fit(well_boe_series(spark, source))
+    return TargetSchema(spark, schema).publish(FITS_TABLE, fits)
+
+
 def _new_well_months(spark: SparkSession, source: str) -> DataFrame:
     return type_curves.new_well_months(*_series_and_formations(spark, source))
 
@@ -49,17 +59,52 @@ def exponential_decline_fit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def arps_decline_fit(spark: SparkSession, source: str, schema: str | None = None) -> DataFrame:
-    """Fit an Arps curve to each well and publish the parameters as ``arps_decline_fit``."""
-    fits = decline.arps_decline_fit(well_boe_series(spark, source))
-    return TargetSchema(spark, schema).publish("arps_decline_fit", fits.drop("last_index"))
+    """Fit an Arps curve to each well and publish the parameters as ``arps_decline_fit``.
+
+    The stored table also has ``last_index`` and ``last_month``, which place each curve in time.
+    """
+    return _publish_fits(spark, source, schema).drop("last_index", "last_month")
+
+
+def decline_aware_scores(
+    spark: SparkSession,
+    source: str,
+    schema: str | None = None,
+    rules: ScoringRules = ScoringRules(),
+    published: bool = False,
+) -> DataFrame:
+    """Every score beside one that judges decline by the well's stored Arps curve.
+
+    The fits are published first, or with ``published`` read as last published in the source.
+    """
+
+    def fits() -> DataFrame:
+        if published:
+            return load_table(spark, source, FITS_TABLE)
+        return _publish_fits(spark, source, schema)
+
+    inputs = scoring_inputs(spark, source)
+    scores, curves = concurrently(spark, lambda: score_parts(inputs, rules), fits)
+    return scoring.decline_aware_scores(scores, curves, rules)
 
 
 def remaining_reserves(
-    spark: SparkSession, source: str, economic_limit: float = 1.0, max_years: int = 30
+    spark: SparkSession,
+    source: str,
+    as_of: str | None = None,
+    rules: ReserveRules = ReserveRules(),
+    published: bool = False,
 ) -> DataFrame:
-    """The months and BOE that each well has left on its Arps curve before it stops paying."""
-    fits = decline.arps_decline_fit(well_boe_series(spark, source))
-    return decline.remaining_reserves(fits, economic_limit, max_years)
+    """The months and BOE that each fitted well has left, at one month, before it stops paying.
+
+    Curves are fitted to the reports up to ``as_of``, or with ``published`` read from the source.
+    """
+    if published:
+        return decline.remaining_reserves(load_table(spark, source, FITS_TABLE), as_of, rules)
+    reports = load_table(spark, source, "ngl_volumes")
+    known = filter_months(reports, end=shift_month(as_of, 1) if as_of else None)
+    fits = checkpoint(decline.arps_decline_fit(decline.boe_series(known)))
+    return decline.remaining_reserves(fits, as_of, rules)
 
 
 def formation_type_curves(spark: SparkSession, source: str) -> DataFrame:
@@ -87,10 +132,17 @@ def well_production_forecast(
 def formation_production_forecast(
     spark: SparkSession, source: str, cutoff: str | None = None, horizon: int = 24
 ) -> DataFrame:
-    """Each formation's total monthly BOE for the months ahead, with an 80% band."""
-    series, formations = _series_and_formations(spark, source, cutoff)
-    totals = formation_outlook.formation_monthly_totals(series, formations)
-    return formation_outlook.formation_production_forecast(totals, horizon)
+    """Each formation's total monthly BOE for the months ahead, with an 80% band.
+
+    They start at ``cutoff``, unseen from there on, or else after the latest reported month.
+    """
+    reports, formation_codes = load_tables(spark, source, "ngl_volumes", "formation_codes")
+    known = filter_months(reports, end=cutoff)
+    totals = formation_outlook.formation_monthly_totals(
+        decline.monthly_boe(known), well_formations(known, formation_codes)
+    )
+    origin = shift_month(cutoff, -1) if cutoff else None
+    return formation_outlook.formation_production_forecast(totals, horizon, origin)
 
 
 def royalty_forecast(
@@ -107,10 +159,16 @@ def comparable_wells(spark: SparkSession, source: str, k: int = 10) -> DataFrame
 
 
 def shortlist_analogs(
-    spark: SparkSession, source: str, criteria: Criteria = Criteria(), k: int = 10
+    spark: SparkSession,
+    source: str,
+    criteria: Criteria = Criteria(),
+    k: int = 10,
+    published: bool = False,
 ) -> DataFrame:
     """The closest analogs of each shortlisted well, and how long and well they have produced."""
     targets, wells = concurrently(
-        spark, lambda: shortlist(spark, source, criteria), lambda: _fingerprints(spark, source)
+        spark,
+        lambda: shortlist(spark, source, criteria, published),
+        lambda: _fingerprints(spark, source),
     )
     return analogs.exact_analogs(targets, wells, k)
