@@ -14,7 +14,8 @@ from wellspark.llm.chat import ChatTemplate, collapse_snapshots, render
 
 
 def turns(spark, rows):
-    return table(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    number, text = pa.int64(), pa.string()
+    return table(spark, rows, conv_id=number, turn=number, role=text, text=text)
 
 
 def whole_conversations(collapsed) -> dict[int, tuple]:
@@ -47,11 +48,21 @@ def test_only_maximal_conversations_stay(spark, as_if_large, turns_per_part):
     assert collapsed.where(f"size(messages) > {turns_per_part}").isEmpty()
 
 
+def test_a_placeholder_id_with_few_turn_numbers_is_still_cut_into_parts(spark, as_if_large):
+    rows = [(0, [0, 1, None][number % 3], "user", str(number)) for number in range(900)]
+    snapshot = [(1, *row[1:]) for row in rows if row[1] == 0]
+    collapsed = collapse_snapshots(turns(spark, rows + snapshot), turns_per_part=40).checkpoint()
+    assert collapsed.where("size(messages) > 80").isEmpty()
+    found = whole_conversations(collapsed)
+    assert found == whole_conversations(collapse_snapshots(turns(spark, rows)))
+    assert [int(text) % 3 for _, text in found[0][1]] == [0] * 300 + [1] * 300 + [2] * 300
+
+
 def test_odd_turns(spark):
     long = "word " * 300_000
     rows = [
         *[(1, 0, "user", "hi")] * 2,
-        (1, None, "user", "unnumbered"),
+        (1, None, "user", "last"),
         (1, 1, None, None),
         (1, -1, "system", long),
         (None, 0, "user", "of no conversation"),
@@ -60,7 +71,7 @@ def test_odd_turns(spark):
     ]
     found = whole_conversations(collapse_snapshots(turns(spark, rows)))
     assert found.keys() == {1, 3}
-    assert found[1][1] == (("system", long), ("user", "hi"), ("unknown", ""), ("user", "unnumbered"))
+    assert found[1][1] == (("system", long), ("user", "hi"), ("unknown", ""), ("user", "last"))
     assert set(found[3][1][:2]) == {("user", "tie"), ("user", "break")}
     assert render(collapse_snapshots(turns(spark, []))).collect() == []
 

@@ -3,8 +3,8 @@
 A service that logs the whole history with every request stores a conversation once per exchange.
 Each such snapshot is a prefix of the next, so only the longest is worth rendering.
 
-Turns have ``conv_id``, ``turn``, ``role`` and ``text``. A conversation is handled in parts of a fixed
-range of turn numbers, so that a very long one is never gathered in one task.
+Turns have ``conv_id``, ``turn``, ``role`` and ``text``. A conversation is handled in consecutive
+parts of bounded length, so that a very long one is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -16,20 +16,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.functions.digests import row_digest
-from wellspark.operators.joins import splittable
+from wellspark.operators.joins import broadcast_if_small, join_null_safe, splittable
 from wellspark.sources.workspace import materialize
 
 TURNS_PER_PART = 1024
 UNKNOWN_ROLE = "unknown"
 
-PART_KEY = ["conv_id", "part"]
+PART_KEY = ["conv_id", "block", "slice"]
 TURN_ORDER = ("unnumbered", "turn", "digest_1", "digest_2")
 PREFIX_HASH = ["prefix_1", "prefix_2"]
 
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is rendered as ``opening``, role, ``after_role``, text, ``closing`` and ``after_turn``.
+    """A turn reads ``opening``, role, ``after_role``, text, ``closing`` and ``after_turn``.
 
     The default is ChatML. A model learns from the turns of the ``trained_role`` only.
     """
@@ -41,43 +41,64 @@ class ChatTemplate:
     trained_role: str = "assistant"
 
 
-def _tidy_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns with their digests, and with the ``block`` of turn numbers and the ``slice`` of it.
+
+    A block is one slice unless many of its rows share a number, as under a placeholder id. It is
+    then cut in turn order, where a row's digest tells its place among those with its number.
+    """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be at least 1")
     tidy = turns.where(F.isnotnull("conv_id")).select(
         "conv_id",
-        F.expr(f"coalesce(greatest(turn, 0), 0) div {turns_per_part}").alias("part"),
+        F.expr(f"coalesce(turn div {turns_per_part}, {2**63 - 1})").alias("block"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    return tidy.select("*", *row_digest(["role", "text"]))
+    block = Window.partitionBy("conv_id", "block")
+    crowded = (
+        tidy.groupBy("conv_id", "block", "turn")
+        .agg(F.count("*").alias("ties"))
+        .withColumn("earlier", F.sum("ties").over(block.orderBy("turn")) - F.col("ties"))
+        .withColumn("rows", F.sum("ties").over(block))
+        .where(F.col("rows") > 2 * turns_per_part)
+        .select("conv_id", "turn", "earlier", "ties")
+    )
+    place = "earlier + floor(ties * (shiftright(digest_1, 32) / pow(2, 32) + 0.5))"
+    return (
+        join_null_safe(tidy, broadcast_if_small(crowded), ["conv_id", "turn"], "left")
+        .select("*", *row_digest(["role", "text"]))
+        .withColumn("slice", F.expr(f"coalesce(({place}) div {turns_per_part}, 0)"))
+    )
 
 
-def _prefix_hashes(tidy: DataFrame) -> DataFrame:
+def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """Per turn: a 128-bit hash of its conversation so far, and whether that is the ``whole`` of it.
 
     Each turn is hashed with its position and folded in by exclusive or. So the hash rolls within a
     part on its own, and what the earlier parts contribute is one value carried over.
     """
-    parts = materialize(
-        tidy.groupBy(*PART_KEY).agg(F.sort_array(F.collect_set(F.struct(*TURN_ORDER))).alias("turns"))
-    )
+    in_order = F.sort_array(F.collect_set(F.struct(*TURN_ORDER)))
+    parts = materialize(turns.groupBy(*PART_KEY).agg(in_order.alias("turns")))
     conversation = Window.partitionBy("conv_id")
-    earlier_parts = conversation.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    by_part = conversation.orderBy("block", "slice")
+    earlier_parts = by_part.rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*PART_KEY).orderBy("position")
 
     sizes = parts.select(*PART_KEY, F.size("turns").alias("size")).select(
         *PART_KEY,
+        (F.row_number().over(by_part) - 1).alias("part"),
         F.coalesce(F.sum("size").over(earlier_parts), F.lit(0)).alias("before"),
         F.sum("size").over(conversation).alias("total"),
     )
     terms = (
         parts.join(sizes, PART_KEY)
-        .select(*PART_KEY, "before", "total", F.posexplode("turns").alias("index", "turn"))
+        .select(*sizes.columns, F.posexplode("turns").alias("index", "turn"))
         .selectExpr(
             *PART_KEY,
+            "part",
             "before + index AS position",
             "before + index + 1 = total AS whole",
             *(f"xxhash64(before + index, turn.digest_{half}) AS term_{half}" for half in (1, 2)),
@@ -95,12 +116,12 @@ def _prefix_hashes(tidy: DataFrame) -> DataFrame:
         fold.over(so_far).bitwiseXOR(F.col(f"carry_{half}")).alias(f"prefix_{half}")
         for half, fold in folded.items()
     )
-    return materialize(terms.join(carried, PART_KEY).select(*PART_KEY, "whole", *rolled))
+    return materialize(terms.join(carried, PART_KEY).select(*PART_KEY, "part", "whole", *rolled))
 
 
-def _maximal_parts(tidy: DataFrame) -> DataFrame:
+def _maximal_parts(turns: DataFrame) -> DataFrame:
     """The parts of every conversation that no other continues, with its number of ``copies``."""
-    prefixes = _prefix_hashes(tidy)
+    prefixes = _prefix_hashes(turns)
     continued = prefixes.where("NOT whole").select(*PREFIX_HASH).distinct()
     maximal = (
         prefixes.where("whole")
@@ -109,28 +130,30 @@ def _maximal_parts(tidy: DataFrame) -> DataFrame:
         .join(continued, PREFIX_HASH, "left_anti")
         .select("conv_id", "copies")
     )
-    return prefixes.select(*PART_KEY).distinct().join(splittable(maximal, "conv_id"), "conv_id")
+    parts = prefixes.select(*PART_KEY, "part").distinct()
+    return parts.join(splittable(maximal, "conv_id"), "conv_id")
 
 
 def collapse_snapshots(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The maximal conversations: ``conv_id``, ``part``, ``copies`` and the part's ``messages``.
 
     A conversation goes if its roles and texts, in turn order, are the start of a longer one. Of
-    equal conversations the smallest id stays, and ``copies`` counts them. Turn numbers only give
-    the order and the part, which is the number divided by ``turns_per_part``.
+    equal conversations the smallest id stays, and ``copies`` counts them. Parts count from 0, and
+    each covers a range of about ``turns_per_part`` turn numbers.
 
     Rows without a ``conv_id`` belong to no conversation and are left out. Repeated rows count once.
     Different turns with one number all stay, in an order that their content decides, and turns
-    without a number end part 0. A null role is ``unknown`` and a null text is empty. Other columns
+    without a number come last. A null role is ``unknown`` and a null text is empty. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    tidy = _tidy_turns(turns, turns_per_part)
+    placed = _in_parts(turns, turns_per_part)
     ordered = F.sort_array(F.collect_set(F.struct(*TURN_ORDER, "role", "text")))
     messages = F.transform(ordered, lambda t: F.struct(t.role.alias("role"), t.text.alias("text")))
     return (
-        tidy.join(_maximal_parts(tidy), PART_KEY)
-        .groupBy(*PART_KEY, "copies")
+        placed.join(_maximal_parts(placed), PART_KEY)
+        .groupBy(*PART_KEY, "part", "copies")
         .agg(messages.alias("messages"))
+        .drop("block", "slice")
     )
 
 
@@ -158,6 +181,9 @@ def render(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) ->
             (message.role == template.trained_role).alias("trained"),
         )
 
+    def joined(turn: Column) -> Column:
+        return F.concat(turn.head, turn.body, F.lit(template.after_turn))
+
     def advance(done: Column, turn: Column) -> Column:
         start = done.length + F.length(turn.head)
         end = start + F.length(turn.body)
@@ -169,13 +195,12 @@ def render(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) ->
 
     no_spans = F.array().cast("array<struct<start: int, end: int>>")
     nothing = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
-    rendered = F.transform("messages", lambda t: F.concat(t.head, t.body, F.lit(template.after_turn)))
     return (
         conversations.withColumn("messages", F.transform("messages", pieces))
         .withColumns(
             {
                 "n_turns": F.size("messages"),
-                "text": F.array_join(rendered, ""),
+                "text": F.array_join(F.transform("messages", joined), ""),
                 "trained_spans": F.aggregate("messages", nothing, advance, lambda done: done.spans),
             }
         )
