@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import bag, components, table
-from wellspark.llm import queries
+from wellspark.llm import embedding_dedup, queries
 from wellspark.llm.embedding_dedup import near_duplicate_vectors
 from wellspark.llm.pivot_index import shared_counts, tune
 
@@ -49,26 +49,48 @@ def test_tuning_holds_for_pairs_that_it_did_not_see(dimensions, count):
 def test_recall_near_the_threshold_and_no_link_below_it(spark):
     draw = np.random.default_rng(0)
     base = unit(draw.standard_normal((600, 64)))
-    vectors = np.vstack([base, 7 * at_cosine(base[:400], 0.9501, draw), at_cosine(base[400:], 0.9499, draw)])
+    above, below = at_cosine(base[:400], 0.9501, draw), at_cosine(base[400:], 0.9499, draw)
+    vectors = np.vstack([base, 7 * above, below])
     rows = sorted(near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist()))).collect())
     found, expected = np.array([row.n_links for row in rows]), true_links(vectors).sum(axis=1)
     assert (found <= expected).all() and found.sum() / expected.sum() >= 0.97
-    assert all(row.component_id == (row.vec_id % 600 if row.n_links else row.vec_id) for row in rows)
+    for row in rows:
+        assert row.component_id == (row.vec_id % 600 if row.n_links else row.vec_id)
 
 
-def test_a_large_cluster_copies_and_a_chain_are_counted_across_tiles(spark, as_if_large):
+@pytest.mark.parametrize("clump_sample", [0, 500])
+def test_clusters_copies_and_a_chain_are_counted_across_tiles(spark, as_if_large, clump_sample):
     draw = np.random.default_rng(1)
     others = unit(draw.standard_normal((150, 32)))
     chain = [others[1:2]]
     for _ in range(30):
         chain.append(at_cosine(chain[-1], 0.99, draw))
     cluster = at_cosine(np.repeat(others[:1], 120, axis=0), 0.998, draw)
-    vectors = np.vstack([others, cluster, np.repeat(cluster[:2], 20, axis=0), *chain])
+    fringe = at_cosine(np.repeat(others[:1], 30, axis=0), 0.975, draw)
+    vectors = np.vstack([others, cluster, fringe, np.repeat(cluster[:2], 20, axis=0), *chain])
     links = true_links(vectors)
     groups = components(range(len(vectors)), np.argwhere(links).tolist())
-    expected = [(row, links[row].sum(), min(group), row == min(group)) for row, group in groups.items()]
+    expected = [(n, links[n].sum(), min(group), n == min(group)) for n, group in groups.items()]
     given = embeddings(spark, enumerate(vectors.tolist()))
-    assert bag(near_duplicate_vectors(given, recall=1, tile_vectors=32), *RESULT) == Counter(expected)
+    found = near_duplicate_vectors(given, recall=1, tile_vectors=32, clump_sample=clump_sample)
+    assert bag(found, *RESULT) == Counter(expected)
+
+
+def test_a_third_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
+    tiled, verify = [], embedding_dedup._verified_links
+
+    def counting(tiles, *settings):
+        tiled.append(tiles.count())
+        return verify(tiles, *settings)
+
+    monkeypatch.setattr(embedding_dedup, "_verified_links", counting)
+    draw = np.random.default_rng(2)
+    others = unit(draw.standard_normal((8000, 64)))
+    vectors = np.vstack([others, at_cosine(np.repeat(others[:1], 4000, axis=0), 0.995, draw)])
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())), tile_vectors=256)
+    assert bag(found.where("n_links > 0"), "n_links", "component_id") == {(4000, 0): 4001}
+    # Beyond the postings themselves, each part of the clump meets one part of other vectors.
+    assert tiled[0] <= tune(64, len(vectors), 0.95, 0.99).posted * (len(vectors) + 4000)
 
 
 def test_odd_vectors(spark):

@@ -2,37 +2,66 @@
 
 Equal vectors are indexed once. Each inverted list is cut into tiles of bounded size, in which
 shared pivots are counted and the candidates' cosines verified. A tile passes on only link counts
-and a spanning forest, so a large cluster never becomes a table of its pairs.
+and a spanning forest, so a cluster never becomes a table of its pairs.
+
+Nor is a large cluster of near copies compared with itself. Vectors within half the threshold's
+angle of one centre form a *clump*, and the triangle inequality proves that they are all linked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspark.llm.pivot_index import PivotIndex, rescaled, shared_counts, tune
+from wellspark.llm.directions import clump_centres, cosines, nearest_centre
+from wellspark.llm.pivot_index import PivotIndex, shared_counts, tune
 from wellspark.llm.workers import ship_package
 from wellspark.operators.graph import connected_components
 from wellspark.operators.joins import broadcast_if_small, splittable
 from wellspark.sources.workspace import materialize
 
 TILE_VECTORS = 1024
+CLUMP_SAMPLE = 4096
+
+# A list is crowded if it is longer than a tile and than this many lists of even length.
+CROWDED_LISTS = 3
 
 DIGEST = ["digest_1", "digest_2"]
 LIST = ["dimensions", "pivot"]
 TILE = [*LIST, "low_part", "high_part"]
 
+Indexes = Mapping[int, PivotIndex]
+
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of one length as the rows of a matrix."""
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
+def _by_length(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, pa.RecordBatch | pa.Table]]:
+    lengths = rows["dimensions"].to_numpy()
+    return ((length, rows.filter(lengths == length)) for length in np.unique(lengths).tolist())
+
+
+def _with_computed(
+    vectors: DataFrame, name: str, kind: str, compute: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Add a column that a function computes from matrices of equally long embeddings."""
+
+    def extend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, alike in _by_length(batch):
+                values = compute(_matrix(alike["embedding"]))
+                yield alike.append_column(name, pa.array(list(values)))
+
+    return vectors.mapInArrow(extend, f"{vectors.schema.toDDL()}, {name} {kind}")
+
+
 def _digested(embeddings: DataFrame) -> DataFrame:
     """``vec_id``, ``embedding``, and a 128-bit digest of it if it has a direction."""
     finite = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
@@ -41,35 +70,69 @@ def _digested(embeddings: DataFrame) -> DataFrame:
     return embeddings.select("vec_id", "embedding").withColumns(digests)
 
 
-def _with_permutations(vectors: DataFrame, indexes: Mapping[int, PivotIndex]) -> DataFrame:
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = batch["dimensions"].to_numpy()
-            for dimensions in np.unique(lengths):
-                alike = batch.filter(lengths == dimensions)
-                nearest = indexes[dimensions].permutations(_matrix(alike["embedding"]))
-                lists = pa.FixedSizeListArray.from_arrays(nearest.ravel(), nearest.shape[1])
-                yield alike.append_column("permutation", lists.cast(pa.list_(pa.int32())))
-
-    return vectors.mapInArrow(describe, f"{vectors.schema.toDDL()}, permutation array<int>")
-
-
-def _tiles(described: DataFrame, indexes: Mapping[int, PivotIndex], tile_vectors: int) -> DataFrame:
-    """Each vector in every tile it belongs to. Any two parts of a list share exactly one tile."""
-    depths = (F.lit(number) for index in indexes.values() for number in (index.dimensions, index.posted))
-    posted = F.create_map(*depths).cast("map<int, int>")[F.col("dimensions")]
-    postings = described.withColumn("pivot", F.explode(F.slice("permutation", 1, posted)))
-    parts = postings.groupBy(*LIST).agg(F.ceil(F.count("*") / tile_vectors).alias("parts"))
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    distinct = rows.dropna(subset=DIGEST).groupBy(*DIGEST)
+    counted = distinct.agg(
+        F.min("vec_id").alias("first_id"),
+        F.count("*").alias("copies"),
+        F.first("embedding").alias("embedding"),
+    )
+    numbered = {"dimensions": F.size("embedding"), "vector": F.monotonically_increasing_id()}
+    return materialize(counted.withColumns(numbered), "vectors")
+
+
+def _postings(described: DataFrame, indexes: Indexes) -> DataFrame:
+    """Each vector under the ``pivot`` of every inverted list that it is in."""
+    depths = F.map_from_arrays(F.lit(list(indexes)), F.lit([i.posted for i in indexes.values()]))
+    posted = depths.cast("map<int, int>")[F.col("dimensions")]
+    return described.withColumn("pivot", F.explode(F.slice("permutation", 1, posted)))
+
+
+def _with_nodes(
+    described: DataFrame, indexes: Indexes, threshold: float, crowded_above: float, sample_size: int
+) -> DataFrame:
+    """Add each vector's ``node`` of the link graph: its number, or a negative one for a clump.
+
+    Centres are sought in a sample of the crowded lists. What that misses is compared as usual.
+    """
+    postings = _postings(described, indexes)
+    crowded = postings.groupBy(*LIST).count().where(F.col("count") > crowded_above)
+    members = postings.join(broadcast_if_small(crowded), LIST).orderBy(*DIGEST)
+    sample = members.select("dimensions", "embedding").limit(sample_size).toArrow()
+    found = {
+        dimensions: clump_centres(_matrix(rows["embedding"]), threshold)
+        for dimensions, rows in _by_length(sample)
+    }
+    if not any(map(len, found.values())):
+        return described.withColumn("node", F.col("vector"))
+
+    def clump(vectors: np.ndarray) -> np.ndarray:
+        return nearest_centre(vectors, found.get(vectors.shape[1], vectors[:0]), threshold)
+
+    node = F.expr("IF(clump < 0, vector, -shiftleft(bigint(dimensions), 32) - clump)")
+    return materialize(_with_computed(described, "clump", "long", clump).withColumn("node", node))
+
+
+def _tiles(postings: DataFrame, tile_vectors: int) -> DataFrame:
+    """Each posting in its tiles. Two parts of a list share one, unless they are of one clump."""
+    clumped = postings.withColumn("clump", F.least("node", F.lit(0)))
+    in_list = Window.partitionBy(*LIST)
+    layout = (
+        clumped.groupBy(*LIST, "clump")
+        .agg(F.ceil(F.count("*") / tile_vectors).alias("parts"))
+        .withColumn("first_part", F.sum("parts").over(in_list.orderBy("clump")) - F.col("parts"))
+        .withColumn("skipped", F.expr("IF(clump < 0, parts, 0)"))
+        .withColumn("partners", F.sum("parts").over(in_list) - F.col("skipped"))
+        .where("partners > 0")
+    )
+    partners = "transform(sequence(0L, partners - 1), n -> IF(n < first_part, n, n + skipped))"
     return (
-        postings.join(broadcast_if_small(parts), LIST)
-        .withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-        .withColumn("partner", F.explode(F.expr("sequence(0L, parts - 1)")))
-        .selectExpr(
-            *LIST,
-            "least(part, partner) AS low_part",
-            "greatest(part, partner) AS high_part",
-            *("part", "node", "copies", "permutation", "embedding"),
-        )
+        clumped.join(broadcast_if_small(layout), [*LIST, "clump"])
+        .withColumn("part", F.expr("first_part + pmod(xxhash64(vector), parts)"))
+        .withColumn("partner", F.explode(F.expr(partners)))
+        .withColumn("low_part", F.least("part", "partner"))
+        .withColumn("high_part", F.greatest("part", "partner"))
+        .select(*TILE, "part", "vector", "node", "copies", "permutation", "embedding")
     )
 
 
@@ -85,10 +148,8 @@ def _forest_roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _verified_links(
-    tiles: DataFrame, indexes: Mapping[int, PivotIndex], threshold: float
-) -> DataFrame:
-    """Per tile and linked ``node``: the rows it ``links`` to there, and its tree's ``root``."""
+def _verified_links(tiles: DataFrame, indexes: Indexes, threshold: float) -> DataFrame:
+    """Per tile and linked ``vector``: its ``links`` there, ``node`` and tree's ``root``."""
 
     def link(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         dimensions, pivot, low_part, high_part = (value.as_py() for value in key)
@@ -106,17 +167,32 @@ def _verified_links(
         rows, columns = candidates.any(axis=1), candidates.any(axis=0)
         left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
 
-        vectors = rescaled(_matrix(tile["embedding"]))
-        norms = np.linalg.norm(vectors, axis=1)
-        cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
-        rows, columns = np.nonzero(candidates & (cosines >= threshold))
+        vectors = _matrix(tile["embedding"])
+        verified = candidates & (cosines(vectors[left], vectors[right]) >= threshold)
+        rows, columns = np.nonzero(verified)
         one, other = left[rows], right[columns]
-        links = np.bincount(one, copies[other], len(node)) + np.bincount(other, copies[one], len(node))
-        roots = node[_forest_roots(len(node), one, other)]
-        found = pa.table({"node": node, "root": roots, "links": links.astype(np.int64)})
-        return found.filter(links > 0)
+        links = sum(np.bincount(a, copies[b], len(tile)) for a, b in ((one, other), (other, one)))
+        roots = node[_forest_roots(len(tile), one, other)]
+        found = {"vector": tile["vector"], "links": links.astype(np.int64), "node": node}
+        return pa.table(found | {"root": roots}).filter(links > 0)
+
+    return tiles.groupBy(*TILE).applyInArrow(link, "vector long, links long, node long, root long")
+
 
-    return tiles.groupBy(*TILE).applyInArrow(link, "node long, root long, links long")
+def _summaries(vectors: DataFrame, found: DataFrame) -> DataFrame:
+    """The digest, ``n_links`` and ``component_id`` of each distinct vector."""
+    nodes = materialize(
+        vectors.groupBy("node")
+        .agg(F.sum("copies").alias("node_rows"), F.min("first_id").alias("first_id"))
+        .join(connected_components(found.select("node", "root")), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    names = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return (
+        vectors.join(nodes.join(splittable(names, "component"), "component"), "node")
+        .join(found.groupBy("vector").agg(F.sum("links").alias("links")), "vector", "left")
+        .selectExpr(*DIGEST, "coalesce(links, 0) + node_rows - 1 AS n_links", "component_id")
+    )
 
 
 def near_duplicate_vectors(
@@ -124,13 +200,15 @@ def near_duplicate_vectors(
     threshold: float = 0.95,
     recall: float = 0.99,
     tile_vectors: int = TILE_VECTORS,
+    clump_sample: int = CLUMP_SAMPLE,
     seed: int = 0,
 ) -> DataFrame:
-    """Per row of ``vec_id`` and ``embedding``: its ``n_links``, ``component_id`` and if it is ``kept``.
+    """Per row of ``vec_id`` and ``embedding``: its ``n_links``, ``component_id`` and ``kept``.
 
     Rows link if their cosine, in double precision, is at least ``threshold``. The index is tuned to
     find ``recall`` of the pairs right at the threshold, and never links a pair below it. A
-    component is named after its smallest id, and the row with that id is kept.
+    component is named after its smallest id, and the row with that id is kept. Every vector is
+    indexed, and at most ``clump_sample`` of them are collected to look for clumps.
 
     A vector that is null, empty or zero, or has a null or non-finite number, links with nothing,
     and neither do vectors of different lengths. Equal vectors always link. Each row is a vector of
@@ -141,39 +219,22 @@ def near_duplicate_vectors(
         raise ValueError("threshold and recall must be in (0, 1], and tile_vectors positive")
     ship_package(embeddings.sparkSession)
     rows = _digested(embeddings)
-    vectors = materialize(
-        rows.dropna(subset=DIGEST)
-        .groupBy(*DIGEST)
-        .agg(
-            F.min("vec_id").alias("first_id"),
-            F.count("*").alias("copies"),
-            F.first("embedding").alias("embedding"),
-        )
-        .withColumns({"dimensions": F.size("embedding"), "node": F.monotonically_increasing_id()}),
-        "vectors",
-    )
-    indexes = {
-        dimensions: tune(dimensions, count, threshold, recall, seed)
-        for dimensions, count in vectors.groupBy("dimensions").count().collect()
-    }
-    indexed = vectors.select("node", "copies", "dimensions", "embedding")
-    tiles = _tiles(materialize(_with_permutations(indexed, indexes)), indexes, tile_vectors)
+    vectors = _distinct_vectors(rows)
+    counts = dict(vectors.groupBy("dimensions").count().collect())
+    indexes = {n: tune(n, count, threshold, recall, seed) for n, count in counts.items()}
+
+    def describe(matrix: np.ndarray) -> np.ndarray:
+        return indexes[matrix.shape[1]].permutations(matrix)
+
+    vectors = materialize(_with_computed(vectors, "permutation", "array<int>", describe))
+    even_length = max((counts[n] * i.posted / i.pivots for n, i in indexes.items()), default=0)
+    crowded_above = max(tile_vectors, CROWDED_LISTS * even_length)
+    vectors = _with_nodes(vectors, indexes, threshold, crowded_above, clump_sample)
+    tiles = _tiles(_postings(vectors, indexes), tile_vectors)
     found = materialize(_verified_links(tiles, indexes, threshold), "links")
 
-    grouped = materialize(
-        vectors.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(connected_components(found.select("node", "root")), "node", "left")
-        .selectExpr(
-            *DIGEST,
-            "first_id",
-            "coalesce(links, 0) + copies - 1 AS n_links",
-            "coalesce(component, node) AS component",
-        )
-    )
-    names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = grouped.join(splittable(names, "component"), "component")
     component_id = F.coalesce("component_id", "vec_id")
-    return rows.join(named, DIGEST, "left").select(
+    return rows.join(_summaries(vectors, found), DIGEST, "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),

@@ -13,6 +13,8 @@ from functools import lru_cache
 
 import numpy as np
 
+from wellspark.llm.directions import unit
+
 PERMUTATION_LENGTH = 16
 
 # This many pivots per square root of the vector count balance describing against comparing.
@@ -25,26 +27,17 @@ BLOCK_CELLS = 1 << 21
 TUNING_PAIRS = 2000
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def rescaled(vectors: np.ndarray) -> np.ndarray:
-    """The rows scaled by powers of two, which is exact, so that their squares cannot overflow."""
-    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    return np.ldexp(vectors.astype(np.float64), -exponents)
-
-
 @lru_cache(maxsize=1)
 def _pivots(count: int, dimensions: int, seed: int) -> np.ndarray:
-    return _unit(np.random.default_rng(seed).standard_normal((count, dimensions), np.float32))
+    pivots = np.random.default_rng(seed).standard_normal((count, dimensions), np.float32)
+    return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
 
 
 @dataclass(frozen=True)
 class PivotIndex:
     """A vector is in the inverted lists of its ``posted`` nearest pivots.
 
-    Two vectors that meet in a list are candidates if their permutations share ``min_shared`` pivots.
+    Two vectors in a list are candidates if their permutations share ``min_shared`` pivots.
     """
 
     dimensions: int
@@ -59,7 +52,7 @@ class PivotIndex:
         length, step = min(PERMUTATION_LENGTH, self.pivots), max(BLOCK_CELLS // self.pivots, 1)
         result = np.empty((len(vectors), length), np.int32)
         for start in range(0, len(vectors), step):
-            farness = -rescaled(vectors[start : start + step]).astype(np.float32) @ pivots.T
+            farness = -unit(vectors[start : start + step]).astype(np.float32) @ pivots.T
             nearest = np.argpartition(farness, length - 1)[:, :length]
             order = np.argsort(np.take_along_axis(farness, nearest, 1))
             result[start : start + step] = np.take_along_axis(nearest, order, 1)
@@ -75,8 +68,8 @@ def tune(dimensions: int, count: int, threshold: float, recall: float, seed: int
     if dimensions < 2:
         return PivotIndex(dimensions, seed=seed)
     one, aside = np.random.default_rng([seed, 1]).standard_normal((2, TUNING_PAIRS, dimensions))
-    one = _unit(one)
-    aside = _unit(aside - one * (one * aside).sum(axis=1, keepdims=True))
+    one = unit(one)
+    aside = unit(aside - one * (one * aside).sum(axis=1, keepdims=True))
     other = threshold * one + math.sqrt(1 - threshold**2) * aside
 
     pivots = min(math.ceil(PIVOTS_PER_ROOT * math.sqrt(count)), PIVOT_CELLS // dimensions)
