@@ -145,7 +145,8 @@ def test_scores_judge_decline_by_the_last_year_of_the_curve(spark):
     ]
     trends = {"fading": None, "levelled": -0.5, "young": -0.2, "unfitted": -0.3, "unknown": None}
     alike = dict.fromkeys(scoring.RANKED_METRICS.values(), 1.0) | {"operator_well_count": 5}
-    wells = scored(spark, *(alike | {"well_id": w, "production_trend_pct": t} for w, t in trends.items()))
+    own = ({"well_id": well, "production_trend_pct": trend} for well, trend in trends.items())
+    wells = scored(spark, *(alike | row for row in own))
     found = scoring.decline_aware_scores(scoring.deal_score(wells), frame(spark, FITS, fits))
     assert values(found, "well_id", "uses_proxy", *found.columns[-4:]) == [
         ("fading", False, -0.5, 1.0, 16.3, 25.0),

@@ -120,7 +120,8 @@ def outlook(spark, origin=None, **wells):
         for month, count in enumerate(counts)
         if count
     ]
-    found = formation_outlook.formation_production_forecast(frame(spark, TOTALS, totals), 24, origin)
+    history = frame(spark, TOTALS, totals)
+    found = formation_outlook.formation_production_forecast(history, 24, origin)
     rows = by_key(found, "formation", "months_ahead")
     assert len(rows) == 24 * len(wells)
     assert all(0 <= row.low_boe <= row.forecast_boe < row.high_boe for row in rows.values())

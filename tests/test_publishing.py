@@ -238,9 +238,9 @@ def test_a_refresh_takes_in_late_reports_and_rewrites_only_their_months(
         return {file for table in stored for file in table.inputFiles()}
 
     november = months_of(small_source, tmp_path / "november", "", "2025-12")
-    for name, late_month in zip(scoring.REPORT_TABLES, ("2024-03", "2025-09")):
+    for name, late in zip(scoring.REPORT_TABLES, ("2024-03", "2025-09")):
         rows = pq.read_table(f"{november}/{name}.parquet").to_pylist()
-        on_time = [row for n, row in enumerate(rows) if row["ProductionMonth"] != late_month or n % 5]
+        on_time = [row for n, row in enumerate(rows) if row["ProductionMonth"] != late or n % 5]
         next(row for row in on_time if row["ProductionMonth"] == "2025-02")["OperatorName"] = "Typo"
         write_file(tmp_path / "november" / f"{name}.parquet", name, on_time)
     refreshed(november, "2025-11")

@@ -54,7 +54,8 @@ def crash_before(monkeypatch):
 def counter(spark, folder):
     """A table that adds up its batches, and a batch that counts one."""
     one = frame(spark, "key string, n bigint", [("only", 1)])
-    return MergedTable(str(folder), one, lambda rows: rows.groupBy("key").sum().toDF("key", "n")), one
+    table = MergedTable(str(folder), one, lambda rows: rows.groupBy("key").sum().toDF("key", "n"))
+    return table, one
 
 
 @pytest.mark.parametrize("step", ["writing", "noting"])

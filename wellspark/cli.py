@@ -12,6 +12,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from types import ModuleType
 from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.errors import AnalysisException
@@ -25,17 +26,23 @@ Job = Callable[..., DataFrame]
 LEADING_PARAMETERS = ["spark", "source"]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that takes a session and a source and returns rows."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        if function.__module__ != module.__name__ or name.startswith("_"):
+            continue
+        takes_source = list(inspect.signature(function).parameters)[:2] == LEADING_PARAMETERS
+        if takes_source and get_type_hints(function)["return"] is DataFrame:
+            found[name] = function
+    return found
+
+
 def jobs() -> dict[str, Job]:
-    """Every public function of the plans that takes a session and a source and returns rows."""
+    """The jobs of all the plans."""
     found = {}
     for listed in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        module = importlib.import_module(listed.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ != listed.name or name.startswith("_"):
-                continue
-            takes_source = list(inspect.signature(function).parameters)[:2] == LEADING_PARAMETERS
-            if takes_source and get_type_hints(function)["return"] is DataFrame:
-                found[name] = function
+        found |= jobs_in(importlib.import_module(listed.name))
     return found
 
 
@@ -75,11 +82,11 @@ def _arguments(function: Callable, options: argparse.Namespace) -> dict[str, Any
     return {name: value(name, kind) for name, kind, _ in _parameters(function)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser("wellspark", description="Oil and gas production analytics.")
+    parser = argparse.ArgumentParser("wellspark", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         about = inspect.getdoc(job).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -91,9 +98,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run one job, and write its result or print the first rows of it."""
-    parser = build_parser()
+    parser = build_parser(offered or jobs())
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wellspark").setLevel(logging.INFO)

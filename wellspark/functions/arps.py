@@ -64,7 +64,7 @@ def fit_curves(counts: np.ndarray, months: np.ndarray, log_rates: np.ndarray) ->
 
 
 def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Map rows with ``months`` and ``log_rates`` to ``FIT_SCHEMA``, whose other fields they hold."""
+    """Map rows with ``months`` and ``log_rates`` to ``FIT_SCHEMA``, keeping its other fields."""
     names = [field.split()[0] for field in FIT_SCHEMA.split(",")]
     for batch in filter(len, batches):
         counts = batch["months"].value_lengths().to_numpy().astype(np.int64)

@@ -28,7 +28,7 @@ class ReserveRules:
     """When a well's life ends, and when it counts as idle.
 
     A well stops paying at ``economic_limit`` BOE a day. A fitted curve may flatten without end, but
-    no well does, so from the valuation on it loses at least ``terminal_decline`` of its rate a year.
+    no well does, so in future it loses at least ``terminal_decline`` of its rate a year.
     It is idle if it has not produced in the last ``idle_months`` months.
     """
 
@@ -152,7 +152,7 @@ def _log_fall(months: Column) -> Column:
 
 
 def fitted_trend() -> Column:
-    """A fitted curve's change over the year to its last month, or over its first year if younger."""
+    """A fitted curve's change in the year to its last month, or in its first year if younger."""
     start = F.greatest(F.col("last_index") - 12, F.lit(0))
     return round_half_away(F.expm1(_log_fall(start) - _log_fall(start + 12)), 3)
 

@@ -9,7 +9,7 @@ from wellspark.functions.digests import row_digest
 
 
 def changed_months(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each delivered ``ProductionMonth`` whose rows are not the stored ones, and its ``added_rows``.
+    """Each delivered ``ProductionMonth`` unlike the stored one, and its ``added_rows``.
 
     A month is compared by its row count and the sum of its rows' digests, so their order does not
     matter and no row is shuffled.

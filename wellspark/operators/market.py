@@ -29,7 +29,7 @@ SCREEN_COLUMNS = """
 
 @dataclass(frozen=True)
 class BuyerLimits:
-    """A well must stay below the gas-oil ratio, trend and seller size, and pay back in the years."""
+    """A well must stay below the gas-oil ratio, trend and seller size, and pay back in time."""
 
     formation: str = ANY
     max_gor: float = GAS_WELL_RATIO
@@ -49,7 +49,7 @@ def _unit_prices(market_prices: DataFrame) -> DataFrame:
 def market_price_screen(
     scored: DataFrame, market_prices: DataFrame, limits: BuyerLimits = BuyerLimits()
 ) -> DataFrame:
-    """All wells within a buyer's limits at the latest prices, by ``position``: quickest payback first.
+    """All wells within a buyer's limits at the latest prices, numbered by quickest payback.
 
     The prices are those of the last month that has both; without one, no well passes.
     """
@@ -61,9 +61,10 @@ def market_price_screen(
         gas_oil_ratio_below=limits.max_gor,
         trend_below=limits.max_trend,
     )
-    chosen = scored if limits.formation == ANY else scored.where(scored.formation == limits.formation)
+    if limits.formation != ANY:
+        scored = scored.where(F.col("formation") == limits.formation)
     passing = (
-        with_payback(netback(recent_boe(chosen), Economics(*prices)), terms)
+        with_payback(netback(recent_boe(scored), Economics(*prices)), terms)
         .withColumnRenamed("netback_cad_per_boe", "market_netback")
         .withColumn("price_month", F.lit(month).cast("string"))
         .where("is_target AND price_month IS NOT NULL")
@@ -78,8 +79,8 @@ def facility_month_economics(
 ) -> DataFrame:
     """Each facility's monthly volumes, revenue and netback, and the value of gas flared and vented.
 
-    Of ``costs``, only the royalty share and operating cost apply. A value is null if the month lacks
-    a price that it needs.
+    Of ``costs``, only the royalty share and operating cost apply. A value is null if the month
+    lacks a price that it needs.
     """
 
     def total(name: str, activity: str, families: str = "'gas'") -> Column:

@@ -46,7 +46,7 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame, label: str = "rows") -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: later steps know its size and read only their columns."""
+    """Like ``checkpoint``, but as Parquet: later steps know its size and can skip columns."""
     folder = new_folder(df.sparkSession, label)
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

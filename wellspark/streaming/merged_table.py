@@ -28,9 +28,9 @@ class MergedTable:
     """The table in a folder, changed by named batches from one writer at a time.
 
     A batch's own rows are written once, to a new part in ``data``, and then noted in ``applied`` by
-    an empty file called ``<part>.batch-<name>``. Only noted parts are read, so wherever a run stops,
-    a batch counts fully or not at all. ``merge`` turns the rows of all parts into one row per key,
-    in the same columns, when the table is read or compacted.
+    an empty file called ``<part>.batch-<name>``. Only noted parts are read, so wherever a run
+    stops, a batch counts fully or not at all. ``merge`` turns the rows of all parts into one row
+    per key, in the same columns, when the table is read or compacted.
     """
 
     def __init__(
