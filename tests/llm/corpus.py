@@ -26,7 +26,8 @@ def prose(seed: int, sentences: int) -> str:
         return "".join(draw.choices(syllables, k=draw.randint(1, 4)))
 
     def sentence() -> str:
-        return " ".join(word() for _ in range(draw.randint(3, 14))) + draw.choice([". ", ".\n", "! "])
+        words = " ".join(word() for _ in range(draw.randint(3, 14)))
+        return words + draw.choice([". ", ".\n", "! "])
 
     return "".join(sentence() for _ in range(sentences))
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections import Counter
 from functools import cache
+from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 
@@ -28,6 +28,7 @@ AWKWARD_PIECES = [
     *("　", "́"),
 ]
 awkward_text = st.lists(st.sampled_from(AWKWARD_PIECES), max_size=14).map("".join)
+chunked_text = st.lists(st.tuples(awkward_text.filter(bool), st.booleans()), max_size=5)
 
 
 @cache
@@ -65,7 +66,7 @@ def test_encoding_by_words_equals_the_library(variant, texts):
 
 @pytest.mark.parametrize("variant", ["bytes", "indents"])
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.tuples(awkward_text.filter(bool), st.booleans()), max_size=5), max_size=3))
+@given(st.lists(chunked_text, max_size=3))
 def test_joins_are_repaired_wherever_chunks_end(variant, texts):
     tokenizer, codec = tokenizer_and_codec(variant)
     wholes, stored = [], []
@@ -91,7 +92,8 @@ def test_forgetting_words_changes_nothing(monkeypatch):
     monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 40)
     tokenizer, codec = tokenizer_and_codec("words")
     for text in (prose(seed, 50) for seed in range(3)):
-        assert codec.encode(pa.array([text], pa.binary()))[0].as_py() == library_ids(tokenizer, text)
+        [ids] = codec.encode(pa.array([text], pa.binary())).to_pylist()
+        assert ids == library_ids(tokenizer, text)
 
 
 @settings(max_examples=200, deadline=None)
@@ -135,7 +137,7 @@ def test_a_tokenizer_that_changes_its_input_is_refused(spark):
 
 def test_the_report_matches_the_library(spark, small_source, sample_rows, byte_tokenizer):
     assert sorted(map(tuple, queries.bpe_round_trip(spark, small_source).collect())) == [
-        (doc_id, len(ids) // 4, *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode())))
+        (doc_id, len(ids) // 4, sha256(ids).hexdigest(), sha256(text.encode()).hexdigest())
         for doc_id, text in sorted(sample_rows)
         for ids in [library_ids(byte_tokenizer, text)]
     ]

@@ -9,7 +9,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -64,19 +63,22 @@ def test_the_search_finds_exactly_the_maximal_matches(text, query, shortest):
             length = next(n for n, (a, b) in enumerate(zip(query[start:], text[at:])) if a != b)
             if length >= shortest and query[start - 1] != text[at - 1]:
                 expected.append((start, at, length))
-    found = SuffixArray(np.array(text)).maximal_matches(np.array(query), np.full(len(query), shortest))
+    shard = SuffixArray(np.array(text))
+    found = shard.maximal_matches(np.array(query), np.full(len(query), shortest))
     assert sorted(found) == expected
 
 
 @pytest.mark.parametrize("shard_bytes, block_bytes", [(1 << 20, 1 << 20), (300, 150)])
-def test_hits_equal_brute_force_however_the_work_is_cut(spark, as_if_large, shard_bytes, block_bytes):
+def test_hits_equal_brute_force_in_any_shards(spark, as_if_large, shard_bytes, block_bytes):
     draw = random.Random(3)
 
     def text(most: int) -> str:
-        return "".join(draw.choices(["a ", "A_", "b, ", "é\n", "É ", "7-"], k=draw.randint(3, most)))
+        words = ["a ", "A_", "b, ", "é\n", "É ", "7-"]
+        return "".join(draw.choices(words, k=draw.randint(3, most)))
 
     rows, items = [(n, text(60)) for n in range(120)], [(n, text(14)) for n in range(14)]
-    overlap = find_overlap(documents(spark, rows), benchmark(spark, items), 5, shard_bytes, block_bytes)
+    tables = documents(spark, rows), benchmark(spark, items)
+    overlap = find_overlap(*tables, 5, shard_bytes, block_bytes)
     assert by_document(overlap) == Counter(brute_force(rows, items, 5))
 
 
@@ -104,13 +106,14 @@ def test_odd_rows_and_odd_items(spark):
 
 def test_either_table_may_be_empty(spark):
     rows = [(1, "some words")]
-    assert by_document(find_overlap(documents(spark, rows), benchmark(spark, []))) == {(1, 2, 0, ()): 1}
+    overlap = find_overlap(documents(spark, rows), benchmark(spark, []))
+    assert by_document(overlap) == {(1, 2, 0, ()): 1}
     assert drop_contaminated(documents(spark, []), benchmark(spark, rows)).collect() == []
 
 
 def test_the_report_equals_brute_force(spark, medium_source):
     rows, items = (
-        list(zip(*pq.read_table(f"{medium_source}/{name}.parquet").select([0, 1]).to_pydict().values()))
+        [row[:2] for row in spark.read.parquet(f"{medium_source}/{name}.parquet").collect()]
         for name in ("documents", "benchmark")
     )
     expected = [

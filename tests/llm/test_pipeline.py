@@ -29,7 +29,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, medium_sour
     ]
 
     expected = Counter([*ODD_ROWS, abusive, near_copy, leaked, careless])
-    given = docs = documents(spark, expected.elements()).selectExpr("*", "bigint(len(text)) n_chars")
+    docs = documents(spark, expected.elements())
+    given = docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
     *filters, (_, encode) = corpus_pipeline.STAGES
     for (_, stage), (removed, added) in zip(filters, effects, strict=True):
         docs = materialize(stage(spark, docs, medium_source))

@@ -73,6 +73,7 @@ NOT_KEYS = {
     "check numbers differ": SSH_HEAD + ssh_fields(b"\xee" * 51, b"thisthat" + b"\xee" * 64),
     "noise": hashlib.shake_128(b"noise").digest(300),
 }
+FRAGMENTS = [" ", *"""Token ſecret API_KEY passwd = : " ' é 😀 AKIA . - 0a1b2c3d Q7Z8Q7Z8""".split()]
 
 
 def confirmed(text: str) -> list[tuple[str, str]]:
@@ -81,8 +82,12 @@ def confirmed(text: str) -> list[tuple[str, str]]:
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """The plain kinds by their simplest statement."""
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    rules = [
+        ("assign", rf"""{names}["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     found = [
         (kind, *match.span(group))
         for kind, pattern, group, least in rules
@@ -124,18 +129,12 @@ def test_encoded_secrets_are_unwrapped_layer_by_layer():
     once = b64(b"db_password = made-up-value")
     twice = b64(once.encode().hex().encode())
     harmless = b64(b"nothing to see here, only the checksum " + b"ab" * 20)
-    assert confirmed(f"{once} {harmless} {twice}") == [("encoded_secret", once), ("encoded_secret", twice)]
+    found = confirmed(f"{once} {harmless} {twice}")
+    assert found == [("encoded_secret", once), ("encoded_secret", twice)]
 
 
 @settings(max_examples=400, deadline=None)
-@given(
-    st.lists(
-        st.sampled_from(
-            [*"""Token ſecret API_KEY passwd = : " ' é 😀 AKIA . -""".split(), " ", "0a1b2c3d", "Q7Z8Q7Z8"]
-        ),
-        max_size=30,
-    ).map("".join)
-)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
 def test_plain_kinds_follow_their_patterns_and_the_hint_misses_none(text):
     assert [span for span in scan(text) if span.kind in PLAIN_KINDS] == plain_spans(text)
     assert not scan(text) or pc.match_substring_regex(pa.scalar(text.encode()), HINT).as_py()
@@ -152,9 +151,8 @@ def test_odd_rows_are_scanned_and_redacted_without_a_shuffle(spark):
     docs = documents(spark, [leak, *ODD_ROWS]).checkpoint()
     found = find_secrets(docs)
     assert found.columns == docs.columns and "Exchange" not in final_plan(found)
-    assert [list(map(tuple, row.secrets)) for row in found.where("size(secrets) > 0").collect()] == [
-        [("assign", 9, 41), ("hex", 9, 41), ("rsa_key", 47, 47 + len(pem(RSA)))]
-    ]
+    [row] = found.where("size(secrets) > 0").collect()
+    assert row.secrets == [("assign", 9, 41), ("hex", 9, 41), ("rsa_key", 47, 47 + len(pem(RSA)))]
     cleaned = (1, "😀 token='[REDACTED]' and [REDACTED]!")
     assert bag(redact_secrets(docs), "doc_id", "text") == Counter([cleaned, *ODD_ROWS])
     assert find_secrets(docs.limit(0)).count() == redact_secrets(docs.limit(0)).count() == 0

@@ -30,7 +30,7 @@ def shard_by_hand(key: int | None, weights: list[float]) -> int:
 
 def assert_gapless(places) -> None:
     sizes = Counter(shard for shard, _ in places)
-    assert sorted(places) == [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert set(places) == {(shard, slot) for shard, size in sizes.items() for slot in range(size)}
 
 
 def test_shares_follow_the_weights(spark):

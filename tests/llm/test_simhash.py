@@ -17,7 +17,12 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, bag, components, documents, prose
 from wellspark.llm import queries
-from wellspark.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, near_duplicate_groups
+from wellspark.llm.simhash import (
+    close_pairs,
+    drop_near_duplicates,
+    fingerprint,
+    near_duplicate_groups,
+)
 
 
 @cache
@@ -79,10 +84,10 @@ def test_odd_rows_and_chains_are_grouped_as_by_brute_force(spark, as_if_large):
 
 def test_exactly_one_row_of_each_group_stays(spark):
     docs = documents(spark, ODD_ROWS)
-    gone = Counter([(1002, ""), (1003, " \t\n"), (None, None), (1004, prose(3, 40)), (1006, prose(3, 40))])
+    gone = [(1002, ""), (1003, " \t\n"), (None, None), (1004, prose(3, 40)), (1006, prose(3, 40))]
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "text") == Counter(ODD_ROWS) - gone
+    assert bag(kept, "doc_id", "text") == Counter(ODD_ROWS) - Counter(gone)
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
 

@@ -16,6 +16,7 @@ from wellspark.llm import levenshtein, queries
 from wellspark.llm.levenshtein import LexiconMatcher, allowed_edits
 from wellspark.llm.mentions import read_context
 from wellspark.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, score_toxicity, train_model
+from wellspark.sources.reader import load_tables
 
 CURATED = ToxicityModel({"nitwit": 1.0, "blockhead": 1.0, "dolt": 1.0}, frozenset({"blocked"}))
 
@@ -30,7 +31,8 @@ def distance(one: str, other: str) -> int:
 
 
 def labels(spark, rows):
-    return table(spark, rows, doc_id=pa.int64(), label=pa.int32()).selectExpr("doc_id", "label AS toxic")
+    given = table(spark, rows, doc_id=pa.int64(), label=pa.int32())
+    return given.selectExpr("doc_id", "label AS toxic")
 
 
 def verdicts(spark, model: ToxicityModel, texts: list[str]) -> list[bool]:
@@ -104,10 +106,12 @@ def test_training_learns_terms_but_not_lookalikes_or_the_words_of_copies(spark):
     clean = [prose(n, 5) + "grobner " * (n % 20 == 0) for n in range(100, 400)]
     docs = documents(spark, [*enumerate(toxic + clean), *ODD_ROWS[:10]])
     known = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
-    model = train_model(docs, labels(spark, [*known, *known[:3], (None, 1), (1004, None), (1001, 0)]))
+    known += [*known[:3], (None, 1), (1004, None), (1001, 0)]
+    model = train_model(docs, labels(spark, known))
     assert {term for term, weight in model.lexicon.items() if weight > 0.5} == set(insults)
     assert "grobner" in model.harmless
-    texts = ["plonkwit and snivvet", "plonkwitt snivet gr0bnar", "grobner grobner", "rare1 rare2 rare3"]
+    texts = ["plonkwit and snivvet", "plonkwitt snivet gr0bnar"]
+    texts += ["grobner grobner", "rare1 rare2 rare3"]
     assert verdicts(spark, model, texts) == [True, True, False, False]
 
 
@@ -127,8 +131,9 @@ def test_held_out_accuracy(spark, medium_source):
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, small_source, tmp_path):
-    docs, known = (spark.read.parquet(f"{small_source}/{t}.parquet") for t in ("documents", "labels"))
+    docs, known = load_tables(spark, small_source, "documents", "labels")
     docs.write.parquet(str(tmp_path / "documents"))
     flipped = known.withColumn("toxic", known.toxic.bitwiseXOR(queries.held_out().cast("int")))
     flipped.write.parquet(str(tmp_path / "labels"))
-    assert queries.toxicity_model(spark, str(tmp_path)) == queries.toxicity_model(spark, small_source)
+    model = queries.toxicity_model(spark, str(tmp_path))
+    assert model == queries.toxicity_model(spark, small_source)

@@ -97,7 +97,7 @@ def _repair_joins(codec: Codec, words: pa.Array, cuts: np.ndarray, chunks: list[
 def splice(
     codec: Codec, texts: pa.Array, stored: Iterable[Iterable[tuple[int, bytes]]]
 ) -> pa.Array:
-    """The exact ids of each text, given the start and ids of chunks of it that were encoded alone."""
+    """The exact ids of each text, given the start and ids of its chunks encoded alone."""
     data, offsets = flatten(texts)
     cuts = codec.cuts(data, offsets)
     words = split_at(data, cuts)
@@ -136,7 +136,7 @@ def _byte_level_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
 
 
 def find_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Every chunk of every text: the document's key, a 128-bit ``digest``, ``start`` and ``end``."""
+    """Every chunk: its document's key, a 128-bit ``digest``, ``start`` and ``end``."""
 
     def chunks(texts: pa.Array) -> list[list[tuple]]:
         return [

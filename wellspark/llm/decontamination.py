@@ -81,7 +81,7 @@ class _Block:
 
 
 def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Block]:
-    """The benchmark in blocks, each measured to hold ``block_bytes`` at most beside its longest item."""
+    """The benchmark in blocks of a measured ``block_bytes`` at most, beside their longest item."""
     items = benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct()
     size = F.length("text") + F.coalesce(F.length("item_id"), F.lit(0))
     count = 1
@@ -100,7 +100,7 @@ def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[_Bl
 class Overlap:
     """What a search found.
 
-    ``documents`` has the key and ``n_words`` of every row. ``matches`` has one row for each verbatim
+    ``documents`` has the key and ``n_words`` of every row. ``matches`` has each verbatim
     match that cannot be extended: the document's key, ``item_id`` as text, the first word in the
     item and in the document (``item_word`` and ``doc_word``, from 0) and the ``length`` in words.
     """
@@ -109,7 +109,7 @@ class Overlap:
     matches: DataFrame
 
     def by_document(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_words``, the ``n_hit`` inside a match, and sorted ``item_ids``."""
+        """Per row: ``doc_id``, ``n_words``, the ``n_hit`` in a match, and sorted ``item_ids``."""
         covered = """aggregate(
             sort_array(collect_set(struct(doc_word AS first, doc_word + length AS end))),
             named_struct('words', 0L, 'reach', 0),
@@ -126,7 +126,7 @@ class Overlap:
         )
 
     def by_item(self) -> DataFrame:
-        """Per leaked item: its longest match in any shard, and the ``n_documents`` that hold one."""
+        """Per leaked item: its longest match in any shard, and the ``n_documents`` with one."""
         place = ("length", "doc_id", "doc_word", "item_word")
         leaks = self.matches.groupBy("item_id").agg(
             F.count_distinct(F.struct(*DOCUMENT_KEY)).alias("n_documents"),
@@ -164,7 +164,8 @@ def find_overlap(
     """
     if min(window, shard_bytes, block_bytes) < 1:
         raise ValueError("window, shard_bytes and block_bytes must be positive")
-    passes = [_search(docs, block, shard_bytes) for block in _blocks(benchmark, window, block_bytes)]
+    blocks = _blocks(benchmark, window, block_bytes)
+    passes = [_search(docs, block, shard_bytes) for block in blocks]
     matches = reduce(DataFrame.union, passes).select(*DOCUMENT_KEY, F.inline("matches"))
     return Overlap(passes[0].drop("matches"), matches)
 

@@ -127,7 +127,7 @@ class LexiconMatcher:
         return list(map(self._transitions.__getitem__, moves))
 
     def _step(self, state: frozenset, letter: int) -> frozenset:
-        """Read a letter as the right one, a wrong one or an extra one, then skip dropped letters."""
+        """Read a letter as a right, wrong or extra one, then skip dropped letters."""
         pending = []
         for node, edits in state:
             if letter in node.children:

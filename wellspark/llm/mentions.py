@@ -49,10 +49,11 @@ MENTIONS = pa.list_(
 
 
 def read_context(text: str, start: int, end: int) -> tuple[float, bool]:
-    """How much a stretch of text looks quoted, from 0 to 1, and whether it is aimed at the reader."""
+    """How much a stretch of text looks quoted, from 0 to 1, and if it is aimed at the reader."""
     lead = text[start - WINDOW : start] if start >= WINDOW else f"\n{text[:start]}"
     before, after = lead.rpartition("\n")[2], text[end : end + WINDOW].partition("\n")[0]
-    in_quotes = (CLOSE_QUOTE.search(after) and OPEN_QUOTE.search(before)) or QUOTED_LINE.search(lead)
+    enclosed = CLOSE_QUOTE.search(after) and OPEN_QUOTE.search(before)
+    in_quotes = enclosed or QUOTED_LINE.search(lead)
     before, after = CLAUSE_BREAK.split(before)[-1], CLAUSE_BREAK.split(after)[0]
     quotation = IN_QUOTES * bool(in_quotes) + REPORTED * bool(REPORTING.search(before))
     return min(quotation, 1.0), bool(ADDRESSING.search(f"{before} {after}"))

@@ -42,13 +42,14 @@ def tokenizer_file(name: str) -> str:
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the plain kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of plain kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     plain = secret_scan.PLAIN_KINDS
     return secret_scan.find_secrets(load_table(spark, source, "documents")).select(

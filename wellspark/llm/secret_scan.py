@@ -4,8 +4,8 @@ Three kinds are reported on their looks: the value given to a name such as ``pas
 (``assign``), an access key id (``access``) and a long run of hexadecimal digits (``hex``). Every
 other kind is reported only after the candidate has been decoded and its structure parsed:
 
-- ``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``encrypted_key`` and ``openssh_key``, whether
-  in PEM armour, in bare base64 or in hexadecimal;
+- ``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``encrypted_key`` and ``openssh_key``,
+  whether in PEM armour, in bare base64 or in hexadecimal;
 - ``signed_token``, a JSON Web Token;
 - ``encoded_secret``, base64 or hexadecimal that decodes to a text with a secret in it.
 """
@@ -158,7 +158,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, placeholder: str = "[REDACTED]") -> DataFrame:
-    """Replace every secret in ``text``. Other texts, nulls included, and all rows stay as they are."""
+    """Replace every secret in ``text``. All rows stay, and null or clean texts do not change."""
 
     def redacted(texts: pa.Array) -> list[str | None]:
         return [_redact(text, placeholder) if text else None for text in _suspect_texts(texts)]

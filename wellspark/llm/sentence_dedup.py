@@ -165,9 +165,9 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     hash of the text orders equal ids. Case and spacing are ignored when comparing, and what stays
     is kept exactly as written.
 
-    Every row stays, if need be with an empty text. Null and empty texts are unchanged, and rows that
-    repeat both id and text get the same result. Other columns pass through, apart from an earlier
-    ``removed_sentences``, and an empty table stays empty.
+    Every row stays, if need be with an empty text. Null and empty texts are unchanged, and rows
+    that repeat both id and text get the same result. Other columns pass through, apart from an
+    earlier ``removed_sentences``, and an empty table stays empty.
     """
     repeats = (
         repeated_spans(docs, rule)

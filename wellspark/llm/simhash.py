@@ -95,7 +95,7 @@ def close_pairs(
     """
     # A bucket splits only if more than max_distance bits vary in it, which this limit ensures.
     if not 0 <= max_distance <= BITS - 2 or bucket_limit < 2**max_distance:
-        raise ValueError("max_distance must not be negative, nor 2**max_distance above bucket_limit")
+        raise ValueError("max_distance must be from 0 to the binary logarithm of bucket_limit")
     first_masks = F.lit(_first_masks(max_distance)).cast("array<long>")
     members = _in_buckets(distinct.select("fingerprint", first_masks.alias("masks")))
     settled = []

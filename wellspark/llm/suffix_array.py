@@ -69,7 +69,7 @@ class SuffixArray:
     def _bisect(
         self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray
     ) -> np.ndarray:
-        """In each range, the first entry whose word at ``depth`` is not less than the wanted one."""
+        """In each range, the first entry whose word at ``depth`` is at least the wanted one."""
         low, high = low.copy(), high.copy()
         searching = np.flatnonzero(low < high)
         while len(searching):

@@ -59,9 +59,9 @@ def write_token_files(
     The folder must be new or empty, and on a file system that PyArrow can open from the executors.
     Ids take two bytes each if the vocabulary allows, and otherwise four.
 
-    Every row gets a frame, repeats too, and a null or empty text holds only the end id. Null ids
-    come last, and equal ids are ordered by a hash of their texts. Other columns are ignored. An
-    empty table gives an empty index and no files.
+    Every row gets a frame, repeats too, and a null or empty text holds only the end id. Document
+    ids are integers; null ones come last, and equal ones are ordered by a hash of their texts.
+    Other columns are ignored. An empty table gives an empty index and no files.
     """
     spark = docs.sparkSession
     if files.list_names(spark, folder):

@@ -81,7 +81,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    labelled = docs.select("doc_id", "text").fillna({"text": ""}).join(F.broadcast(chosen), "doc_id")
+    texts = docs.select("doc_id", "text").fillna({"text": ""})
+    labelled = texts.join(F.broadcast(chosen), "doc_id")
     distinct = labelled.groupBy(F.xxhash64("text").alias("example")).agg(
         F.round(F.avg("toxic")).cast("int").alias("toxic"), F.first("text").alias("text")
     )
@@ -123,18 +124,18 @@ def _unbiased_features(
     """Each example's label and features, as they would be had it not helped to make the lexicon."""
     own = F.col("toxic")
     has_term = F.array_contains("spelt", F.col("term")).cast("int")
-    weight = F.col("support") * _term_weight(
-        F.col("toxic_texts") - has_term * own, F.col("clean_texts") - has_term * (1 - own), toxic_share
-    )
+    others = F.col("toxic_texts") - has_term * own, F.col("clean_texts") - has_term * (1 - own)
+    weight = F.col("support") * _term_weight(*others, toxic_share)
     harmless = (F.col("edits") > 0) & (F.col("clean_lead") + 2 * own - 1 > 0)
     reweighed = (
-        found.selectExpr("example", "toxic", "array_distinct(mentions.word) spelt", "inline(mentions)")
+        found.withColumn("spelt", F.array_distinct("mentions.word"))
+        .select("example", "toxic", "spelt", F.inline("mentions"))
         .drop("weight")
         .join(F.broadcast(terms.drop("weight")), "term")
         .join(counts.selectExpr("word", "clean_texts - toxic_texts AS clean_lead"), "word", "left")
         .withColumn("weight", F.when(harmless, 0.0).otherwise(weight))
         .groupBy("example")
-        .agg(F.collect_list(F.struct("weight", "edits", "quotation", "addressed")).alias("mentions"))
+        .agg(F.expr("collect_list(struct(weight, edits, quotation, addressed)) AS mentions"))
     )
     features = _features(F.coalesce("mentions", F.array()), F.col("length"))
     joined = found.drop("mentions").join(reweighed, "example", "left")
@@ -159,8 +160,8 @@ def train_model(
     """Learn a model from ``labels`` of ``doc_id`` and ``toxic``, which is 0 or 1.
 
     At most ``max_examples`` labelled ids are used, chosen by hash. The model has at most
-    ``max_terms`` terms and as many harmless words. Labels with a null in them are ignored, and an id
-    labelled both ways is toxic. Without toxic examples the lexicon is empty and nothing scores high.
+    ``max_terms`` terms and as many harmless words. Labels with a null in them are ignored, and an
+    id labelled both ways is toxic. Without toxic examples the lexicon is empty.
     """
     spark = docs.sparkSession
     examples = _examples(docs, labels, max_examples)
@@ -180,10 +181,10 @@ def train_model(
     terms = materialize(_lexicon(uses, counts, toxic_share, max_terms), "terms")
     lexicon = dict(terms.select("term", "weight").collect())
     mentions = find_mentions(spark, lexicon).alias("mentions")
-    found = materialize(examples.select("example", "toxic", F.length("text").alias("length"), mentions))
-    lookalikes = materialize(
-        counts.join(found.select(F.inline("mentions")).where("edits > 0").select("word").distinct(), "word")
-    )
+    length = F.length("text").alias("length")
+    found = materialize(examples.select("example", "toxic", length, mentions), "mentions")
+    misspelt = found.select(F.inline("mentions")).where("edits > 0").select("word").distinct()
+    lookalikes = materialize(counts.join(misspelt, "word"), "lookalikes")
     harmless = lookalikes.where("clean_texts > toxic_texts").orderBy(F.desc("clean_texts"), "word")
     table = _unbiased_features(found, terms, lookalikes, toxic_share).toArrow()
     observed = np.column_stack([column.to_numpy() for column in table.columns])
