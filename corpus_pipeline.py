@@ -45,7 +45,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``, and the ``text`` that they decode to."""
+    """Each row's ``doc_id``, ``n_tokens`` and ``token_ids``, and the ``text`` they decode to."""
     encoded = chunk_reuse.encode_documents(docs, tokenizer_file(BYTE_TOKENIZER), decode=True)
     return encoded.withColumnRenamed("decoded", "text")
 
