@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 
 from wellspark.llm.arrays import flatten, offsets_of, split_at
 from wellspark.llm.bpe import TOKEN_ID, Codec, broadcast_tokenizer, load_codec
-from wellspark.llm.documents import DOCUMENT_KEY, keyed
+from wellspark.llm.documents import keyed
 from wellspark.llm.workers import SLICE_BYTES, sliced_udf
-from wellspark.operators.joins import join_null_safe
 from wellspark.sources.workspace import materialize
 
 CHUNK_BYTES = 1024
 
+# A document's key without nulls. A null-safe join would shuffle rows grouped by it once more.
+TEXT_KEY = ["doc_id", "unnamed", "text_hash"]
+
 # The rolling hash shifts left by one bit and adds a byte's value in this table (a gear hash).
 HASH_BITS = 16
 GEARS = np.array([xxhash.xxh64_intdigest(bytes([byte])) >> 48 for byte in range(256)], np.uint16)
@@ -124,6 +126,11 @@ def splice(
     return split_at(ids, piece_offsets[places[order].searchsorted(cuts.searchsorted(offsets))])
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    filled = F.coalesce("doc_id", F.lit(0).cast(docs.schema["doc_id"].dataType))
+    return keyed(docs).withColumns({"unnamed": F.isnull("doc_id"), "doc_id": filled})
+
+
 def _pack(values: pa.Array) -> list[bytes]:
     return list(map(zstandard.ZstdCompressor().compress, values.to_pylist()))
 
@@ -136,7 +143,7 @@ def _byte_level_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
 
 
 def find_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Every chunk: its document's key, a 128-bit ``digest``, ``start`` and ``end``."""
+    """Every chunk: its text's key, a 128-bit ``digest``, ``start`` and ``end``."""
 
     def chunks(texts: pa.Array) -> list[list[tuple]]:
         return [
@@ -148,7 +155,7 @@ def find_chunks(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
         ]
 
     found = sliced_udf(docs.sparkSession, chunks, CHUNKS)("text").alias("chunks")
-    return keyed(docs).select(*DOCUMENT_KEY, found).select(*DOCUMENT_KEY, F.inline("chunks"))
+    return _texts(docs).select(*TEXT_KEY, found).select(*TEXT_KEY, F.inline("chunks"))
 
 
 def _encode_shared(packed: DataFrame, chunks: DataFrame, tokenizer: Broadcast[str]) -> DataFrame:
@@ -167,16 +174,16 @@ def _encode_shared(packed: DataFrame, chunks: DataFrame, tokenizer: Broadcast[st
 
     owners = (
         chunks.groupBy("digest")
-        .agg(F.count("*").alias("uses"), F.min(F.struct(*DOCUMENT_KEY, "start", "end")).alias("at"))
+        .agg(F.count("*").alias("uses"), F.min(F.struct(*TEXT_KEY, "start", "end")).alias("at"))
         .where("uses > 1")
         .select("digest", "at.*")
-        .groupBy(*DOCUMENT_KEY)
+        .groupBy(*TEXT_KEY)
         .agg(F.collect_list(F.struct("digest", "start", "end")).alias("owned"))
     )
     encoded = sliced_udf(packed.sparkSession, encode, ENCODED_CHUNKS, PACKED_SLICE_BYTES)
     return (
-        join_null_safe(packed, owners, DOCUMENT_KEY)
-        .dropDuplicates(list(DOCUMENT_KEY))
+        packed.join(owners, TEXT_KEY)
+        .dropDuplicates(TEXT_KEY)
         .select(encoded("text", "owned").alias("chunks"))
         .select(F.inline("chunks"))
     )
@@ -204,19 +211,19 @@ def encode_documents(
         decoded = pa.array(codec.decode(ids) if decode else [None] * len(ids), pa.string())
         return pa.StructArray.from_arrays([ids.cast(pa.binary()), decoded], fields=ENCODED_TEXT)
 
-    # Both joins below read one shuffle of this table.
+    # Both joins read one shuffle of this table, as long as they take the same columns of it.
     pack = sliced_udf(spark, _pack, pa.binary(), repeatable=True)
-    packed = keyed(docs).withColumn("text", pack("text"))
+    packed = _texts(docs).withColumn("text", pack("text"))
     chunks = materialize(find_chunks(docs, chunk_bytes), "chunks")
     shared = (
         chunks.join(_encode_shared(packed, chunks, tokenizer), "digest")
-        .groupBy(*DOCUMENT_KEY)
+        .groupBy(*TEXT_KEY)
         .agg(F.collect_set(F.struct("start", "ids")).alias("shared"))
     )
     encoded = sliced_udf(spark, assemble, ENCODED_TEXT, PACKED_SLICE_BYTES)("text", "shared")
     return (
-        join_null_safe(packed, shared, DOCUMENT_KEY, "left")
-        .select("doc_id", encoded.alias("encoded"))
+        packed.join(shared, TEXT_KEY, "left")
+        .select(F.expr("IF(unnamed, NULL, doc_id) AS doc_id"), encoded.alias("encoded"))
         .selectExpr(
             "doc_id",
             f"length(encoded.token_ids) div {TOKEN_ID.itemsize} AS n_tokens",
