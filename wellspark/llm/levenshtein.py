@@ -8,11 +8,13 @@ them together, one letter at a time.
 
 from __future__ import annotations
 
+import struct
 import sys
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +33,9 @@ MOST_TRANSITIONS = 500_000
 CODE_POINTS = sys.maxunicode + 1
 DEAD, START = 0, 1
 
+# A state is stored as bytes: the number and the edits of each of its nodes, in order.
+REACHED = struct.Struct("<IB")
+
 
 class Match(NamedTuple):
     start: int
@@ -39,11 +44,11 @@ class Match(NamedTuple):
     edits: int
 
 
-@dataclass(eq=False)
+@dataclass
 class _Node:
     """A node of the trie, with the most edits that any term at or below it allows."""
 
-    children: dict[int, _Node] = field(default_factory=dict)
+    children: dict[int, int] = field(default_factory=dict)
     term: str | None = None
     slack: int = 0
 
@@ -70,14 +75,17 @@ class LexiconMatcher:
     """
 
     def __init__(self, terms: Iterable[str]) -> None:
-        self._root = _Node()
+        self._nodes = [_Node()]
         self._ranks: dict[str, int] = {}
         self._folded = np.full(CODE_POINTS, -1, np.int32)
         for term in terms:
             self._ranks.setdefault(term, len(self._ranks))
-            node = self._root
+            node = self._nodes[0]
             for character in term:
-                node = node.children.setdefault(_fold(ord(character)), _Node())
+                child = node.children.setdefault(_fold(ord(character)), len(self._nodes))
+                if child == len(self._nodes):
+                    self._nodes.append(_Node())
+                node = self._nodes[child]
                 node.slack = max(node.slack, allowed_edits(term))
             node.term = node.term or term
         self._reset()
@@ -115,7 +123,7 @@ class LexiconMatcher:
         return self._folded[codes]
 
     def _reset(self) -> None:
-        self._states = [frozenset(), frozenset({(self._root, 0)})]
+        self._states = [b"", REACHED.pack(0, 0)]
         self._numbers = {state: number for number, state in enumerate(self._states)}
         self._transitions: dict[int, int] = {}
         self._accepted: dict[int, tuple[str, int]] = {}
@@ -126,31 +134,34 @@ class LexiconMatcher:
             self._transitions[move] = self._number(self._step(self._states[state], letter))
         return list(map(self._transitions.__getitem__, moves))
 
-    def _step(self, state: frozenset, letter: int) -> frozenset:
+    def _step(self, state: bytes, letter: int) -> dict[int, int]:
         """Read a letter as a right, wrong or extra one, then skip dropped letters."""
         pending = []
-        for node, edits in state:
+        for number, edits in REACHED.iter_unpack(state):
+            node = self._nodes[number]
             if letter in node.children:
                 pending.append((node.children[letter], edits))
             if edits < node.slack:
-                pending += ((other, edits + 1) for other in (node, *node.children.values()))
-        reached: dict[_Node, int] = {}
+                pending += [(other, edits + 1) for other in (number, *node.children.values())]
+        reached: dict[int, int] = {}
         while pending:
-            node, edits = pending.pop()
-            if edits < reached.get(node, node.slack + 1):
-                reached[node] = edits
+            number, edits = pending.pop()
+            node = self._nodes[number]
+            if edits < reached.get(number, node.slack + 1):
+                reached[number] = edits
                 if edits < node.slack:
-                    pending += ((child, edits + 1) for child in node.children.values())
-        return frozenset(reached.items())
+                    pending += [(child, edits + 1) for child in node.children.values()]
+        return reached
 
-    def _number(self, state: frozenset) -> int:
+    def _number(self, reached: dict[int, int]) -> int:
+        state = b"".join(starmap(REACHED.pack, sorted(reached.items())))
         if state not in self._numbers:
             self._numbers[state] = len(self._states)
             self._states.append(state)
             spelt = [
-                (edits, self._ranks[node.term], node.term)
-                for node, edits in state
-                if node.term and edits <= allowed_edits(node.term)
+                (edits, self._ranks[term], term)
+                for number, edits in reached.items()
+                if (term := self._nodes[number].term) and edits <= allowed_edits(term)
             ]
             if spelt:
                 edits, _, term = min(spelt)

@@ -8,8 +8,10 @@ move as far as the labels demand.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -23,8 +25,10 @@ THRESHOLD = 0.3
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 5_000
 
-# One word in a thousand is expected to be abusive, and nine in ten texts that use one to be toxic.
-ABUSIVE_WORDS = 0.001
+# Before any label is seen, this share of a small vocabulary or this many words of a large one are
+# expected to be abusive, and nine in ten texts that use such a word to be toxic.
+ABUSIVE_SHARE = 0.001
+ABUSIVE_WORDS = 100
 TOXIC_GIVEN_ABUSIVE = 0.9
 LEAST_WEIGHT = 0.03
 LONGEST_TERM = 40
@@ -41,6 +45,9 @@ PRIOR = (-4.0, 6.0, 6.0, 1.0, 0.0)
 PRIOR_PRECISION = 0.25
 FITTING_STEPS = 50
 
+# From the numbers of toxic and of clean texts that use a word to its weight.
+Weigh = Callable[[Column, Column], Column]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -89,26 +96,28 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return materialize(distinct, "examples")
 
 
-def _term_weight(toxic_texts: Column, clean_texts: Column, toxic_share: float) -> Column:
+def _term_weight(
+    toxic_share: float, vocabulary: int, toxic_texts: Column, clean_texts: Column
+) -> Column:
     """The chance that a word is abusive and not in toxic texts by luck, times its precision."""
     if_abusive = toxic_share + TOXIC_GIVEN_ABUSIVE * (1 - toxic_share)
     log_odds = (
-        toxic_texts * float(np.log(if_abusive / toxic_share))
-        + clean_texts * float(np.log1p(-TOXIC_GIVEN_ABUSIVE))
-        + float(np.log(ABUSIVE_WORDS))
+        toxic_texts * math.log(if_abusive / toxic_share)
+        + clean_texts * math.log1p(-TOXIC_GIVEN_ABUSIVE)
+        + math.log(min(ABUSIVE_SHARE, ABUSIVE_WORDS / vocabulary))
     )
     return toxic_texts / (toxic_texts + clean_texts + 1) / (1 + F.exp(-log_odds))
 
 
-def _lexicon(uses: DataFrame, counts: DataFrame, toxic_share: float, max_terms: int) -> DataFrame:
+def _lexicon(uses: DataFrame, counts: DataFrame, weigh: Weigh, max_terms: int) -> DataFrame:
     """The best terms, with their counts, the ``support`` that their texts give them, and weight."""
-    weight = _term_weight(F.col("toxic_texts"), F.col("clean_texts"), toxic_share)
+    weight = weigh(F.col("toxic_texts"), F.col("clean_texts"))
     suspects = counts.withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT)
     rivals = F.sum("weight").over(Window.partitionBy("example"))
     return (
         uses.where("toxic = 1")
         .join(suspects, "word")
-        .withColumn("support", F.least(TERMS_PER_TEXT / rivals, F.lit(1.0)))
+        .withColumn("support", F.least(TERMS_PER_TEXT / rivals, F.lit(1.0)) ** 2)
         .groupBy(F.col("word").alias("term"), "toxic_texts", "clean_texts")
         .agg(F.round(F.avg("support"), 6).alias("support"))
         .withColumn("weight", weight * F.col("support"))
@@ -119,13 +128,13 @@ def _lexicon(uses: DataFrame, counts: DataFrame, toxic_share: float, max_terms:
 
 
 def _unbiased_features(
-    found: DataFrame, terms: DataFrame, counts: DataFrame, toxic_share: float
+    found: DataFrame, terms: DataFrame, counts: DataFrame, weigh: Weigh
 ) -> DataFrame:
     """Each example's label and features, as they would be had it not helped to make the lexicon."""
     own = F.col("toxic")
     has_term = F.array_contains("spelt", F.col("term")).cast("int")
     others = F.col("toxic_texts") - has_term * own, F.col("clean_texts") - has_term * (1 - own)
-    weight = F.col("support") * _term_weight(*others, toxic_share)
+    weight = F.col("support") * weigh(*others)
     harmless = (F.col("edits") > 0) & (F.col("clean_lead") + 2 * own - 1 > 0)
     reweighed = (
         found.withColumn("spelt", F.array_distinct("mentions.word"))
@@ -173,12 +182,13 @@ def train_model(
         .agg(F.sum("toxic").alias("toxic_texts"), F.expr("sum(1 - toxic) AS clean_texts")),
         "words",
     )
-    toxic, clean = counts.agg(F.sum("toxic_texts"), F.sum("clean_texts")).first()
+    totals = counts.selectExpr("sum(toxic_texts)", "sum(clean_texts)", "count(*)")
+    toxic, clean, vocabulary = totals.first()
     if not toxic:
         return ToxicityModel({})
-    toxic_share = toxic / (toxic + clean)
+    weigh = partial(_term_weight, toxic / (toxic + clean), vocabulary)
 
-    terms = materialize(_lexicon(uses, counts, toxic_share, max_terms), "terms")
+    terms = materialize(_lexicon(uses, counts, weigh, max_terms), "terms")
     lexicon = dict(terms.select("term", "weight").collect())
     mentions = find_mentions(spark, lexicon).alias("mentions")
     length = F.length("text").alias("length")
@@ -186,7 +196,7 @@ def train_model(
     misspelt = found.select(F.inline("mentions")).where("edits > 0").select("word").distinct()
     lookalikes = materialize(counts.join(misspelt, "word"), "lookalikes")
     harmless = lookalikes.where("clean_texts > toxic_texts").orderBy(F.desc("clean_texts"), "word")
-    table = _unbiased_features(found, terms, lookalikes, toxic_share).toArrow()
+    table = _unbiased_features(found, terms, lookalikes, weigh).toArrow()
     observed = np.column_stack([column.to_numpy() for column in table.columns])
     return ToxicityModel(
         lexicon,
