@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
 import struct
 from functools import cached_property, lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,9 @@ LONGEST_REMEMBERED_WORD = 32
 # The library keeps several hundred bytes per token of a call's results.
 LIBRARY_CALL_BYTES = 1 << 15
 
+# A word that is one token, which no word without its character can contain.
+DIVIDER = b" ^"
+
 # The pattern of tokenizers that keep only words and drop the white space between them.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -92,6 +97,10 @@ class Codec:
         self._may_cut = _splits_into_words(parts) and not any(
             set(token) & set(b" \n.,") for token in self._added.values()
         )
+        divider = np.frombuffer(self._library_ids([DIVIDER])[0], TOKEN_ID)
+        self._divider_id = divider[0] if self._may_cut and len(divider) == 1 else None
+        initials = re.escape(bytes(np.flatnonzero(self._starts_word).tolist()))
+        self._spaced_word = re.compile(b" (?=[%b])[^%b]+" % (initials, re.escape(DIVIDER.strip())))
         self.vocabulary_size = self._library.get_vocab_size()
         self.is_byte_level = (
             parts["normalizer"] is None
@@ -128,18 +137,40 @@ class Codec:
         ids = list(map(self._remembered.get, distinct))
         unseen = [index for index, found in enumerate(ids) if found is None]
         for part in slices([len(distinct[index]) for index in unseen], LIBRARY_CALL_BYTES):
-            texts = [distinct[index].decode(errors="replace") for index in unseen[part]]
-            encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
-            for index, encoding in zip(unseen[part], encodings):
-                ids[index] = struct.pack(f"<{len(encoding)}I", *encoding.ids)
-                if len(distinct[index]) <= LONGEST_REMEMBERED_WORD:
-                    self._remembered[distinct[index]] = ids[index]
+            learnt = self._ask_library([distinct[index] for index in unseen[part]])
+            for index in unseen[part]:
+                word = distinct[index]
+                ids[index] = learnt[word]
+                if len(word) <= LONGEST_REMEMBERED_WORD:
+                    self._remembered[word] = ids[index]
             if len(self._remembered) > REMEMBERED_WORDS:
                 # Common words turn up early, so the latest arrivals are the ones to forget.
                 for _ in range(REMEMBERED_WORDS // 4):
                     self._remembered.popitem()
         return pa.array(ids, pa.large_binary()).take(coded.indices)
 
+    def _library_ids(self, texts: list[bytes]) -> list[bytes]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._library.encode_batch_fast(decoded, add_special_tokens=False)
+        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+
+    def _ask_library(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Encode distinct words. Each input costs the library about as much as a word does.
+
+        So the words that start with a cut are sent as one text, with a divider after each.
+        """
+        learnt = {}
+        if self._divider_id is not None:
+            spaced = list(filter(self._spaced_word.fullmatch, words))
+            [ids] = self._library_ids([DIVIDER.join([*spaced, b""])])
+            ends = np.flatnonzero(np.frombuffer(ids, TOKEN_ID) == self._divider_id).tolist()
+            size = TOKEN_ID.itemsize
+            runs = (ids[size * (after + 1) : size * end] for after, end in pairwise([-1, *ends]))
+            learnt.update(zip(spaced, runs, strict=True))
+        others = [word for word in words if word not in learnt]
+        learnt.update(zip(others, self._library_ids(others)))
+        return learnt
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each UTF-8 text."""
         data, offsets = flatten(texts)
