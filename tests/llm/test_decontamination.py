@@ -7,14 +7,17 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, bag, documents, final_plan, prose, table
-from wellspark.llm import queries
+from wellspark import cli
+from wellspark.llm import queries, sql
 from wellspark.llm.decontamination import drop_contaminated, find_overlap
 from wellspark.llm.suffix_array import BARRIER, END, SuffixArray
 
@@ -122,3 +125,14 @@ def test_the_report_equals_brute_force(spark, medium_source):
     ]
     report = queries.benchmark_contamination(spark, medium_source)
     assert any(row[-1] for row in expected) and bag(report, *report.columns) == Counter(expected)
+
+
+def test_the_report_from_the_command_line_equals_its_sql(spark, small_source, tmp_path):
+    output = str(tmp_path / "report")
+    cli.main(["benchmark_contamination", small_source, "--output", output], cli.jobs_in(queries))
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{small_source}/{name}.parquet").create_view(name)
+        expected = database.sql(sql.BENCHMARK_CONTAMINATION).to_arrow_table()
+    assert any(expected["contaminated"].to_pylist())
+    assert_same_rows(spark.read.parquet(output), expected)
