@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tests.builders import SAMPLE_TABLES
-
 
 def connect(source: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database with a view of each source table."""
     database = duckdb.connect()
-    for table in SAMPLE_TABLES:
-        database.read_parquet(f"{source}/{table}.parquet").create_view(table)
+    for file in Path(source).glob("*.parquet"):
+        database.read_parquet(str(file)).create_view(file.stem)
     return database
 
 
