@@ -72,7 +72,7 @@ def test_clusters_copies_and_a_chain_are_counted_across_tiles(spark, as_if_large
     groups = components(range(len(vectors)), np.argwhere(links).tolist())
     expected = [(n, links[n].sum(), min(group), n == min(group)) for n, group in groups.items()]
     given = embeddings(spark, enumerate(vectors.tolist()))
-    found = near_duplicate_vectors(given, recall=1, tile_vectors=32, clump_sample=clump_sample)
+    found = near_duplicate_vectors(given, recall=1, part_vectors=32, clump_sample=clump_sample)
     assert bag(found, *RESULT) == Counter(expected)
 
 
@@ -87,12 +87,21 @@ def test_a_third_of_near_copies_is_not_compared_with_itself(spark, monkeypatch):
     draw = np.random.default_rng(2)
     others = unit(draw.standard_normal((8000, 64)))
     vectors = np.vstack([others, at_cosine(np.repeat(others[:1], 4000, axis=0), 0.995, draw)])
-    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())), tile_vectors=256)
+    found = near_duplicate_vectors(embeddings(spark, enumerate(vectors.tolist())), part_vectors=256)
     assert bag(found.where("n_links > 0"), "n_links", "component_id") == {(4000, 0): 4001}
     # Beyond the postings themselves, each part of the clump meets one part of other vectors.
     assert tiled[0] <= tune(64, len(vectors), 0.95, 0.99).posted * (len(vectors) + 4000)
 
 
+def test_a_loose_cluster_is_counted_across_the_blocks_of_large_tiles(spark):
+    angles = np.random.default_rng(3).uniform(0, 0.5, 2600)
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    given = embeddings(spark, enumerate(vectors.tolist()))
+    found = near_duplicate_vectors(given, recall=1, part_vectors=1500, clump_sample=0)
+    expected = [(n, links, 0, n == 0) for n, links in enumerate(true_links(vectors).sum(axis=1))]
+    assert bag(found, *RESULT) == Counter(expected)
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     cases = [

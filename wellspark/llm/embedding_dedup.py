@@ -11,6 +11,7 @@ angle of one centre form a *clump*, and the triangle inequality proves that they
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,15 @@ from wellspark.operators.graph import connected_components
 from wellspark.operators.joins import broadcast_if_small, splittable
 from wellspark.sources.workspace import materialize
 
-TILE_VECTORS = 1024
+# A part of a list is meant to hold a list of twice the even length. It has room for at least this
+# many vectors, and for at most this many numbers. Its vectors are compared in blocks.
+SMALLEST_PART = 256
+PART_CELLS = 1 << 22
+BLOCK_VECTORS = 1024
+
 CLUMP_SAMPLE = 4096
 
-# A list is crowded if it is longer than a tile and than this many lists of even length.
+# A list is crowded if it is longer than a part and than this many lists of even length.
 CROWDED_LISTS = 3
 
 DIGEST = ["digest_1", "digest_2"]
@@ -113,13 +119,13 @@ def _with_nodes(
     return materialize(_with_computed(described, "clump", "long", clump).withColumn("node", node))
 
 
-def _tiles(postings: DataFrame, tile_vectors: int) -> DataFrame:
+def _tiles(postings: DataFrame, part_vectors: int) -> DataFrame:
     """Each posting in its tiles. Two parts of a list share one, unless they are of one clump."""
     clumped = postings.withColumn("clump", F.least("node", F.lit(0)))
     in_list = Window.partitionBy(*LIST)
     layout = (
         clumped.groupBy(*LIST, "clump")
-        .agg(F.ceil(F.count("*") / tile_vectors).alias("parts"))
+        .agg(F.ceil(F.count("*") / part_vectors).alias("parts"))
         .withColumn("first_part", F.sum("parts").over(in_list.orderBy("clump")) - F.col("parts"))
         .withColumn("skipped", F.expr("IF(clump < 0, parts, 0)"))
         .withColumn("partners", F.sum("parts").over(in_list) - F.col("skipped"))
@@ -136,45 +142,49 @@ def _tiles(postings: DataFrame, tile_vectors: int) -> DataFrame:
     )
 
 
-def _forest_roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each of ``count`` points, the smallest point that the given links connect it with."""
-    roots = np.arange(count)
-    while len(one):
+def _joined(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The root of each point's tree, once the trees that some links connect are joined."""
+    while (apart := roots[one] != roots[other]).any():
+        one, other = roots[one[apart]], roots[other[apart]]
         np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-        apart = roots[one] != roots[other]
-        one, other = roots[one[apart]], roots[other[apart]]
     return roots
 
 
+def _blocks(part: np.ndarray, low: int, high: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of short runs of a tile's rows, which hold each pair from its two parts once."""
+
+    def runs(number: int) -> list[np.ndarray]:
+        rows = np.flatnonzero(part == number)
+        return [rows[at : at + BLOCK_VECTORS] for at in range(0, len(rows), BLOCK_VECTORS)]
+
+    if low == high:
+        return combinations_with_replacement(runs(low), 2)
+    return product(runs(low), runs(high))
+
+
 def _verified_links(tiles: DataFrame, indexes: Indexes, threshold: float) -> DataFrame:
     """Per tile and linked ``vector``: its ``links`` there, ``node`` and tree's ``root``."""
 
     def link(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         dimensions, pivot, low_part, high_part = (value.as_py() for value in key)
-        index = indexes[dimensions]
         part, node, copies = (tile[name].to_numpy() for name in ("part", "node", "copies"))
-        left, right = np.flatnonzero(part == low_part), np.flatnonzero(part == high_part)
-
-        nearest = _matrix(tile["permutation"])
-        candidates = shared_counts(nearest[left], nearest[right]) >= index.min_shared
-        # A pair that meets in several lists is counted in that of the smallest pivot.
-        posted = nearest[:, : index.posted]
-        candidates &= shared_counts(posted[left], posted[right], below=pivot) == 0
-        if low_part == high_part:
-            candidates = np.triu(candidates, 1)
-        rows, columns = candidates.any(axis=1), candidates.any(axis=0)
-        left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
-
-        vectors = _matrix(tile["embedding"])
-        verified = candidates & (cosines(vectors[left], vectors[right]) >= threshold)
-        rows, columns = np.nonzero(verified)
-        one, other = left[rows], right[columns]
-        links = sum(np.bincount(a, copies[b], len(tile)) for a, b in ((one, other), (other, one)))
-        roots = node[_forest_roots(len(tile), one, other)]
-        found = {"vector": tile["vector"], "links": links.astype(np.int64), "node": node}
-        return pa.table(found | {"root": roots}).filter(links > 0)
+        nearest, vectors = _matrix(tile["permutation"]), _matrix(tile["embedding"])
+        links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+        for left, right in _blocks(part, low_part, high_part):
+            candidates = indexes[dimensions].candidates(nearest[left], nearest[right], pivot)
+            if left is right:
+                candidates = np.triu(candidates, 1)
+            rows, columns = candidates.any(axis=1), candidates.any(axis=0)
+            left, right, candidates = left[rows], right[columns], candidates[rows][:, columns]
+            verified = candidates & (cosines(vectors[left], vectors[right]) >= threshold)
+            links[left] += verified @ copies[right]
+            links[right] += copies[left] @ verified
+            rows, columns = np.nonzero(verified)
+            roots = _joined(roots, left[rows], right[columns])
+        found = {"vector": tile["vector"], "links": links, "node": node, "root": node[roots]}
+        return pa.table(found).filter(links > 0)
 
     return tiles.groupBy(*TILE).applyInArrow(link, "vector long, links long, node long, root long")
 
@@ -199,7 +209,7 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.95,
     recall: float = 0.99,
-    tile_vectors: int = TILE_VECTORS,
+    part_vectors: int | None = None,
     clump_sample: int = CLUMP_SAMPLE,
     seed: int = 0,
 ) -> DataFrame:
@@ -215,8 +225,8 @@ def near_duplicate_vectors(
     its own, even if its id repeats. A null id names a component only if no member has another.
     Other columns are dropped, and an empty table stays empty.
     """
-    if not (0 < threshold <= 1 and 0 < recall <= 1 and tile_vectors > 0):
-        raise ValueError("threshold and recall must be in (0, 1], and tile_vectors positive")
+    if not (0 < threshold <= 1 and 0 < recall <= 1):
+        raise ValueError("threshold and recall must be above 0 and at most 1")
     ship_package(embeddings.sparkSession)
     rows = _digested(embeddings)
     vectors = _distinct_vectors(rows)
@@ -228,9 +238,11 @@ def near_duplicate_vectors(
 
     vectors = materialize(_with_computed(vectors, "permutation", "array<int>", describe))
     even_length = max((counts[n] * i.posted / i.pivots for n, i in indexes.items()), default=0)
-    crowded_above = max(tile_vectors, CROWDED_LISTS * even_length)
+    roomiest = PART_CELLS // max(counts, default=1)
+    part_vectors = part_vectors or max(min(int(2 * even_length), roomiest), SMALLEST_PART)
+    crowded_above = max(part_vectors, CROWDED_LISTS * even_length)
     vectors = _with_nodes(vectors, indexes, threshold, crowded_above, clump_sample)
-    tiles = _tiles(_postings(vectors, indexes), tile_vectors)
+    tiles = _tiles(_postings(vectors, indexes), part_vectors)
     found = materialize(_verified_links(tiles, indexes, threshold), "links")
 
     component_id = F.coalesce("component_id", "vec_id")

@@ -58,6 +58,14 @@ class PivotIndex:
             result[start : start + step] = np.take_along_axis(nearest, order, 1)
         return result
 
+    def candidates(self, left: np.ndarray, right: np.ndarray, pivot: int) -> np.ndarray:
+        """Which pairs of permutations from one pivot's list are to be verified in that list.
+
+        A pair that meets in several lists belongs to that of the smallest pivot.
+        """
+        met_before = shared_counts(left[:, : self.posted], right[:, : self.posted], below=pivot)
+        return (shared_counts(left, right) >= self.min_shared) & (met_before == 0)
+
 
 def tune(dimensions: int, count: int, threshold: float, recall: float, seed: int = 0) -> PivotIndex:
     """The most selective index for ``count`` vectors that finds ``recall`` of the hardest pairs.

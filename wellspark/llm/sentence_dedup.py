@@ -6,6 +6,7 @@ Only digests and positions are shuffled to find the repeats. The texts move once
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,11 +25,13 @@ from wellspark.llm.workers import SLICE_BYTES, ship_package, sliced_udf
 
 # A sentence ends with a line, or with a stop that any closing quotes and white space follow.
 SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*\s)\s*""")
+SPACED_WORD = re.compile(r"\s*\S+\s*")
 
 # A task recognises repeats among this many of its latest spans, which take about 50 MB.
 REMEMBERED_SPANS = 500_000
 
-SPAN_COLUMNS = "digest_1 long, digest_2 long, first int, end int, seen boolean"
+# Digests travel as 96 bits, at which a trillion spans collide with a chance under 1 in 100,000.
+SPAN_COLUMNS = "digest_1 long, digest_2 int, first int, end int, seen boolean"
 CLEANED = pa.struct({"text": pa.string(), "removed_sentences": pa.int32()})
 
 
@@ -37,17 +40,19 @@ class SpanRule:
     """Which runs of sentences are long enough that a repeat is no accident.
 
     A run needs ``sentences`` sentences and ``min_bytes`` bytes, so that a few stock phrases in a
-    row are not one. From ``long_bytes`` on it counts with fewer sentences, so that a passage with
-    little punctuation is still found.
+    row are not one. From ``long_bytes`` on it counts with fewer sentences. A sentence of over
+    ``max_words`` words counts as several, so that a passage is also found where it has little
+    punctuation or was pasted into the middle of a sentence.
     """
 
     sentences: int = 3
     min_bytes: int = 120
     long_bytes: int = 180
+    max_words: int = 20
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_bytes, self.long_bytes) < 1:
-            raise ValueError("A span needs at least one sentence and one byte")
+        if min(self.sentences, self.min_bytes, self.long_bytes, self.max_words) < 1:
+            raise ValueError("A span needs at least one sentence, word and byte")
 
     def spans(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and end sentence of the shortest run from each sentence on, and up to each one.
@@ -71,16 +76,35 @@ class SpanRule:
         return np.divmod(np.unique(firsts[inside] * len(offsets) + ends[inside]), len(offsets))
 
 
-def split_sentences(text: str) -> list[str]:
+def _clauses(sentence: str, max_words: int) -> list[str]:
+    """Cut a sentence before the word of least hash in every ``max_words`` words after its first.
+
+    Only nearby words decide a cut, so a passage is cut alike in whatever sentence it stands
+    (winnowing; Schleimer, Wilkerson and Aiken, 2003).
+    """
+    if len(sentence) <= 2 * max_words or len(words := sentence.lower().split()) <= max_words:
+        return [sentence]
+    hashes, cuts = list(map(zlib.crc32, map(str.encode, words))), [0]
+    for last in range(max_words, len(words)):
+        if cuts[-1] <= last - max_words:
+            cuts.append(min(range(last - max_words + 1, last + 1), key=hashes.__getitem__))
+        elif hashes[last] < hashes[cuts[-1]]:
+            cuts.append(last)
+    spaced = SPACED_WORD.findall(sentence)
+    return ["".join(spaced[start:end]) for start, end in pairwise([*cuts, len(words)])]
+
+
+def split_sentences(text: str, max_words: int = SpanRule.max_words) -> list[str]:
     """The sentences of a text with the white space around them, so that they join up to it."""
     indent = len(text) - len(text.lstrip())
     bounds = [0, *(match.end() for match in SENTENCE_END.finditer(text, indent)), len(text)]
-    return [text[start:end] for start, end in pairwise(bounds) if start < end]
+    sentences = (text[start:end] for start, end in pairwise(bounds) if start < end)
+    return [clause for sentence in sentences for clause in _clauses(sentence, max_words)]
 
 
 def _hash_spans(text: bytes, rule: SpanRule) -> tuple[list[bytes], list[int], list[int]]:
     """The digest, first sentence and end sentence of each span, ignoring case and spacing."""
-    sentences = split_sentences(text.decode(errors="replace"))
+    sentences = split_sentences(text.decode(errors="replace"), rule.max_words)
     plain = [f"{' '.join(sentence.lower().split())}\n".encode() for sentence in sentences]
     joined, offsets = b"".join(plain), offsets_of(list(map(len, plain)))
     firsts, ends = rule.spans(offsets)
@@ -116,7 +140,7 @@ def _partition_spans(rule: SpanRule, batches: Iterable[pa.RecordBatch]) -> Itera
                 {
                     **dict(zip(DOCUMENT_KEY, keys.columns)),
                     "digest_1": halves[:, 0],
-                    "digest_2": halves[:, 1],
+                    "digest_2": halves[:, 1].astype(np.int32),
                     "first": pa.array(firsts, pa.int32()),
                     "end": pa.array(ends, pa.int32()),
                     "seen": pa.array(seen, pa.bool_()),
@@ -141,7 +165,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     return ranked.where("seen OR sighting > 1").select(*DOCUMENT_KEY, "first", "end")
 
 
-def _cut(texts: pa.Array, spans: pa.Array) -> list[tuple[str | None, int]]:
+def _cut(rule: SpanRule, texts: pa.Array, spans: pa.Array) -> list[tuple[str | None, int]]:
     flat, bounds = spans.flatten(), offsets_of(spans.value_lengths().fill_null(0))
     firsts, ends = flat.field("first").to_numpy(), flat.field("end").to_numpy()
     results = []
@@ -149,7 +173,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> list[tuple[str | None, int]]:
         if low == high:
             results.append((None, 0))
             continue
-        sentences = split_sentences(text.decode(errors="replace"))
+        sentences = split_sentences(text.decode(errors="replace"), rule.max_words)
         opened, closed = (
             np.bincount(edges[low:high], minlength=len(sentences) + 1) for edges in (firsts, ends)
         )
@@ -178,7 +202,7 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     affected = F.when(spans.isNotNull(), text_bytes("docs.text")).otherwise(F.lit(b""))
     cut = join_findings(docs, repeats, "left").select(
         F.struct("docs.*").alias("document"),
-        sliced_udf(docs.sparkSession, _cut, CLEANED)(affected, spans).alias("cut"),
+        sliced_udf(docs.sparkSession, partial(_cut, rule), CLEANED)(affected, spans).alias("cut"),
     )
     cleaned = (
         F.col("document")
