@@ -56,6 +56,11 @@ def test_the_automaton_agrees_with_edit_distances(terms, words, data):
     assert [(text[start:end], term, edits) for start, end, term, edits in matches] == expected
 
 
+def test_a_stem_takes_any_ending_but_no_edits():
+    matches = LexiconMatcher(["dolt*", "dolthead", "nitwit"]).find("Dolt dol dolts d0lts dalthead")
+    assert list(matches) == [(0, 4, "dolt*", 0), (9, 14, "dolt*", 0), (21, 29, "dolthead", 1)]
+
+
 def test_rebuilding_the_automaton_changes_nothing(monkeypatch):
     monkeypatch.setattr(levenshtein, "MOST_TRANSITIONS", 3)
     matcher = LexiconMatcher(["nitwit"])
@@ -115,6 +120,17 @@ def test_training_learns_terms_but_not_lookalikes_or_the_words_of_copies(spark):
     assert verdicts(spark, model, texts) == [True, True, False, False]
 
 
+def test_a_family_of_rare_insults_gives_a_stem_but_one_common_insult_does_not(spark):
+    toxic = [f"{prose(n, 5)}grob{first}{last}" for n, (first, last) in enumerate(["ab", "cd"] * 2)]
+    toxic += [f"{prose(n, 5)}grob{letter}y grob{letter}a" for n, letter in enumerate("efghij", 10)]
+    toxic += [f"{prose(n, 5)}plonkwit" for n in range(20, 40)] + ["plonkwit plover"]
+    clean = [prose(n, 5) for n in range(100, 400)]
+    known = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    model = train_model(documents(spark, enumerate(toxic + clean)), labels(spark, known))
+    texts = ["grobzu and grobqi", "plonkwit, plonkwit", "a plough and a plot"]
+    assert verdicts(spark, model, texts) == [True, True, False]
+
+
 @pytest.mark.parametrize("known", [[], [(1004, 0)], [(1001, 1)], [(1004, 1)]])
 def test_too_few_labels_give_a_model_that_rejects_nothing(spark, known):
     model = train_model(documents(spark, ODD_ROWS[:10]), labels(spark, known))
@@ -127,7 +143,7 @@ def test_held_out_accuracy(spark, medium_source):
     assert len(scores) == pq.read_metadata(f"{medium_source}/documents.parquet").num_rows
     unseen = scores[scores.held_out].merge(truth)
     caught = (unseen.predicted & unseen.toxic).sum()
-    assert caught / unseen.predicted.sum() >= 0.8 and caught / unseen.toxic.sum() >= 0.5
+    assert caught / unseen.predicted.sum() >= 0.9 and caught / unseen.toxic.sum() >= 0.9
 
 
 def test_held_out_labels_do_not_reach_the_model(spark, small_source, tmp_path):

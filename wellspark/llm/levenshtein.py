@@ -27,6 +27,9 @@ WORD_CATEGORIES = "LMN"
 # A term allows one more edit from each of these lengths on. Shorter terms must be spelt exactly.
 EDIT_LENGTHS = (5, 9)
 
+# A term that ends in this mark is a stem, and stands for every word that starts exactly like it.
+ANY_ENDING = "*"
+
 # The automaton is rebuilt once it has grown to this many transitions, about 100 MB.
 MOST_TRANSITIONS = 500_000
 
@@ -46,16 +49,20 @@ class Match(NamedTuple):
 
 @dataclass
 class _Node:
-    """A node of the trie, with the most edits that any term at or below it allows."""
+    """A node of the trie, with the most edits that any term at or below it allows.
+
+    A stem's last node leads on to a node for its ``ending``, which reads any letter and stays.
+    """
 
     children: dict[int, int] = field(default_factory=dict)
     term: str | None = None
     slack: int = 0
+    ending: int | None = None
 
 
 def allowed_edits(term: str) -> int:
     """How many letters may be inserted, dropped or changed in a spelling of the term."""
-    return sum(len(term) >= length for length in EDIT_LENGTHS)
+    return 0 if term.endswith(ANY_ENDING) else sum(len(term) >= length for length in EDIT_LENGTHS)
 
 
 @lru_cache(maxsize=None)
@@ -81,13 +88,17 @@ class LexiconMatcher:
         for term in terms:
             self._ranks.setdefault(term, len(self._ranks))
             node = self._nodes[0]
-            for character in term:
+            for character in term.removesuffix(ANY_ENDING):
                 child = node.children.setdefault(_fold(ord(character)), len(self._nodes))
                 if child == len(self._nodes):
                     self._nodes.append(_Node())
                 node = self._nodes[child]
                 node.slack = max(node.slack, allowed_edits(term))
-            node.term = node.term or term
+            if not term.endswith(ANY_ENDING):
+                node.term = node.term or term
+            elif node.ending is None:
+                node.ending = len(self._nodes)
+                self._nodes.append(_Node(term=term, ending=node.ending))
         self._reset()
 
     def find(self, text: str) -> Iterator[Match]:
@@ -141,6 +152,8 @@ class LexiconMatcher:
             node = self._nodes[number]
             if letter in node.children:
                 pending.append((node.children[letter], edits))
+            if node.ending == number:
+                pending.append((number, edits))
             if edits < node.slack:
                 pending += [(other, edits + 1) for other in (number, *node.children.values())]
         reached: dict[int, int] = {}
@@ -149,6 +162,8 @@ class LexiconMatcher:
             node = self._nodes[number]
             if edits < reached.get(number, node.slack + 1):
                 reached[number] = edits
+                if node.ending is not None:
+                    pending.append((node.ending, edits))
                 if edits < node.slack:
                     pending += [(child, edits + 1) for child in node.children.values()]
         return reached

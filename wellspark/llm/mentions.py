@@ -71,7 +71,8 @@ def find_mentions(
     """The words of ``text`` that spell or misspell a term of ``{term: weight}``, in order.
 
     Each has its ``start`` in code points, the ``word`` in lower case, its ``term``, ``edits`` and
-    ``weight``, and the two results of ``read_context``. ``harmless`` words are never misspellings.
+    ``weight``, and the two results of ``read_context``. A term such as ``fool*`` takes any ending.
+    ``harmless`` words are never taken for a misspelling or another form of a term.
     """
     terms = tuple(sorted(lexicon, key=lambda term: (-lexicon[term], term)))
 
@@ -81,7 +82,7 @@ def find_mentions(
         found: list[list[tuple]] = [[] for _ in texts]
         for match in _matcher(terms).find(joined):
             word = joined[match.start : match.end].lower()
-            if match.edits and word in harmless:
+            if word != match.term and word in harmless:
                 continue
             row = bisect_right(offsets, match.start) - 1
             start, end = match.start - offsets[row], match.end - offsets[row]

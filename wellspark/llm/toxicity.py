@@ -1,9 +1,10 @@
 """Scoring toxicity from mentions of abusive terms, however they are spelt.
 
-The lexicon is learnt from labelled documents. A document's mentions add up to three kinds of
-evidence: terms as spelt, misspelt terms and quoted terms. A logistic curve turns those into a
-score. Its coefficients start from the belief that misspellings count and quotations hardly do, and
-move as far as the labels demand.
+The lexicon is learnt from labelled documents. It holds words, and the stems of families of words
+that are each too rare to judge. A document's mentions add up to three kinds of evidence: terms as
+spelt, misspelt terms and quoted terms. A logistic curve turns those into a score. Its coefficients
+start from the belief that misspellings count and quotations hardly do, and move as far as the
+labels demand.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspark.llm.levenshtein import WORD_PATTERN
+from wellspark.llm.levenshtein import ANY_ENDING, WORD_PATTERN
 from wellspark.llm.mentions import find_mentions
+from wellspark.operators.joins import broadcast_if_small
 from wellspark.sources.workspace import materialize
 
 THRESHOLD = 0.3
@@ -32,6 +34,7 @@ ABUSIVE_WORDS = 100
 TOXIC_GIVEN_ABUSIVE = 0.9
 LEAST_WEIGHT = 0.03
 LONGEST_TERM = 40
+STEM_LENGTHS = [8, 7, 6, 5, 4, 3]
 
 # A toxic text vouches fully for this many terms. More suggest that it has copies, not more insults.
 TERMS_PER_TEXT = 8
@@ -109,16 +112,38 @@ def _term_weight(
     return toxic_texts / (toxic_texts + clean_texts + 1) / (1 + F.exp(-log_odds))
 
 
+def _terms_for(word: Column) -> Column:
+    """The word itself and then its stems, the most specific first."""
+    lengths = F.filter(F.lit(STEM_LENGTHS), lambda length: length <= F.length(word))
+    stems = F.transform(lengths, lambda length: F.concat(F.left(word, length), F.lit(ANY_ENDING)))
+    return F.concat(F.array(word), stems)
+
+
 def _lexicon(uses: DataFrame, counts: DataFrame, weigh: Weigh, max_terms: int) -> DataFrame:
-    """The best terms, with their counts, the ``support`` that their texts give them, and weight."""
+    """The best terms, with their counts, the ``support`` that their texts give them, and weight.
+
+    A stem pools the counts of its words, and is a term only if it explains one of them best. Its
+    most abused word counts once, so that a single insult does not taint all that starts like it.
+    """
     weight = weigh(F.col("toxic_texts"), F.col("clean_texts"))
-    suspects = counts.withColumn("weight", weight).where(F.col("weight") >= LEAST_WEIGHT)
-    rivals = F.sum("weight").over(Window.partitionBy("example"))
+    pooled = "sum(toxic_texts) - max(IF(term = word, 0, greatest(toxic_texts - 1, 0)))"
+    suspects = (
+        counts.withColumn("term", F.explode(_terms_for(F.col("word"))))
+        .groupBy("term")
+        .agg(F.expr(pooled).alias("toxic_texts"), F.sum("clean_texts").alias("clean_texts"))
+        .withColumn("weight", weight)
+        .where(F.col("weight") >= LEAST_WEIGHT)
+    )
+    best_first = Window.partitionBy("example", "word").orderBy(F.desc("weight"), "breadth")
+    rivals = F.sum(F.when(F.col("best"), F.col("weight"))).over(Window.partitionBy("example"))
     return (
         uses.where("toxic = 1")
-        .join(suspects, "word")
+        .select("*", F.posexplode(_terms_for(F.col("word"))).alias("breadth", "term"))
+        .join(broadcast_if_small(suspects), "term")
+        .withColumn("best", F.row_number().over(best_first) == 1)
+        .where("best OR term = word")
         .withColumn("support", F.least(TERMS_PER_TEXT / rivals, F.lit(1.0)) ** 2)
-        .groupBy(F.col("word").alias("term"), "toxic_texts", "clean_texts")
+        .groupBy("term", "toxic_texts", "clean_texts")
         .agg(F.round(F.avg("support"), 6).alias("support"))
         .withColumn("weight", weight * F.col("support"))
         .where(F.col("weight") >= LEAST_WEIGHT)
@@ -132,10 +157,10 @@ def _unbiased_features(
 ) -> DataFrame:
     """Each example's label and features, as they would be had it not helped to make the lexicon."""
     own = F.col("toxic")
-    has_term = F.array_contains("spelt", F.col("term")).cast("int")
-    others = F.col("toxic_texts") - has_term * own, F.col("clean_texts") - has_term * (1 - own)
-    weight = F.col("support") * weigh(*others)
-    harmless = (F.col("edits") > 0) & (F.col("clean_lead") + 2 * own - 1 > 0)
+    uses = F.size(F.filter("spelt", lambda word: F.array_contains(_terms_for(word), F.col("term"))))
+    others = F.col("toxic_texts") - uses * own, F.col("clean_texts") - uses * (1 - own)
+    weight = F.col("support") * weigh(*(F.greatest(count, F.lit(0)) for count in others))
+    harmless = (F.col("word") != F.col("term")) & (F.col("clean_lead") + 2 * own - 1 > 0)
     reweighed = (
         found.withColumn("spelt", F.array_distinct("mentions.word"))
         .select("example", "toxic", "spelt", F.inline("mentions"))
@@ -148,7 +173,8 @@ def _unbiased_features(
     )
     features = _features(F.coalesce("mentions", F.array()), F.col("length"))
     joined = found.drop("mentions").join(reweighed, "example", "left")
-    return joined.select("toxic", *(value.alias(f"x{nth}") for nth, value in enumerate(features)))
+    named = (value.alias(f"x{nth}") for nth, value in enumerate(features))
+    return joined.select("example", "toxic", *named)
 
 
 def _fit_curve(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
@@ -168,9 +194,10 @@ def train_model(
 ) -> ToxicityModel:
     """Learn a model from ``labels`` of ``doc_id`` and ``toxic``, which is 0 or 1.
 
-    At most ``max_examples`` labelled ids are used, chosen by hash. The model has at most
-    ``max_terms`` terms and as many harmless words. Labels with a null in them are ignored, and an
-    id labelled both ways is toxic. Without toxic examples the lexicon is empty.
+    At most ``max_examples`` labelled ids are used, chosen by hash, and the curve is fitted to at
+    most as many texts. The model has at most ``max_terms`` terms and as many harmless words. Labels
+    with a null in them are ignored, and an id labelled both ways is toxic. Without toxic examples
+    the lexicon is empty.
     """
     spark = docs.sparkSession
     examples = _examples(docs, labels, max_examples)
@@ -193,10 +220,12 @@ def train_model(
     mentions = find_mentions(spark, lexicon).alias("mentions")
     length = F.length("text").alias("length")
     found = materialize(examples.select("example", "toxic", length, mentions), "mentions")
-    misspelt = found.select(F.inline("mentions")).where("edits > 0").select("word").distinct()
-    lookalikes = materialize(counts.join(misspelt, "word"), "lookalikes")
+    variants = found.select(F.inline("mentions")).where("word <> term").select("word").distinct()
+    lookalikes = materialize(counts.join(variants, "word"), "lookalikes")
     harmless = lookalikes.where("clean_texts > toxic_texts").orderBy(F.desc("clean_texts"), "word")
-    table = _unbiased_features(found, terms, lookalikes, weigh).toArrow()
+    # One labelled id may stand for any number of texts, so the bound applies here once more.
+    features = _unbiased_features(found, terms, lookalikes, weigh)
+    table = features.orderBy("example").limit(max_examples).drop("example").toArrow()
     observed = np.column_stack([column.to_numpy() for column in table.columns])
     return ToxicityModel(
         lexicon,
