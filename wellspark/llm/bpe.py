@@ -15,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -23,9 +24,11 @@ from wellspark.llm.arrays import flatten, slices, split_at
 
 TOKEN_ID = np.dtype("<u4")
 
-# A worker's memory of words takes about 100 MB when full.
+# A worker's memory of words is an Arrow table, which takes about 25 MB when full.
+WORD_IDS = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 REMEMBERED_WORDS = 650_000
 LONGEST_REMEMBERED_WORD = 32
+MOST_MEMORY_PIECES = 256
 
 # The library keeps several hundred bytes per token of a call's results.
 LIBRARY_CALL_BYTES = 1 << 15
@@ -88,7 +91,7 @@ class Codec:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = WORD_IDS.empty_table()
 
         parts = json.loads(definition)
         self._added = {token["id"]: token["content"].encode() for token in parts["added_tokens"]}
@@ -133,21 +136,30 @@ class Codec:
     def encode_words(self, words: pa.Array) -> pa.Array:
         """The ids of each byte string. The library sees only those that it has not seen lately."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._remembered.get, distinct))
-        unseen = [index for index, found in enumerate(ids) if found is None]
-        for part in slices([len(distinct[index]) for index in unseen], LIBRARY_CALL_BYTES):
-            learnt = self._ask_library([distinct[index] for index in unseen[part]])
-            for index in unseen[part]:
-                word = distinct[index]
-                ids[index] = learnt[word]
-                if len(word) <= LONGEST_REMEMBERED_WORD:
-                    self._remembered[word] = ids[index]
-            if len(self._remembered) > REMEMBERED_WORDS:
-                # Common words turn up early, so the latest arrivals are the ones to forget.
-                for _ in range(REMEMBERED_WORDS // 4):
-                    self._remembered.popitem()
-        return pa.array(ids, pa.large_binary()).take(coded.indices)
+        # Seeking the remembered words among these, and not the reverse, keeps the hash table small.
+        places = pc.index_in(self._remembered["word"], coded.dictionary)
+        seen = places.drop_null().to_numpy()
+        unseen = np.delete(np.arange(len(coded.dictionary)), seen)
+        recalled = self._remembered["ids"].filter(places.is_valid())
+        ids = pa.concat_arrays([*recalled.chunks, self._learn(coded.dictionary.take(unseen))])
+        return ids.take(np.argsort(np.concatenate((seen, unseen)))).take(coded.indices)
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct new words, of which the short ones are remembered."""
+        listed, sizes = words.to_numpy(zero_copy_only=False), pc.binary_length(words).to_numpy()
+        learnt = {}
+        for part in slices(sizes, LIBRARY_CALL_BYTES):
+            learnt.update(self._ask_library(listed[part].tolist()))
+        ids = pa.array(map(learnt.get, listed), pa.large_binary())
+
+        short = pa.table([words, ids], schema=WORD_IDS).filter(sizes <= LONGEST_REMEMBERED_WORD)
+        memory = pa.concat_tables([self._remembered, short])
+        if len(memory) > REMEMBERED_WORDS:
+            # Common words turn up early, so the latest arrivals are the ones to forget.
+            memory = memory[: REMEMBERED_WORDS * 3 // 4]
+        scattered = memory["word"].num_chunks > MOST_MEMORY_PIECES
+        self._remembered = memory.combine_chunks() if scattered else memory
+        return ids
 
     def _library_ids(self, texts: list[bytes]) -> list[bytes]:
         decoded = [text.decode(errors="replace") for text in texts]

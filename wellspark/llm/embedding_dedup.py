@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wellspark.llm.directions import clump_centres, cosines, nearest_centre
 from wellspark.llm.pivot_index import PivotIndex, shared_counts, tune
-from wellspark.llm.workers import ship_package
+from wellspark.llm.workers import prepare_workers
 from wellspark.operators.graph import connected_components
 from wellspark.operators.joins import broadcast_if_small, splittable
 from wellspark.sources.workspace import materialize
@@ -227,7 +227,7 @@ def near_duplicate_vectors(
     """
     if not (0 < threshold <= 1 and 0 < recall <= 1):
         raise ValueError("threshold and recall must be above 0 and at most 1")
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = _digested(embeddings)
     vectors = _distinct_vectors(rows)
     counts = dict(vectors.groupBy("dimensions").count().collect())

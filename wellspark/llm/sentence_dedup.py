@@ -14,14 +14,13 @@ from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellspark.llm.arrays import offsets_of, slices
+from wellspark.llm.arrays import offsets_of
 from wellspark.llm.documents import DOCUMENT_KEY, join_findings, keyed, text_bytes
-from wellspark.llm.workers import SLICE_BYTES, ship_package, sliced_udf
+from wellspark.llm.workers import prepare_workers, resliced, sliced_udf
 
 # A sentence ends with a line, or with a stop that any closing quotes and white space follow.
 SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*\s)\s*""")
@@ -117,35 +116,33 @@ def _partition_spans(rule: SpanRule, batches: Iterable[pa.RecordBatch]) -> Itera
     """The spans of documents that come in order, marking those that this task has ``seen``."""
     remembered: set[bytes] = set()
     previous = None
-    for batch in batches:
-        for rows in slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
-            if len(remembered) > REMEMBERED_SPANS:
-                remembered.clear()
-            part = batch[rows]
-            owners, digests, firsts, ends, seen = [], [], [], [], []
-            for row, document in enumerate(part.to_pylist()):
-                # A repeated row is the same document again, not a later one.
-                if document != previous:
-                    found = _hash_spans(document["text"], rule)
-                    for column, values in zip((digests, firsts, ends), found):
-                        column += values
-                    owners += [row] * len(found[0])
-                previous = document
-            for digest in digests:
-                seen.append(digest in remembered)
-                remembered.add(digest)
-            halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-            keys = part.select(DOCUMENT_KEY).take(pa.array(owners, pa.int32()))
-            yield pa.record_batch(
-                {
-                    **dict(zip(DOCUMENT_KEY, keys.columns)),
-                    "digest_1": halves[:, 0],
-                    "digest_2": halves[:, 1].astype(np.int32),
-                    "first": pa.array(firsts, pa.int32()),
-                    "end": pa.array(ends, pa.int32()),
-                    "seen": pa.array(seen, pa.bool_()),
-                }
-            )
+    for part in resliced(batches, "text"):
+        if len(remembered) > REMEMBERED_SPANS:
+            remembered.clear()
+        owners, digests, firsts, ends, seen = [], [], [], [], []
+        for row, document in enumerate(part.to_pylist()):
+            # A repeated row is the same document again, not a later one.
+            if document != previous:
+                found = _hash_spans(document["text"], rule)
+                for column, values in zip((digests, firsts, ends), found):
+                    column += values
+                owners += [row] * len(found[0])
+            previous = document
+        for digest in digests:
+            seen.append(digest in remembered)
+            remembered.add(digest)
+        halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+        keys = part.select(DOCUMENT_KEY).take(pa.array(owners, pa.int32()))
+        yield pa.record_batch(
+            {
+                **dict(zip(DOCUMENT_KEY, keys.columns)),
+                "digest_1": halves[:, 0],
+                "digest_2": halves[:, 1].astype(np.int32),
+                "first": pa.array(firsts, pa.int32()),
+                "end": pa.array(ends, pa.int32()),
+                "seen": pa.array(seen, pa.bool_()),
+            }
+        )
 
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -154,7 +151,7 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     Each task settles the repeats among its own documents, and those are spread by document. So
     however common a span is, only a task's first sighting of it is sent to meet the others.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     order = (F.asc_nulls_last("doc_id"), "text_hash")
     ordered = keyed(docs).sortWithinPartitions(*order)
     schema = f"{ordered.drop('text').schema.toNullable().toDDL()}, {SPAN_COLUMNS}"

@@ -15,7 +15,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -26,7 +25,7 @@ from wellspark.llm.arrays import slices
 from wellspark.llm.bpe import TOKEN_ID, Codec, broadcast_tokenizer, load_codec
 from wellspark.llm.documents import keyed
 from wellspark.llm.seekable import SeekableReader, SeekableWriter
-from wellspark.llm.workers import SLICE_BYTES, ship_package
+from wellspark.llm.workers import SLICE_BYTES, prepare_workers, resliced
 from wellspark.sources import files
 
 FILE_BYTES = 512 << 20
@@ -45,10 +44,8 @@ def _open_folder(uri: str) -> tuple[FileSystem, str]:
 
 
 def _encoded(batches: Iterable[pa.RecordBatch], codec: Codec) -> Iterator[tuple[int | None, bytes]]:
-    for batch in batches:
-        for rows in slices(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
-            ids = codec.encode(batch["text"][rows])
-            yield from zip(batch["doc_id"][rows].to_pylist(), ids.to_pylist())
+    for rows in resliced(batches, "text"):
+        yield from zip(rows["doc_id"].to_pylist(), codec.encode(rows["text"]).to_pylist())
 
 
 def write_token_files(
@@ -89,7 +86,7 @@ def write_token_files(
                 writer.finish({"id_type": id_type, "doc_ids": doc_ids})
             yield pa.record_batch([doc_ids, [name] * len(sizes), range(len(sizes)), sizes], INDEX)
 
-    ship_package(spark)
+    prepare_workers(spark)
     files.make_folder(spark, folder)
     order = (F.asc_nulls_last("doc_id"), "text_hash")
     ordered = keyed(docs).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -131,7 +128,7 @@ def read_token_files(
             with system.open_input_file(f"{path}/{task['file']}") as file:
                 yield from _read_frames(SeekableReader(file), task["start"], task.get("frames"))
 
-    ship_package(spark)
+    prepare_workers(spark)
     index = spark.read.schema(from_arrow_schema(INDEX)).parquet(f"{folder}/index")
     # This window sees one row per file.
     before = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")

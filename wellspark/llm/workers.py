@@ -6,7 +6,7 @@ import io
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from pathlib import Path
 from typing import Iterator, Tuple
 
@@ -24,13 +24,15 @@ from wellspark.sources.workspace import new_folder
 # Working arrays take some tens of bytes per byte of text, so batches are cut down to this size.
 SLICE_BYTES = 1 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 PACKAGE_FOLDER = Path(__file__).parents[1]
 
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _supply_lock = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def _ship_package(spark: SparkSession) -> None:
     """Let executors import this package without having it installed. Acts once per application."""
     with _supply_lock:
         # A package that is itself an archive came with --py-files, and is there already.
@@ -46,6 +48,30 @@ def ship_package(spark: SparkSession) -> None:
         _supplied.add(spark.sparkContext)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the executors this package, and keep Arrow batches small unless the session sets a size.
+
+    An executor holds several copies of a batch outside its heap, and never gives that memory back.
+    """
+    _ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def resliced(
+    batches: Iterable[pa.RecordBatch], column: int | str, slice_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, cut or gathered into batches with about ``slice_bytes`` of a binary column."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        sizes = pc.binary_length(rows[column]).to_numpy()
+        parts = [rows[part] for part in slices(sizes, slice_bytes)]
+        yield from parts[:-1]
+        unfinished = parts[-1:]
+    yield from unfinished
+
+
 def sliced_udf(
     spark: SparkSession,
     function: Callable[..., pa.Array | list],
@@ -59,13 +85,15 @@ def sliced_udf(
     The optimizer may share a ``repeatable`` call between branches of a plan, but also copies it
     into every filter on its result. Any other call runs exactly where it is written.
     """
-    ship_package(spark)
+    prepare_workers(spark)
+
+    def as_rows(arguments: pa.Array | tuple[pa.Array, ...]) -> pa.RecordBatch:
+        columns = arguments if isinstance(arguments, tuple) else (arguments,)
+        return pa.record_batch({str(nth): column for nth, column in enumerate(columns)})
 
     def evaluate(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for batch in batches:
-            columns = batch if isinstance(batch, tuple) else (batch,)
-            for rows in slices(pc.binary_length(columns[0]).to_numpy(), slice_bytes):
-                yield pa.array(function(*(column[rows] for column in columns)), result)
+        for rows in resliced(map(as_rows, batches), 0, slice_bytes):
+            yield pa.array(function(*rows.columns), result)
 
     udf = F.arrow_udf(evaluate, from_arrow_type(result))
     return udf if repeatable else udf.asNondeterministic()
