@@ -112,6 +112,17 @@ def test_components_of_a_sparse_graph_a_star_and_a_lone_node(spark):
     assert {node: row.component for node, row in found.items()} == smallest_reachable(links)
 
 
+def test_components_of_a_chain_with_repeated_links_without_broadcasts(spark, as_if_large):
+    chain = [(f"n{number}", f"n{number + 1}") for number in range(12)]
+    links = chain + chain[:3] + [(b, a) for a, b in chain[5:]] + [("x", "y")]
+    found = by_key(graph.connected_components(frame(spark, LINKS, links)))
+    assert {node: row.component for node, row in found.items()} == smallest_reachable(links)
+
+
+def test_no_links_make_no_components(spark):
+    assert graph.connected_components(frame(spark, LINKS, [])).collect() == []
+
+
 def kilometres(a, b):
     (lat_a, lon_a), (lat_b, lon_b) = (
         map(math.radians, (well["latitude"], well["longitude"])) for well in (a, b)

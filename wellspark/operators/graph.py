@@ -1,6 +1,6 @@
 """Iterative graph operators.
 
-Every pass is checkpointed, so plans stay short and a lost executor costs one pass at most.
+Every pass is stored, so plans stay short and a lost executor costs one pass at most.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.operators.joins import splittable
-from wellspark.sources.workspace import checkpoint
+from wellspark.sources.workspace import checkpoint, materialize
 
 # Shortcuts around a closed loop double in length for ever; no real path is as long as this.
 LONGEST_PATH = 2**31 - 1
@@ -84,20 +84,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns and no direction; list a lone node as linked to itself. Each pass
     merges every node into its neighbour of least hash, which shrinks any graph by a constant share
-    on average (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    on average (randomised contraction; Bögeholz, Brand and Todor, 2020). The merges are stored, so
+    that a pass groups its links only once and the small, late passes join without a shuffle.
     """
     merges = []
-    remaining = checkpoint(links.toDF("a", "b").distinct())
+    remaining = materialize(links.toDF("a", "b").distinct(), "links")
     while not merges or not remaining.isEmpty():
         around = remaining.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         least_hash = F.min_by("neighbour", F.xxhash64(F.lit(len(merges)), "neighbour"))
-        merges.append(splittable(around.groupBy("node").agg(least_hash.alias("component")), "node"))
-        merged = _relabel(_relabel(remaining, "a", merges[-1]), "b", merges[-1]).where("a <> b")
-        remaining = checkpoint(merged.selectExpr("least(a, b) a", "greatest(a, b) b").distinct())
+        merge = materialize(around.groupBy("node").agg(least_hash.alias("component")), "merges")
+        merged = _relabel(_relabel(remaining, "a", merge), "b", merge).where("a <> b")
+        ordered = merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        remaining = materialize(ordered.distinct(), "links")
+        merges.append(merge)
 
     labels = merges.pop()
     while merges:
         labels = _relabel(merges.pop(), "component", labels)
-    labels = checkpoint(labels)
+    labels = materialize(labels, "components")
     smallest = labels.groupBy("component").agg(F.min("node"))
     return _relabel(labels, "component", splittable(smallest, "component"))
