@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellspark.llm.directions import clump_centres, cosines, nearest_centre
-from wellspark.llm.pivot_index import PivotIndex, shared_counts, tune
+from wellspark.llm.forests import join_trees
+from wellspark.llm.pivot_index import PivotIndex, tune
 from wellspark.llm.workers import prepare_workers
 from wellspark.operators.graph import connected_components
 from wellspark.operators.joins import broadcast_if_small, splittable
@@ -142,16 +143,6 @@ def _tiles(postings: DataFrame, part_vectors: int) -> DataFrame:
     )
 
 
-def _joined(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """The root of each point's tree, once the trees that some links connect are joined."""
-    while (apart := roots[one] != roots[other]).any():
-        one, other = roots[one[apart]], roots[other[apart]]
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
 def _blocks(part: np.ndarray, low: int, high: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of short runs of a tile's rows, which hold each pair from its two parts once."""
 
@@ -182,7 +173,7 @@ def _verified_links(tiles: DataFrame, indexes: Indexes, threshold: float) -> Dat
             links[left] += verified @ copies[right]
             links[right] += copies[left] @ verified
             rows, columns = np.nonzero(verified)
-            roots = _joined(roots, left[rows], right[columns])
+            roots = join_trees(roots, left[rows], right[columns])
         found = {"vector": tile["vector"], "links": links, "node": node, "root": node[roots]}
         return pa.table(found).filter(links > 0)
 

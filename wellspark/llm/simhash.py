@@ -3,7 +3,8 @@
 Two fingerprints that differ in at most ``k`` bits agree on all but ``k`` of any set of blocks, so
 joining on the others finds every close pair (Manku, Jain and Das Sarma, 2007). Near copies crowd
 into the same buckets. The bits that still vary in a crowded bucket are cut into blocks in turn,
-until every bucket is small, which loses no pair.
+until every bucket is small, which loses no pair. The task that finds the pairs passes on only
+enough of them to connect the same groups.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellspark.llm.documents import DOCUMENT_KEY, join_findings, keyed
+from wellspark.llm.forests import thin_links
 from wellspark.llm.workers import sliced_udf
 from wellspark.operators.graph import connected_components
 from wellspark.operators.joins import broadcast_if_small, splittable
@@ -133,7 +135,8 @@ def near_duplicate_groups(
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
     seniority = F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY)
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min(seniority).alias("leader")))
-    components = connected_components(close_pairs(distinct, max_distance, bucket_limit))
+    links = thin_links(close_pairs(distinct, max_distance, bucket_limit))
+    components = connected_components(links)
     grouped = distinct.join(components.toDF("fingerprint", "component"), "fingerprint", "left")
     grouped = materialize(grouped.withColumn("component", F.coalesce("component", "fingerprint")))
     leaders = grouped.groupBy("component").agg(F.min("leader").alias("leader"))
