@@ -10,7 +10,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress, pairwise
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +38,11 @@ CLEANED = pa.struct({"text": pa.string(), "removed_sentences": pa.int32()})
 class SpanRule:
     """Which runs of sentences are long enough that a repeat is no accident.
 
-    A run needs ``sentences`` sentences and ``min_bytes`` bytes, so that a few stock phrases in a
-    row are not one. From ``long_bytes`` on it counts with fewer sentences. A sentence of over
-    ``max_words`` words counts as several, so that a passage is also found where it has little
-    punctuation or was pasted into the middle of a sentence.
+    Every run of ``sentences`` whole sentences counts, however short, and so does any run of
+    ``long_bytes`` bytes. A sentence of over ``max_words`` words is cut into clauses, so that a
+    passage is also found where it has little punctuation or was pasted into the middle of a
+    sentence. A clause may be a single word, so clauses count as sentences only in a run of
+    ``min_bytes`` bytes.
     """
 
     sentences: int = 3
@@ -53,10 +54,11 @@ class SpanRule:
         if min(self.sentences, self.min_bytes, self.long_bytes, self.max_words) < 1:
             raise ValueError("A span needs at least one sentence, word and byte")
 
-    def spans(self, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First and end sentence of the shortest run from each sentence on, and up to each one.
+    def spans(self, offsets: np.ndarray, openings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and end clause of the shortest run from each clause on, and up to each one.
 
         These cover any longer run, so hashing them finds every sentence of a longer repeat.
+        ``offsets`` are those of the clauses in bytes, ``openings`` of the sentences in clauses.
         """
         count = len(offsets) - 1
         first, end = np.arange(count), np.arange(count) + 1
@@ -69,8 +71,10 @@ class SpanRule:
 
         stop = np.maximum(first + self.sentences, ahead(self.min_bytes))
         start = np.minimum(end - self.sentences, back(self.min_bytes))
-        firsts = np.concatenate((first, np.maximum(start, back(self.long_bytes))))
-        ends = np.concatenate((np.minimum(stop, ahead(self.long_bytes)), end))
+        opens, closes = openings[: -self.sentences], openings[self.sentences :]
+        short = offsets[closes] - offsets[opens] < self.min_bytes
+        firsts = np.concatenate((first, np.maximum(start, back(self.long_bytes)), opens[short]))
+        ends = np.concatenate((np.minimum(stop, ahead(self.long_bytes)), end, closes[short]))
         inside = (firsts >= 0) & (ends <= count)
         return np.divmod(np.unique(firsts[inside] * len(offsets) + ends[inside]), len(offsets))
 
@@ -93,20 +97,26 @@ def _clauses(sentence: str, max_words: int) -> list[str]:
     return ["".join(spaced[start:end]) for start, end in pairwise([*cuts, len(words)])]
 
 
-def split_sentences(text: str, max_words: int = SpanRule.max_words) -> list[str]:
-    """The sentences of a text with the white space around them, so that they join up to it."""
+def _sentence_clauses(text: str, max_words: int) -> list[list[str]]:
+    """The clauses of each sentence of a text."""
     indent = len(text) - len(text.lstrip())
     bounds = [0, *(match.end() for match in SENTENCE_END.finditer(text, indent)), len(text)]
     sentences = (text[start:end] for start, end in pairwise(bounds) if start < end)
-    return [clause for sentence in sentences for clause in _clauses(sentence, max_words)]
+    return [_clauses(sentence, max_words) for sentence in sentences]
+
+
+def split_sentences(text: str, max_words: int = SpanRule.max_words) -> list[str]:
+    """The sentences of a text with the white space around them, so that they join up to it."""
+    return list(chain.from_iterable(_sentence_clauses(text, max_words)))
 
 
 def _hash_spans(text: bytes, rule: SpanRule) -> tuple[list[bytes], list[int], list[int]]:
     """The digest, first sentence and end sentence of each span, ignoring case and spacing."""
-    sentences = split_sentences(text.decode(errors="replace"), rule.max_words)
-    plain = [f"{' '.join(sentence.lower().split())}\n".encode() for sentence in sentences]
+    sentences = _sentence_clauses(text.decode(errors="replace"), rule.max_words)
+    clauses = chain.from_iterable(sentences)
+    plain = [f"{' '.join(clause.lower().split())}\n".encode() for clause in clauses]
     joined, offsets = b"".join(plain), offsets_of(list(map(len, plain)))
-    firsts, ends = rule.spans(offsets)
+    firsts, ends = rule.spans(offsets, offsets_of(list(map(len, sentences))))
     bounds = zip(offsets[firsts].tolist(), offsets[ends].tolist())
     digests = [xxhash.xxh3_128_digest(joined[start:end]) for start, end in bounds]
     return digests, firsts.tolist(), ends.tolist()
