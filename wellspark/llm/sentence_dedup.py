@@ -26,6 +26,10 @@ from wellspark.llm.workers import prepare_workers, resliced, sliced_udf
 SENTENCE_END = re.compile(r"""[.!?…\n。！？](?:(?<=[\n。！？])|["'”’»)\]]*\s)\s*""")
 SPACED_WORD = re.compile(r"\s*\S+\s*")
 
+# The sentences next to a repeat often start or end alike by chance. So a sentence stays whole if
+# only a part of it under this size, a word or two, would go.
+STRAY_BYTES = 16
+
 # A task recognises repeats among this many of its latest spans, which take about 50 MB.
 REMEMBERED_SPANS = 500_000
 
@@ -42,37 +46,46 @@ class SpanRule:
     ``long_bytes`` bytes. A sentence of over ``max_words`` words is cut into clauses, so that a
     passage is also found where it has little punctuation or was pasted into the middle of a
     sentence. A clause may be a single word, so clauses count as sentences only in a run of
-    ``min_bytes`` bytes.
+    ``min_bytes`` bytes or ``min_words`` words.
+
+    At most ``max_words`` words at either end of a passage share a clause with the text around it.
+    So by default a repeat of 50 words holds 26 in three or more whole clauses, and is always found.
     """
 
     sentences: int = 3
     min_bytes: int = 120
     long_bytes: int = 180
-    max_words: int = 20
+    max_words: int = 12
+    min_words: int = 26
 
     def __post_init__(self) -> None:
-        if min(self.sentences, self.min_bytes, self.long_bytes, self.max_words) < 1:
+        if min(self.sentences, self.min_bytes, self.long_bytes, self.max_words, self.min_words) < 1:
             raise ValueError("A span needs at least one sentence, word and byte")
 
-    def spans(self, offsets: np.ndarray, openings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def spans(
+        self, offsets: np.ndarray, words: np.ndarray, openings: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """First and end clause of the shortest run from each clause on, and up to each one.
 
         These cover any longer run, so hashing them finds every sentence of a longer repeat.
-        ``offsets`` are those of the clauses in bytes, ``openings`` of the sentences in clauses.
+        ``offsets`` and ``words`` count the bytes and words before each clause, and ``openings``
+        the clauses before each sentence.
         """
         count = len(offsets) - 1
         first, end = np.arange(count), np.arange(count) + 1
 
-        def ahead(size: int) -> np.ndarray:
-            return offsets.searchsorted(offsets[:-1] + size)
+        def ahead(size: int, totals: np.ndarray = offsets) -> np.ndarray:
+            return totals.searchsorted(totals[:-1] + size)
 
-        def back(size: int) -> np.ndarray:
-            return offsets.searchsorted(offsets[1:] - size, "right") - 1
+        def back(size: int, totals: np.ndarray = offsets) -> np.ndarray:
+            return totals.searchsorted(totals[1:] - size, "right") - 1
 
-        stop = np.maximum(first + self.sentences, ahead(self.min_bytes))
-        start = np.minimum(end - self.sentences, back(self.min_bytes))
+        stop = np.minimum(ahead(self.min_bytes), ahead(self.min_words, words))
+        start = np.maximum(back(self.min_bytes), back(self.min_words, words))
+        stop = np.maximum(first + self.sentences, stop)
+        start = np.minimum(end - self.sentences, start)
         opens, closes = openings[: -self.sentences], openings[self.sentences :]
-        short = offsets[closes] - offsets[opens] < self.min_bytes
+        short = closes < stop[opens]
         firsts = np.concatenate((first, np.maximum(start, back(self.long_bytes)), opens[short]))
         ends = np.concatenate((np.minimum(stop, ahead(self.long_bytes)), end, closes[short]))
         inside = (firsts >= 0) & (ends <= count)
@@ -113,10 +126,11 @@ def split_sentences(text: str, max_words: int = SpanRule.max_words) -> list[str]
 def _hash_spans(text: bytes, rule: SpanRule) -> tuple[list[bytes], list[int], list[int]]:
     """The digest, first sentence and end sentence of each span, ignoring case and spacing."""
     sentences = _sentence_clauses(text.decode(errors="replace"), rule.max_words)
-    clauses = chain.from_iterable(sentences)
-    plain = [f"{' '.join(clause.lower().split())}\n".encode() for clause in clauses]
+    clauses = [clause.lower().split() for clause in chain.from_iterable(sentences)]
+    plain = [f"{' '.join(clause)}\n".encode() for clause in clauses]
     joined, offsets = b"".join(plain), offsets_of(list(map(len, plain)))
-    firsts, ends = rule.spans(offsets, offsets_of(list(map(len, sentences))))
+    words, openings = (offsets_of(list(map(len, parts))) for parts in (clauses, sentences))
+    firsts, ends = rule.spans(offsets, words, openings)
     bounds = zip(offsets[firsts].tolist(), offsets[ends].tolist())
     digests = [xxhash.xxh3_128_digest(joined[start:end]) for start, end in bounds]
     return digests, firsts.tolist(), ends.tolist()
@@ -155,6 +169,25 @@ def _partition_spans(rule: SpanRule, batches: Iterable[pa.RecordBatch]) -> Itera
         )
 
 
+def _dealt(spans: DataFrame) -> DataFrame:
+    """Partition spans by digest. One that is ``seen`` gets a stand-in for it, from where it stands.
+
+    A shuffle gives every column 8 bytes, so ``first`` travels in the spare half of ``digest_2``.
+    """
+    stand_in = F.hash(*DOCUMENT_KEY, "first")
+    packed = spans.select(
+        *DOCUMENT_KEY,
+        F.when(F.col("seen"), stand_in).otherwise(F.col("digest_1")).alias("digest_1"),
+        F.expr("shiftleft(bigint(first), 32) | IF(seen, 0, digest_2 & 4294967295) AS halves"),
+        F.expr("end - first AS clauses"),
+        "seen",
+    )
+    first = F.shiftright("halves", 32).cast("int")
+    return packed.repartition("digest_1").withColumns(
+        {"digest_2": F.expr("halves & 4294967295"), "first": first, "end": first + F.col("clauses")}
+    )
+
+
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     """Every span but the first of its content: the document's key, ``first`` and ``end`` sentence.
 
@@ -165,9 +198,8 @@ def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
     order = (F.asc_nulls_last("doc_id"), "text_hash")
     ordered = keyed(docs).sortWithinPartitions(*order)
     schema = f"{ordered.drop('text').schema.toNullable().toDDL()}, {SPAN_COLUMNS}"
-    spans = ordered.mapInArrow(partial(_partition_spans, rule), schema)
-    salt = F.when(F.col("seen"), F.hash(*DOCUMENT_KEY, "first"))
-    sightings = Window.partitionBy("digest_1", "digest_2", salt).orderBy(*order, "first")
+    spans = _dealt(ordered.mapInArrow(partial(_partition_spans, rule), schema))
+    sightings = Window.partitionBy("digest_1", "digest_2", "seen").orderBy(*order, "first")
     ranked = spans.withColumn("sighting", F.rank().over(sightings))
     return ranked.where("seen OR sighting > 1").select(*DOCUMENT_KEY, "first", "end")
 
@@ -180,12 +212,20 @@ def _cut(rule: SpanRule, texts: pa.Array, spans: pa.Array) -> list[tuple[str | N
         if low == high:
             results.append((None, 0))
             continue
-        sentences = split_sentences(text.decode(errors="replace"), rule.max_words)
+        sentences = _sentence_clauses(text.decode(errors="replace"), rule.max_words)
+        openings = offsets_of(list(map(len, sentences)))
         opened, closed = (
-            np.bincount(edges[low:high], minlength=len(sentences) + 1) for edges in (firsts, ends)
+            np.bincount(edges[low:high], minlength=openings[-1] + 1) for edges in (firsts, ends)
         )
         stays = np.cumsum(opened - closed)[:-1] == 0
-        results.append(("".join(compress(sentences, stays)), len(sentences) - int(stays.sum())))
+        intact = np.logical_and.reduceat(stays, openings[:-1])
+        for nth in np.flatnonzero(np.logical_or.reduceat(stays, openings[:-1]) & ~intact):
+            own = slice(openings[nth], openings[nth + 1])
+            lost = "".join(compress(sentences[nth], ~stays[own]))
+            if len(" ".join(lost.split()).encode()) < STRAY_BYTES:
+                stays[own] = intact[nth] = True
+        kept = "".join(compress(chain.from_iterable(sentences), stays))
+        results.append((kept, len(sentences) - int(intact.sum())))
     return results
 
 
@@ -194,7 +234,8 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
 
     Before means earlier in the same text or in a document of smaller id. Null ids come last, and a
     hash of the text orders equal ids. Case and spacing are ignored when comparing, and what stays
-    is kept exactly as written.
+    is kept exactly as written. A sentence that a run only reaches into loses that part and counts
+    as removed, unless the part is under ``STRAY_BYTES``.
 
     Every row stays, if need be with an empty text. Null and empty texts are unchanged, and rows
     that repeat both id and text get the same result. Other columns pass through, apart from an
