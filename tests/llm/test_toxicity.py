@@ -48,7 +48,7 @@ def test_the_automaton_agrees_with_edit_distances(terms, words, data):
         words.append(term[:at] + data.draw(st.text("abx", max_size=2)) + term[at + 1 :] or "x")
     expected = []
     for word in words:
-        near = [(distance(word[1:], term[1:]), term) for term in terms if term[0] == word[0]]
+        near = [(distance(word, term), term) for term in terms]
         near = [(term, edits) for edits, term in near if edits <= allowed_edits(term)]
         expected += [(word, *min(near, key=lambda found: found[1]))] if near else []
     text = ", ".join(words)
@@ -56,9 +56,36 @@ def test_the_automaton_agrees_with_edit_distances(terms, words, data):
     assert [(text[start:end], term, edits) for start, end, term, edits in matches] == expected
 
 
-def test_a_stem_takes_any_ending_but_no_edits():
+def test_a_short_stem_takes_any_ending_and_a_disguise():
     matches = LexiconMatcher(["dolt*", "dolthead", "nitwit"]).find("Dolt dol dolts d0lts dalthead")
-    assert list(matches) == [(0, 4, "dolt*", 0), (9, 14, "dolt*", 0), (21, 29, "dolthead", 1)]
+    stems = [(0, 4, "dolt*", 0), (9, 14, "dolt*", 0), (15, 20, "dolt*", 1)]
+    assert list(matches) == [*stems, (21, 29, "dolthead", 1)]
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.text("ab", min_size=3, max_size=10), st.text("ab", min_size=1, max_size=13))
+def test_a_stem_is_as_far_from_a_word_as_from_its_nearest_prefix(stem, word):
+    edits = min(distance(word[:end], stem) for end in range(len(word) + 1))
+    expected = [edits] if edits <= allowed_edits(stem) else []
+    assert [match.edits for match in LexiconMatcher([f"{stem}*"]).find(word)] == expected
+
+
+def test_short_terms_first_letters_and_stems_may_be_misspelt(spark):
+    model = ToxicityModel({"scum": 1.0, "idiot": 1.0, "plonk*": 1.0}, frozenset({"planks"}))
+    # These misspellings are made up for the test.
+    abusive = ["You scvm", "You 1diot", "You ydiot", "You diot", "You pl0nkers", "You plunkwit"]
+    clean = ["Your scam", "Your planks"]
+    assert verdicts(spark, model, abusive + clean) == [True] * 6 + [False] * 2
+
+
+def test_chance_likenesses_do_not_drown_misspellings_and_all_become_harmless(spark):
+    alike = [f"{chr(0x4E00 + number)}robnar" for number in range(300)]
+    texts = [f"{prose(n, 5)}grobnar" for n in range(30)]
+    texts += [prose(n, 5) + word for n, word in enumerate(alike, 100)]
+    known = labels(spark, [(number, int(number < 30)) for number in range(len(texts))])
+    model = train_model(documents(spark, enumerate(texts)), known, max_terms=10)
+    assert model.harmless >= set(alike)
+    assert verdicts(spark, model, ["grubnar and grobnor", "frobnar"]) == [True, False]
 
 
 def test_rebuilding_the_automaton_changes_nothing(monkeypatch):

@@ -14,7 +14,7 @@ import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from itertools import starmap
+from itertools import filterfalse, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -24,10 +24,14 @@ import pyarrow as pa
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 WORD_CATEGORIES = "LMN"
 
-# A term allows one more edit from each of these lengths on. Shorter terms must be spelt exactly.
+# A term or stem allows one more edit from each of these lengths on.
 EDIT_LENGTHS = (5, 9)
 
-# A term that ends in this mark is a stem, and stands for every word that starts exactly like it.
+# Most words one edit from a shorter term are ordinary ones, so its one edit must be a disguise: a
+# letter written as one of these characters.
+DISGUISES = dict(a="4", b="8", e="3", g="69", i="1l", l="1i", o="0", s="5", t="7", u="v", z="2")
+
+# A term that ends in this mark is a stem, and stands for every word that starts like it.
 ANY_ENDING = "*"
 
 # The automaton is rebuilt once it has grown to this many transitions, about 100 MB.
@@ -52,17 +56,26 @@ class _Node:
     """A node of the trie, with the most edits that any term at or below it allows.
 
     A stem's last node leads on to a node for its ``ending``, which reads any letter and stays.
+    A node that ends a ``disguised`` spelling of its term is one edit from that term.
     """
 
     children: dict[int, int] = field(default_factory=dict)
     term: str | None = None
     slack: int = 0
     ending: int | None = None
+    disguised: bool = False
 
 
 def allowed_edits(term: str) -> int:
     """How many letters may be inserted, dropped or changed in a spelling of the term."""
-    return 0 if term.endswith(ANY_ENDING) else sum(len(term) >= length for length in EDIT_LENGTHS)
+    return sum(len(term.removesuffix(ANY_ENDING)) >= length for length in EDIT_LENGTHS)
+
+
+def _disguises(term: str) -> Iterator[str]:
+    """The spellings of a term with one letter in disguise."""
+    for at, letter in enumerate(term):
+        for character in DISGUISES.get(letter.lower(), ""):
+            yield term[:at] + character + term[at + 1 :]
 
 
 @lru_cache(maxsize=None)
@@ -76,33 +89,24 @@ def _fold(code: int) -> int:
 
 
 class LexiconMatcher:
-    """Matches whole words in any case.
-
-    The first letter must be right: misspellings seldom change it, and other words often do.
-    """
+    """Matches whole words in any case, with edits in any letter."""
 
     def __init__(self, terms: Iterable[str]) -> None:
         self._nodes = [_Node()]
-        self._ranks: dict[str, int] = {}
+        self._ranks = {term: rank for rank, term in enumerate(dict.fromkeys(terms))}
         self._folded = np.full(CODE_POINTS, -1, np.int32)
-        for term in terms:
-            self._ranks.setdefault(term, len(self._ranks))
-            node = self._nodes[0]
-            for character in term.removesuffix(ANY_ENDING):
-                child = node.children.setdefault(_fold(ord(character)), len(self._nodes))
-                if child == len(self._nodes):
-                    self._nodes.append(_Node())
-                node = self._nodes[child]
-                node.slack = max(node.slack, allowed_edits(term))
-            if not term.endswith(ANY_ENDING):
-                node.term = node.term or term
-            elif node.ending is None:
-                node.ending = len(self._nodes)
-                self._nodes.append(_Node(term=term, ending=node.ending))
+        for term in self._ranks:
+            self._add(term, term)
+        for term in filterfalse(allowed_edits, self._ranks):
+            for spelling in _disguises(term):
+                self._add(spelling, term)
         self._reset()
 
     def find(self, text: str) -> Iterator[Match]:
-        """The matching words in order, each with its nearest term; of equals, the first listed."""
+        """The matching words in order, each with its nearest term; of equals, the first listed.
+
+        A word is taken for a misspelt stem only if it matches nothing else.
+        """
         if len(self._transitions) > MOST_TRANSITIONS:
             self._reset()
         letters = self._letters(text)
@@ -123,6 +127,23 @@ class LexiconMatcher:
         for word in np.flatnonzero(np.isin(final, list(self._accepted))):
             yield Match(int(starts[word]), int(ends[word]), *self._accepted[final[word]])
 
+    def _add(self, spelling: str, term: str) -> None:
+        """Put a spelling of a term into the trie, unless an earlier term is spelt so."""
+        node, slack, disguised = self._nodes[0], allowed_edits(term), spelling != term
+        node.slack = max(node.slack, slack)
+        for character in spelling.removesuffix(ANY_ENDING):
+            child = node.children.setdefault(_fold(ord(character)), len(self._nodes))
+            if child == len(self._nodes):
+                self._nodes.append(_Node())
+            node = self._nodes[child]
+            node.slack = max(node.slack, slack)
+        if not term.endswith(ANY_ENDING):
+            if node.term is None:
+                node.term, node.disguised = term, disguised
+        elif node.ending is None:
+            node.ending = len(self._nodes)
+            self._nodes.append(_Node({}, term, slack, node.ending, disguised))
+
     def _letters(self, text: str) -> np.ndarray:
         """The folded code points of a text, and a closing 0."""
         codes = np.frombuffer(f"{text} ".encode("utf-32-le"), "<u4")
@@ -134,10 +155,11 @@ class LexiconMatcher:
         return self._folded[codes]
 
     def _reset(self) -> None:
-        self._states = [b"", REACHED.pack(0, 0)]
-        self._numbers = {state: number for number, state in enumerate(self._states)}
+        self._states = [b""]
+        self._numbers = {b"": DEAD}
         self._transitions: dict[int, int] = {}
         self._accepted: dict[int, tuple[str, int]] = {}
+        self._number(self._skip([(0, 0)]))
 
     def _follow(self, moves: list[int]) -> list[int]:
         for move in set(moves).difference(self._transitions):
@@ -156,6 +178,10 @@ class LexiconMatcher:
                 pending.append((number, edits))
             if edits < node.slack:
                 pending += [(other, edits + 1) for other in (number, *node.children.values())]
+        return self._skip(pending)
+
+    def _skip(self, pending: list[tuple[int, int]]) -> dict[int, int]:
+        """The fewest edits to these nodes, and to those that dropped letters lead on to."""
         reached: dict[int, int] = {}
         while pending:
             number, edits = pending.pop()
@@ -174,11 +200,12 @@ class LexiconMatcher:
             self._numbers[state] = len(self._states)
             self._states.append(state)
             spelt = [
-                (edits, self._ranks[term], term)
+                (edits + self._nodes[number].disguised, self._ranks[term], term)
                 for number, edits in reached.items()
                 if (term := self._nodes[number].term) and edits <= allowed_edits(term)
             ]
             if spelt:
-                edits, _, term = min(spelt)
+                surer = [hit for hit in spelt if not (hit[0] and hit[2].endswith(ANY_ENDING))]
+                edits, _, term = min(surer or spelt)
                 self._accepted[self._numbers[state]] = (term, edits)
         return self._numbers[state]

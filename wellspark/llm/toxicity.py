@@ -1,10 +1,10 @@
 """Scoring toxicity from mentions of abusive terms, however they are spelt.
 
 The lexicon is learnt from labelled documents. It holds words, and the stems of families of words
-that are each too rare to judge. A document's mentions add up to three kinds of evidence: terms as
-spelt, misspelt terms and quoted terms. A logistic curve turns those into a score. Its coefficients
-start from the belief that misspellings count and quotations hardly do, and move as far as the
-labels demand.
+that are each too rare to judge. A document's mentions add up to four kinds of evidence: terms as
+spelt, misspelt terms, quoted terms and loose likenesses. A logistic curve turns those into a score.
+Its coefficients start from the belief that misspellings count and quotations hardly do, and move as
+far as the labels demand.
 """
 
 from __future__ import annotations
@@ -43,8 +43,9 @@ EDIT_DISCOUNT = 0.7
 ADDRESS_BOOST = 1.5
 USUAL_TEXT_LENGTH = 1500
 
-# Coefficients for no evidence; exact, misspelt and quoted evidence; and evidence in a long text.
-PRIOR = (-4.0, 6.0, 6.0, 1.0, 0.0)
+# Coefficients for no evidence; exact, misspelt and quoted evidence; evidence in a long text; and
+# loose evidence.
+PRIOR = (-4.0, 6.0, 6.0, 1.0, 0.0, 6.0)
 PRIOR_PRECISION = 0.25
 FITTING_STEPS = 50
 
@@ -65,7 +66,12 @@ class ToxicityModel:
 
 
 def _features(mentions: Column, length: Column) -> list[Column]:
-    """What the coefficients apply to. Evidence saturates, and each kind adds to those before it."""
+    """What the coefficients apply to. Evidence saturates, and each kind adds to those before it.
+
+    Ordinary words often look like a misspelt stem or a term with another first letter, the more so
+    the longer the text. Unless it holds a digit, such a word is loose evidence and weighed apart,
+    so that chance likenesses do not teach the curve to overlook all misspellings.
+    """
 
     def add(total: Column, mention: Column) -> Column:
         strength = mention.weight * F.pow(F.lit(EDIT_DISCOUNT), mention.edits)
@@ -73,12 +79,18 @@ def _features(mentions: Column, length: Column) -> list[Column]:
         used = strength * (1 - mention.quotation) * boost
         exact = F.when(mention.edits == 0, used).otherwise(0.0)
         quoted = strength * mention.quotation
-        return F.array(total[0] + exact, total[1] + used, total[2] + used + quoted)
-
-    totals = F.aggregate(mentions, F.lit([0.0] * 3), add)
+        same_start = mention.word.startswith(F.lower(mention.term.substr(1, 1)))
+        vague = mention.term.endswith(ANY_ENDING) | ~same_start
+        loose = (mention.edits > 0) & vague & ~mention.word.rlike(r"\p{N}")
+        return F.when(loose, F.array(total[0], total[1], total[2], total[3] + used)).otherwise(
+            F.array(total[0] + exact, total[1] + used, total[2] + used + quoted, total[3])
+        )
+
+    totals = F.aggregate(mentions, F.lit([0.0] * 4), add)
     exact, used, mentioned = (F.log1p(totals[kind]) for kind in range(3))
     size = F.log1p(F.coalesce(length, F.lit(0)) / USUAL_TEXT_LENGTH)
-    return [F.lit(1.0), exact, used - exact, mentioned - used, used * size]
+    likeness = F.log1p(totals[3] / F.exp(used + size))
+    return [F.lit(1.0), exact, used - exact, mentioned - used, used * size, likeness]
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -161,6 +173,7 @@ def _unbiased_features(
     others = F.col("toxic_texts") - uses * own, F.col("clean_texts") - uses * (1 - own)
     weight = F.col("support") * weigh(*(F.greatest(count, F.lit(0)) for count in others))
     harmless = (F.col("word") != F.col("term")) & (F.col("clean_lead") + 2 * own - 1 > 0)
+    mention = F.struct("word", "term", "weight", "edits", "quotation", "addressed")
     reweighed = (
         found.withColumn("spelt", F.array_distinct("mentions.word"))
         .select("example", "toxic", "spelt", F.inline("mentions"))
@@ -169,7 +182,7 @@ def _unbiased_features(
         .join(counts.selectExpr("word", "clean_texts - toxic_texts AS clean_lead"), "word", "left")
         .withColumn("weight", F.when(harmless, 0.0).otherwise(weight))
         .groupBy("example")
-        .agg(F.expr("collect_list(struct(weight, edits, quotation, addressed)) AS mentions"))
+        .agg(F.collect_list(mention).alias("mentions"))
     )
     features = _features(F.coalesce("mentions", F.array()), F.col("length"))
     joined = found.drop("mentions").join(reweighed, "example", "left")
@@ -195,9 +208,9 @@ def train_model(
     """Learn a model from ``labels`` of ``doc_id`` and ``toxic``, which is 0 or 1.
 
     At most ``max_examples`` labelled ids are used, chosen by hash, and the curve is fitted to at
-    most as many texts. The model has at most ``max_terms`` terms and as many harmless words. Labels
-    with a null in them are ignored, and an id labelled both ways is toxic. Without toxic examples
-    the lexicon is empty.
+    most as many texts. The model has at most ``max_terms`` terms, and every harmless word of those
+    texts that resembles one. Labels with a null in them are ignored, and an id labelled both ways
+    is toxic. Without toxic examples the lexicon is empty.
     """
     spark = docs.sparkSession
     examples = _examples(docs, labels, max_examples)
@@ -222,14 +235,14 @@ def train_model(
     found = materialize(examples.select("example", "toxic", length, mentions), "mentions")
     variants = found.select(F.inline("mentions")).where("word <> term").select("word").distinct()
     lookalikes = materialize(counts.join(variants, "word"), "lookalikes")
-    harmless = lookalikes.where("clean_texts > toxic_texts").orderBy(F.desc("clean_texts"), "word")
+    harmless = lookalikes.where("clean_texts > toxic_texts").select("word")
     # One labelled id may stand for any number of texts, so the bound applies here once more.
     features = _unbiased_features(found, terms, lookalikes, weigh)
     table = features.orderBy("example").limit(max_examples).drop("example").toArrow()
     observed = np.column_stack([column.to_numpy() for column in table.columns])
     return ToxicityModel(
         lexicon,
-        frozenset(row.word for row in harmless.take(max_terms)),
+        frozenset(row.word for row in harmless.collect()),
         _fit_curve(observed[:, 1:], observed[:, 0]),
     )
 
