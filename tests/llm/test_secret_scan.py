@@ -80,7 +80,7 @@ def confirmed(text: str) -> list[tuple[str, str]]:
     return [(kind, text[start:end]) for kind, start, end in scan(text) if kind not in PLAIN_KINDS]
 
 
-def plain_spans(text: str) -> list[tuple[str, int, int]]:
+def plain_spans(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     """The plain kinds by their simplest statement."""
     names = "(?ai)(password|passwd|secret|token|api_?key)"
     rules = [
@@ -89,7 +89,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -163,7 +163,15 @@ def test_the_report_matches_a_plain_search(spark, medium_source):
     rows = queries.secret_findings(spark, medium_source).collect()
     assert len(rows) == len(texts) and any(row.spans for row in rows)
     for row in rows:
-        spans = plain_spans(texts[row.doc_id])
+        spans = plain_spans(texts[row.doc_id], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row[1:4] == tuple(sum(span[0] == kind for span in spans) for kind in PLAIN_KINDS)
         assert (row.base_sha256, row.spans) == (hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_the_report_spans_a_whole_assignment_but_judges_its_value(spark, tmp_path):
+    text = f"😀 my_Token = '{'ab' * 12}' password=short"
+    pq.write_table(pa.table({"doc_id": [1], "text": [text]}), tmp_path / "documents.parquet")
+    [row] = queries.secret_findings(spark, str(tmp_path)).collect()
+    listed = "assign:5:38,hex:14:38"
+    assert tuple(row) == (1, 1, 0, 1, hashlib.sha256(listed.encode()).hexdigest(), listed)

@@ -52,7 +52,8 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
         return F.array_join(written, ",")
 
     plain = secret_scan.PLAIN_KINDS
-    return secret_scan.find_secrets(load_table(spark, source, "documents")).select(
+    docs = load_table(spark, source, "documents")
+    return secret_scan.find_secrets(docs, with_names=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in plain),
         F.sha2(listed(of_kinds(*plain)), 256).alias("base_sha256"),

@@ -115,10 +115,10 @@ def _confirmed_spans(text: str, layers: int) -> Iterator[Span]:
         text = "".join([*pieces, text[copied:]])
 
 
-def scan(text: str, layers: int = ENCODING_LAYERS) -> list[Span]:
+def scan(text: str, layers: int = ENCODING_LAYERS, with_names: bool = False) -> list[Span]:
     """The secrets in one text by start. Ties follow ``PLAIN_KINDS``, with confirmed kinds last."""
     spans = [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(0 if with_names else 1))
         for kind, (pattern, shortest) in PLAIN_KINDS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= shortest
@@ -144,15 +144,16 @@ def _redact(text: str, placeholder: str) -> str | None:
     return placeholder.join([*kept, text[copied:]]) if kept else None
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
+def find_secrets(docs: DataFrame, with_names: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, in the order of ``scan``.
 
     Positions count code points from 0, and ends are exclusive. Spans of different kinds may
     overlap. Every row stays, repeats too, and a null or empty text gets an empty list.
+    An ``assign`` span is the value alone, or ``with_names`` the whole assignment from its name on.
     """
 
     def spans(texts: pa.Array) -> list[list[Span]]:
-        return [scan(text) if text else [] for text in _suspect_texts(texts)]
+        return [scan(text, with_names=with_names) if text else [] for text in _suspect_texts(texts)]
 
     return docs.withColumn("secrets", sliced_udf(docs.sparkSession, spans, SPANS)(text_bytes()))
 
