@@ -32,6 +32,15 @@ def submissions(volumetrics: DataFrame) -> DataFrame:
     )
 
 
+def collapse_repeats(lines: DataFrame) -> DataFrame:
+    """Of one operator's submissions of a line on one day, keep that with the greatest volume.
+
+    This is a hash aggregate, so a line that is filed over and over takes the memory of one row.
+    """
+    others = (name for name in PRECEDENCE if name != "volume")
+    return lines.groupBy(*LINE_KEY, *others).agg(F.max("volume").alias("volume"))
+
+
 def latest_submissions(lines: DataFrame) -> DataFrame:
     """One submission per key. The choice depends on neither the order of rows nor their repeats."""
     keyed = lines.where("facility_id IS NOT NULL")

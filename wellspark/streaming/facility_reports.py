@@ -8,8 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from wellspark.operators.amendments import latest_submissions, submissions
+from wellspark.operators.amendments import (
+    LINE_KEY,
+    collapse_repeats,
+    latest_submissions,
+    submissions,
+)
 from wellspark.operators.emissions import add_facility_emissions, build_facility_emissions
+from wellspark.operators.partitioning import spread_by
 from wellspark.sources.workspace import checkpoint
 from wellspark.streaming.arrivals import catch_up
 from wellspark.streaming.merged_table import MergedTable, months_of
@@ -34,20 +40,25 @@ def maintain_facility_emissions(stream: DataFrame, target: str, compact: bool =
     return table.read()
 
 
+def _merge_lines(parts: DataFrame) -> DataFrame:
+    return latest_submissions(spread_by(parts, LINE_KEY))
+
+
 def maintain_current_lines(stream: DataFrame, target: str, compact: bool = False) -> DataFrame:
     """Keep the latest submission of every report line, and return the stored table.
 
     Lines without a facility have no key. They go to ``<target>/quarantine`` as filed.
     """
     lines = submissions(stream)
-    table = MergedTable(target, latest_submissions(lines), latest_submissions)
+    table = MergedTable(target, latest_submissions(lines), _merge_lines)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         batch = checkpoint(batch)
         unkeyed = batch.where("facility_id IS NULL").select("unkeyed.*")
         unkeyed.write.parquet(f"{target}/quarantine/batch={batch_id}", mode="overwrite")
-        if months_of(batch.where("facility_id IS NOT NULL")):
-            table.apply(batch_id, latest_submissions(batch))
+        keyed = batch.where("facility_id IS NOT NULL")
+        if months_of(keyed):
+            table.apply(batch_id, latest_submissions(collapse_repeats(spread_by(keyed, LINE_KEY))))
 
     catch_up(stream.sparkSession, lines.writeStream.foreachBatch(add), target)
     if compact:
