@@ -1,15 +1,17 @@
 """Reading measures, validating lines, auditing keys and profiling months."""
 
 import math
+import re
 
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.builders import by_key, frame, line, report, reports, values, write_source
+from tests.builders import by_key, frame, line, lines, report, reports, values, write_source
 from tests.compare import assert_same_rows, run_sql
 from wellspark.operators import cleaning
-from wellspark.operators.quality import PROFILE_QUANTILES, monthly_measure_profile
+from wellspark.operators.partitioning import ROWS_PER_TASK_SETTING
+from wellspark.operators.quality import PROFILE_QUANTILES, fault_counts, monthly_measure_profile
 from wellspark.plans import quality, sql
 from wellspark.sources.reader import load_table
 from wellspark.sources.schemas import WELL_MEASURES, SourceError
@@ -80,6 +82,17 @@ def test_faults_are_counted_and_a_rerun_replaces_the_quarantine(spark, tmp_path)
     ]
 
 
+def test_copies_are_counted_in_as_many_tasks_as_the_lines_need(spark, configure, capsys):
+    configure({ROWS_PER_TASK_SETTING: 2})
+    tasks = spark.sparkContext.defaultParallelism + 20
+    counts = fault_counts(lines(spark, *(line(f"F{n % tasks}") for n in range(2 * tasks))))
+
+    assert values(counts, "total_rows", "surplus_copies") == [(2 * tasks, tasks)]
+    counts.explain()
+    first_step = re.findall(r"HashAggregate|Exchange.*", capsys.readouterr().out)[-1]
+    assert re.match(rf"Exchange hashpartitioning\(digest_1#\w+, {tasks}\)", first_step)
+
+
 def test_the_audit_lists_every_relationship_even_without_rows(spark, tmp_path):
     sent = [line("A", "DISP", FromToID=party) for party in ("A", "gone", "gone", "", None)]
     audit = by_key(quality.key_integrity_audit(spark, write_source(tmp_path, volumetrics=sent)))

@@ -15,6 +15,7 @@ from wellspark.functions.months import hours_in_month
 from wellspark.functions.numeric import ColumnOrName, finite
 from wellspark.operators.cleaning import parse_measures
 from wellspark.operators.facilities import FACILITY_ATTRIBUTES
+from wellspark.operators.partitioning import spread_by
 from wellspark.operators.wells import pool_prefix, well_attributes
 from wellspark.sources.schemas import SOURCE_SCHEMAS, WELL_MEASURES
 
@@ -52,7 +53,8 @@ def fault_counts(volumetrics: DataFrame) -> DataFrame:
         *(found.alias(name) for name, found in faults.items()),
     )
     distinct_lines = (
-        lines.groupBy(*lines.columns)
+        spread_by(lines, ["digest_1"])
+        .groupBy(*lines.columns)
         .agg(F.count("*").alias("copies"))
         .withColumn("faulty_rows", F.greatest(*faults))
     )
