@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import by_key, line, values, write_file, write_source
+from tests.builders import by_key, line, report, values, write_file, write_source
 from tests.compare import assert_same_rows, run_sql
 from wellspark import cli
 from wellspark.plans import dashboard, emissions, refresh, scoring, sql, tables
@@ -291,3 +291,30 @@ def test_the_command_line_explains_a_missing_source(spark, tmp_path, capsys):
         cli.main(["build_wells", str(tmp_path)])
     assert stopped.value.code == 1
     assert "ngl_volumes was not found" in capsys.readouterr().err
+
+
+def test_a_first_refresh_neither_shuffles_nor_compares_the_history_it_copies(
+    spark, tmp_path, monkeypatch
+):
+    changed_months, compared = refresh.changed_months, set()
+
+    def recording(*sides):
+        compared.update(month for side in sides for month in values(side, "ProductionMonth"))
+        return changed_months(*sides)
+
+    monkeypatch.setattr(refresh, "changed_months", recording)
+    for name in scoring.SCORING_TABLES[2:]:
+        write_file(tmp_path / f"{name}.parquet", name, [])
+    months = ("2025-11", "2025-12")
+    for key in "AB":
+        write_file(tmp_path / "ngl_volumes" / key, "ngl_volumes", (report(key, m) for m in months))
+        filed = (line(key, month=month) for month in months)
+        write_file(tmp_path / "volumetrics" / key, "volumetrics", filed)
+
+    refresh.screener_monthly_refresh(spark, str(tmp_path), "2025-12", "first_refresh")
+
+    stored = spark.table("first_refresh.volumetrics_by_month")
+    assert values(stored, "ProductionMonth") == sorted(months * 2)
+    assert compared == {"2025-12"}
+    assert sum("=2025-11/" in file for file in stored.inputFiles()) == 2
+    assert spark.conf.get(refresh.OPEN_FILES_SETTING, None) is None

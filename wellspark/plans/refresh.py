@@ -16,7 +16,7 @@ from wellspark.operators.production import filter_months
 from wellspark.operators.quality import table_figures
 from wellspark.operators.scoring import ScoringRules
 from wellspark.plans.scoring import REPORT_TABLES, SCORED_TABLE, score_reports, scoring_inputs
-from wellspark.session import concurrently
+from wellspark.session import concurrently, default_setting
 from wellspark.sources.catalog import TargetSchema
 
 logger = logging.getLogger(__name__)
@@ -36,6 +36,10 @@ CHECK_COLUMNS = {
 
 CHANGES_TABLE = "deal_score_changes"
 
+# A task writes to this many months side by side, and sorts its reports only if it meets more.
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_MONTHS = 48
+
 
 def rebuild_from_reports(
     spark: SparkSession,
@@ -99,20 +103,24 @@ def screener_monthly_refresh(
     inputs = scoring_inputs(spark, source)
     target = TargetSchema(spark, schema)
     baseline = f"deal_scores_before_{first_new_month.replace('-', '_')}"
+    # For a table first stored by this run, the month before which it is known to equal the source.
+    copied_before = {}
 
     def earlier_months(name: str) -> DataFrame:
         stored = target.find(f"{name}_by_month")
         if stored is None:
             earlier = filter_months(inputs[name], end=first_new_month)
-            stored = target.publish(f"{name}_by_month", earlier, "ProductionMonth")
+            stored = target.publish(f"{name}_by_month", earlier, "ProductionMonth", rebalance=False)
+            copied_before[name] = first_new_month
         return filter_months(stored, end=first_new_month)
 
     def all_months(name: str) -> DataFrame:
         table = f"{name}_by_month"
         stored = target.find(table)
         if stored is None:
-            return target.publish(table, inputs[name], "ProductionMonth")
-        changed = dict(changed_months(inputs[name], stored).collect())
+            return target.publish(table, inputs[name], "ProductionMonth", rebalance=False)
+        compared = (filter_months(rows, copied_before.get(name)) for rows in (inputs[name], stored))
+        changed = dict(changed_months(*compared).collect())
         shrunk = sorted(month for month, added_rows in changed.items() if added_rows < 0)
         if shrunk and not allow_withdrawals:
             raise ValueError(f"The source has fewer {name} rows than are stored for {shrunk}")
@@ -123,7 +131,8 @@ def screener_monthly_refresh(
         return target.replace_partitions(table, delivered, "ProductionMonth")
 
     def publish_scores(store: Callable[[str], DataFrame]) -> DataFrame:
-        stored = concurrently(spark, *(partial(store, name) for name in REPORT_TABLES))
+        with default_setting(spark, OPEN_FILES_SETTING, OPEN_MONTHS):
+            stored = concurrently(spark, *(partial(store, name) for name in REPORT_TABLES))
         scored = score_reports(inputs | dict(zip(REPORT_TABLES, stored)), rules)
         return target.publish(SCORED_TABLE, scored)
 

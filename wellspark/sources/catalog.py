@@ -77,10 +77,13 @@ class TargetSchema:
         if any(_bare(path).startswith(folder) for path in paths):
             raise ValueError(f"Table {table} would be read from and written to {folder}")
 
-    def publish(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def publish(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, rebalance: bool = True
+    ) -> DataFrame:
         """Store rows as a table in place of any earlier version, and return the stored rows.
 
         The earlier version stays in use, by name and by folder, until the new one is complete.
+        Without ``rebalance``, rows are not shuffled: each task writes to the partitions it holds.
         """
         name, folder = f"{self.name}.{table}", self._folder(table)
         if not all(map(TABLE_ENTRY.match, files.list_names(self.spark, folder))):
@@ -89,7 +92,8 @@ class TargetSchema:
         if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is a view or a managed table that no job has published")
         if partition_by:
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+            arranged = rows.hint("rebalance", partition_by) if rebalance else rows
+            writer = arranged.write.partitionBy(partition_by)
         else:
             writer = rows.write
         self._point_at(table, write_version(self.spark, folder, writer), rows.schema, partition_by)
