@@ -175,6 +175,21 @@ def test_a_late_report_withdraws_an_alert_six_months_on_and_leaves_later_ones(sp
     assert deliver("far off", {"0000-01": 1, "9999-12": 1}) == ["2024-08"]
 
 
+def test_alerts_are_revised_without_broadcasting_the_batch(spark, tmp_path, monkeypatch, capsys):
+    apply = MergedTable.apply
+
+    def explained(table, batch, rows):
+        rows.collect()
+        rows.explain()
+        return apply(table, batch, rows)
+
+    monkeypatch.setattr(MergedTable, "apply", explained)
+    write_file(tmp_path / "inbox" / "a", "ngl_volumes", [report("W", facility="F", gas=10)])
+    streams.stream_yield_alerts(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+    plans = capsys.readouterr().out
+    assert "Window" in plans and "Broadcast" not in plans
+
+
 def test_an_amendment_replaces_its_line_but_a_late_original_does_not(spark, tmp_path):
     def deliver(name, *filed):
         write_file(tmp_path / "inbox" / name, "volumetrics", filed)
