@@ -1,5 +1,7 @@
 """Groupings that keep nearly every row get more tasks as the rows grow."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import line, values, write_file
 from wellspark.operators.partitioning import ROWS_PER_TASK_SETTING
 from wellspark.plans import streams
+from wellspark.sources import files
 
 ROWS_PER_TASK = 100
 
@@ -24,3 +27,38 @@ def test_no_task_merges_more_lines_as_the_table_grows(spark, tmp_path, configure
     parts = (tmp_path / "out" / "data").rglob("*.parquet")
     assert max(pq.read_metadata(part).num_rows for part in parts) < 2 * ROWS_PER_TASK
     assert max(values(stored.groupBy(F.spark_partition_id()).count(), "count")) < 2 * ROWS_PER_TASK
+
+
+def test_no_pass_is_spent_on_counting_lines_or_listing_months(spark, tmp_path, monkeypatch):
+    def refuse(rows):
+        raise AssertionError(f"An extra pass over {rows.columns}")
+
+    for name, volume in (("a", 1.0), ("b", 2.0)):
+        write_file(tmp_path / "inbox" / name, "volumetrics", [line("F", volume=volume), line(name)])
+    folders = (str(tmp_path / "inbox"), str(tmp_path / "out"))
+
+    with monkeypatch.context() as patch:
+        for action in ("count", "collect"):
+            patch.setattr(type(spark.range(0)), action, refuse)
+        stored = streams.upsert_amended_volumes(spark, *folders, files_per_batch=1, compact=True)
+
+    assert values(stored, "facility_id", "volume") == [("F", 2), ("a", 1), ("b", 1)]
+
+
+def test_parts_noted_without_their_size_are_counted(spark, tmp_path, configure, monkeypatch):
+    def deliver(name, keys):
+        write_file(tmp_path / "inbox" / name, "volumetrics", (line(f"F{key}") for key in keys))
+        return streams.upsert_amended_volumes(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+
+    def without_size(spark, path):
+        touch(spark, re.sub(r"_\d+\.batch-", ".batch-", path))
+
+    configure({ROWS_PER_TASK_SETTING: ROWS_PER_TASK})
+    touch = files.touch
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "touch", without_size)
+        deliver("a", range(1000))
+    stored = deliver("b", [999, 1000])
+
+    sizes = values(stored.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 1001 and max(sizes) < 2 * ROWS_PER_TASK

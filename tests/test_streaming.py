@@ -226,6 +226,24 @@ def test_a_bad_month_stops_the_stream_until_its_file_is_corrected(spark, tmp_pat
     assert values(streams.stream_facility_emissions(spark, *folders), "production_volume") == [2]
 
 
+@pytest.mark.parametrize("month", [None, "2025-13"])
+def test_a_bad_month_stops_an_upsert_only_on_a_line_with_a_facility(spark, tmp_path, month):
+    def deliver(name, *filed):
+        write_file(tmp_path / "inbox" / name, "volumetrics", filed)
+        return streams.upsert_amended_volumes(spark, str(tmp_path / "inbox"), str(tmp_path / "out"))
+
+    assert deliver("empty").isEmpty()
+    assert deliver("unkeyed", *[line(None, month=month)] * 2).isEmpty()
+    with pytest.raises(StreamingQueryException, match=f"YYYY-MM, got {month!r}"):
+        deliver("keyed", line("F"), line("F", month=month))
+    assert not (tmp_path / "out" / "data").exists()
+
+    stored = deliver("keyed", *[line("F", None, None, product=None)] * 2)
+    assert values(stored, "facility_id", "activity_id", "volume") == [("F", None, None)]
+    quarantined = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert values(quarantined, "ProductionMonth") == [month] * 2
+
+
 def test_arrivals_may_hold_numeric_measures_but_must_hold_every_column(spark, tmp_path):
     inbox, other = tmp_path / "inbox", tmp_path / "other"
     inbox.mkdir()

@@ -11,16 +11,16 @@ ROWS_PER_TASK_SETTING = "spark.wellspark.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 400_000
 
 
-def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spread_by(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame:
     """Partition rows by keys that seldom repeat, so that grouping them takes bounded memory.
 
     Left alone, Spark groups a whole input split before the shuffle, however many rows it unpacks
     to, and then a fixed share of all rows. Here the number of tasks grows with the rows instead.
 
-    The rows are counted first, so checkpoint them if they are costly to compute.
+    Without a ``row_count`` the rows are counted first, so checkpoint them if they are costly.
     """
     limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
-    tasks = math.ceil(rows.count() / limit)
+    tasks = math.ceil((rows.count() if row_count is None else row_count) / limit)
     if tasks < 2:
         return rows
     return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)

@@ -6,7 +6,8 @@ after the stream has caught up, which speeds up later reads.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from wellspark.operators.amendments import (
     LINE_KEY,
@@ -18,7 +19,7 @@ from wellspark.operators.emissions import add_facility_emissions, build_facility
 from wellspark.operators.partitioning import spread_by
 from wellspark.sources.workspace import checkpoint
 from wellspark.streaming.arrivals import catch_up
-from wellspark.streaming.merged_table import MergedTable, months_of
+from wellspark.streaming.merged_table import MergedTable, months_of, tally
 
 EMISSION_INPUTS = ("ProductionMonth", "ReportingFacilityID", "ActivityID", "ProductID", "Volume")
 
@@ -40,8 +41,8 @@ def maintain_facility_emissions(stream: DataFrame, target: str, compact: bool =
     return table.read()
 
 
-def _merge_lines(parts: DataFrame) -> DataFrame:
-    return latest_submissions(spread_by(parts, LINE_KEY))
+def _merge_lines(parts: DataFrame, row_count: int | None) -> DataFrame:
+    return latest_submissions(spread_by(parts, LINE_KEY, row_count))
 
 
 def maintain_current_lines(stream: DataFrame, target: str, compact: bool = False) -> DataFrame:
@@ -50,15 +51,18 @@ def maintain_current_lines(stream: DataFrame, target: str, compact: bool = False
     Lines without a facility have no key. They go to ``<target>/quarantine`` as filed.
     """
     lines = submissions(stream)
-    table = MergedTable(target, latest_submissions(lines), _merge_lines)
+    table = MergedTable(
+        target, latest_submissions(lines), lambda parts: _merge_lines(parts, table.stored_rows())
+    )
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        batch = checkpoint(batch)
+        is_keyed, seen = F.isnotnull("facility_id"), Observation()
+        batch = checkpoint(tally(batch, seen, is_keyed))
         unkeyed = batch.where("facility_id IS NULL").select("unkeyed.*")
         unkeyed.write.parquet(f"{target}/quarantine/batch={batch_id}", mode="overwrite")
-        keyed = batch.where("facility_id IS NOT NULL")
-        if months_of(keyed):
-            table.apply(batch_id, latest_submissions(collapse_repeats(spread_by(keyed, LINE_KEY))))
+        if months_of(seen):
+            keyed = spread_by(batch.where(is_keyed), LINE_KEY, seen.get["rows"])
+            table.apply(batch_id, latest_submissions(collapse_repeats(keyed)))
 
     catch_up(stream.sparkSession, lines.writeStream.foreachBatch(add), target)
     if compact:

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wellspark.functions.months import month_ordinal
@@ -15,12 +15,22 @@ from wellspark.sources import files
 SNAPSHOT = "snapshot"
 
 
-def months_of(rows: DataFrame) -> list[str]:
-    """The months that a batch touches, in order. The calendar keeps the list short.
+def tally(batch: DataFrame, seen: Observation, where: Column) -> DataFrame:
+    """Have the next pass over a batch note the ``rows`` that meet a condition, and their months."""
+    # The struct keeps a null month in the set.
+    months = F.collect_set(F.when(where, F.struct("production_month")))
+    return batch.observe(seen, F.count_if(where).alias("rows"), months.alias("months"))
+
+
+def months_of(batch: DataFrame | Observation) -> list[str]:
+    """The months of a batch or of its ``tally``, in order. The calendar keeps the list short.
 
     A missing or malformed month raises ``ValueError``, before anything is stored under it.
     """
-    months = rows.select("production_month").distinct().collect()
+    if isinstance(batch, Observation):
+        months = batch.get["months"]
+    else:
+        months = batch.select("production_month").distinct().collect()
     return sorted((row[0] for row in months), key=month_ordinal)
 
 
@@ -28,9 +38,9 @@ class MergedTable:
     """The table in a folder, changed by named batches from one writer at a time.
 
     A batch's own rows are written once, to a new part in ``data``, and then noted in ``applied`` by
-    an empty file called ``<part>.batch-<name>``. Only noted parts are read, so wherever a run
-    stops, a batch counts fully or not at all. ``merge`` turns the rows of all parts into one row
-    per key, in the same columns, when the table is read or compacted.
+    an empty file called ``<part>_<rows>.batch-<name>``. Only noted parts are read, so wherever a
+    run stops, a batch counts fully or not at all. ``merge`` turns the rows of all parts into one
+    row per key, in the same columns, when the table is read or compacted.
     """
 
     def __init__(
@@ -48,6 +58,11 @@ class MergedTable:
         nothing = (F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema)
         return self._spark.range(0).select(*nothing).limit(0)
 
+    def stored_rows(self) -> int | None:
+        """How many rows a read merges; None if a part was noted without its number of rows."""
+        sizes = self._live_parts().values()
+        return None if None in sizes else sum(sizes)
+
     def apply(self, batch: int | str, rows: DataFrame) -> bool:
         """Add a batch's rows, unless it was applied before. Returns whether it was new."""
         label = "batch-" + quote(str(batch), safe="")
@@ -64,12 +79,13 @@ class MergedTable:
     def _notes(self) -> list[list[str]]:
         return [name.split(".", 1) for name in files.list_names(self._spark, self._applied)]
 
-    def _live_parts(self) -> list[str]:
-        parts = []
-        for part, label in self._notes():
+    def _live_parts(self) -> dict[str, int | None]:
+        parts = {}
+        for name, label in self._notes():
             if label == SNAPSHOT:
                 parts.clear()
-            parts.append(f"{self._data}/{part}")
+            part, _, rows = name.partition("_")
+            parts[f"{self._data}/{part}"] = int(rows) if rows else None
         return parts
 
     def _add_part(self, rows: DataFrame, label: str) -> None:
@@ -77,5 +93,7 @@ class MergedTable:
             raise ValueError(f"{self._data} already exists and belongs to something else")
         files.make_folder(self._spark, self._applied)
         part = f"{len(self._notes()):09}-{uuid.uuid4().hex[:8]}"
-        rows.select(*self._schema.names).write.parquet(f"{self._data}/{part}")
-        files.touch(self._spark, f"{self._applied}/{part}.{label}")
+        written = Observation()
+        counted = rows.select(*self._schema.names).observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{self._data}/{part}")
+        files.touch(self._spark, f"{self._applied}/{part}_{written.get['rows']}.{label}")
