@@ -9,6 +9,7 @@ import pytest
 
 from tests.builders import by_key, line, report, values, write_file, write_source
 from tests.compare import assert_same_rows, run_sql
+from tests.rough_data import roughen
 from wellspark import cli
 from wellspark.plans import dashboard, emissions, refresh, scoring, sql, tables
 from wellspark.sources import files
@@ -318,3 +319,46 @@ def test_a_first_refresh_neither_shuffles_nor_compares_the_history_it_copies(
     assert compared == {"2025-12"}
     assert sum("=2025-11/" in file for file in stored.inputFiles()) == 2
     assert spark.conf.get(refresh.OPEN_FILES_SETTING, None) is None
+
+
+def test_a_refresh_sums_up_unchanged_months_once(spark, tmp_path, monkeypatch):
+    def deliver(name, oil_by_month):
+        well = {"facility": "F", "Pool": "1111"}
+        return write_source(
+            tmp_path / name,
+            ngl_volumes=[report("W", m, oil=oil, **well) for m, oil in oil_by_month.items()] * 2,
+            volumetrics=[line("F", volume=oil, month=m) for m, oil in oil_by_month.items()],
+            formation_codes=[("1111", "Cardium")],
+        )
+
+    def recording(inputs, *others):
+        reread.append([set(values(inputs[n], "ProductionMonth")) for n in scoring.REPORT_TABLES])
+        return scoring.score_reports(inputs, *others)
+
+    reread = []
+    monkeypatch.setattr(refresh, "score_reports", recording)
+    first = deliver("first", {"2025-09": 1.0, "2025-10": 2.0, "2025-11": 4.0})
+    refresh.screener_monthly_refresh(spark, first, "2025-11", "summed_once")
+    assert reread == [[set()] * 2, [{"2025-11"}] * 2]
+
+    second = deliver("second", {"2025-08": 8.0, "2025-10": 16.0, "2025-11": 4.0, "2025-12": 32.0})
+    changes = refresh.screener_monthly_refresh(spark, second, "2025-12", "summed_once")
+    assert reread[2:] == [[{"2025-10"}] * 2, [{"2025-08", "2025-10", "2025-12"}] * 2]
+    assert values(changes, "change_kind") == ["same"]
+    gold = spark.table("summed_once.gold_deal_screener")
+    assert values(gold, "total_oil_m3", "active_months") == [(2 * (8 + 1 + 16 + 4 + 32), 5)]
+
+
+@pytest.mark.parametrize("first_new_month", ["2025-11", "2000-01"])
+def test_both_versions_of_a_refresh_equal_scoring_damaged_reports_at_once(
+    spark, small_source, tmp_path, first_new_month
+):
+    source = roughen(small_source, tmp_path / "rough")
+    earlier = months_of(source, tmp_path / "earlier", "", first_new_month)
+    target = TargetSchema(spark)
+
+    refresh.screener_monthly_refresh(spark, source, first_new_month, target.name)
+
+    for version, folder in (("v000001", earlier), ("v000002", source)):
+        published = spark.read.parquet(f"{target.location}/{scoring.SCORED_TABLE}/{version}")
+        assert_same_rows(published, run_sql(folder, sql.statement("deal_screener")))

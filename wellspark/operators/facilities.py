@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wellspark.functions.codes import facility_type
 from wellspark.functions.land_grid import GRID_BOUNDS, grid_latitude, grid_longitude, is_on_grid
 from wellspark.functions.numeric import clamp
-from wellspark.operators.latest import latest_attributes
+from wellspark.operators.latest import attribute_versions, latest_attributes
 
 # Each attribute and the report column it comes from, in the order that breaks ties within a month.
 FACILITY_ATTRIBUTES = {
@@ -28,16 +28,24 @@ FACILITY_ATTRIBUTES = {
 BOX_BOUNDS = ["lat_min", "lat_max", "lon_min", "lon_max"]
 
 
-def facility_attributes(volumetrics: DataFrame, through: str | None = None) -> DataFrame:
+def facility_versions(volumetrics: DataFrame) -> DataFrame:
+    """Each facility's ``attribute_versions``, which can stand in for its lines as a ``history``."""
+    lines = volumetrics.withColumnRenamed("ReportingFacilityID", "facility_id")
+    return attribute_versions(lines, "facility_id", FACILITY_ATTRIBUTES)
+
+
+def facility_attributes(
+    volumetrics: DataFrame, through: str | None = None, history: DataFrame | None = None
+) -> DataFrame:
     """Each facility's ``latest_attributes``: all of them, or those up to and including one."""
     lines = volumetrics.withColumnRenamed("ReportingFacilityID", "facility_id")
-    return latest_attributes(lines, "facility_id", FACILITY_ATTRIBUTES, through)
+    return latest_attributes(lines, "facility_id", FACILITY_ATTRIBUTES, through, history)
 
 
-def build_facilities(volumetrics: DataFrame) -> DataFrame:
+def build_facilities(volumetrics: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """One row per facility, with its latest attributes as filed and the name of its type."""
     type_name = facility_type("facility_type_code")
-    return facility_attributes(volumetrics).withColumn("facility_type", type_name)
+    return facility_attributes(volumetrics, history=history).withColumn("facility_type", type_name)
 
 
 def geocode_facilities(facilities: DataFrame) -> DataFrame:
@@ -78,6 +86,8 @@ def assign_regions(facilities: DataFrame, region_boxes: DataFrame) -> DataFrame:
     )
 
 
-def located_facilities(volumetrics: DataFrame, region_boxes: DataFrame) -> DataFrame:
+def located_facilities(
+    volumetrics: DataFrame, region_boxes: DataFrame, history: DataFrame | None = None
+) -> DataFrame:
     """The whole facility table: attributes, coordinates and region."""
-    return assign_regions(geocode_facilities(build_facilities(volumetrics)), region_boxes)
+    return assign_regions(geocode_facilities(build_facilities(volumetrics, history)), region_boxes)

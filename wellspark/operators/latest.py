@@ -10,8 +10,23 @@ from pyspark.sql import functions as F
 from wellspark.functions.months import month_number
 
 
+def attribute_versions(reports: DataFrame, key: str, attributes: Mapping[str, str]) -> DataFrame:
+    """The distinct attributes of each non-null key, with the ``last_month`` that reported them."""
+    renamed = (f"{column} AS {name}" for name, column in attributes.items())
+    return (
+        reports.where(F.isnotnull(key))
+        .selectExpr(key, "ProductionMonth", *renamed)
+        .groupBy(key, *attributes)
+        .agg(F.max(month_number("ProductionMonth")).alias("last_month"))
+    )
+
+
 def latest_attributes(
-    reports: DataFrame, key: str, attributes: Mapping[str, str], through: str | None = None
+    reports: DataFrame,
+    key: str,
+    attributes: Mapping[str, str],
+    through: str | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """One row per non-null key, with each ``{name: column}`` from one report of its last month.
 
@@ -19,17 +34,16 @@ def latest_attributes(
     change earlier ones, and a caller that needs them only ``through`` some name reads no others.
 
     Reports mostly repeat the same attributes. Those collapse in a hash aggregate first, so only the
-    few distinct versions are sorted.
+    few distinct versions are sorted. ``history`` holds the ``attribute_versions`` of more reports.
     """
     names = list(attributes)
     if through is not None:
         names = names[: names.index(through) + 1]
+    versions = attribute_versions(reports, key, {name: attributes[name] for name in names})
+    if history is not None:
+        versions = versions.union(history.select(*versions.columns))
     return (
-        reports.where(F.isnotnull(key))
-        .selectExpr(key, "ProductionMonth", *(f"{attributes[name]} AS {name}" for name in names))
-        .groupBy(key, *names)
-        .agg(F.max(month_number("ProductionMonth")).alias("last_month"))
-        .groupBy(key)
+        versions.groupBy(key)
         .agg(F.max(F.struct("last_month", *names)).alias("latest"))
         .select(key, *(f"latest.{name}" for name in names))
     )

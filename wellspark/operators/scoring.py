@@ -14,7 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import exact_sum, finite, first_match, round_half_away
+from wellspark.functions.numeric import Mean, exact_sum, finite, first_match, round_half_away
 from wellspark.operators import metrics
 from wellspark.operators.companies import operator_size_bucket, operator_well_counts
 from wellspark.operators.decline import fitted_trend
@@ -22,7 +22,12 @@ from wellspark.operators.emissions import emissions_intensity
 from wellspark.operators.joins import broadcast_if_small, splittable
 from wellspark.operators.metrics import Economics, Windows
 from wellspark.operators.ranking import approx_percent_ranks, percent_ranks, standings
-from wellspark.operators.wells import FLUID_TOTALS, classify_formations, summarize_wells
+from wellspark.operators.wells import (
+    FLUID_TOTALS,
+    classify_formations,
+    summarize_wells,
+    well_stints,
+)
 from wellspark.session import concurrently
 from wellspark.sources.schemas import NUMBER, READY_MADE_SCHEMAS
 from wellspark.sources.workspace import checkpoint, materialize
@@ -93,15 +98,24 @@ class ScoringRules:
     declining_below: float = DECLINING_BELOW
 
 
+def _window_figures(windows: Windows) -> tuple[list[Mean], dict[str, str]]:
+    return windows.recent_means + windows.early_means, {"recent_months": windows.is_recent}
+
+
+def profile_stints(reports: DataFrame, windows: Windows = Windows()) -> DataFrame:
+    """A few rows per well that can stand in for its reports as the ``history`` of its profile."""
+    return well_stints(reports, FLUID_TOTALS, *_window_figures(windows))
+
+
 def well_profiles(
     reports: DataFrame,
     field_codes: DataFrame,
     formation_codes: DataFrame,
     windows: Windows = Windows(),
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Attributes, formation, fluid totals and window means of every well, in a single pass."""
-    means, counts = windows.recent_means + windows.early_means, {"recent_months": windows.is_recent}
-    wells = summarize_wells(reports, field_codes, FLUID_TOTALS, means, counts)
+    wells = summarize_wells(reports, field_codes, FLUID_TOTALS, *_window_figures(windows), history)
     return classify_formations(wells.drop("reported_months"), formation_codes)
 
 

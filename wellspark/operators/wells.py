@@ -88,21 +88,11 @@ def well_attributes(reports: DataFrame, through: str | None = None) -> DataFrame
     return latest_attributes(keyed, "well_id", WELL_ATTRIBUTES, through)
 
 
-def summarize_wells(
-    reports: DataFrame,
-    field_codes: DataFrame,
-    totals: Mapping[str, str] = WELL_TOTALS,
-    means: Sequence[Mean] = (),
-    counts: Mapping[str, str] | None = None,
+def well_stints(
+    reports: DataFrame, totals: Mapping[str, str], means: Sequence[Mean], counts: Mapping[str, str]
 ) -> DataFrame:
-    """The well table, plus the set of ``reported_months`` that makes such tables mergeable.
-
-    ``means`` of the measures in ``totals``, and ``counts`` of the reports that meet each
-    ``{name: condition}``, share the one pass over the reports. Reports mostly repeat the same
-    attributes. Those collapse in a hash aggregate first, so only a few rows per well are sorted.
-    """
-    counts = counts or {}
-    stints = (
+    """The first step of ``summarize_wells``: a row per well, attributes and block of months."""
+    return (
         well_reports(reports, list(totals.values()))
         .withColumnsRenamed({column: name for name, column in WELL_ATTRIBUTES.items()})
         .withColumn("month", month_number("production_month"))
@@ -117,6 +107,27 @@ def summarize_wells(
         )
         .withColumn("reported_months", F.array(F.struct("block", "bits")))
     )
+
+
+def summarize_wells(
+    reports: DataFrame,
+    field_codes: DataFrame,
+    totals: Mapping[str, str] = WELL_TOTALS,
+    means: Sequence[Mean] = (),
+    counts: Mapping[str, str] | None = None,
+    history: DataFrame | None = None,
+) -> DataFrame:
+    """The well table, plus the set of ``reported_months`` that makes such tables mergeable.
+
+    ``means`` of the measures in ``totals``, and ``counts`` of the reports that meet each
+    ``{name: condition}``, share the one pass over the reports. Reports mostly repeat the same
+    attributes. Those collapse in a hash aggregate first, so only a few rows per well are sorted.
+    ``history`` holds the ``well_stints`` of more reports.
+    """
+    counts = counts or {}
+    stints = well_stints(reports, totals, means, counts)
+    if history is not None:
+        stints = stints.unionByName(history)
     extra = [*(mean.of_parts() for mean in means), *(F.sum(name).alias(name) for name in counts)]
     return _per_well(stints, field_codes, totals, extra)
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspark.functions.numeric import exact_sum
@@ -15,7 +15,14 @@ from wellspark.operators.deliveries import changed_months
 from wellspark.operators.production import filter_months
 from wellspark.operators.quality import table_figures
 from wellspark.operators.scoring import ScoringRules
-from wellspark.plans.scoring import REPORT_TABLES, SCORED_TABLE, score_reports, scoring_inputs
+from wellspark.plans.scoring import (
+    REPORT_TABLES,
+    SCORED_TABLE,
+    History,
+    score_reports,
+    scoring_inputs,
+    summarize_history,
+)
 from wellspark.session import concurrently, default_setting
 from wellspark.sources.catalog import TargetSchema
 
@@ -96,6 +103,7 @@ def screener_monthly_refresh(
     Every month in which the source differs from the stored reports is replaced, however old it is.
     Months that the source does not hold are kept. The scores of the months stored before
     ``first_new_month`` are kept in a table of their own, so running again changes nothing.
+    Months that are the same in both versions are summed up once for the two.
 
     The source must hold each of its months whole. One with fewer rows than are stored stops the
     job, unless ``allow_withdrawals`` confirms that reports were taken back.
@@ -114,13 +122,19 @@ def screener_monthly_refresh(
             copied_before[name] = first_new_month
         return filter_months(stored, end=first_new_month)
 
+    @cache
+    def changes(name: str) -> dict[str, int]:
+        """The months that the source will replace or add, with the rows that each gains."""
+        stored = target.read(f"{name}_by_month")
+        compared = (filter_months(rows, copied_before.get(name)) for rows in (inputs[name], stored))
+        return dict(changed_months(*compared).collect())
+
     def all_months(name: str) -> DataFrame:
         table = f"{name}_by_month"
         stored = target.find(table)
         if stored is None:
             return target.publish(table, inputs[name], "ProductionMonth", rebalance=False)
-        compared = (filter_months(rows, copied_before.get(name)) for rows in (inputs[name], stored))
-        changed = dict(changed_months(*compared).collect())
+        changed = changes(name)
         shrunk = sorted(month for month, added_rows in changed.items() if added_rows < 0)
         if shrunk and not allow_withdrawals:
             raise ValueError(f"The source has fewer {name} rows than are stored for {shrunk}")
@@ -130,14 +144,32 @@ def screener_monthly_refresh(
         delivered = inputs[name].where(F.col("ProductionMonth").isin(*changed))
         return target.replace_partitions(table, delivered, "ProductionMonth")
 
-    def publish_scores(store: Callable[[str], DataFrame]) -> DataFrame:
+    def is_revised(name: str) -> Column:
+        """Whether a stored report lies in an earlier month that the source replaces."""
+        revised = (month for month in changes(name) if month and month < first_new_month)
+        return F.col("ProductionMonth").isin(*revised)
+
+    def is_shared(name: str) -> Column:
+        """Whether a stored report lies in a month that is the same in both versions."""
+        month = F.col("ProductionMonth")
+        return month.isNotNull() & (month < first_new_month) & ~is_revised(name)
+
+    def report_tables(store: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
         with default_setting(spark, OPEN_FILES_SETTING, OPEN_MONTHS):
             stored = concurrently(spark, *(partial(store, name) for name in REPORT_TABLES))
-        scored = score_reports(inputs | dict(zip(REPORT_TABLES, stored)), rules)
+        return dict(zip(REPORT_TABLES, stored))
+
+    def publish_scores(store: Callable[[str], DataFrame], history: History) -> DataFrame:
+        scored = score_reports(inputs | report_tables(store), rules, history)
         return target.publish(SCORED_TABLE, scored)
 
     before = target.find(baseline)
     if before is None:
-        scores = publish_scores(earlier_months).select("well_id", "deal_score")
-        before = target.publish(baseline, scores)
-    return target.publish(CHANGES_TABLE, scoring.score_changes(before, publish_scores(all_months)))
+        shared = report_tables(lambda name: earlier_months(name).where(is_shared(name)))
+        history = summarize_history(shared, rules)
+        scores = publish_scores(lambda name: earlier_months(name).where(is_revised(name)), history)
+        before = target.publish(baseline, scores.select("well_id", "deal_score"))
+        after = publish_scores(lambda name: all_months(name).where(~is_shared(name)), history)
+    else:
+        after = publish_scores(all_months, History())
+    return target.publish(CHANGES_TABLE, scoring.score_changes(before, after))

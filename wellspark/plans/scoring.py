@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wellspark.operators import metrics, scoring
 from wellspark.operators.emissions import build_facility_emissions, emissions_intensity
-from wellspark.operators.facilities import located_facilities
+from wellspark.operators.facilities import facility_versions, located_facilities
 from wellspark.operators.metrics import Economics, Windows
 from wellspark.operators.scoring import RANKED_METRICS, WEIGHTINGS, ScoringRules, Weights
 from wellspark.session import concurrently
@@ -24,39 +25,72 @@ REPORT_TABLES = ("volumetrics", "ngl_volumes")
 SCORING_TABLES = (*REPORT_TABLES, "field_codes", "formation_codes", "region_boxes")
 
 
+class History(NamedTuple):
+    """All that a score needs of some whole months of reports. The default holds no months."""
+
+    wells: DataFrame | None = None
+    facilities: DataFrame | None = None
+    emissions: DataFrame | None = None
+
+
 def scoring_inputs(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     """The reports and lookups that a score is computed from, by name."""
     return dict(zip(SCORING_TABLES, load_tables(spark, source, *SCORING_TABLES)))
 
 
+def summarize_history(reports: Mapping[str, DataFrame], rules: ScoringRules) -> History:
+    """Sum up whole months of the report tables once, for several scorings under the same rules."""
+    volumetrics = reports["volumetrics"]
+    summaries = concurrently(
+        volumetrics.sparkSession,
+        lambda: checkpoint(scoring.profile_stints(reports["ngl_volumes"], rules.windows)),
+        lambda: checkpoint(facility_versions(volumetrics)),
+        lambda: checkpoint(build_facility_emissions(volumetrics)),
+    )
+    return History(*summaries)
+
+
 def _wells_and_facilities(
-    inputs: Mapping[str, DataFrame], rules: ScoringRules
+    inputs: Mapping[str, DataFrame], rules: ScoringRules, history: History = History()
 ) -> tuple[DataFrame, DataFrame]:
-    profiles = scoring.well_profiles(
-        inputs["ngl_volumes"], inputs["field_codes"], inputs["formation_codes"], rules.windows
+    codes = inputs["field_codes"], inputs["formation_codes"]
+    return (
+        scoring.well_profiles(inputs["ngl_volumes"], *codes, rules.windows, history.wells),
+        located_facilities(inputs["volumetrics"], inputs["region_boxes"], history.facilities),
     )
-    return profiles, located_facilities(inputs["volumetrics"], inputs["region_boxes"])
 
 
-def _candidates(inputs: Mapping[str, DataFrame], rules: ScoringRules) -> DataFrame:
-    return scoring.candidate_wells(*_wells_and_facilities(inputs, rules), rules)
+def _candidates(
+    inputs: Mapping[str, DataFrame], rules: ScoringRules, history: History = History()
+) -> DataFrame:
+    return scoring.candidate_wells(*_wells_and_facilities(inputs, rules, history), rules)
 
 
-def score_parts(inputs: Mapping[str, DataFrame], rules: ScoringRules) -> DataFrame:
+def score_parts(
+    inputs: Mapping[str, DataFrame], rules: ScoringRules, history: History = History()
+) -> DataFrame:
     """The eligible wells of ``scoring_inputs`` with their scores, ranks and motivation."""
-    return scoring.deal_score(_candidates(inputs, rules), rules)
+    return scoring.deal_score(_candidates(inputs, rules, history), rules)
 
 
-def _intensity(inputs: Mapping[str, DataFrame]) -> DataFrame:
-    return emissions_intensity(build_facility_emissions(inputs["volumetrics"]))
+def _intensity(inputs: Mapping[str, DataFrame], history: History = History()) -> DataFrame:
+    monthly = build_facility_emissions(inputs["volumetrics"])
+    if history.emissions is not None:
+        monthly = monthly.unionByName(history.emissions)
+    return emissions_intensity(monthly)
 
 
-def score_reports(inputs: Mapping[str, DataFrame], rules: ScoringRules) -> DataFrame:
-    """The whole scored table from ``scoring_inputs``, with emissions computed alongside."""
+def score_reports(
+    inputs: Mapping[str, DataFrame], rules: ScoringRules, history: History = History()
+) -> DataFrame:
+    """The whole scored table from ``scoring_inputs``, with emissions computed alongside.
+
+    The months in a ``history`` count as well, and must be left out of the inputs.
+    """
     scores, intensity = concurrently(
         inputs["volumetrics"].sparkSession,
-        lambda: score_parts(inputs, rules),
-        lambda: checkpoint(_intensity(inputs)),
+        lambda: score_parts(inputs, rules, history),
+        lambda: checkpoint(_intensity(inputs, history)),
     )
     return scoring.scored_table(scores, intensity)
 
