@@ -2,12 +2,15 @@
 
 import datetime
 import math
+import re
 
 import pytest
 
-from tests.builders import by_key, frame, report, reports, table, values
+from tests.builders import by_key, frame, report, reports, table, values, write_source
+from tests.compare import assert_same_rows
 from wellspark.functions.royalty import SCHEDULES, register_royalty_functions
 from wellspark.operators import benchmarking, payout, royalty_owed, royalty_rates
+from wellspark.plans import peers
 
 # For each product: price, quantity and the rate in percent.
 WORKED_RATES = {
@@ -153,6 +156,63 @@ def test_payers_share_a_month_at_the_rate_of_its_whole_volume(spark):
     assert values(by_operator, "operator_baid", "royalty") == [(None, 300), ("OP", 4000)]
 
 
+def test_the_peer_benchmark_shuffles_royalties_only_by_well(spark, tmp_path, monkeypatch, capsys):
+    royalty_shares, charged = benchmarking.royalty_shares, []
+
+    def recording(owed):
+        charged.append(owed)
+        return royalty_shares(owed)
+
+    monkeypatch.setattr(benchmarking, "royalty_shares", recording)
+    source = write_source(
+        tmp_path,
+        ngl_volumes=oil_history("W", 200, 200),
+        par_prices=prices(spark, 1, 2).collect(),
+        well_costs=[costs("W", 40_000)],
+    )
+    peers.operator_peer_benchmark(spark, source)
+
+    (owed,) = charged
+    assert sorted(row.royalty for row in owed.collect()) == [2000, 4000]
+    owed.explain()
+    executed = capsys.readouterr().out.partition("Initial Plan")[0]
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+", "", executed))
+    assert set(keys) == {"well_id"}
+
+
+def test_crowded_wells_stay_out_of_the_window_and_owe_the_same(spark, monkeypatch, as_if_large):
+    filed = [
+        report("many", f"2025-0{month}", oil=20.1, facility=facility, operator=operator)
+        for month in (1, 2, 3)
+        for facility in ("A", "B", None)
+        for operator in ("OP", None)
+    ]
+    filed += oil_history("repeated", 100, 100, -101, 9, 9) * 2 + oil_history(None, 5, 5)
+    filed += [*oil_history("undated", 500, 500), report("undated", None, oil=1), report("blank")]
+    volumes = payout.payer_volumes(reports(spark, *filed))
+    covered = [costs(well, 40_000) for well in ("many", "repeated", "repeated", "undated")]
+    by_window, in_window = royalty_owed._owed_by_window, []
+
+    def recording(rows, *lookups):
+        in_window.append(set(values(rows, "well_id")))
+        return by_window(rows, *lookups)
+
+    def owed(limit, by_well=True):
+        monkeypatch.setattr(royalty_owed, "CROWDED_WELL_ROWS", limit)
+        lookups = prices(spark, 1, 2, 3, 5), table(spark, "well_costs", covered)
+        return royalty_owed.royalty_owed(volumes, *lookups, by_well).toArrow()
+
+    monkeypatch.setattr(royalty_owed, "_owed_by_window", recording)
+    joined, mixed, windowed = owed(0, by_well=False), owed(5), owed(18)
+
+    few_rows = {"repeated", "undated", "blank"}
+    assert in_window == [few_rows, few_rows | {"many"}]
+    assert_same_rows(mixed, joined)
+    assert_same_rows(windowed, joined)
+    bases = windowed["rate_basis"].to_pylist()
+    assert [bases.count(basis) for basis in ("minimum", "formula", "assumed")] == [14, 8, 5]
+
+
 def test_revenue_that_cancels_has_no_royalty_share(spark):
     filed = reports(spark, *(report(str(oil), oil=oil, operator="OP") for oil in (1.1, 2.2, -3.3)))
     no_costs = table(spark, "well_costs", [])

operator_peer_benchmark: work out royalties in one shuffle by well

Symptom: The job shuffled 2.69 times its input, mostly to find out in which months each well had paid out.
Evidence: Of 341 MB written and read for 0.13 GB of input, about 220 MB summed the volumes by well and month, moved them by well and joined the outcome back.
Fix: Month totals and earlier revenue come from windows after one shuffle by well. Wells counted to have over 4,000 rows keep the join, which spreads them over many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 848 -> 808 s, shuffle 3.77 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 389 -> 440 MB; at 6 GB of input CPU 3283 -> 2763 s, shuffle 23.79 -> 14.12 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 4.53 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 870 -> 692 s, shuffle 3.88 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 389 -> 440 MB.

@@ -1,7 +1,8 @@
 """Revenue at par prices, and the payout that moves a well from the minimum to the formula rates.
 
 Here a missing measure counts as 0. Reports are added up to one row per well and month before any
-running total, so the calendar bounds the rows in each well's window.
+running total, so the calendar bounds the rows in each well's window. Only ``month_total`` and
+``earlier_revenue`` take a row per payer, so they are for wells that are known to have few rows.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wellspark.functions.numeric import exact_sum, or_zero, round_half_away
+from wellspark.functions.numeric import UNIT, exact_sum, or_zero, round_half_away, summable
 from wellspark.functions.royalty import MINIMUM_RATE, SCHEDULES, RateSchedule
 from wellspark.functions.units import boe
 from wellspark.operators.cleaning import WELL_MONTH, keyed_reports
@@ -124,6 +125,27 @@ def prior_revenue(monthly_revenue: Column) -> Column:
     return F.col("opening_revenue") + _sum_if_known(monthly_revenue, earlier)
 
 
+def month_total(volume: str) -> Column:
+    """The ``exact_sum`` of a volume over all payers of the row's well and month."""
+    return F.sum(summable(volume)).over(_by_month().rangeBetween(0, 0)) / UNIT
+
+
+def earlier_revenue(priced: DataFrame) -> DataFrame:
+    """Add the ``earlier_revenue`` of the well, to priced well-months that are repeated per payer.
+
+    One row of each month enters the running total, and shares the result with the others.
+    """
+    by_month, counted = _by_month(), F.col("counted")
+    once = F.when(counted, revenue()).otherwise(0.0)
+    before = _sum_if_known(once, by_month.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        priced.withColumn("counted", F.row_number().over(by_month) == F.rank().over(by_month))
+        .withColumn("earlier_revenue", F.when(counted, before))
+        .withColumn("earlier_revenue", F.max("earlier_revenue").over(by_month.rangeBetween(0, 0)))
+        .drop("counted")
+    )
+
+
 def effective_rates(schedules: Mapping[str, RateSchedule] = SCHEDULES) -> dict[str, Column]:
     """The four rates, for rows with ``paid_out``, par prices and equivalent volumes."""
     paid_out = F.col("paid_out")

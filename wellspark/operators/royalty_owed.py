@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wellspark.functions.numeric import denoise, net_sum, positive_ratio, round_half_away
 from wellspark.operators import payout
 from wellspark.operators.cleaning import WELL_MONTH
+from wellspark.operators.joins import broadcast_if_small
 from wellspark.operators.metrics import Economics
 from wellspark.operators.ranking import percent_ranks
 from wellspark.operators.rollups import by_levels
@@ -22,6 +23,9 @@ from wellspark.sources.workspace import checkpoint
 # The rate in percent for wells whose payout cannot be determined.
 ASSUMED_RATE = 15.0
 
+# A well with more rows than centuries of monthly reports would give is kept out of windows.
+CROWDED_WELL_ROWS = 4000
+
 STATEMENT_LEVELS = {
     "facility_month": ("operator_baid", "facility_id", "production_month"),
     "operator_month": ("operator_baid", "production_month"),
@@ -64,12 +68,26 @@ def _charge(parts: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def royalty_owed(volumes: DataFrame, par_prices: DataFrame, well_costs: DataFrame) -> DataFrame:
-    """BOE, gross revenue and royalty for each well's rows of ``payer_volumes``.
+def _owed_by_window(volumes: DataFrame, par_prices: DataFrame, well_costs: DataFrame) -> DataFrame:
+    """Work out payout on the payers' own rows, in one shuffle and one sort."""
+    parts = {name: f"payer_{name}" for name in payout.ROYALTY_VOLUMES}
+    paid_out = payout.reaches_allowance(F.expr("opening_revenue + earlier_revenue"))
+    return _charge(
+        # Partitioning comes first, so that no derived column is shuffled.
+        volumes.repartition("well_id")
+        .withColumnsRenamed(parts)
+        .withColumns({name: payout.month_total(part) for name, part in parts.items()})
+        .transform(attach_par_prices, par_prices)
+        .transform(equivalent_volumes)
+        .transform(payout.earlier_revenue)
+        .join(payout.covered_wells(well_costs), "well_id", "left")
+        .withColumn("paid_out", F.when(F.isnotnull("production_month"), paid_out))
+        .withColumns({name: F.col(part) for name, part in parts.items()})
+    )
 
-    Payout is worked out per well-month and joined back, because a placeholder id can have more
-    payers than one window should hold.
-    """
+
+def _owed_by_join(volumes: DataFrame, par_prices: DataFrame, well_costs: DataFrame) -> DataFrame:
+    """Work out payout per well-month and join it back, which takes any number of payers."""
     paid_out = payout.reaches_allowance(F.col("prior_revenue"))
     months = (
         _covered_months(volumes, par_prices, well_costs)
@@ -79,6 +97,26 @@ def royalty_owed(volumes: DataFrame, par_prices: DataFrame, well_costs: DataFram
     return _charge(attach_par_prices(volumes.join(months, list(WELL_MONTH), "left"), par_prices))
 
 
+def royalty_owed(
+    volumes: DataFrame, par_prices: DataFrame, well_costs: DataFrame, by_well: bool = False
+) -> DataFrame:
+    """BOE, gross revenue and royalty for each well's rows of ``payer_volumes``.
+
+    Payout is worked out per well-month and joined back, because a placeholder id can have more
+    payers than one window should hold. With ``by_well``, only such crowded wells go that way, and
+    all others take a single shuffle. The rows are the same but come in another order, which can
+    move the last digit of an unrounded total.
+    """
+    if not by_well:
+        return _owed_by_join(volumes, par_prices, well_costs)
+    named = volumes.where("well_id IS NOT NULL")
+    sizes = named.groupBy("well_id").count()
+    crowded = broadcast_if_small(sizes.where(F.col("count") > CROWDED_WELL_ROWS).select("well_id"))
+    ordinary = _owed_by_window(named.join(crowded, "well_id", "left_anti"), par_prices, well_costs)
+    others = _owed_by_join(named.join(crowded, "well_id", "left_semi"), par_prices, well_costs)
+    return ordinary.unionByName(others)
+
+
 def _totals() -> list[Column]:
     return [net_sum(name).alias(name) for name in ("boe", "gross_revenue", "royalty")]
 

@@ -27,7 +27,7 @@ def operator_peer_benchmark(spark: SparkSession, source: str, year: int = 2025)
         operator_well_counts(spark, source),
         benchmarking.production_metrics(volumes, year),
         emissions.operator_intensities(by_facility).select("operator_baid", "emissions_intensity"),
-        benchmarking.royalty_shares(royalty_owed(volumes, par_prices, well_costs)),
+        benchmarking.royalty_shares(royalty_owed(volumes, par_prices, well_costs, by_well=True)),
     )
 
 
